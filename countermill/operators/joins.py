@@ -1,0 +1,15 @@
+"""Joins on keys that may be null."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def join_on(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An inner, left, semi or anti join in which null matches null, as it does in a grouping."""
+    renamed = {key: f"right_{key}" for key in keys}
+    condition = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items()))
+    return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
