@@ -1,6 +1,6 @@
 """Small general-purpose column helpers."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from functools import reduce
 from operator import and_
 
@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
-def computed_once(expression: Column) -> Column:
-    """Select an expensive expression so that it is evaluated once per row.
+def computed_once(rows: DataFrame, name: str, expression: Column) -> DataFrame:
+    """Like ``withColumn``, for an expensive expression that must be evaluated once per row.
 
     The optimizer copies a plain projection into every filter above it, but never the output of
     a generator.
     """
-    return F.explode(F.array(expression))
+    return rows.withColumn(name, expression).withColumn(name, F.explode(F.array(name)))
 
 
 def finite(name: str) -> Column:
@@ -28,6 +28,12 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(and_, conditions, F.lit(True))
 
 
+def is_among(name: str, values: Collection) -> Column:
+    """Like ``isin``, but ``None`` among the values matches null."""
+    known = F.col(name).isin([value for value in values if value is not None])
+    return known | F.isnull(name) if None in values else known
+
+
 def row_hash(names: Sequence[str], seed: int = 0) -> Column:
     """A 64-bit hash of the columns that, unlike ``xxhash64`` alone, tells where the nulls are."""
     return F.xxhash64(F.lit(seed), *names, *(F.isnull(name) for name in names))

@@ -26,13 +26,14 @@ def exact_time(text: Column) -> Column:
 
 def iso_instant(text: Column) -> Column:
     """The ISO 8601 time with ``Z`` or an offset, else null. Seconds may be left out."""
+    pattern = rf"{_DATE}T\d\d:\d\d:\d\d(?:\.\d+)?{_ZONE}"
     with_seconds = F.regexp_replace(text, r"(T\d\d:\d\d)(?=[Z+-])", "$1:00")
-    return _exactly(with_seconds, rf"{_DATE}T\d\d:\d\d:\d\d(?:\.\d+)?{_ZONE}", "timestamp")
+    return F.coalesce(*(_exactly(form, pattern, "timestamp") for form in (text, with_seconds)))
 
 
 def with_event_time(rows: DataFrame) -> DataFrame:
     """Add ``event_time``, read from ``ne_datetime``; it is null where that is no real time."""
-    return rows.withColumn("event_time", computed_once(exact_time(F.col("ne_datetime"))))
+    return computed_once(rows, "event_time", exact_time(F.col("ne_datetime")))
 
 
 def timed(rows: DataFrame) -> DataFrame:

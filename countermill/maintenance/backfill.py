@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from countermill.functions.formulas import Formula
 from countermill.functions.times import exact_date, with_clean_date
 from countermill.operators.formula_history import formula_versions, versioned_kpis
-from countermill.operators.joins import join_on
+from countermill.operators.keyed import join_on
 from countermill.operators.kpis import minute_kpis
-from countermill.schemas import KPI_PARTITION, NETWORK_DAY
-from countermill.sinks.segments import Batch
+from countermill.schemas import NETWORK_DAY
+from countermill.sinks.batch import Batch
 from countermill.sinks.table import Table
 from countermill.sources.sheets import Edit
 from countermill.storage import materialize
@@ -37,12 +37,12 @@ def backfill_days(
     readings = with_clean_date(readings)
     batch = Batch(writer)
     if cutoff is None:
-        kpis.merge(minute_kpis(readings, formulas), batch, NETWORK_DAY, touched=readings)
-        return batch
-    recent = readings.where(F.col("arrived_at") >= F.lit(cutoff))
-    stale = materialize(recent.select(*NETWORK_DAY).distinct())
-    affected = join_on(readings, stale, NETWORK_DAY, "left_semi")
-    kpis.merge(minute_kpis(affected, formulas), batch, NETWORK_DAY, touched=stale)
+        stale = readings.select(*NETWORK_DAY)
+    else:
+        recent = readings.where(F.col("arrived_at") >= F.lit(cutoff))
+        stale = materialize(recent.select(*NETWORK_DAY).distinct())
+        readings = join_on(readings, stale, NETWORK_DAY, "left_semi")
+    kpis.replace_partitions(minute_kpis(readings, formulas), batch, stale)
     return batch
 
 
@@ -69,4 +69,4 @@ def apply_formula_edits(
     affected = readings.where(day >= F.lit(min(first_days.values())))
     partitions = affected.select(*NETWORK_DAY).distinct().withColumn("kpi_id", F.explode(kpi_ids))
     rows = versioned_kpis(affected, versions).where(is_edited)
-    kpis.merge(rows, Batch(writer), KPI_PARTITION, touched=partitions.where(is_edited))
+    kpis.replace_partitions(rows, Batch(writer), partitions.where(is_edited))

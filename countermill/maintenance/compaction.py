@@ -1,96 +1,111 @@
 """Rewrite the small files that batch-by-batch writing leaves into few large ones."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from countermill.operators.joins import join_on
-from countermill.sinks.segments import SEGMENT, Batch
+from countermill.sinks.batch import Batch
+from countermill.sinks.segments import COMPACTED, RETRACTS, SEGMENT, batch_of
 from countermill.sinks.table import Table
 from countermill.storage import materialize, unique_name
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
-_LABEL = "compacted-"
-
 
 def data_files(table: Table, where: Column | None = None) -> DataFrame:
-    """One row per data file: its partition, ``segment``, ``file_path`` and ``file_size``."""
-    rows = table.segments.rows()
+    """One row per data file: its partition, ``segment`` and ``file_size``."""
+    rows = table.segments.stored()
     selected = rows if where is None else rows.where(where)
-    place = table.segments.partition_columns
-    return selected.select(*place, "_metadata.file_path", "_metadata.file_size").distinct()
+    first_rows = selected.where(F.col("_metadata.row_index") == 0)
+    return first_rows.select(*table.segments.partition_columns, "_metadata.file_size")
 
 
 def compact(
     table: Table,
-    where: Column | None = None,
+    partitions: Column | None = None,
     writer: str | None = None,
     target_bytes: int = TARGET_FILE_BYTES,
 ) -> None:
-    """Merge each writer's files, or one writer's, in the partitions that meet ``where``.
+    """Merge each writer's files, or one writer's, and leave out the rows that were replaced.
 
-    The merged files are written as new segments before the old ones are dropped, and a rerun
-    clears up after an interrupted run. Writers that only append may go on meanwhile. Writers that
-    merge must be stopped, or left to compact their own files between batches.
+    ``partitions`` is a condition on the partition columns. The merged files are written before
+    the old ones are dropped, and a rerun clears up after an interrupted run. Writers that only
+    append may go on meanwhile. The others must be stopped, or left to compact their own files
+    between batches.
     """
-    table.segments.complete_pending(writer)
-    owners = {name: Batch.of_segment(name) for name in table.segments.names()}
-    batches = {owner for owner in owners.values() if writer in (None, owner.writer)}
-    finished = {batch for batch in batches if table.segments.is_finished(batch)}
+    segments = table.segments
+    segments.complete_pending(writer)
+    names = [name for name in segments.names() if writer in (None, batch_of(name).writer)]
+    batches = set(map(batch_of, names))
+    finished = set(filter(segments.is_finished, batches))
     for batch in batches - finished:
-        if batch.label.startswith(_LABEL):
-            table.segments.abandon(batch)
+        if batch.label.startswith(COMPACTED):
+            segments.abandon(batch)
 
-    for name in sorted({batch.writer for batch in finished}):
-        own = [s for s, owner in owners.items() if owner in finished and owner.writer == name]
-        chosen = F.col(SEGMENT).isin(own) & (F.lit(True) if where is None else where)
-        _rewrite(table, chosen, Batch(name, f"{_LABEL}{unique_name()}"), target_bytes)
+    for owner in sorted({batch.writer for batch in finished}):
+        own = [n for n in names if batch_of(n) in finished and batch_of(n).writer == owner]
+        chosen = F.col(SEGMENT).isin(own) & (F.lit(True) if partitions is None else partitions)
+        batch = Batch(owner, f"{COMPACTED}{unique_name()}")
+        _merge_files(table, _plan_merges(table, chosen, target_bytes), batch)
 
 
-def _rewrite(table: Table, chosen: Column, batch: Batch, target_bytes: int) -> None:
-    segments = table.segments
-    partition = F.to_json(F.struct(F.lit(batch.writer), *table.partition_by))
-    is_compacted = F.col(SEGMENT).startswith(f"{batch.writer}.{_LABEL}")
+def _labels(table: Table) -> tuple[Column, Column]:
+    """Texts that identify a row's partition, and its segment in that. Filters on them prune."""
+    partition = F.to_json(F.struct(F.lit(table.name), *table.partition_by))
+    return partition, F.concat(partition, SEGMENT)
+
+
+def _plan_merges(table: Table, chosen: Column, target_bytes: int) -> DataFrame:
+    """Per ``partition`` that gains by it, the ``segments`` to merge into ``n_wanted`` files."""
+    partition, segment = _labels(table)
+    is_compacted = F.substring_index(SEGMENT, RETRACTS, 1).contains(f".{COMPACTED}")
 
     # The catalog tells which partitions were written to since they were last compacted.
-    changed = segments.specs().where(chosen & ~is_compacted).select(partition).distinct().collect()
+    written = table.segments.specs().where(chosen & ~is_compacted).select(partition).collect()
     sizes = (
-        data_files(table, chosen & partition.isin([row[0] for row in changed]))
-        .groupBy(*segments.partition_columns)
+        data_files(table, chosen & partition.isin({label for (label,) in written}))
+        .groupBy(*table.segments.partition_columns)
         .agg(F.count("*").alias("n_files"), F.sum("file_size").alias("n_bytes"))
     )
-    work = materialize(
-        sizes.where(~is_compacted | (F.col("n_bytes") < target_bytes / 2))
-        .groupBy(partition.alias("partition_label"))
+    with_retractions = Window.partitionBy(partition, F.substring_index(SEGMENT, RETRACTS, -1))
+    is_settled = is_compacted & (F.col("n_bytes") >= target_bytes / 2) & ~F.col("revised")
+    return materialize(
+        sizes.withColumn("revised", F.count("*").over(with_retractions) > 1)
+        .where(~is_settled)
+        .groupBy(partition.alias("partition"))
         .agg(
-            F.collect_list(segments.spec_label()).alias("specs"),
+            F.collect_list(segment).alias("segments"),
+            F.max("revised").alias("revised"),
             F.sum("n_files").alias("n_files"),
             F.ceil(F.sum("n_bytes") / target_bytes).alias("n_wanted"),
         )
-        .where(F.col("n_files") > F.col("n_wanted"))
+        .where(F.col("revised") | (F.col("n_files") > F.col("n_wanted")))
     )
-    plan = work.select("specs", "n_wanted").collect()
-    if not plan:
+
+
+def _merge_files(table: Table, merges: DataFrame, batch: Batch) -> None:
+    planned = merges.select("segments", "n_wanted").collect()
+    if not planned:
         return
+    partition, segment = _labels(table)
+    labels = [label for merge in planned for label in merge.segments]
+    is_merged = segment.isin(labels)
 
-    labels = [label for row in plan for label in row.specs]
-    is_merged = segments.spec_label().isin(labels)
-    # Rows are dealt out by position, since their values may be copies of each other.
-    position = F.xxhash64("_metadata.file_path", "_metadata.row_index")
-    rows = segments.rows().where(is_merged)
-    rows = rows.withColumns({"partition_label": partition, "position": position})
-    n_tasks = max(
-        table.spark.sparkContext.defaultParallelism, sum(row.n_wanted - 1 for row in plan)
-    )
-    segments.write(
-        join_on(rows, work.select("partition_label", "n_wanted"), ["partition_label"])
+    cores = table.spark.sparkContext.defaultParallelism
+    n_tasks = cores + sum(merge.n_wanted for merge in planned if merge.n_wanted > 1)
+    # Rows are dealt out by their place in their file, since they may be copies of each other.
+    place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
+    placed = table.segments.stored().where(is_merged).withColumn("place", place)
+    rows = (
+        table.segments.without_retracted(placed)
+        .withColumn("partition", partition)
+        .join(merges.select("partition", "n_wanted"), "partition")
         .withColumn(SEGMENT, F.lit(batch.name))
-        .repartition(n_tasks, "partition_label", F.pmod("position", "n_wanted")),
-        rebalance=False,
+        .repartition(n_tasks, "partition", F.pmod("place", "n_wanted"))
     )
+    table.segments.write(table.in_file_order(rows))
 
-    merged = segments.specs().where(is_merged).collect()
+    merged = table.segments.specs().where(is_merged).collect()
     if len(merged) != len(labels):
-        segments.abandon(batch)
+        table.segments.abandon(batch)
         raise RuntimeError(f"another job changed {table.name} while it was being compacted")
-    segments.finish(batch, merged)
+    table.segments.finish(batch, merged)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from countermill.functions.columns import conform
 from countermill.schemas import COUNTER_READINGS, layout
-from countermill.sinks.segments import Batch
+from countermill.sinks.batch import Batch
 from countermill.sinks.table import Table
 from countermill.sources import verdicts
 from countermill.sources.csv_lines import COUNTER_LINES, KPI_LINES, check_lines

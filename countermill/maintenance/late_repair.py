@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from countermill.operators.counters import merged_statistics, statistics
-from countermill.operators.joins import join_on
+from countermill.operators.keyed import join_on
 from countermill.operators.windows import QUARTER_HOURS, Windowing, aggregate_windows, mark_late
 from countermill.schemas import OBJECT_COUNTER, layout
-from countermill.sinks.segments import Batch
+from countermill.sinks.batch import Batch
 from countermill.sinks.table import Table
 from countermill.storage import materialize
 from countermill.streaming.windows import STATISTICS_KEY, STATISTICS_WRITER, with_window_date
@@ -24,7 +24,7 @@ def store_late_readings(
 ) -> Table:
     """Write the readings that the lateness limit drops to a side table, delivery by delivery."""
     stored = Table.create(readings.sparkSession, table, LATE_READINGS, ["delivery_date"])
-    stored.merge(mark_late(readings, windowing).where("is_late"), Batch("late"), ["delivery_date"])
+    stored.replace_partitions(mark_late(readings, windowing).where("is_late"), Batch("late"))
     return stored
 
 
@@ -34,7 +34,7 @@ def rebuild_statistics(
     """Fill a statistics table, in one batch, as the stream fed with daily deliveries would."""
     on_time = mark_late(readings, windowing).where("NOT is_late")
     windows = aggregate_windows(on_time, windowing, OBJECT_COUNTER, statistics())
-    stored.merge(with_window_date(windows), Batch(STATISTICS_WRITER), ["window_date"])
+    stored.replace_partitions(with_window_date(windows), Batch(STATISTICS_WRITER))
 
 
 def repair_statistics(
@@ -51,7 +51,7 @@ def repair_statistics(
     arrivals = with_window_date(
         aggregate_windows(late_readings, windowing, [*OBJECT_COUNTER, "arrived_at"], aggregates)
     )
-    old = materialize(stored.matching(arrivals, STATISTICS_KEY))
+    old = materialize(stored.matching(arrivals.select(*STATISTICS_KEY)))
     unmerged = (
         join_on(arrivals, old.select(*key, "repaired_through"), key, "left")
         .where(F.isnull("repaired_through") | (F.col("arrived_at") > F.col("repaired_through")))
@@ -70,5 +70,5 @@ def repair_statistics(
         )
         .where(F.isnotnull("n_late"))
     )
-    stored.merge(repaired, Batch(STATISTICS_WRITER), STATISTICS_KEY)
+    stored.upsert(repaired, Batch(STATISTICS_WRITER))
     return repaired

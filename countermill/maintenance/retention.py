@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from countermill.functions.times import exact_date
 from countermill.operators.points import value_summary
 from countermill.schemas import layout
-from countermill.sinks.segments import SEGMENT, Batch
+from countermill.sinks.batch import Batch
+from countermill.sinks.segments import SEGMENT, batch_of
 from countermill.sinks.table import Table
 from countermill.storage import unique_name
 
@@ -34,17 +35,18 @@ def age_out(kpis: Table, cutoff: date) -> None:
     """
     summaries = summary_table(kpis)
     kpis.segments.complete_pending()
-    for batch in {Batch.of_segment(name) for name in summaries.segments.names()}:
+    for batch in {batch_of(name) for name in summaries.segments.names()}:
         if batch.label.startswith("before-") and not kpis.segments.is_finished(batch):
             summaries.segments.finish(Batch(_WRITER), summaries.segments.specs_of(batch))
 
     # Batches that are still being written are left for the next run.
-    complete = [s for s in kpis.segments.names() if kpis.segments.is_finished(Batch.of_segment(s))]
+    complete = [s for s in kpis.segments.names() if kpis.segments.is_finished(batch_of(s))]
     is_old = (exact_date(F.col("ne_date")) < F.lit(cutoff)) & F.col(SEGMENT).isin(complete)
     old_segments = kpis.segments.specs().where(is_old).collect()
     if old_segments:
         batch = Batch(_WRITER, f"before-{cutoff}-{unique_name()}")
-        summaries.append(value_summary(kpis.segments.rows().where(is_old), SUMMARY_KEY), batch)
+        old_rows = kpis.segments.without_retracted(kpis.segments.stored().where(is_old))
+        summaries.append(value_summary(old_rows, SUMMARY_KEY), batch)
         kpis.segments.finish(batch, old_segments)
 
 

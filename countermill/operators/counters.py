@@ -11,11 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from countermill.functions.times import with_clean_date
+from countermill.operators.keyed import aggregate_by, greatest_by
 from countermill.schemas import OBJECT_MINUTE
 
 # Of several readings of one counter in one minute, the last in this order counts.
 READING_ORDER = ("ne_datetime", "measurement_id", "counter_value")
 
+_MAX_PIVOTED_COUNTERS = 100
+
 
 def minute_readings(readings: DataFrame, *extra: str | Column) -> DataFrame:
     """The columns of the readings that per-minute KPIs depend on."""
@@ -29,12 +32,16 @@ def with_values(readings: DataFrame) -> DataFrame:
 
 def last_reading() -> Column:
     """Aggregate: the ``READING_ORDER`` columns of the last reading that has a value."""
-    return F.max(F.when(F.isnotnull("counter_value"), F.struct(*READING_ORDER)))
+    return F.max(_ranked())
+
+
+def _ranked() -> Column:
+    return F.when(F.isnotnull("counter_value"), F.struct(*READING_ORDER))
 
 
 def latest_values(readings: DataFrame, keys: Sequence[str] = OBJECT_MINUTE) -> DataFrame:
     """The reading that counts, per group and counter."""
-    latest = readings.groupBy(*keys, "counter_id").agg(last_reading().alias("latest"))
+    latest = aggregate_by(readings, [*keys, "counter_id"], last_reading().alias("latest"))
     return latest.select(*keys, "counter_id", "latest.*")
 
 
@@ -51,9 +58,8 @@ def only_counters(readings: DataFrame, counter_ids: Sequence[int]) -> DataFrame:
 def counter_maps(per_counter: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
     """Gather rows that are unique per group and counter into a map ``counters`` per group."""
     entry = F.when(F.isnotnull("counter_id") & value.isNotNull(), F.struct("counter_id", value))
-    return per_counter.groupBy(*keys).agg(
-        F.map_from_entries(F.collect_list(entry)).alias("counters")
-    )
+    gathered = F.map_from_entries(F.collect_list(entry))
+    return aggregate_by(per_counter, keys, gathered.alias("counters"))
 
 
 def value_maps(values: DataFrame, keys: Sequence[str] = OBJECT_MINUTE) -> DataFrame:
@@ -61,6 +67,22 @@ def value_maps(values: DataFrame, keys: Sequence[str] = OBJECT_MINUTE) -> DataFr
     return counter_maps(values, keys, F.col("counter_value").cast("double"))
 
 
+def latest_value_maps(readings: DataFrame, counter_ids: Sequence[int]) -> DataFrame:
+    """Per object and minute, ``counters`` with the value that counts of each given counter.
+
+    With one aggregate per counter this takes a single shuffle of one row per group. Every reading
+    passes every aggregate, though, so many counters are reduced first and gathered afterwards.
+    """
+    if not 0 < len(counter_ids) <= _MAX_PIVOTED_COUNTERS:
+        return value_maps(latest_values(only_counters(readings, counter_ids)))
+    entries = ", ".join(
+        f"{counter}L, double(max(IF(counter_id = {counter}L, reading, NULL)).counter_value)"
+        for counter in counter_ids
+    )
+    gathered = F.expr(f"map({entries})").alias("counters")
+    return aggregate_by(readings.withColumn("reading", _ranked()), OBJECT_MINUTE, gathered)
+
+
 def statistic_maps(per_counter: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per group, ``counters`` as per-window formulas read it."""
     names = ("avg", "max", "min", "sum")
@@ -93,5 +115,4 @@ def merged_statistics() -> list[Column]:
 
 def last_arrived(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Per key, the ``arrived_at`` and value of the last row to arrive; ties take the greatest."""
-    latest = rows.groupBy(*keys).agg(F.max(F.struct("arrived_at", value)).alias("latest"))
-    return latest.select(*keys, "latest.*")
+    return greatest_by(rows, keys, ["arrived_at", value])

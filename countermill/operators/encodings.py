@@ -41,17 +41,13 @@ def unpack_sets(sets: DataFrame) -> DataFrame:
 def evaluate_sets(sets: DataFrame) -> DataFrame:
     """The ``value`` of each set's own ``raw_formula``, and a ``status`` that explains a null."""
     packed.register_formula_functions(sets.sparkSession)
-    value = computed_once(F.col("result"))
+    value = F.expr("evaluate_formula(packed, raw_formula)")
     status = (
         F.when(F.isnotnull("value"), "ok")
         .when(F.expr("is_formula(raw_formula)"), "division_by_zero")
         .otherwise("bad_formula")
     )
-    return (
-        sets.withColumn("result", F.expr("evaluate_formula(packed, raw_formula)"))
-        .withColumn("value", value)
-        .select("set_id", "value", status.alias("status"))
-    )
+    return computed_once(sets, "value", value).select("set_id", "value", status.alias("status"))
 
 
 def minute_keys_as_json(readings: DataFrame) -> DataFrame:

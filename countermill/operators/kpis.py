@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from countermill.functions.formulas import Formula, counters_of
 from countermill.functions.times import minute_keys
 from countermill.operators import counters
+from countermill.operators.keyed import greatest_by
 from countermill.schemas import ELEMENT_MINUTE, OBJECT, OBJECT_MINUTE, WINDOW
 from countermill.sources.messages import MESSAGE_ORDER, STATISTIC_COLUMNS
 
@@ -29,7 +30,8 @@ def evaluate_numbered(groups: DataFrame, formulas: Sequence[Formula]) -> DataFra
     kpi_ids = F.lit([formula.kpi_id for formula in formulas]).cast("array<bigint>")
     kpi_names = F.lit([formula.kpi_name for formula in formulas]).cast("array<string>")
     kept = [name for name in groups.columns if name != "counters"]
-    return groups.select(*kept, F.posexplode(values).alias("formula_no", "value")).select(
+    evaluated = groups.select(*kept, values.alias("values"))
+    return evaluated.select(*kept, F.posexplode("values").alias("formula_no", "value")).select(
         *kept,
         "formula_no",
         F.get(kpi_ids, "formula_no").alias("kpi_id"),
@@ -43,13 +45,12 @@ def minute_groups(
 ) -> DataFrame:
     """The values of the given counters per minute and object, or summed up per element."""
     keys = LEVELS[level]
-    wanted = counters.only_counters(counters.minute_readings(readings), counter_ids)
-    values = counters.latest_values(wanted)
-    if level == "element":
-        values = values.groupBy(*keys, "counter_id").agg(
-            F.sum("counter_value").alias("counter_value")
-        )
-    return counters.value_maps(values, keys)
+    readings = counters.minute_readings(readings)
+    if keys == OBJECT_MINUTE:
+        return counters.latest_value_maps(readings, counter_ids)
+    values = counters.latest_values(counters.only_counters(readings, counter_ids))
+    sums = values.groupBy(*keys, "counter_id").agg(F.sum("counter_value").alias("counter_value"))
+    return counters.value_maps(sums, keys)
 
 
 def minute_kpis(
@@ -94,8 +95,6 @@ def message_versions(messages: DataFrame) -> DataFrame:
 
 def message_kpis(versions: DataFrame, formulas: Sequence[Formula]) -> DataFrame:
     """Window KPIs from ``message_versions``, taking the newest version of each counter."""
-    keys = (*OBJECT_MINUTE, "counter_id")
-    newest = versions.groupBy(*keys).agg(
-        F.max(F.struct(*MESSAGE_ORDER, *STATISTIC_COLUMNS)).alias("newest")
-    )
-    return statistic_kpis(newest.select(*keys, "newest.*"), formulas, OBJECT_MINUTE)
+    version = (*MESSAGE_ORDER, *STATISTIC_COLUMNS)
+    newest = greatest_by(versions, [*OBJECT_MINUTE, "counter_id"], version)
+    return statistic_kpis(newest, formulas, OBJECT_MINUTE)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from countermill.functions.columns import finite
 from countermill.functions.times import timed
 from countermill.operators.counters import last_arrived
+from countermill.operators.keyed import greatest_by
 from countermill.schemas import KPI_KEY, KPI_SERIES
 
 # Of several records for one KPI, object and minute, the last in this order is current.
@@ -20,8 +21,7 @@ def current_records(records: DataFrame) -> DataFrame:
     The other columns break remaining ties, so the winner never depends on the order of reading.
     """
     others = [name for name in records.columns if name not in (*KPI_KEY, *RECORD_ORDER)]
-    winner = F.max(F.struct(*RECORD_ORDER, *others)).alias("winner")
-    return records.groupBy(*KPI_KEY).agg(winner).select(*KPI_KEY, "winner.*")
+    return greatest_by(records, KPI_KEY, [*RECORD_ORDER, *others])
 
 
 def measured(records: DataFrame) -> DataFrame:

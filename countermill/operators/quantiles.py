@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from countermill.operators.joins import join_on
+from countermill.operators.keyed import join_on
 
 DEFAULT_ACCURACY = 20_000
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from countermill.functions import arithmetic
 from countermill.operators import counters
-from countermill.operators.joins import join_on
+from countermill.operators.keyed import join_on
 from countermill.schemas import OBJECT_MINUTE
 from countermill.sources.sheets import check_sheet
 from countermill.storage import materialize

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from countermill.maintenance.ingest import ingest_counter_lines, quarantine_lines
 from countermill.operators import encodings
 from countermill.plans.workspace import Workspace
-from countermill.sinks.segments import Batch
+from countermill.sinks.batch import Batch
 from countermill.sources.archive import Archive
 from countermill.sources.sheets import check_sheet
 

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from countermill.maintenance.compaction import compact, data_files
 from countermill.maintenance.retention import age_out, daily_history
-from countermill.operators.joins import join_on
+from countermill.operators.keyed import join_on
 from countermill.operators.points import value_summary
 from countermill.plans.workspace import Workspace
 from countermill.schemas import KPI_KEY, KPI_PARTITION
-from countermill.sinks.segments import Batch
+from countermill.sinks.batch import Batch
 from countermill.sinks.table import Table, kpi_table
 from countermill.sources.csv_lines import KPI_LINES
 from countermill.sources.sheets import minute_formulas, window_formulas
@@ -74,7 +74,7 @@ def kpi_partition_read(
 ) -> DataFrame:
     """One KPI for one day from the loaded KPI table. Only its partitions are listed and read."""
     kpis = _load_at_once(Workspace(spark, data_dir))
-    return kpis.read().where((F.col("kpi_id") == kpi_id) & (F.col("ne_date") == ne_date))
+    return kpis.read((F.col("kpi_id") == kpi_id) & (F.col("ne_date") == ne_date))
 
 
 def kpi_table_compaction(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ itself gives the moments of all its KPIs at once. Spark then pools these blocks
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from countermill.operators.joins import join_on
+from countermill.operators.keyed import join_on
 from countermill.storage import materialize
 
 _BLOCK_MOMENTS = """

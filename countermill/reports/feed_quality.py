@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from countermill.functions.columns import all_of, row_hash
 from countermill.functions.times import minute_keys, timed, with_event_time
 from countermill.operators import counters
-from countermill.operators.joins import join_on
+from countermill.operators.keyed import join_on
 from countermill.operators.quantiles import exact_percentiles
 from countermill.schemas import COUNTER_FILE, ELEMENT, OBJECT_MINUTE
 from countermill.storage import materialize

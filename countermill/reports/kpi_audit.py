@@ -9,7 +9,7 @@ from countermill.functions.columns import finite
 from countermill.functions.formulas import Formula, counters_of
 from countermill.functions.times import with_clean_date
 from countermill.operators.counters import only_counters
-from countermill.operators.joins import join_on
+from countermill.operators.keyed import join_on
 from countermill.operators.kpis import minute_kpis
 from countermill.operators.points import RECORD_ORDER, current_records
 from countermill.operators.sequences import numbered, with_previous

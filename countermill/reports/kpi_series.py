@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from countermill.functions.times import with_hour_start
-from countermill.operators.joins import join_on
+from countermill.operators.keyed import join_on
 from countermill.operators.points import finite_limits, with_limits
 from countermill.operators.quantiles import exact_median, exact_percentiles
 from countermill.schemas import KPI_SERIES

@@ -14,7 +14,7 @@ from countermill.functions.times import timed, with_hour_start
 from countermill.operators import counters
 from countermill.operators.kpis import evaluate, period_groups, statistic_kpis
 from countermill.schemas import ELEMENT, NETWORK, OBJECT_COUNTER, SESSION_ATTEMPTS
-from countermill.sinks.segments import Batch
+from countermill.sinks.batch import Batch
 from countermill.sinks.table import Table
 
 NETWORK_LEVELS = {
@@ -39,10 +39,9 @@ def store_counter_rollups(readings: DataFrame, table: str) -> Table:
         .agg(*counters.statistics())
         .select(F.lit("hour").alias("grain"), "*", day)
     )
-    partition = ("grain", "period_date")
-    stored = Table.create(readings.sparkSession, table, hours.schema, partition)
+    stored = Table.create(readings.sparkSession, table, hours.schema, ["grain", "period_date"])
     hour_batch = Batch("rollup")
-    stored.merge(hours, hour_batch, partition)
+    stored.replace_partitions(hours, hour_batch)
 
     days = (
         stored.written_by(hour_batch)
@@ -50,7 +49,7 @@ def store_counter_rollups(readings: DataFrame, table: str) -> Table:
         .agg(*counters.merged_statistics())
         .withColumns({"grain": F.lit("day"), "period_start": F.to_timestamp("period_date")})
     )
-    stored.merge(days, Batch("rollup"), partition)
+    stored.replace_partitions(days, Batch("rollup"))
     return stored
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from countermill.functions.columns import finite, row_hash
 from countermill.functions.times import timed, with_hour_start
-from countermill.sinks.segments import Batch
+from countermill.sinks.batch import Batch
 from countermill.sinks.table import Table
 
 # 2^14 registers give a standard error of 0.8 percent in 8 kB.
@@ -42,7 +42,7 @@ def store_series_sketches(readings: DataFrame, table: str) -> Table:
         .withColumn("period_date", F.to_date("hour_start"))
     )
     stored = Table.create(readings.sparkSession, table, hours.schema, ["period_date"])
-    stored.merge(hours, Batch("sketches"), ["period_date"])
+    stored.replace_partitions(hours, Batch("sketches"))
     return stored
 
 

@@ -13,6 +13,12 @@ _DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
     # One gateway can own a large share of a join's rows: always split such partitions.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join by hash instead of by sorting long keys, wherever the measured partitions are this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Sets and sketches here are small; Spark's own limit of 128 groups would sort nearly always.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "16384",
+    # The JVM never compiles longer methods, which a large sheet of formulas would generate.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Open windows of a whole network do not fit on the executors' heaps.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -20,13 +26,19 @@ _DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Numbers of tasks whose defaults suit a cluster. A single machine gets one per core.
+_TASK_COUNTS = (
+    "spark.sql.shuffle.partitions",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism",
+)
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Put the session on UTC, the zone of all feeds, and fill in the tuning defaults."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     defaults = dict(_DEFAULTS)
     if is_local(spark):
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        defaults |= dict.fromkeys(_TASK_COUNTS, str(spark.sparkContext.defaultParallelism))
     for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

@@ -1,9 +1,12 @@
 """The catalog side of a table: its partitions, and the record of which batches are complete.
 
-Below its own partition columns every table has one more, ``segment``, which names the writer and
-the batch that the rows came from. A batch only ever writes its own segments, by dynamic partition
-overwrite, and then has the catalog drop the segments that it supersedes. Nothing is changed in
-place, so an interrupted batch can always be finished or done again.
+Below its own partition columns a table has one more, ``segment``, which names the batch that the
+rows came from. That is the usual way to make ``foreachBatch`` safe to replay: a batch writes only
+its own partitions, by dynamic partition overwrite, so doing it again changes nothing.
+
+A batch that replaces rows of an earlier segment leaves that segment as it is, and lists their
+keys in a retraction, a segment named ``<batch>~<earlier segment>``. The table's view hides the
+retracted rows until a compaction removes them.
 """
 
 from __future__ import annotations
@@ -11,19 +14,20 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Sequence
-from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from countermill.functions.columns import conform
 from countermill.schemas import layout
-from countermill.session import setting
-from countermill.storage import SharedPath, unique_name
+from countermill.sinks.batch import Batch
+from countermill.storage import SharedPath
 
 SEGMENT = "segment"
+RETRACTS = "~"
+COMPACTED = "compacted-"
 
+_KEY_PROPERTY = "countermill.key"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _DROPS_PER_STATEMENT = 500
 
@@ -31,49 +35,36 @@ _DROPS_PER_STATEMENT = 500
 Spec = Sequence
 
 
-@dataclass(frozen=True)
-class Batch:
-    """One unit of writing. A table applies a batch once, however often it is offered.
-
-    Only one job at a time may write to a table under the same ``writer``. ``number`` is the
-    batch's place in its stream, if it comes from one.
-    """
-
-    writer: str
-    label: str = field(default_factory=unique_name)
-    number: int = field(default=0, compare=False)
-
-    def __post_init__(self):
-        if not re.fullmatch(r"\w+\.[\w-]+", self.name, re.ASCII):
-            raise ValueError(f"use only letters, digits and '_' to name a batch: {self}")
-
-    @property
-    def name(self) -> str:
-        return f"{self.writer}.{self.label}"
-
-    @staticmethod
-    def of_segment(segment: str) -> Batch:
-        return Batch(*segment.split(".")[:2])
+def batch_of(segment: str) -> Batch:
+    """The batch that wrote a segment."""
+    return Batch.named(segment.partition(RETRACTS)[0])
 
 
 class Segments:
-    """The Parquet table ``<name>_segments``, and the view ``<name>`` that hides its segments."""
+    """The Parquet table ``<name>_segments``, and the view ``<name>`` of its current rows."""
 
     def __init__(self, spark: SparkSession, name: str):
         self.spark = spark
-        self.view, self.table = _quoted(name), _quoted(f"{name}_segments")
+        self.name = name
+        self.table = _quoted(f"{name}_segments")
         details = json.loads(spark.sql(f"DESCRIBE EXTENDED {self.table} AS JSON").collect()[0][0])
         options = {key.lower(): text for key, text in details.get("storage_properties", {}).items()}
         if options.get("partitionoverwritemode") != "dynamic":
             raise ValueError(f"{self.table} lacks the option partitionOverwriteMode 'dynamic'")
         self.schema = spark.table(self.table).schema
         self.partition_columns = details["partition_columns"]
+        self.key = details.get("table_properties", {}).get(_KEY_PROPERTY, "").split()
         location = SharedPath(spark, details["location"])
         self._pending, self._finished = location / "_pending", location / "_finished"
 
     @classmethod
     def create(
-        cls, spark: SparkSession, name: str, schema: StructType, partition_by: Sequence[str]
+        cls,
+        spark: SparkSession,
+        name: str,
+        schema: StructType,
+        partition_by: Sequence[str],
+        key: Sequence[str],
     ) -> Segments:
         """Open the table, after making it if the catalog does not have it.
 
@@ -85,32 +76,32 @@ class Segments:
         if not spark.catalog.tableExists(table):
             if spark.catalog.tableExists(view):
                 raise ValueError(f"{name} exists and was not made by this library")
-            database, _, short_name = name.rpartition(".")
-            home = spark.catalog.getDatabase(database or spark.catalog.currentDatabase())
-            folder = SharedPath(spark, home.locationUri) / f"{short_name.lower()}_segments"
+            folder = _default_location(spark, f"{name}_segments")
             attach = folder.exists()
-            columns = ", ".join(
-                f"`{column.name}` {column.dataType.simpleString()}"
-                for column in layout(schema, f"{SEGMENT} string")
-            )
             spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet"
-                " OPTIONS (partitionOverwriteMode 'dynamic')"
+                f"CREATE TABLE IF NOT EXISTS {table}"
+                f" ({layout(schema, f'{SEGMENT} string').toDDL()})"
+                " USING parquet OPTIONS (partitionOverwriteMode 'dynamic')"
                 f" PARTITIONED BY ({', '.join([*partition_by, SEGMENT])})"
+                f" TBLPROPERTIES ('{_KEY_PROPERTY}' = '{' '.join(key)}')"
                 + (f" LOCATION {_literal(folder.uri)}" if attach else "")
             )
-        visible = ", ".join(f"`{column}`" for column in schema.names)
-        spark.sql(f"CREATE VIEW IF NOT EXISTS {view} AS SELECT {visible} FROM {table}")
+        spark.sql(f"CREATE VIEW IF NOT EXISTS {view} AS {_current_sql(table, schema.names, key)}")
         segments = cls(spark, name)
         if attach:
             segments._attach_files()
         return segments
 
-    def rows(self) -> DataFrame:
-        """The stored rows with their ``segment``."""
-        self.spark.catalog.refreshTable(self.table)
+    def stored(self) -> DataFrame:
+        """Everything in the files, retractions and retracted rows included."""
         return self.spark.table(self.table)
 
+    def without_retracted(self, stored: DataFrame) -> DataFrame:
+        """The current ones among stored rows, which must come with their retractions."""
+        if not self.key:
+            return stored
+        return self.spark.sql(_current_sql("{stored}", stored.columns, self.key), stored=stored)
+
     def names(self) -> set[str]:
         """The names of all segments, from the catalog."""
         paths = self.spark.sql(f"SHOW PARTITIONS {self.table}").collect()
@@ -120,7 +111,7 @@ class Segments:
         """One row per partition and segment, from the catalog."""
         values = F.str_to_map(F.col("partition"), F.lit("/"), F.lit("="))
 
-        def value(name):
+        def value(name: str) -> Column:
             escaped = F.replace(values[name], F.lit("+"), F.lit("%2B"))
             text = F.when(values[name] != _NULL_PARTITION, F.url_decode(escaped))
             return text.cast(self.schema[name].dataType).alias(name)
@@ -128,21 +119,14 @@ class Segments:
         paths = self.spark.sql(f"SHOW PARTITIONS {self.table}")
         return paths.select(*map(value, self.partition_columns))
 
-    def spec_label(self) -> Column:
-        """A text that identifies a row's partition and segment. Filters on it prune the scan."""
-        return F.to_json(F.struct(*self.partition_columns))
-
-    def write(self, rows: DataFrame, rebalance: bool = True) -> None:
-        """Write rows to the segments that their ``segment`` column names.
+    def specs_of(self, batch: Batch) -> list[Spec]:
+        """The partitions and segments that a batch wrote."""
+        return self.specs().where(F.substring_index(SEGMENT, RETRACTS, 1) == batch.name).collect()
 
-        Rebalancing gives a small partition one file and spreads a hot one over many tasks. It
-        needs adaptive execution, which stateful streams turn off for their batches.
-        """
-        rows = conform(rows, self.schema)
-        if rebalance:
-            rows = rows.hint("rebalance", *self.partition_columns)
-        with setting(rows.sparkSession, "spark.sql.adaptive.enabled", "true"):
-            rows.write.insertInto(self.table, overwrite=True)
+    def write(self, rows: DataFrame) -> None:
+        """Write rows in the table's layout to the segments that they name."""
+        rows.write.insertInto(self.table, overwrite=True)
+        # The rows of a stream belong to a session of its own.
         self.spark.catalog.refreshTable(self.table)
 
     def is_finished(self, batch: Batch) -> bool:
@@ -151,7 +135,7 @@ class Segments:
     def finish(self, batch: Batch, superseded: Sequence[Spec] = ()) -> None:
         """Record that the batch has written all its rows, and drop what they supersede."""
         if self.is_finished(batch) or (self._pending / batch.name).exists():
-            raise RuntimeError(f"another job closed batch {batch.name} of {self.view}")
+            raise RuntimeError(f"another job closed batch {batch.name} of {self.name}")
         if superseded:
             (self._pending / batch.name).write_text(json.dumps(superseded, default=str))
             self.complete_pending(batch.writer)
@@ -161,14 +145,10 @@ class Segments:
     def complete_pending(self, writer: str | None = None) -> None:
         """Carry out the drops that batches of this writer, or of any, have recorded."""
         for name in self._pending.names():
-            if writer in (None, Batch.of_segment(name).writer):
+            if writer in (None, Batch.named(name).writer):
                 self.drop(json.loads((self._pending / name).read_text()))
                 (self._pending / name).move_to(self._finished / name)
 
-    def specs_of(self, batch: Batch) -> list[Spec]:
-        """The segments that a batch wrote."""
-        return self.specs().where(F.substring_index(SEGMENT, ".", 2) == batch.name).collect()
-
     def abandon(self, batch: Batch) -> None:
         """Drop what an unfinished batch wrote, and close it so that it cannot finish later."""
         self.finish(batch, self.specs_of(batch))
@@ -176,14 +156,13 @@ class Segments:
     def drop(self, specs: Sequence[Spec]) -> None:
         """Take segments out of the catalog, which removes their files if it manages the table."""
         clauses = [
-            "PARTITION ({})".format(
-                ", ".join(f"{k} = {_literal(v)}" for k, v in zip(self.partition_columns, spec))
-            )
+            ", ".join(f"{k} = {_literal(v)}" for k, v in zip(self.partition_columns, spec))
             for spec in specs
         ]
         for first in range(0, len(clauses), _DROPS_PER_STATEMENT):
-            chunk = ", ".join(clauses[first : first + _DROPS_PER_STATEMENT])
-            self.spark.sql(f"ALTER TABLE {self.table} DROP IF EXISTS {chunk}")
+            chunk = clauses[first : first + _DROPS_PER_STATEMENT]
+            partitions = ", ".join(f"PARTITION ({clause})" for clause in chunk)
+            self.spark.sql(f"ALTER TABLE {self.table} DROP IF EXISTS {partitions}")
 
     def _attach_files(self) -> None:
         self.spark.catalog.recoverPartitions(self.table)
@@ -191,14 +170,34 @@ class Segments:
             self.drop(json.loads((self._finished / name).read_text()))
 
 
+def _current_sql(source: str, columns: Sequence[str], key: Sequence[str]) -> str:
+    select = f"SELECT {', '.join(f'kept.`{column}`' for column in columns)} FROM {source} kept"
+    if not key:
+        return select
+    same_key = " AND ".join(f"kept.`{column}` <=> retraction.`{column}`" for column in key)
+    return f"""{select}
+        LEFT ANTI JOIN {source} retraction
+            ON contains(retraction.{SEGMENT}, '{RETRACTS}')
+            AND kept.{SEGMENT} = substring_index(retraction.{SEGMENT}, '{RETRACTS}', -1)
+            AND {same_key}
+        WHERE NOT contains(kept.{SEGMENT}, '{RETRACTS}')"""
+
+
+def _default_location(spark: SparkSession, name: str) -> SharedPath:
+    database, _, table = name.rpartition(".")
+    home = spark.catalog.getDatabase(database or spark.catalog.currentDatabase())
+    return SharedPath(spark, home.locationUri) / table.lower()
+
+
 def _quoted(name: str) -> str:
     if not re.fullmatch(r"(\w+\.)?\w+", name, re.ASCII):
         raise ValueError(f"a table name has the form 'table' or 'database.table': {name!r}")
     return ".".join(f"`{part}`" for part in name.split("."))
 
 
-def _literal(value) -> str:
+def _literal(value: object) -> str:
     """A SQL text literal, with quotes, backslashes and the start of ``${...}`` escaped."""
     if value is None:
         return "NULL"
-    return "'{}'".format(re.sub(r"['\\$]", lambda mark: f"\\u{ord(mark[0]):04x}", str(value)))
+    escaped = re.sub(r"['\\$]", lambda mark: f"\\u{ord(mark[0]):04x}", str(value))
+    return f"'{escaped}'"

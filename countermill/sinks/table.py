@@ -1,4 +1,4 @@
-"""A partitioned catalog table that takes appends and merges exactly once per batch."""
+"""A partitioned catalog table that takes appends and upserts exactly once per batch."""
 
 from __future__ import annotations
 
@@ -8,15 +8,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from countermill.functions.columns import all_of, conform
-from countermill.operators.joins import join_on
-from countermill.schemas import KPI_PARTITION, KPI_TABLE
-from countermill.sinks.segments import SEGMENT, Batch, Segments
+from countermill.functions.columns import all_of, conform, is_among
+from countermill.operators.keyed import join_on
+from countermill.schemas import KPI_KEY, KPI_PARTITION, KPI_TABLE
+from countermill.sinks.batch import Batch
+from countermill.sinks.segments import COMPACTED, RETRACTS, SEGMENT, Segments, batch_of
 
-# Batches arrive roughly in time order, so file statistics on these columns skip most of a day.
-_TIME_COLUMNS = ("ne_hour",)
+# Files are sorted by these columns, so their statistics let a lookup skip most of a day.
+_TIME_COLUMNS = ("ne_hour", "window_start")
 
-# Up to this many touched partitions and hours become a filter on the scan; beyond it the join
+# Up to this many touched partitions and times become a filter on the scan; beyond it the join
 # alone finds the rows.
 _MAX_FILTER_VALUES = 20_000
 
@@ -24,46 +25,68 @@ _MAX_FILTER_VALUES = 20_000
 class Table:
     """A table that readers query by ``name`` and that several jobs can write side by side.
 
-    A writer changes only the rows that it wrote itself. A merge rewrites only the segments that
-    hold replaced rows; until it has finished, readers may see those rows twice.
+    A writer changes only the rows that it wrote itself, and a batch writes only its own rows and
+    the keys that they replace: a late row never causes its day to be rewritten. New rows are
+    stored before old ones go, so while a batch runs, readers may see both versions of a row.
     """
 
-    def __init__(self, name: str, segments: Segments):
-        self.name = name
+    def __init__(self, segments: Segments):
         self.segments = segments
         self.spark = segments.spark
-        self.schema = self.spark.table(segments.view).schema
+        self.name = segments.name
+        self.key = segments.key
+        self.schema = self.spark.table(self.name).schema
         self.partition_by = segments.partition_columns[:-1]
 
     @classmethod
     def create(
-        cls, spark: SparkSession, name: str, schema: StructType, partition_by: Sequence[str] = ()
+        cls,
+        spark: SparkSession,
+        name: str,
+        schema: StructType,
+        partition_by: Sequence[str] = (),
+        key: Sequence[str] = (),
     ) -> Table:
-        """Open the table ``[database.]name``, after making it if it does not exist."""
-        table = cls(name, Segments.create(spark, name, schema, partition_by))
-        if table.schema.simpleString() != schema.simpleString():
-            raise ValueError(f"{name} has other columns than {schema.simpleString()}")
+        """Open the table ``[database.]name``, after making it if it does not exist.
+
+        Upserts need a ``key``, which must include the partition columns.
+        """
+        if key and not set(partition_by) <= set(key):
+            raise ValueError(f"the key of {name} must include its partition columns")
+        table = cls(Segments.create(spark, name, schema, partition_by, key))
+        wanted = (schema.simpleString(), list(partition_by), list(key))
+        if (table.schema.simpleString(), table.partition_by, table.key) != wanted:
+            raise ValueError(f"{name} exists with other columns, partitions or key than {wanted}")
         return table
 
     @classmethod
     def open(cls, spark: SparkSession, name: str) -> Table:
         """Open a table that the catalog has."""
-        return cls(name, Segments(spark, name))
+        return cls(Segments(spark, name))
 
-    def companion(self, suffix: str, schema: StructType, partition_by: Sequence[str] = ()) -> Table:
+    def companion(
+        self,
+        suffix: str,
+        schema: StructType,
+        partition_by: Sequence[str] = (),
+        key: Sequence[str] = (),
+    ) -> Table:
         """Open or make the table ``<name>_<suffix>``, in which a writer keeps its working data."""
-        return Table.create(self.spark, f"{self.name}_{suffix}", schema, partition_by)
+        return Table.create(self.spark, f"{self.name}_{suffix}", schema, partition_by, key)
 
-    def read(self) -> DataFrame:
-        return self.segments.rows().select(*self.schema.names)
+    def read(self, partitions: Column | None = None) -> DataFrame:
+        """The current rows, of all partitions or of those that meet a condition."""
+        stored = self.segments.stored().where(F.lit(True) if partitions is None else partitions)
+        return self.segments.without_retracted(stored).select(*self.schema.names)
 
     def written_by(self, batch: Batch) -> DataFrame:
-        """The rows that the batch added, until a later batch or a compaction rewrites them."""
-        return self._stored([batch.name]).select(*self.schema.names)
+        """The rows that the batch added, until a compaction rewrites them."""
+        own = self.segments.stored().where(F.col(SEGMENT) == batch.name)
+        return own.select(*self.schema.names)
 
-    def matching(self, keys: DataFrame, on: Sequence[str]) -> DataFrame:
-        """The stored rows that agree with any row of ``keys`` in the columns ``on``."""
-        return self._matching(self.read(), keys, on)
+    def matching(self, groups: DataFrame) -> DataFrame:
+        """The current rows that agree with a row of ``groups`` in all its columns."""
+        return self._matching(self.segments.names(), groups).select(*self.schema.names)
 
     def append(self, rows: DataFrame, batch: Batch) -> None:
         """Add the rows."""
@@ -74,60 +97,99 @@ class Table:
     def append_new(self, rows: DataFrame, batch: Batch, on: Sequence[str], near: DataFrame) -> None:
         """Add the rows whose values in the columns ``on`` this writer has not stored before.
 
-        ``near`` is cheaper to compute than the rows and covers the same partitions and hours.
+        ``near`` is cheaper to compute than the rows and covers the same partitions and times.
         """
         earlier = self._begin(batch)
-        if earlier is None:
-            return
-        rows = conform(rows, self.schema)
         if earlier:
-            stored = self._stored(earlier).where(self._near(near, on))
-            rows = join_on(rows, stored.select(*on), on, "left_anti")
+            stored = self._current(earlier, self._near(near, on))
+            rows = join_on(conform(rows, self.schema), stored.select(*on), on, "left_anti")
         self.append(rows, batch)
 
-    def accumulate(self, rows: DataFrame, batch: Batch, on: Sequence[str]) -> DataFrame:
-        """Add the rows, and return all that is now stored for the groups ``on`` that they touch.
+    def accumulate(
+        self, rows: DataFrame, batch: Batch, on: Sequence[str]
+    ) -> tuple[DataFrame, DataFrame]:
+        """Add the rows. Returns them as stored, and all rows of the groups ``on`` that they touch.
 
         Jobs for which no row is ever too late keep their history this way. In a state store it
-        would grow on the executors for ever; in a table only the touched days are read.
+        would grow on the executors for ever; of a table only the touched days are read.
         """
-        if self.segments.is_finished(batch):
-            return self.matching(conform(rows, self.schema), on)
         earlier = self._begin(batch)
+        if earlier is None:
+            return rows, self.matching(rows.select(*on))
         self.append(rows, batch)
         added = self.written_by(batch)
         if not earlier:
-            return added
-        return added.unionByName(self._matching(self._stored(earlier).drop(SEGMENT), added, on))
+            return added, added
+        return added, added.unionByName(self._matching(earlier, added.select(*on)).drop(SEGMENT))
+
+    def upsert(self, rows: DataFrame, batch: Batch, groups: DataFrame | None = None) -> None:
+        """Store the rows in place of this writer's rows with the same keys.
+
+        With ``groups``, which has some of the key's columns, they take the place of all the
+        writer's rows in those groups, so that a group can also lose rows.
+        """
+        if not self.key:
+            raise ValueError(f"{self.name} has no key")
+        earlier = self._begin(batch)
+        if earlier is None:
+            return
+        self._write(rows, batch)
+        if earlier and groups is None and batch.name in self.segments.names():
+            groups = self.written_by(batch).select(*self.key)
+        if earlier and groups is not None:
+            retraction = F.concat(F.lit(batch.name + RETRACTS), SEGMENT).alias(SEGMENT)
+            self._write_segments(self._matching(earlier, groups).select(*self.key, retraction))
+        self.segments.finish(batch)
 
     def merge(
-        self,
-        rows: DataFrame,
-        batch: Batch,
-        on: Sequence[str],
-        *,
-        touched: DataFrame | None = None,
-        combine: Callable[[DataFrame], DataFrame] | None = None,
+        self, rows: DataFrame, batch: Batch, combine: Callable[[DataFrame], DataFrame]
     ) -> None:
-        """Replace this writer's stored rows of the groups ``on`` by the given rows.
+        """Upsert the one row per key that ``combine`` makes of the rows and the stored ones."""
+        rows = conform(rows, self.schema)
+        earlier = self._begin(batch)
+        if earlier:
+            rows = rows.unionByName(self._matching(earlier, rows.select(*self.key)).drop(SEGMENT))
+        self.upsert(combine(rows), batch)
+
+    def replace_partitions(
+        self, rows: DataFrame, batch: Batch, partitions: DataFrame | None = None
+    ) -> None:
+        """Store the rows in place of all that this writer has in their partitions.
 
-        ``touched`` lists the groups to replace where some of them end up without rows. ``combine``
-        reduces the given rows and their groups' stored rows, together, to the rows to keep.
+        ``partitions``, which has some of the partition columns, names the partitions to replace
+        where some of them get no new rows.
         """
         earlier = self._begin(batch)
         if earlier is None:
             return
-        if combine is not None:
-            rows = conform(rows, self.schema)
-            if earlier:
-                stored = self._stored(earlier).drop(SEGMENT)
-                rows = rows.unionByName(self._matching(stored, rows, on))
-            rows = combine(rows)
         self._write(rows, batch)
-        if earlier and touched is None and batch.name in self.segments.names():
-            touched = self.written_by(batch)
-        replaces = earlier and touched is not None
-        self.segments.finish(batch, self._vacate(earlier, touched, on, batch) if replaces else ())
+        superseded = []
+        if earlier:
+            specs = self.segments.specs()
+            if partitions is None:
+                partitions = specs.where(F.col(SEGMENT) == batch.name).drop(SEGMENT)
+            own = specs.where(F.col(SEGMENT).isin(*earlier))
+            replaced = join_on(own, partitions.distinct(), partitions.columns, "left_semi")
+            superseded = replaced.collect()
+        self.segments.finish(batch, superseded)
+
+    def rewrite(self, batch: Batch, update: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace all of this writer's rows by what ``update`` makes of them.
+
+        This suits snapshots, in which every batch changes most rows.
+        """
+        earlier = self._begin(batch)
+        if earlier is None:
+            return
+        self._write(update(self._current(earlier).select(*self.schema.names)), batch)
+        superseded = self.segments.specs().where(F.col(SEGMENT).isin(*earlier)).collect()
+        self.segments.finish(batch, superseded)
+
+    def in_file_order(self, rows: DataFrame) -> DataFrame:
+        """Bring rows that have a ``segment`` into the layout and order of the table's files."""
+        times = [name for name in _TIME_COLUMNS if name in self.schema.names]
+        order = (*self.segments.partition_columns, *times)
+        return conform(rows, self.segments.schema).sortWithinPartitions(*order)
 
     def _begin(self, batch: Batch) -> set[str] | None:
         """Clear up after interrupted batches, and name the writer's earlier segments.
@@ -137,69 +199,46 @@ class Table:
         self.segments.complete_pending(batch.writer)
         if self.segments.is_finished(batch):
             return None
-        owners = {name: Batch.of_segment(name) for name in self.segments.names()}
-        own = {owner for owner in owners.values() if owner.writer == batch.writer}
-        finished = {owner for owner in own if self.segments.is_finished(owner)}
-        for owner in own - finished:
-            if owner == batch:
-                self.segments.drop(self.segments.specs_of(batch))
+        own = {name for name in self.segments.names() if batch_of(name).writer == batch.writer}
+        interrupted = {b for b in set(map(batch_of, own)) if not self.segments.is_finished(b)}
+        for leftover in interrupted:
+            if leftover.label.startswith(COMPACTED):
+                self.segments.abandon(leftover)
             else:
-                self.segments.abandon(owner)
-        return {name for name, owner in owners.items() if owner in finished}
-
-    def _vacate(
-        self, earlier: Collection[str], touched: DataFrame, on: Sequence[str], batch: Batch
-    ) -> list[tuple]:
-        """Find the segments with rows of touched groups, and copy their other rows to new ones."""
-        place = self.segments.partition_columns
-        keys = touched.select(*on).distinct()
-        if set(on) <= set(place):
-            specs = self.segments.specs().where(F.col(SEGMENT).isin(*earlier))
-            return [tuple(spec) for spec in join_on(specs, keys, on, "left_semi").collect()]
-
-        stored = self._stored(earlier).where(self._near(touched, on))
-        hit = (
-            join_on(stored, keys.withColumn("replaced", F.lit(True)), on, "left")
-            .groupBy(*place)
-            .agg(F.count("replaced").alias("n_replaced"), F.count("*").alias("n_rows"))
-            .where(F.col("n_replaced") > 0)
-            .withColumns({"spec": F.struct(*place), "label": self.segments.spec_label()})
-            .collect()
-        )
-        mixed = [row.label for row in hit if row.n_replaced < row.n_rows]
-        if mixed:
-            neighbours = self.segments.rows().where(self.segments.spec_label().isin(mixed))
-            copy = F.concat(F.lit(f"{batch.name}."), F.lower(F.hex(F.xxhash64(SEGMENT))))
-            kept = join_on(neighbours, keys, on, "left_anti")
-            self.segments.write(kept.withColumn(SEGMENT, copy))
-        return [tuple(row.spec) for row in hit]
+                # The batch stays open, because its stream will offer it again.
+                self.segments.drop(self.segments.specs_of(leftover))
+        return {name for name in own if batch_of(name) not in interrupted}
 
     def _write(self, rows: DataFrame, batch: Batch) -> None:
-        self.segments.write(rows.withColumn(SEGMENT, F.lit(batch.name)))
-
-    def _stored(self, segments: Collection[str]) -> DataFrame:
-        return self.segments.rows().where(F.col(SEGMENT).isin(*segments))
-
-    def _matching(self, stored: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
-        nearby = stored.where(self._near(keys, on))
-        return join_on(nearby, keys.select(*on).distinct(), on, "left_semi")
-
-    def _near(self, keys: DataFrame, on: Sequence[str]) -> Column:
-        """A filter that lets the scan skip the partitions and files that hold none of the keys."""
+        self._write_segments(rows.withColumn(SEGMENT, F.lit(batch.name)))
+
+    def _write_segments(self, rows: DataFrame) -> None:
+        # With finer partitions than dates, every task would add a small file to each of them.
+        # Rebalancing gives a small partition one file and spreads a hot one over many tasks.
+        if len(self.partition_by) > 1:
+            rows = rows.hint("rebalance", *self.partition_by)
+        self.segments.write(self.in_file_order(rows))
+
+    def _current(self, segments: Collection[str], *conditions: Column) -> DataFrame:
+        stored = self.segments.stored().where(all_of([F.col(SEGMENT).isin(*segments), *conditions]))
+        was_revised = any(RETRACTS in name for name in segments)
+        return self.segments.without_retracted(stored) if was_revised else stored
+
+    def _matching(self, segments: Collection[str], groups: DataFrame) -> DataFrame:
+        nearby = self._current(segments, self._near(groups, groups.columns))
+        return join_on(nearby, groups.distinct(), groups.columns, "left_semi")
+
+    def _near(self, rows: DataFrame, on: Sequence[str]) -> Column:
+        """A filter that lets a scan skip the partitions and files that cannot match the rows."""
         columns = [name for name in (*self.partition_by, *_TIME_COLUMNS) if name in on]
         if not columns:
             return F.lit(True)
-        places = keys.select(*columns).distinct().limit(_MAX_FILTER_VALUES + 1).collect()
+        places = rows.select(*columns).distinct().limit(_MAX_FILTER_VALUES + 1).toArrow()
         if len(places) > _MAX_FILTER_VALUES:
             return F.lit(True)
-        return all_of(_is_among(name, {place[name] for place in places}) for name in columns)
-
-
-def _is_among(name: str, values: set) -> Column:
-    known = F.col(name).isin([value for value in values if value is not None])
-    return known | F.isnull(name) if None in values else known
+        return all_of(is_among(name, set(places[name].to_pylist())) for name in columns)
 
 
 def kpi_table(spark: SparkSession, name: str) -> Table:
     """Open or make a KPI table: 23 columns, partitioned by network ids, date and KPI."""
-    return Table.create(spark, name, KPI_TABLE, KPI_PARTITION)
+    return Table.create(spark, name, KPI_TABLE, KPI_PARTITION, KPI_KEY)

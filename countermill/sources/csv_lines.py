@@ -41,26 +41,27 @@ def check_lines(lines: DataFrame, line_format: LineFormat) -> DataFrame:
     """
     fields = line_format.fields
     line = F.col("line")
-    typed = ", ".join(_typed(field, f"get(texts, {place})") for place, field in enumerate(fields))
+    typed = [_typed(field, f"get(texts, {place})") for place, field in enumerate(fields)]
     unreadable = " ".join(
-        f"WHEN record.{field.name} IS NULL AND get(texts, {place}) != '' THEN '{field.name}'"
+        f"WHEN {field.name} IS NULL AND get(texts, {place}) != '' THEN '{field.name}'"
         for place, field in enumerate(fields)
         if field.dataType != T.StringType()
     )
-    bad_field = F.expr(f"CASE {unreadable} END")
+    bad_field = F.when(F.col("verdict") == "bad_number", F.col("unreadable")).alias("bad_field")
     verdict = (
         F.when((F.trim(line) == "") | (line == ",".join(fields.names)), "skipped")
         .when(line == ",".join(line_format.foreign_fields.names), "foreign_header")
         .when(~F.array_size("texts").eqNullSafe(len(fields)), "structure")
-        .when(bad_field.isNotNull(), "bad_number")
+        .when(F.isnotnull("unreadable"), "bad_number")
         .otherwise("good")
     )
     return (
-        lines.withColumn("texts", computed_once(_split(line)))
-        .withColumn("record", computed_once(F.expr(f"struct({typed})")))
+        lines.withColumn("texts", _split(line))
+        .selectExpr("*", *typed)
+        .withColumn("unreadable", F.expr(f"CASE {unreadable} END"))
         .withColumn("verdict", verdict)
-        .withColumn("bad_field", F.when(F.col("verdict") == "bad_number", bad_field))
-        .select(*lines.columns, "verdict", "bad_field", "record.*")
+        .transform(computed_once, "checked", F.struct("verdict", bad_field, *fields.names))
+        .select(*lines.columns, "checked.*")
     )
 
 

@@ -1,12 +1,13 @@
 """The JSON messages that carry window statistics from the first aggregation stage to the second."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from countermill.functions.columns import all_of, computed_once
 from countermill.functions.packed import pair
 from countermill.functions.times import iso_instant
-from countermill.schemas import MESSAGE_BODY, WINDOW
+from countermill.schemas import MESSAGE_BODY, WINDOW, layout
 
 STATISTICS = ("avg", "max", "min", "sum")
 STATISTIC_COLUMNS = tuple(f"{statistic}_counter_value" for statistic in STATISTICS)
@@ -14,12 +15,15 @@ STATISTIC_COLUMNS = tuple(f"{statistic}_counter_value" for statistic in STATISTI
 # A later message supersedes an earlier one in this order.
 MESSAGE_ORDER = ("sent_at", "topic_partition", "topic_offset")
 
+_MESSAGE = StructType([StructField("window", layout("start string, end string")), *MESSAGE_BODY])
+_JSON_OPTIONS = {"ignoreNullFields": "true"}
+
 # For each declared type, how the names of the variant types that fit it begin.
 _FITTING_KINDS = {
-    "int": "'VOID', 'BIGINT'",
-    "bigint": "'VOID', 'BIGINT'",
-    "double": "'VOID', 'BIGINT', 'DECIMAL', 'DOUBLE'",
-    "string": "'VOID', 'STRING'",
+    "int": "'BIGINT'",
+    "bigint": "'BIGINT'",
+    "double": "'BIGINT', 'DECIMAL', 'DOUBLE'",
+    "string": "'STRING'",
 }
 
 
@@ -31,53 +35,66 @@ def encode_statistics(statistics: DataFrame) -> DataFrame:
         for statistic in STATISTICS
     }
     message = F.struct(window.alias("window"), *MESSAGE_BODY.names)
-    return statistics.withColumns(pairs).select(
-        F.to_json(message, {"ignoreNullFields": "true"}).alias("msg_value")
-    )
+    text = F.to_json(message, _JSON_OPTIONS)
+    return statistics.withColumns(pairs).select(text.alias("msg_value"))
 
 
 def check_messages(messages: DataFrame) -> DataFrame:
     """Add a ``verdict``, the window and the typed fields to each ``msg_value``.
 
     The verdict is ``good`` or the reason for rejecting the message: ``not_object``,
-    ``bad_window`` or ``bad_type``. Messages are parsed as variants, which keep each value's JSON
-    type, where ``from_json`` would turn any value into text.
+    ``bad_window`` or ``bad_type``. The typed fields mean something only in good messages.
+
+    ``from_json`` overlooks trailing text and reads any value as a string. A message that encodes
+    back to exactly its own text has neither fault, and nearly all do. Only the others are parsed
+    again as variants, which keep each value's JSON type.
     """
-    # The parser stops after the first JSON value. Inside an array that goes on with the
-    # message's own hash, anything that trails the value comes to light.
-    seal = F.xxhash64("msg_value")
-    sealed = F.concat(F.lit("["), "msg_value", F.lit(","), seal.cast("string"), F.lit("]"))
-    is_complete = F.try_variant_get("parsed", "$[1]", "bigint") == seal
-    untyped = ", ".join(f"{name}: variant" for name in MESSAGE_BODY.names)
-    body = F.when(is_complete, F.try_variant_get("parsed", "$[0]", f"struct<{untyped}>"))
-
-    edges = [
-        iso_instant(F.try_variant_get("parsed", f"$[0].window.{edge}", "string")).alias(name)
-        for edge, name in zip(("start", "end"), WINDOW)
-    ]
-    kinds = {field.name: field.dataType.simpleString() for field in MESSAGE_BODY}
-    typed = [F.try_variant_get(f"body.{name}", "$", kinds[name]).alias(name) for name in kinds]
-    fits = F.expr(" AND ".join(_fits(name, kind) for name, kind in kinds.items()))
+    average = F.coalesce("decoded.avg_counter_value", F.lit(0.0))
+    is_canonical = (F.to_json("decoded", _JSON_OPTIONS) == F.col("msg_value")) & (
+        F.abs(average) < float("inf")
+    )
+    doubtful = F.when(~F.col("is_canonical"), F.col("msg_value"))
+
+    def instant(edge: str) -> Column:
+        sent = F.try_variant_get("sent.window", f"$.{edge}", "string")
+        return iso_instant(F.coalesce(sent, f"decoded.window.{edge}"))
+
     verdict = (
-        F.when(F.isnull("body"), "not_object")
-        .when(F.isnull("record.window_start") | F.isnull("record.window_end"), "bad_window")
-        .when(~fits, "bad_type")
-        .otherwise("good")
+        F.when(~F.col("is_canonical") & F.isnull("sent"), "not_object")
+        .when(F.isnull("window_start") | F.isnull("window_end"), "bad_window")
+        .when(F.col("is_canonical") | F.expr(" AND ".join(map(_fits, MESSAGE_BODY))), "good")
+        .otherwise("bad_type")
     )
+    fields = (f"decoded.{name}" for name in MESSAGE_BODY.names)
     return (
-        messages.withColumn("parsed", computed_once(F.try_parse_json(sealed)))
-        .withColumn("body", computed_once(body))
-        .withColumn("record", computed_once(F.struct(*edges, *typed)))
-        .select(*messages.columns, computed_once(verdict).alias("verdict"), "record.*")
+        messages.withColumn("decoded", F.from_json("msg_value", _MESSAGE))
+        .withColumn("is_canonical", F.coalesce(is_canonical, F.lit(False)))
+        .withColumn("sent", _variant_fields(doubtful))
+        .withColumns({"window_start": instant("start"), "window_end": instant("end")})
+        .transform(computed_once, "checked", F.struct(verdict.alias("verdict"), *WINDOW, *fields))
+        .select(*messages.columns, "checked.*")
+    )
+
+
+def _variant_fields(text: Column) -> Column:
+    """The declared fields of a message as variants; null unless it is one complete JSON object."""
+    # The parser stops after the first JSON value. Inside an array that goes on with the
+    # message's own hash, anything that trails the value comes to light.
+    seal = F.xxhash64(text)
+    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.format_string(",%d]", seal)))
+    untyped = ", ".join(f"{name}: variant" for name in _MESSAGE.names)
+    return F.when(
+        F.try_variant_get(parsed, "$[1]", "bigint") == seal,
+        F.try_variant_get(parsed, "$[0]", f"struct<{untyped}>"),
     )
 
 
-def _fits(name: str, kind: str) -> str:
+def _fits(field: StructField) -> str:
     """SQL for whether a field is absent, null, or of its declared type and within range."""
-    sent = f"body.{name}"
-    return f"""({sent} IS NULL OR (
+    sent, kind = f"sent.{field.name}", field.dataType.simpleString()
+    return f"""({sent} IS NULL OR is_variant_null({sent}) OR (
         substring_index(schema_of_variant({sent}), '(', 1) IN ({_FITTING_KINDS[kind]})
-        AND (record.{name} IS NOT NULL OR is_variant_null({sent}))
+        AND try_variant_get({sent}, '$', '{kind}') IS NOT NULL
     ))"""
 
 

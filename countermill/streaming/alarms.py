@@ -8,7 +8,7 @@ from countermill.operators import counters
 from countermill.operators.points import finite_limits, measured, with_limits
 from countermill.operators.sequences import daily_runs, whole_runs
 from countermill.schemas import KPI_SERIES
-from countermill.sinks.segments import Batch
+from countermill.sinks.batch import Batch
 from countermill.sinks.table import Table
 from countermill.streaming.feeds import Feed
 from countermill.streaming.runner import Job, StreamOptions, start_batches, start_quarantine
@@ -41,14 +41,18 @@ def start_alarms(
         return daily_runs(with_limits(points, limits), KPI_SERIES, "breaches", measures)
 
     records = select(feed.accepted)
-    alarms = Table.create(feed.spark, table, _alarms(runs_of(records), min_points).schema)
-    runs = alarms.companion(f"{options.writer}_runs", runs_of(records).schema, ["run_date"])
+    alarm_schema = _alarms(runs_of(records), min_points).schema
+    alarms = Table.create(feed.spark, table, alarm_schema, key=[*KPI_SERIES, "started_at"])
+    runs = alarms.companion(
+        f"{options.writer}_runs", runs_of(records).schema, ["run_date"], [*series_day, "run_start"]
+    )
     history = alarms.companion(f"{options.writer}_records", records.schema, ["run_date"])
 
     def handle(received: DataFrame, batch: Batch) -> None:
-        runs.merge(runs_of(history.accumulate(received, batch, series_day)), batch, series_day)
-        revised = _alarms(runs.matching(received, KPI_SERIES), min_points)
-        alarms.merge(revised, batch, KPI_SERIES, touched=received)
+        received, whole_days = history.accumulate(received, batch, series_day)
+        runs.upsert(runs_of(whole_days), batch, groups=received.select(*series_day))
+        series = received.select(*KPI_SERIES)
+        alarms.upsert(_alarms(runs.matching(series), min_points), batch, groups=series)
 
     return start_batches(feed, options, select, handle, [alarms, runs, history])
 
@@ -128,8 +132,8 @@ def start_breach_context(
     history = stored.companion(f"{options.writer}_sides", both.schema, ["slice_date"])
 
     def handle(received: DataFrame, batch: Batch) -> None:
-        found = matches(history.accumulate(received, batch, meeting))
-        stored.append_new(found, batch, stored.schema.names, near=received)
+        received, slices = history.accumulate(received, batch, meeting)
+        stored.append_new(matches(slices), batch, stored.schema.names, near=received)
 
     job = start_batches(Feed(both), options, lambda rows: rows, handle, [stored, history])
     quarantines = [

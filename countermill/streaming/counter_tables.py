@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from countermill.functions.times import exact_date, timed
 from countermill.operators import counters
 from countermill.schemas import COUNTER_FILE, OBJECT_COUNTER, OBJECT_MINUTE
-from countermill.sinks.segments import Batch
+from countermill.sinks.batch import Batch
 from countermill.sinks.table import Table
 from countermill.streaming.feeds import Feed
 from countermill.streaming.runner import Job, StreamOptions, start_batches
@@ -39,11 +39,11 @@ def start_minute_values(feed: Feed, table: str, options: StreamOptions) -> Job:
     def select(readings: DataFrame) -> DataFrame:
         return counters.minute_readings(counters.with_values(readings))
 
-    stored = Table.create(feed.spark, table, select(feed.accepted).schema, ["ne_date"])
+    key = (*OBJECT_MINUTE, "counter_id")
+    stored = Table.create(feed.spark, table, select(feed.accepted).schema, ["ne_date"], key)
 
     def handle(readings: DataFrame, batch: Batch) -> None:
-        key = (*OBJECT_MINUTE, "counter_id")
-        stored.merge(readings, batch, key, combine=counters.latest_values)
+        stored.merge(readings, batch, counters.latest_values)
 
     return start_batches(feed, options.named("values"), select, handle, [stored])
 
@@ -65,7 +65,7 @@ def start_last_values(feed: Feed, table: str, options: StreamOptions) -> Job:
     stored = Table.create(feed.spark, table, select(feed.accepted).schema)
 
     def handle(readings: DataFrame, batch: Batch) -> None:
-        stored.merge(readings, batch, OBJECT_COUNTER, combine=_last_two)
+        stored.rewrite(batch, lambda snapshot: _last_two(snapshot.unionByName(readings)))
 
     return start_batches(feed, options.named("snapshot"), select, handle, [stored])
 
@@ -103,9 +103,9 @@ def start_element_sessions(
     """Keep a table of each element's stretches of reporting without a longer gap.
 
     Readings are reduced to spans, one per element and slice of the clock as long as the gap. No
-    session can break inside a span, so an element needs only a few rows per day.
+    session can break inside a span, so even the busiest element brings only a few rows per day,
+    which are then joined with its stored sessions.
     """
-    options = options.named("sessions")
     gap = 60 * gap_minutes
 
     def select(readings: DataFrame) -> DataFrame:
@@ -113,15 +113,13 @@ def start_element_sessions(
             "ne_id", "event_time AS first_seen", "event_time AS last_seen", "1L AS n_readings"
         )
 
-    schema = select(feed.accepted).schema
     stored = Table.create(feed.spark, table, _sessions(select(feed.accepted), gap).schema)
-    history = stored.companion(f"{options.writer}_spans", schema)
 
     def handle(readings: DataFrame, batch: Batch) -> None:
-        spans = history.accumulate(_spans(readings, gap), batch, ["ne_id"])
-        stored.merge(_sessions(spans, gap), batch, ["ne_id"])
+        spans = _spans(readings, gap)
+        stored.rewrite(batch, lambda old: _sessions(old.select(*spans.columns).union(spans), gap))
 
-    return start_batches(feed, options, select, handle, [stored, history])
+    return start_batches(feed, options.named("sessions"), select, handle, [stored])
 
 
 def _extent() -> list:
@@ -138,11 +136,12 @@ def _spans(spans: DataFrame, gap: int) -> DataFrame:
 
 
 def _sessions(spans: DataFrame, gap: int) -> DataFrame:
+    """Join spans, which may overlap, wherever no more than ``gap`` seconds lie between them."""
     in_order = Window.partitionBy("ne_id").orderBy("first_seen")
-    silence = F.unix_seconds("first_seen") - F.unix_seconds(F.lag("last_seen").over(in_order))
+    seen_before = F.max("last_seen").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    silence = F.unix_seconds("first_seen") - F.unix_seconds(seen_before)
     return (
-        _spans(spans, gap)
-        .withColumn("outage", F.when(silence > gap, silence))
+        spans.withColumn("outage", F.when(silence > gap, silence))
         .withColumn("session_no", F.count("outage").over(in_order))
         .groupBy("ne_id", "session_no")
         .agg(*_extent(), F.max("outage").alias("silence_before_seconds"))

@@ -11,7 +11,7 @@ from countermill.functions.columns import conform
 from countermill.functions.times import with_clean_date
 from countermill.operators.points import current_records
 from countermill.schemas import ARRIVAL, KPI_KEY, KPI_PARTITION, KPI_TABLE, layout
-from countermill.sinks.segments import Batch
+from countermill.sinks.batch import Batch
 from countermill.sinks.table import Table, kpi_table
 from countermill.streaming.feeds import Feed
 from countermill.streaming.runner import Job, StreamOptions, start_batches
@@ -52,10 +52,10 @@ def start_kpi_loader(feed: Feed, table: str, options: StreamOptions) -> Job:
 
 def start_kpi_upserts(feed: Feed, table: str, options: StreamOptions) -> Job:
     """Keep one current record per KPI, object and minute, partitioned like the KPI table."""
-    stored = Table.create(feed.spark, table, DELIVERED_KPIS, KPI_PARTITION)
+    stored = Table.create(feed.spark, table, DELIVERED_KPIS, KPI_PARTITION, KPI_KEY)
 
     def handle(records: DataFrame, batch: Batch) -> None:
-        stored.merge(records, batch, KPI_KEY, combine=current_records)
+        stored.merge(records, batch, current_records)
 
     return start_batches(feed, options.named("upsert"), _select, handle, [stored])
 

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from countermill.maintenance.compaction import compact
-from countermill.sinks.segments import Batch
+from countermill.session import setting
+from countermill.sinks.batch import Batch
 from countermill.sinks.table import Table
 from countermill.sources import verdicts
 from countermill.storage import cached
@@ -143,7 +144,10 @@ def _start(
         # keeps such batches from being taken for replays.
         query_id = context.getLocalProperty("sql.streaming.queryId")
         batch = Batch(options.writer, f"{query_id[:8]}-{number}", number)
-        handle(rows, batch)
+        # Stateful streams turn adaptive execution off. Only their state needs that, and the
+        # handler's joins and writes rely on it to split hot keys.
+        with setting(rows.sparkSession, "spark.sql.adaptive.enabled", "true"):
+            handle(rows, batch)
         if options.console and tables:
             tables[0].written_by(batch).show(truncate=False)
         if options.compact_every and (number + 1) % options.compact_every == 0:

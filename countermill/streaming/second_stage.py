@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from countermill.functions.formulas import Formula
 from countermill.operators.kpis import message_kpis, message_versions
 from countermill.schemas import MESSAGE_BODY, OBJECT_COUNTER, OBJECT_MINUTE, WINDOW
-from countermill.sinks.segments import Batch
+from countermill.sinks.batch import Batch
 from countermill.sinks.table import Table, kpi_table
 from countermill.sources.messages import MESSAGE_ORDER, STATISTIC_COLUMNS
 from countermill.streaming.feeds import Feed
@@ -30,8 +30,8 @@ def start_window_kpis(
     history = kpis.companion(f"{options.writer}_messages", schema, ["ne_date"])
 
     def handle(received: DataFrame, batch: Batch) -> None:
-        versions = history.accumulate(received, batch, OBJECT_MINUTE)
-        kpis.merge(message_kpis(versions, formulas), batch, OBJECT_MINUTE, touched=received)
+        received, versions = history.accumulate(received, batch, OBJECT_MINUTE)
+        kpis.upsert(message_kpis(versions, formulas), batch, groups=received.select(*OBJECT_MINUTE))
 
     return start_batches(feed, options, message_versions, handle, [kpis, history])
 
@@ -63,9 +63,9 @@ def start_latest_statistics(feed: Feed, table: str, options: StreamOptions) -> J
         )
         return merged.select(*key, "newest.*", "n_messages")
 
-    stored = Table.create(feed.spark, table, select(feed.accepted).schema, ["window_date"])
+    stored = Table.create(feed.spark, table, select(feed.accepted).schema, ["window_date"], key)
 
     def handle(received: DataFrame, batch: Batch) -> None:
-        stored.merge(received, batch, key, combine=newest)
+        stored.merge(received, batch, newest)
 
     return start_batches(feed, options.named("latest"), select, handle, [stored])
