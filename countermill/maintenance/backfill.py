@@ -6,7 +6,7 @@ They write under the streaming job's name, so that job must be stopped while the
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countermill.functions.formulas import Formula
@@ -14,14 +14,43 @@ from countermill.functions.times import exact_date, with_clean_date
 from countermill.operators.formula_history import formula_versions, versioned_kpis
 from countermill.operators.keyed import join_on
 from countermill.operators.kpis import minute_kpis
-from countermill.schemas import NETWORK_DAY
+from countermill.schemas import FORMULA_EDITS, NETWORK_DAY
 from countermill.sinks.batch import Batch
-from countermill.sinks.table import Table
-from countermill.sources.sheets import Edit
+from countermill.sinks.table import Table, kpi_table
+from countermill.sources.csv_lines import COUNTER_LINES
+from countermill.sources.files import Source, read_lookup
+from countermill.sources.sheets import Edit, formula_edits, minute_formulas, read_sheet
 from countermill.storage import materialize
 from countermill.streaming.minute_kpis import WRITER
 
 
+def backfill_table(
+    spark: SparkSession,
+    source: Source,
+    sheet: str,
+    table: str,
+    cutoff: datetime | None = None,
+    writer: str = WRITER,
+) -> Batch:
+    """Recompute the KPI table's days that got readings since a cut-off, or all its days."""
+    readings = source.read(spark, COUNTER_LINES)
+    formulas = minute_formulas(read_sheet(spark, sheet))
+    return backfill_days(readings, formulas, kpi_table(spark, table), cutoff, writer)
+
+
+def edit_table(
+    spark: SparkSession, source: Source, sheet: str, edits: str, table: str, writer: str = WRITER
+) -> None:
+    """Apply a log of dated formula changes to the KPIs that are already stored."""
+    apply_formula_edits(
+        source.read(spark, COUNTER_LINES),
+        minute_formulas(read_sheet(spark, sheet)),
+        formula_edits(read_lookup(spark, edits, FORMULA_EDITS)),
+        kpi_table(spark, table),
+        writer,
+    )
+
+
 def backfill_days(
     readings: DataFrame,
     formulas: Sequence[Formula],

@@ -1,6 +1,6 @@
 """Rewrite the small files that batch-by-batch writing leaves into few large ones."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from countermill.sinks.batch import Batch
@@ -19,6 +19,11 @@ def data_files(table: Table, where: Column | None = None) -> DataFrame:
     return first_rows.select(*table.segments.partition_columns, "_metadata.file_size")
 
 
+def compact_table(spark: SparkSession, table: str, writer: str | None = None) -> None:
+    """Rewrite a table's small files into few large ones, without changing its rows."""
+    compact(Table.open(spark, table), writer=writer)
+
+
 def compact(
     table: Table,
     partitions: Column | None = None,

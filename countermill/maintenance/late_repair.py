@@ -1,6 +1,6 @@
 """Keep the readings that came too late for their window, and merge them in afterwards."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countermill.operators.counters import merged_statistics, statistics
@@ -9,6 +9,8 @@ from countermill.operators.windows import QUARTER_HOURS, Windowing, aggregate_wi
 from countermill.schemas import OBJECT_COUNTER, layout
 from countermill.sinks.batch import Batch
 from countermill.sinks.table import Table
+from countermill.sources.csv_lines import COUNTER_LINES
+from countermill.sources.files import Source
 from countermill.storage import materialize
 from countermill.streaming.windows import STATISTICS_KEY, STATISTICS_WRITER, with_window_date
 
@@ -19,6 +21,17 @@ LATE_READINGS = layout("""
 """)
 
 
+def repair_table(
+    spark: SparkSession, source: Source, table: str, windowing: Windowing = QUARTER_HOURS
+) -> DataFrame:
+    """Merge the readings that daily runs dropped as late into their table of window statistics.
+
+    The late readings are kept in ``<table>_late``. Returns the rows that changed.
+    """
+    late = store_late_readings(source.read(spark, COUNTER_LINES), f"{table}_late", windowing)
+    return repair_statistics(late.read(), Table.open(spark, table), windowing)
+
+
 def store_late_readings(
     readings: DataFrame, table: str, windowing: Windowing = QUARTER_HOURS
 ) -> Table:

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countermill.functions.times import exact_date
@@ -27,6 +27,11 @@ def summary_table(kpis: Table) -> Table:
     return kpis.companion("daily", DAILY_SUMMARY, ["ne_date"])
 
 
+def age_out_table(spark: SparkSession, table: str, before: date) -> None:
+    """Replace the KPI table's days before a date by daily summaries per element."""
+    age_out(Table.open(spark, table), before)
+
+
 def age_out(kpis: Table, cutoff: date) -> None:
     """Summarise the rows of valid dates before the cut-off, then drop their partitions.
 

@@ -17,7 +17,7 @@ from countermill.schemas import OBJECT_MINUTE
 # Of several readings of one counter in one minute, the last in this order counts.
 READING_ORDER = ("ne_datetime", "measurement_id", "counter_value")
 
-_MAX_PIVOTED_COUNTERS = 100
+MAX_PIVOTED_COUNTERS = 100
 
 
 def minute_readings(readings: DataFrame, *extra: str | Column) -> DataFrame:
@@ -67,20 +67,32 @@ def value_maps(values: DataFrame, keys: Sequence[str] = OBJECT_MINUTE) -> DataFr
     return counter_maps(values, keys, F.col("counter_value").cast("double"))
 
 
-def latest_value_maps(readings: DataFrame, counter_ids: Sequence[int]) -> DataFrame:
-    """Per object and minute, ``counters`` with the value that counts of each given counter.
+def reduce_counters(
+    rows: DataFrame, keys: Sequence[str], counter_ids: Sequence[int], column: str, aggregate: str
+) -> DataFrame:
+    """Per group, a map ``counters`` with an aggregate of the column for each given counter.
 
-    With one aggregate per counter this takes a single shuffle of one row per group. Every reading
-    passes every aggregate, though, so many counters are reduced first and gathered afterwards.
+    ``aggregate`` is SQL with ``{}`` for its input, such as ``min({})``. With one aggregate per
+    counter this takes a single shuffle of one row per group. Every row passes every aggregate,
+    though, so many counters are reduced first and gathered afterwards.
     """
-    if not 0 < len(counter_ids) <= _MAX_PIVOTED_COUNTERS:
-        return value_maps(latest_values(only_counters(readings, counter_ids)))
-    entries = ", ".join(
-        f"{counter}L, double(max(IF(counter_id = {counter}L, reading, NULL)).counter_value)"
+    if not 0 < len(counter_ids) <= MAX_PIVOTED_COUNTERS:
+        reduced = F.expr(aggregate.format(column)).alias("reduced")
+        per_counter = aggregate_by(only_counters(rows, counter_ids), [*keys, "counter_id"], reduced)
+        return counter_maps(per_counter, keys, F.col("reduced"))
+    entries = (
+        f"{counter}L, " + aggregate.format(f"IF(counter_id = {counter}L, {column}, NULL)")
         for counter in counter_ids
     )
-    gathered = F.expr(f"map({entries})").alias("counters")
-    return aggregate_by(readings.withColumn("reading", _ranked()), OBJECT_MINUTE, gathered)
+    return aggregate_by(rows, keys, F.expr(f"map({', '.join(entries)})").alias("counters"))
+
+
+def latest_value_maps(
+    readings: DataFrame, counter_ids: Sequence[int], keys: Sequence[str] = OBJECT_MINUTE
+) -> DataFrame:
+    """Per group, ``counters`` with the value that counts of each given counter."""
+    ranked = readings.withColumn("reading", _ranked())
+    return reduce_counters(ranked, keys, counter_ids, "reading", "double(max({}).counter_value)")
 
 
 def statistic_maps(per_counter: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -4,13 +4,15 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countermill.functions.formulas import Formula, counters_of
 from countermill.functions.times import minute_time
 from countermill.operators.kpis import evaluate_numbered, minute_groups
-from countermill.sources.sheets import Edit
+from countermill.schemas import FORMULA_EDITS
+from countermill.sources.files import read_lookup
+from countermill.sources.sheets import Edit, formula_edits, minute_formulas, read_sheet
 
 
 @dataclass(frozen=True)
@@ -40,6 +42,12 @@ def formula_versions(formulas: Sequence[Formula], edits: Sequence[Edit]) -> list
     return originals + versions[::-1]
 
 
+def read_versions(spark: SparkSession, sheet: str, edits: str) -> list[Version]:
+    """Every version of every KPI, from the files of a sheet and of its change log."""
+    change_log = read_lookup(spark, edits, FORMULA_EDITS)
+    return formula_versions(minute_formulas(read_sheet(spark, sheet)), formula_edits(change_log))
+
+
 def versioned_kpis(readings: DataFrame, versions: Sequence[Version]) -> DataFrame:
     """Per-minute KPIs, each by the version that holds at its minute.
 

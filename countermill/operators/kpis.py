@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from countermill.functions.formulas import Formula, counters_of
 from countermill.functions.times import minute_keys
 from countermill.operators import counters
-from countermill.operators.keyed import greatest_by
+from countermill.operators.keyed import greatest_by, join_on
 from countermill.schemas import ELEMENT_MINUTE, OBJECT, OBJECT_MINUTE, WINDOW
 from countermill.sources.messages import MESSAGE_ORDER, STATISTIC_COLUMNS
 
@@ -30,13 +30,18 @@ def evaluate_numbered(groups: DataFrame, formulas: Sequence[Formula]) -> DataFra
     kpi_ids = F.lit([formula.kpi_id for formula in formulas]).cast("array<bigint>")
     kpi_names = F.lit([formula.kpi_name for formula in formulas]).cast("array<string>")
     kept = [name for name in groups.columns if name != "counters"]
-    evaluated = groups.select(*kept, values.alias("values"))
-    return evaluated.select(*kept, F.posexplode("values").alias("formula_no", "value")).select(
-        *kept,
-        "formula_no",
-        F.get(kpi_ids, "formula_no").alias("kpi_id"),
-        F.get(kpi_names, "formula_no").alias("kpi_name"),
-        "value",
+    return (
+        groups.select(*kept, values.alias("values"))
+        # Before an inner explode, Spark would compute all values just to see that there are any.
+        .select(*kept, F.posexplode_outer("values").alias("formula_no", "value"))
+        .where(F.isnotnull("formula_no"))
+        .select(
+            *kept,
+            "formula_no",
+            F.get(kpi_ids, "formula_no").alias("kpi_id"),
+            F.get(kpi_names, "formula_no").alias("kpi_name"),
+            "value",
+        )
     )
 
 
@@ -69,6 +74,39 @@ def minute_kpis(
     return evaluate(groups, formulas)
 
 
+def first_complete_kpis(readings: DataFrame, formulas: Sequence[Formula]) -> DataFrame:
+    """Each per-minute KPI as it stood at ``complete_at``, when the last of its counters came.
+
+    KPIs that lack a counter, or name none, give no row. A group is evaluated once for each time at
+    which some of its KPIs became complete, and usually that is one time for all.
+    """
+    formulas = [formula for formula in formulas if formula.counter_ids]
+    counter_ids = counters_of(formulas)
+    needed = counters.with_values(readings).where(F.col("counter_id").isin(*counter_ids))
+    needed = counters.minute_readings(needed, "arrived_at")
+
+    times = F.expr(f"array({', '.join(map(_completion_time, formulas))})").cast("array<timestamp>")
+    completions = (
+        counters.reduce_counters(needed, OBJECT_MINUTE, counter_ids, "arrived_at", "min({})")
+        .select(*OBJECT_MINUTE, times.alias("times"))
+        .withColumn("complete_at", F.explode(F.array_distinct("times")))
+    )
+    in_time = join_on(needed, completions, OBJECT_MINUTE).where("arrived_at <= complete_at")
+    groups = counters.latest_value_maps(in_time, counter_ids, completions.columns)
+    return (
+        evaluate_numbered(groups, formulas)
+        .where(F.get("times", "formula_no") == F.col("complete_at"))
+        .drop("times", "formula_no")
+    )
+
+
+def _completion_time(formula: Formula) -> str:
+    """SQL for the latest first arrival of the formula's counters; null if one has not arrived."""
+    arrivals = [f"counters[{counter}L]" for counter in formula.counter_ids]
+    all_arrived = " AND ".join(f"{arrival} IS NOT NULL" for arrival in arrivals)
+    return f"IF({all_arrived}, array_max(array({', '.join(arrivals)})), NULL)"
+
+
 def period_groups(
     readings: DataFrame, keys: Sequence[str], counter_ids: Sequence[int]
 ) -> DataFrame:

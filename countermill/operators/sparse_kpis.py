@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from countermill.functions import arithmetic
 from countermill.operators import counters
-from countermill.operators.keyed import join_on
 from countermill.schemas import OBJECT_MINUTE
 from countermill.sources.sheets import check_sheet
 from countermill.storage import materialize
@@ -37,61 +36,15 @@ def index_formulas(sheet: DataFrame) -> DataFrame:
     )
 
 
-def needed_readings(readings: DataFrame, index: DataFrame) -> DataFrame:
-    """The readings that give a value to a counter of an indexed formula."""
-    needed = index.select(F.explode("counter_ids").alias("counter_id")).distinct()
-    return counters.with_values(readings).join(needed, "counter_id", "left_semi")
-
-
 def sparse_kpis(readings: DataFrame, index: DataFrame) -> DataFrame:
     """Per object and minute, the indexed formulas whose counters all have a value there."""
-    values = counters.latest_values(needed_readings(counters.minute_readings(readings), index))
-    return _complete_formulas(counters.value_maps(values), index).select(
-        *OBJECT_MINUTE, "kpi_id", "kpi_name", "value"
-    )
-
-
-def first_complete_kpis(readings: DataFrame, index: DataFrame) -> DataFrame:
-    """Like ``sparse_kpis``, but as each KPI stood at ``complete_at``, when its last counter came.
-
-    A KPI can only become complete when a counter reaches the group for the first time. The group
-    is evaluated as of each such arrival, of which there is usually one.
-    """
-    needed = needed_readings(counters.minute_readings(readings, "arrived_at"), index)
-    arrivals = (
-        needed.groupBy(*OBJECT_MINUTE, "counter_id")
-        .agg(F.min("arrived_at").alias("complete_at"))
-        .select(*OBJECT_MINUTE, "complete_at")
-        .distinct()
-    )
-    keys = (*OBJECT_MINUTE, "complete_at")
-    values = (
-        join_on(needed, arrivals, OBJECT_MINUTE)
-        .where(F.col("arrived_at") <= F.col("complete_at"))
-        .groupBy(*keys, "counter_id")
-        .agg(
-            counters.last_reading()["counter_value"].cast("double").alias("counter_value"),
-            F.min("arrived_at").alias("first_at"),
-        )
-    )
-    just_arrived = F.when(F.col("first_at") == F.col("complete_at"), F.col("counter_id"))
-    entries = F.collect_list(F.struct("counter_id", "counter_value"))
-    groups = values.groupBy(*keys).agg(
-        F.map_from_entries(entries).alias("counters"),
-        F.collect_list(just_arrived).alias("just_arrived"),
-    )
-    return (
-        _complete_formulas(groups, index)
-        .where(F.arrays_overlap("counter_ids", "just_arrived"))
-        .select(*OBJECT_MINUTE, "kpi_id", "kpi_name", "value", "complete_at")
-    )
-
-
-def _complete_formulas(groups: DataFrame, index: DataFrame) -> DataFrame:
+    named = index.select(F.explode("counter_ids").alias("counter_id")).distinct()
+    needed = counters.with_values(readings).join(named, "counter_id", "left_semi")
+    groups = counters.value_maps(counters.latest_values(counters.minute_readings(needed)))
     value = arithmetic.evaluate_tokens("tokens", "counters[CAST(token AS BIGINT)]")
     return (
         groups.withColumn("anchor_id", F.explode(F.map_keys("counters")))
         .join(index, "anchor_id")
         .where(F.forall("counter_ids", lambda counter: F.map_contains_key("counters", counter)))
-        .withColumn("value", F.expr(value))
+        .select(*OBJECT_MINUTE, "kpi_id", "kpi_name", F.expr(value).alias("value"))
     )

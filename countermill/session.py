@@ -13,6 +13,9 @@ _DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
     # One gateway can own a large share of a join's rows: always split such partitions.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # For the same reason, trust file sizes only for tiny tables; others are broadcast once measured.
+    "spark.sql.autoBroadcastJoinThreshold": "1m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
     # Join by hash instead of by sorting long keys, wherever the measured partitions are this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Sets and sketches here are small; Spark's own limit of 128 groups would sort nearly always.

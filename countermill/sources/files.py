@@ -1,28 +1,98 @@
-"""Streams over watched folders."""
+"""The files of feeds and lookup tables, read at once or watched as a stream."""
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from countermill.schemas import ARRIVAL, layout
 from countermill.session import configure
+from countermill.sources import verdicts
+from countermill.sources.csv_lines import LineFormat, check_lines
 from countermill.storage import SharedPath
 
+FILE_FORMATS = ("csv", "parquet")
+
+
+@dataclass(frozen=True)
+class Source:
+    """Where the files of a feed land.
+
+    Rows read from it have a ``file_id``, an ``arrived_at`` and a ``landed_at``, the time at which
+    their file was written. Parquet files bring the first two with them. For CSV files they are a
+    hash of the file's path and again its time.
+
+    Attributes:
+        path: a folder, whose subfolders are read too, or a single file.
+        file_format: ``"csv"`` for raw files, with or without header, or ``"parquet"``.
+        files_per_batch: how many files a stream takes at a time, oldest first; by default all.
+    """
+
+    path: str
+    file_format: str = "csv"
+    files_per_batch: int | None = None
+
+    def __post_init__(self):
+        if self.file_format not in FILE_FORMATS:
+            raise ValueError(f"the file format is one of {FILE_FORMATS}, not {self.file_format!r}")
+
+    @property
+    def is_raw(self) -> bool:
+        return self.file_format == "csv"
+
+    def read(self, spark: SparkSession, line_format: LineFormat) -> DataFrame:
+        """The good rows of the counter or KPI files that are there now."""
+        rows = self._load(configure(spark).read, self.path, line_format)
+        return verdicts.accepted(rows) if self.is_raw else rows
+
+    def watch(self, spark: SparkSession, line_format: LineFormat) -> DataFrame:
+        """Stream counter or KPI files. The rows of raw files carry a ``verdict``."""
+        return self._load(self._stream_reader(spark), self._pattern(spark), line_format)
+
+    def watch_unchecked(self, spark: SparkSession, schema: StructType) -> DataFrame:
+        """Stream files of any schema. CSV files need a header, and their bad fields are null."""
+        reader = self._stream_reader(spark).options(header=True, recursiveFileLookup=True)
+        return reader.load(self._pattern(spark), self.file_format, schema)
+
+    def _load(
+        self, reader: DataFrameReader | DataStreamReader, path: str, line_format: LineFormat
+    ) -> DataFrame:
+        reader = reader.option("recursiveFileLookup", True)
+        written_at = F.col("_metadata.file_modification_time")
+        if not self.is_raw:
+            rows = reader.schema(layout(ARRIVAL, line_format.fields)).parquet(path)
+            return rows.withColumn("landed_at", written_at)
+        lines = reader.text(path).select(
+            F.col("value").alias("line"),
+            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_block_start").alias("block_start"),
+            F.xxhash64("_metadata.file_path").alias("file_id"),
+            written_at.alias("arrived_at"),
+            written_at.alias("landed_at"),
+        )
+        return check_lines(lines, line_format)
+
+    def _stream_reader(self, spark: SparkSession) -> DataStreamReader:
+        reader = configure(spark).readStream
+        if self.files_per_batch is None:
+            return reader
+        return reader.option("maxFilesPerTrigger", self.files_per_batch)
+
+    def _pattern(self, spark: SparkSession) -> str:
+        """The path as a file stream takes it: a single file must be written as a pattern."""
+        if not SharedPath(spark, self.path).is_file():
+            return self.path
+        folder, slash, name = self.path.rpartition("/")
+        return f"{folder}{slash}{{{name}}}"
+
 
-def watch(
-    spark: SparkSession,
-    path: str,
-    file_format: str,
-    schema: StructType | None = None,
-    files_per_batch: int | None = None,
-    **options,
-) -> DataFrame:
-    """Stream the files in a folder and its subfolders, oldest first, or a single file."""
-    reader = configure(spark).readStream.format(file_format)
-    if schema is not None:
-        reader = reader.schema(schema)
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if SharedPath(spark, path).is_file():
-        # A file stream takes only folders and patterns.
-        folder, slash, name = path.rpartition("/")
-        path = f"{folder}{slash}{{{name}}}"
-    return reader.options(recursiveFileLookup=True, **options).load(path)
+def read_lookup(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read a lookup table from Parquet if the path ends so, else from CSV with a header."""
+    reader = configure(spark).read
+    if path.rstrip("/").endswith(".parquet"):
+        return reader.schema(schema).parquet(path)
+    # With a null marker that no table holds, a quoted empty field stays empty text.
+    texts = reader.csv(path, header=True, multiLine=True, nullValue="\0")
+    return texts.select(*(F.col(field.name).cast(field.dataType) for field in schema))

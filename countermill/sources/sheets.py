@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from countermill.functions.arithmetic import DECIMAL, INTEGER, STATISTIC, cleaned, is_arithmetic
 from countermill.functions.formulas import Formula, FormulaError, translate
 from countermill.schemas import FORMULA_SHEET
+from countermill.sources.files import read_lookup
 
 log = logging.getLogger(__name__)
 
@@ -31,12 +32,8 @@ class Edit:
 
 
 def read_sheet(spark: SparkSession, path: str) -> DataFrame:
-    """Read a sheet from Parquet if the path ends in ``.parquet``, else from CSV with a header."""
-    if path.rstrip("/").endswith(".parquet"):
-        return spark.read.schema(FORMULA_SHEET).parquet(path)
-    # With a null marker that no sheet holds, a quoted empty field stays empty text.
-    sheet = spark.read.csv(path, header=True, multiLine=True, nullValue="\0")
-    return sheet.select(*FORMULA_SHEET.names)
+    """Read a sheet from a CSV file with a header, or from Parquet."""
+    return read_lookup(spark, path, FORMULA_SHEET)
 
 
 def check_sheet(sheet: DataFrame) -> DataFrame:

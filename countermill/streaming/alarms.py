@@ -1,32 +1,38 @@
-"""Jobs that watch the KPI feed for values outside their limits."""
+"""Raise and clear alarms as KPI records stream in."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from countermill.functions.times import timed
 from countermill.operators import counters
 from countermill.operators.points import finite_limits, measured, with_limits
 from countermill.operators.sequences import daily_runs, whole_runs
-from countermill.schemas import KPI_SERIES
+from countermill.schemas import KPI_LIMITS, KPI_SERIES
 from countermill.sinks.batch import Batch
 from countermill.sinks.table import Table
-from countermill.streaming.feeds import Feed
-from countermill.streaming.runner import Job, StreamOptions, start_batches, start_quarantine
+from countermill.sources.files import Source, read_lookup
+from countermill.streaming.feeds import kpi_feed
+from countermill.streaming.runner import Job, StreamOptions, start_batches
 
 
 def start_alarms(
-    feed: Feed, limits: DataFrame, table: str, options: StreamOptions, min_points: int = 3
+    spark: SparkSession,
+    source: Source,
+    limits: str,
+    table: str,
+    options: StreamOptions,
+    min_points: int = 3,
 ) -> Job:
-    """Keep a table of alarms: runs of at least ``min_points`` breaching points in a series.
+    """Keep a table of alarms: runs of at least ``min_points`` points outside a KPI's limits.
 
     Late and restated records revise or withdraw alarms. A batch looks again only at the points of
     the days that it touches; the series' other days enter through their stored runs.
     """
     options = options.named("alarms")
+    feed, bounds = kpi_feed(spark, source, table), read_lookup(spark, limits, KPI_LIMITS)
     series_day = (*KPI_SERIES, "run_date")
 
     def select(records: DataFrame) -> DataFrame:
-        limited = measured(records.join(finite_limits(limits), "kpi_id", "left_semi"))
+        limited = measured(records.join(finite_limits(bounds), "kpi_id", "left_semi"))
         run_date = F.to_date("event_time").alias("run_date")
         return limited.select(*KPI_SERIES, "event_time", "arrived_at", "value", run_date)
 
@@ -38,11 +44,11 @@ def start_alarms(
             F.min("value").alias("min_value"),
             F.max("value").alias("max_value"),
         ]
-        return daily_runs(with_limits(points, limits), KPI_SERIES, "breaches", measures)
+        return daily_runs(with_limits(points, bounds), KPI_SERIES, "breaches", measures)
 
     records = select(feed.accepted)
     alarm_schema = _alarms(runs_of(records), min_points).schema
-    alarms = Table.create(feed.spark, table, alarm_schema, key=[*KPI_SERIES, "started_at"])
+    alarms = Table.create(spark, table, alarm_schema, key=[*KPI_SERIES, "started_at"])
     runs = alarms.companion(
         f"{options.writer}_runs", runs_of(records).schema, ["run_date"], [*series_day, "run_start"]
     )
@@ -78,66 +84,3 @@ def _alarms(runs: DataFrame, min_points: int) -> DataFrame:
             "max_value",
         )
     )
-
-
-def start_breach_context(
-    kpi_feed: Feed,
-    counter_feed: Feed,
-    limits: DataFrame,
-    table: str,
-    options: StreamOptions,
-    minutes_before: int = 15,
-) -> Job:
-    """Append each breach together with each of its object's readings from the minutes before.
-
-    Either side may arrive first, at any distance, which would make the state of a stream-stream
-    join grow for ever. Both sides are kept in a table instead, filed under slices of the clock as
-    long as the look-back: a reading under its own, a breach also under the one before.
-    """
-    options = options.named("context")
-    look_back = 60 * minutes_before
-    meeting = ("ne_id", "object_name", "slice_date", "slice_no")
-
-    slice_no = F.floor(F.unix_seconds("event_time") / look_back)
-    breaches = (
-        with_limits(measured(kpi_feed.accepted), limits)
-        .where("breaches")
-        .withColumn("slice_no", F.explode(F.array(slice_no - 1, slice_no)))
-        .select("ne_id", "object_name", "slice_no", "event_time", "kpi_id", "value")
-    )
-    readings = (
-        timed(counters.with_values(counter_feed.accepted))
-        .withColumn("slice_no", slice_no)
-        .select("ne_id", "object_name", "slice_no", "event_time", "counter_id", "counter_value")
-    )
-    both = (
-        breaches.unionByName(readings, allowMissingColumns=True)
-        .dropna(subset=["ne_id", "object_name"])
-        .withColumn("slice_date", F.to_date(F.timestamp_seconds(F.col("slice_no") * look_back)))
-    )
-
-    def matches(rows: DataFrame) -> DataFrame:
-        left = rows.where(F.isnotnull("kpi_id")).selectExpr(
-            *meeting, "kpi_id", "event_time AS breach_time", "value"
-        )
-        right = rows.where(F.isnotnull("counter_id")).selectExpr(
-            *meeting, "counter_id", "event_time AS reading_time", "counter_value"
-        )
-        near_breach = right.join(left.select(*meeting).distinct(), list(meeting), "left_semi")
-        age = F.unix_seconds("breach_time") - F.unix_seconds("reading_time")
-        joined = left.distinct().join(near_breach.distinct(), list(meeting))
-        return joined.where(age.between(0, look_back)).drop("slice_no")
-
-    stored = Table.create(kpi_feed.spark, table, matches(both).schema, ["slice_date"])
-    history = stored.companion(f"{options.writer}_sides", both.schema, ["slice_date"])
-
-    def handle(received: DataFrame, batch: Batch) -> None:
-        received, slices = history.accumulate(received, batch, meeting)
-        stored.append_new(matches(slices), batch, stored.schema.names, near=received)
-
-    job = start_batches(Feed(both), options, lambda rows: rows, handle, [stored, history])
-    quarantines = [
-        *start_quarantine(kpi_feed, options, "kpi_quarantine"),
-        *start_quarantine(counter_feed, options, "counter_quarantine"),
-    ]
-    return Job(job.name, [*job.queries, *quarantines])

@@ -1,28 +1,33 @@
 """Jobs that keep cleaned tables of the counter feed. No reading is too late for them."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from countermill.functions.times import exact_date, timed
 from countermill.operators import counters
+from countermill.operators.keyed import greatest_by
 from countermill.schemas import COUNTER_FILE, OBJECT_COUNTER, OBJECT_MINUTE
 from countermill.sinks.batch import Batch
 from countermill.sinks.table import Table
-from countermill.streaming.feeds import Feed
+from countermill.sources.files import Source
+from countermill.streaming.feeds import counter_feed
 from countermill.streaming.runner import Job, StreamOptions, start_batches
 
 
-def start_deduplication(feed: Feed, table: str, options: StreamOptions) -> Job:
+def start_deduplication(
+    spark: SparkSession, source: Source, table: str, options: StreamOptions
+) -> Job:
     """Append each reading to a table when it is first seen, however much later it is repeated.
 
     The table itself is the memory: a batch is compared with the stored readings of its days.
     """
+    feed = counter_feed(spark, source, table)
 
     def select(readings: DataFrame) -> DataFrame:
         reading_date = exact_date(F.col("ne_date")).alias("reading_date")
         return readings.select(*COUNTER_FILE.names, reading_date)
 
-    stored = Table.create(feed.spark, table, select(feed.accepted).schema, ["reading_date"])
+    stored = Table.create(spark, table, select(feed.accepted).schema, ["reading_date"])
 
     def handle(readings: DataFrame, batch: Batch) -> None:
         stored.append_new(readings.distinct(), batch, stored.schema.names, near=readings)
@@ -30,17 +35,20 @@ def start_deduplication(feed: Feed, table: str, options: StreamOptions) -> Job:
     return start_batches(feed, options.named("dedup"), select, handle, [stored])
 
 
-def start_minute_values(feed: Feed, table: str, options: StreamOptions) -> Job:
+def start_minute_values(
+    spark: SparkSession, source: Source, table: str, options: StreamOptions
+) -> Job:
     """Keep the one value per object, minute and counter that per-minute formulas would read.
 
     The table can take the place of the raw feed when new formulas are run over the past.
     """
+    feed = counter_feed(spark, source, table)
 
     def select(readings: DataFrame) -> DataFrame:
         return counters.minute_readings(counters.with_values(readings))
 
     key = (*OBJECT_MINUTE, "counter_id")
-    stored = Table.create(feed.spark, table, select(feed.accepted).schema, ["ne_date"], key)
+    stored = Table.create(spark, table, select(feed.accepted).schema, ["ne_date"], key)
 
     def handle(readings: DataFrame, batch: Batch) -> None:
         stored.merge(readings, batch, counters.latest_values)
@@ -48,8 +56,11 @@ def start_minute_values(feed: Feed, table: str, options: StreamOptions) -> Job:
     return start_batches(feed, options.named("values"), select, handle, [stored])
 
 
-def start_last_values(feed: Feed, table: str, options: StreamOptions) -> Job:
+def start_last_values(
+    spark: SparkSession, source: Source, table: str, options: StreamOptions
+) -> Job:
     """Keep a snapshot of every counter's newest value and the one before it."""
+    feed = counter_feed(spark, source, table)
 
     def select(readings: DataFrame) -> DataFrame:
         return timed(counters.with_values(readings)).selectExpr(
@@ -62,7 +73,7 @@ def start_last_values(feed: Feed, table: str, options: StreamOptions) -> Job:
             "CAST(NULL AS TIMESTAMP) AS previous_arrival",
         )
 
-    stored = Table.create(feed.spark, table, select(feed.accepted).schema)
+    stored = Table.create(spark, table, select(feed.accepted).schema)
 
     def handle(readings: DataFrame, batch: Batch) -> None:
         stored.rewrite(batch, lambda snapshot: _last_two(snapshot.unionByName(readings)))
@@ -74,13 +85,8 @@ def _last_two(snapshots: DataFrame) -> DataFrame:
     """Merge each counter's snapshot rows into one that holds its two greatest times."""
     places, fields = ("latest", "previous"), ("time", "arrival", "value")
     both = F.array(*(F.struct(*(F.col(f"{p}_{f}").alias(f) for f in fields)) for p in places))
-    samples = (
-        snapshots.select(*OBJECT_COUNTER, F.inline(both))
-        .where(F.isnotnull("time"))
-        .groupBy(*OBJECT_COUNTER, "time")
-        .agg(F.max(F.struct("arrival", "value")).alias("winner"))
-        .select(*OBJECT_COUNTER, "time", "winner.*")
-    )
+    candidates = snapshots.select(*OBJECT_COUNTER, F.inline(both)).where(F.isnotnull("time"))
+    samples = greatest_by(candidates, [*OBJECT_COUNTER, "time"], ["arrival", "value"])
     # Spark cuts each task's rows down to the top two before this window's shuffle.
     age = F.row_number().over(Window.partitionBy(*OBJECT_COUNTER).orderBy(F.desc("time")))
     return (
@@ -98,7 +104,7 @@ def _last_two(snapshots: DataFrame) -> DataFrame:
 
 
 def start_element_sessions(
-    feed: Feed, table: str, options: StreamOptions, gap_minutes: int = 90
+    spark: SparkSession, source: Source, table: str, options: StreamOptions, gap_minutes: int = 90
 ) -> Job:
     """Keep a table of each element's stretches of reporting without a longer gap.
 
@@ -106,6 +112,7 @@ def start_element_sessions(
     session can break inside a span, so even the busiest element brings only a few rows per day,
     which are then joined with its stored sessions.
     """
+    feed = counter_feed(spark, source, table)
     gap = 60 * gap_minutes
 
     def select(readings: DataFrame) -> DataFrame:
@@ -113,7 +120,7 @@ def start_element_sessions(
             "ne_id", "event_time AS first_seen", "event_time AS last_seen", "1L AS n_readings"
         )
 
-    stored = Table.create(feed.spark, table, _sessions(select(feed.accepted), gap).schema)
+    stored = Table.create(spark, table, _sessions(select(feed.accepted), gap).schema)
 
     def handle(readings: DataFrame, batch: Batch) -> None:
         spans = _spans(readings, gap)
@@ -122,7 +129,7 @@ def start_element_sessions(
     return start_batches(feed, options.named("sessions"), select, handle, [stored])
 
 
-def _extent() -> list:
+def _extent() -> list[Column]:
     return [
         F.min("first_seen").alias("first_seen"),
         F.max("last_seen").alias("last_seen"),

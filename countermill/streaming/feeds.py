@@ -1,4 +1,4 @@
-"""The streams that jobs read. Any counter feed suits any counter job, and likewise for KPIs."""
+"""The streams that jobs read, each with the table that takes its rejected input."""
 
 from __future__ import annotations
 
@@ -7,20 +7,17 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from countermill import schemas
+from countermill.schemas import TOPIC_MESSAGES, layout
 from countermill.sinks.table import Table
 from countermill.sources import verdicts
-from countermill.sources.csv_lines import LineFormat, check_lines
-from countermill.sources.files import watch
+from countermill.sources.csv_lines import COUNTER_LINES, KPI_LINES, LineFormat
+from countermill.sources.files import Source
 from countermill.sources.messages import check_messages
-from countermill.streaming.topics import Topic
+from countermill.streaming.topics import open_topic
 
-REJECTED_LINES = schemas.layout(
-    "file string, line_no bigint, reason string, bad_field string, line string"
-)
-REJECTED_MESSAGES = schemas.layout(schemas.TOPIC_MESSAGES, "reason string")
+REJECTED_LINES = layout("file string, line_no bigint, reason string, bad_field string, line string")
+REJECTED_MESSAGES = layout(TOPIC_MESSAGES, "reason string")
 
 
 @dataclass(frozen=True)
@@ -33,60 +30,39 @@ class Quarantine:
 
 @dataclass(frozen=True)
 class Feed:
-    """A stream of rows. With a quarantine, the rows carry a ``verdict`` that is yet to be heeded."""
+    """A stream of rows. With a quarantine, they carry a ``verdict`` that is yet to be heeded."""
 
     rows: DataFrame
     quarantine: Quarantine | None = None
 
-    @property
-    def spark(self) -> SparkSession:
-        return self.rows.sparkSession
-
     @property
     def accepted(self) -> DataFrame:
         return self.rows if self.quarantine is None else verdicts.accepted(self.rows)
 
 
-def parquet_feed(
-    spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
-) -> Feed:
-    """Typed rows from Parquet files. ``landed_at`` is when a row's file was written."""
-    rows = watch(spark, path, "parquet", schema, files_per_batch)
-    return Feed(rows.withColumn("landed_at", F.col("_metadata.file_modification_time")))
-
+def counter_feed(spark: SparkSession, source: Source, table: str) -> Feed:
+    """Counter readings. Bad lines go to the table ``<table>_rejected_lines``."""
+    return _file_feed(spark, source, COUNTER_LINES, table)
 
-def csv_feed(
-    spark: SparkSession,
-    folder: str,
-    line_format: LineFormat,
-    quarantine_table: str,
-    files_per_batch: int | None = None,
-) -> Feed:
-    """Typed rows from CSV files with or without header; bad lines go to the quarantine table.
 
-    ``file_id`` is a hash of the file's path, and ``arrived_at`` is when the file was written.
-    """
-    lines = watch(spark, folder, "text", files_per_batch=files_per_batch).selectExpr(
-        "value AS line",
-        "_metadata.file_path AS file",
-        "_metadata.file_block_start AS block_start",
-        "xxhash64(_metadata.file_path) AS file_id",
-        "_metadata.file_modification_time AS arrived_at",
-        "_metadata.file_modification_time AS landed_at",
-    )
-    table = Table.create(spark, quarantine_table, REJECTED_LINES)
-    return Feed(check_lines(lines, line_format), Quarantine(table, _rejected_lines))
+def kpi_feed(spark: SparkSession, source: Source, table: str) -> Feed:
+    """KPI records. Bad lines go to the table ``<table>_rejected_lines``."""
+    return _file_feed(spark, source, KPI_LINES, table)
 
 
-def sighting_csv_feed(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> Feed:
-    """Rows from three-field CSV files with a header; a field that does not parse is null."""
-    return Feed(watch(spark, folder, "csv", schemas.SIGHTING_FILE, files_per_batch, header=True))
+def message_feed(spark: SparkSession, topic: str, table: str) -> Feed:
+    """Decoded window statistics. Bad messages go to the table ``<table>_rejected_messages``."""
+    messages = check_messages(open_topic(spark, topic).subscribe())
+    rejected = Table.create(spark, f"{table}_rejected_messages", REJECTED_MESSAGES)
+    return Feed(messages, Quarantine(rejected, verdicts.rejected))
 
 
-def message_feed(topic: Topic, quarantine_table: str) -> Feed:
-    """Decoded window statistics, from the topic's earliest message on."""
-    table = Table.create(topic.spark, quarantine_table, REJECTED_MESSAGES)
-    return Feed(check_messages(topic.subscribe()), Quarantine(table, verdicts.rejected))
+def _file_feed(spark: SparkSession, source: Source, line_format: LineFormat, table: str) -> Feed:
+    rows = source.watch(spark, line_format)
+    if not source.is_raw:
+        return Feed(rows)
+    rejected = Table.create(spark, f"{table}_rejected_lines", REJECTED_LINES)
+    return Feed(rows, Quarantine(rejected, _rejected_lines))
 
 
 def _rejected_lines(checked: DataFrame) -> DataFrame:

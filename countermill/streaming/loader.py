@@ -4,7 +4,7 @@ import logging
 import time
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countermill.functions.columns import conform
@@ -13,9 +13,10 @@ from countermill.operators.points import current_records
 from countermill.schemas import ARRIVAL, KPI_KEY, KPI_PARTITION, KPI_TABLE, layout
 from countermill.sinks.batch import Batch
 from countermill.sinks.table import Table, kpi_table
-from countermill.streaming.feeds import Feed
+from countermill.sources.files import Source
+from countermill.streaming.feeds import kpi_feed
 from countermill.streaming.runner import Job, StreamOptions, start_batches
-from countermill.streaming.topics import Topic
+from countermill.streaming.topics import open_topic
 
 log = logging.getLogger(__name__)
 
@@ -28,13 +29,15 @@ LOAD_LOG = layout("""
 """)
 
 
-def start_kpi_loader(feed: Feed, table: str, options: StreamOptions) -> Job:
+def start_kpi_loader(
+    spark: SparkSession, source: Source, table: str, options: StreamOptions
+) -> Job:
     """Append every record to the KPI table exactly once, and log each batch in a table.
 
     The log is the companion table ``<table>_<writer>_log``.
     """
     options = options.named(WRITER)
-    kpis = kpi_table(feed.spark, table)
+    feed, kpis = kpi_feed(spark, source, table), kpi_table(spark, table)
     load_log = kpis.companion(f"{options.writer}_log", LOAD_LOG)
 
     def handle(records: DataFrame, batch: Batch) -> None:
@@ -50,9 +53,12 @@ def start_kpi_loader(feed: Feed, table: str, options: StreamOptions) -> Job:
     return start_batches(feed, options, _select, handle, [kpis, load_log])
 
 
-def start_kpi_upserts(feed: Feed, table: str, options: StreamOptions) -> Job:
+def start_kpi_upserts(
+    spark: SparkSession, source: Source, table: str, options: StreamOptions
+) -> Job:
     """Keep one current record per KPI, object and minute, partitioned like the KPI table."""
-    stored = Table.create(feed.spark, table, DELIVERED_KPIS, KPI_PARTITION, KPI_KEY)
+    feed = kpi_feed(spark, source, table)
+    stored = Table.create(spark, table, DELIVERED_KPIS, KPI_PARTITION, KPI_KEY)
 
     def handle(records: DataFrame, batch: Batch) -> None:
         stored.merge(records, batch, current_records)
@@ -60,14 +66,16 @@ def start_kpi_upserts(feed: Feed, table: str, options: StreamOptions) -> Job:
     return start_batches(feed, options.named("upsert"), _select, handle, [stored])
 
 
-def start_kpi_fanout(feed: Feed, table: str, topic: Topic, options: StreamOptions) -> Job:
+def start_kpi_fanout(
+    spark: SparkSession, source: Source, table: str, topic: str, options: StreamOptions
+) -> Job:
     """Deliver every record both to the KPI table and, as JSON, to a topic, from one query."""
-    kpis = kpi_table(feed.spark, table)
+    feed, kpis = kpi_feed(spark, source, table), kpi_table(spark, table)
 
     def handle(records: DataFrame, batch: Batch) -> None:
         kpis.append(records, batch)
         message = F.to_json(F.struct(*KPI_TABLE.names)).alias("msg_value")
-        topic.publish(records.select(message), batch)
+        open_topic(spark, topic).publish(records.select(message), batch)
 
     return start_batches(feed, options.named("fanout"), _select, handle, [kpis])
 

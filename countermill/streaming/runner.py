@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from countermill.maintenance.compaction import compact
@@ -16,6 +17,8 @@ from countermill.sources import verdicts
 from countermill.storage import cached
 from countermill.streaming.feeds import Feed
 
+LANDING = "landing"
+
 Transform = Callable[[DataFrame], DataFrame]
 Handler = Callable[[DataFrame, Batch], None]
 
@@ -32,6 +35,8 @@ class StreamOptions:
         compact_every: after how many batches the job merges the small files that it wrote.
         writer: the name under which the job writes, to tell two jobs of one kind apart that share
             a table. It must stay the same for the life of the table.
+        report_landing: whether Spark's progress reports say, under ``LANDING``, when the oldest
+            and the newest counter or KPI file of each batch landed.
     """
 
     checkpoint: str
@@ -39,6 +44,7 @@ class StreamOptions:
     console: bool = False
     compact_every: int | None = 50
     writer: str | None = None
+    report_landing: bool = False
 
     def named(self, writer: str) -> StreamOptions:
         """These options, with ``writer`` as the name unless they have one."""
@@ -85,6 +91,7 @@ def start_batches(
     ``tables`` are those that ``handle`` writes, its main output first. Rejected input is
     quarantined by the same query, so the feed is read and parsed once.
     """
+    feed = _observed(feed, options)
     quarantine = feed.quarantine
     if quarantine is None:
         return Job(options.writer, [_start(select(feed.rows), options, handle, tables)])
@@ -110,7 +117,8 @@ def start_aggregation(
 
     Rejected input cannot pass through an aggregation, so a second query quarantines it.
     """
-    query = _start(aggregate(feed.accepted), options, handle, tables, output_mode)
+    aggregated = aggregate(_observed(feed, options).accepted)
+    query = _start(aggregated, options, handle, tables, output_mode)
     return Job(options.writer, [query, *start_quarantine(feed, options)])
 
 
@@ -130,6 +138,14 @@ def start_quarantine(
     return [_start(feed.rows, own, keep_rejected, [quarantine.table])]
 
 
+def _observed(feed: Feed, options: StreamOptions) -> Feed:
+    if not options.report_landing or "landed_at" not in feed.rows.columns:
+        return feed
+    landed = F.unix_millis("landed_at")
+    metrics = F.min(landed).alias("oldest_ms"), F.max(landed).alias("newest_ms")
+    return replace(feed, rows=feed.rows.observe(LANDING, *metrics))
+
+
 def _start(
     stream: DataFrame,
     options: StreamOptions,

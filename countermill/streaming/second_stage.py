@@ -4,28 +4,28 @@ The first stage sends a window again whenever it changes, so these jobs keep the
 a window and never add versions up.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from countermill.functions.formulas import Formula
+from countermill.operators.keyed import aggregate_by
 from countermill.operators.kpis import message_kpis, message_versions
 from countermill.schemas import MESSAGE_BODY, OBJECT_COUNTER, OBJECT_MINUTE, WINDOW
 from countermill.sinks.batch import Batch
 from countermill.sinks.table import Table, kpi_table
 from countermill.sources.messages import MESSAGE_ORDER, STATISTIC_COLUMNS
-from countermill.streaming.feeds import Feed
+from countermill.sources.sheets import read_sheet, window_formulas
+from countermill.streaming.feeds import message_feed
 from countermill.streaming.runner import Job, StreamOptions, start_batches
 from countermill.streaming.windows import with_window_date
 
 
 def start_window_kpis(
-    feed: Feed, formulas: Sequence[Formula], table: str, options: StreamOptions
+    spark: SparkSession, topic: str, sheet: str, table: str, options: StreamOptions
 ) -> Job:
     """Second stage: keep the KPI table current with every per-window formula per object."""
     options = options.named("window")
-    kpis = kpi_table(feed.spark, table)
+    feed, formulas = message_feed(spark, topic, table), window_formulas(read_sheet(spark, sheet))
+    kpis = kpi_table(spark, table)
     schema = message_versions(feed.accepted).schema
     history = kpis.companion(f"{options.writer}_messages", schema, ["ne_date"])
 
@@ -36,20 +36,26 @@ def start_window_kpis(
     return start_batches(feed, options, message_versions, handle, [kpis, history])
 
 
-def start_message_decoding(feed: Feed, table: str, options: StreamOptions) -> Job:
+def start_message_decoding(
+    spark: SparkSession, topic: str, table: str, options: StreamOptions
+) -> Job:
     """Append every good message to a table as a flat, typed row."""
+    feed = message_feed(spark, topic, table)
 
     def select(messages: DataFrame) -> DataFrame:
         position = ("topic_partition", "topic_offset", "sent_at")
         sent_on = F.to_date("sent_at").alias("sent_on")
         return messages.select(*position, *WINDOW, *MESSAGE_BODY.names, sent_on)
 
-    stored = Table.create(feed.spark, table, select(feed.accepted).schema, ["sent_on"])
+    stored = Table.create(spark, table, select(feed.accepted).schema, ["sent_on"])
     return start_batches(feed, options.named("decoder"), select, stored.append, [stored])
 
 
-def start_latest_statistics(feed: Feed, table: str, options: StreamOptions) -> Job:
+def start_latest_statistics(
+    spark: SparkSession, topic: str, table: str, options: StreamOptions
+) -> Job:
     """Keep a table of each window's newest statistics, with the number of its messages."""
+    feed = message_feed(spark, topic, table)
     key = ("window_date", *WINDOW, *OBJECT_COUNTER)
     version = (*MESSAGE_ORDER, *STATISTIC_COLUMNS)
 
@@ -57,15 +63,14 @@ def start_latest_statistics(feed: Feed, table: str, options: StreamOptions) -> J
         one = F.lit(1).cast("bigint").alias("n_messages")
         return with_window_date(messages).select(*key, *version, one)
 
-    def newest(versions: DataFrame) -> DataFrame:
-        merged = versions.groupBy(*key).agg(
-            F.max(F.struct(*version)).alias("newest"), F.sum("n_messages").alias("n_messages")
-        )
+    def combine(versions: DataFrame) -> DataFrame:
+        newest = F.max(F.struct(*version)).alias("newest")
+        merged = aggregate_by(versions, key, newest, F.sum("n_messages").alias("n_messages"))
         return merged.select(*key, "newest.*", "n_messages")
 
-    stored = Table.create(feed.spark, table, select(feed.accepted).schema, ["window_date"], key)
+    stored = Table.create(spark, table, select(feed.accepted).schema, ["window_date"], key)
 
     def handle(received: DataFrame, batch: Batch) -> None:
-        stored.merge(received, batch, newest)
+        stored.merge(received, batch, combine)
 
     return start_batches(feed, options.named("latest"), select, handle, [stored])
