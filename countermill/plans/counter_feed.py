@@ -126,5 +126,5 @@ def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _streamed(spark: SparkSession, data_dir: str, start_job) -> DataFrame:
     work = Workspace(spark, data_dir)
-    start_job(work.backlog("counter_readings"), work.table("result"), work.options()).wait()
+    start_job(spark, work.backlog("counter_readings"), work.table("result"), work.options()).wait()
     return work.result("result")

@@ -13,20 +13,19 @@ from countermill.plans.workspace import Workspace
 from countermill.schemas import KPI_KEY, KPI_PARTITION
 from countermill.sinks.batch import Batch
 from countermill.sinks.table import Table, kpi_table
-from countermill.sources.csv_lines import KPI_LINES
-from countermill.sources.sheets import minute_formulas, window_formulas
 from countermill.storage import materialize
 from countermill.streaming import loader
 from countermill.streaming.minute_kpis import start_minute_kpis
 from countermill.streaming.runner import wait_for_all
 from countermill.streaming.second_stage import start_window_kpis
+from countermill.streaming.topics import open_topic
 
 
 def kpi_load_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The KPI table after the loader has taken in all KPI CSV files."""
     work = Workspace(spark, data_dir)
-    feed = work.landed_lines("kpi_lines", KPI_LINES)
-    loader.start_kpi_loader(feed, work.table("kpis"), work.options()).wait()
+    source = work.landed_lines("kpi_lines")
+    loader.start_kpi_loader(spark, source, work.table("kpis"), work.options()).wait()
     return work.result("kpis")
 
 
@@ -40,31 +39,32 @@ def kpi_load_batch_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def kpi_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current record per KPI, object and minute, after streaming all records as upserts."""
     work = Workspace(spark, data_dir)
-    loader.start_kpi_upserts(work.backlog("kpi_records"), work.table("kpis"), work.options()).wait()
+    source = work.backlog("kpi_records")
+    loader.start_kpi_upserts(spark, source, work.table("kpis"), work.options()).wait()
     return work.result("kpis").select(*KPI_KEY, "value", "arrived_at", "file_id")
 
 
 def kpi_fanout_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the KPI table and the JSON topic each received from one stream, per KPI and date."""
     work = Workspace(spark, data_dir)
-    feed = work.backlog("kpi_records")
-    loader.start_kpi_fanout(feed, work.table("kpis"), work.topic(), work.options()).wait()
+    source, topic = work.backlog("kpi_records"), work.place("topic")
+    loader.start_kpi_fanout(spark, source, work.table("kpis"), topic, work.options()).wait()
     in_table = work.result("kpis").withColumn("sink", F.lit("table"))
-    in_topic = loader.decode_kpi_messages(work.topic().read()).withColumn("sink", F.lit("topic"))
-    both = in_table.unionByName(in_topic)
+    in_topic = loader.decode_kpi_messages(open_topic(spark, topic).read())
+    both = in_table.unionByName(in_topic.withColumn("sink", F.lit("topic")))
     return value_summary(both, ["sink", "kpi_id", "ne_date"]).drop("avg_value")
 
 
 def kpi_table_shared_writers(spark: SparkSession, data_dir: str) -> DataFrame:
     """One KPI table's content by partition, after three jobs have written it at the same time."""
     work = Workspace(spark, data_dir)
-    sheet, table = work.read("formula_sheet"), work.table("kpis")
+    sheet, table = work.path("formula_sheet"), work.table("kpis")
     readings, records = work.backlog("counter_readings"), work.backlog("kpi_records")
-    messages = work.message_backlog()
+    topic = work.path("preagg_messages")
     wait_for_all(
-        start_minute_kpis(readings, minute_formulas(sheet), table, work.options("minutes")),
-        loader.start_kpi_loader(records, table, work.options("loader")),
-        start_window_kpis(messages, window_formulas(sheet), table, work.options("windows")),
+        start_minute_kpis(spark, readings, sheet, table, work.options("minutes")),
+        loader.start_kpi_loader(spark, records, table, work.options("loader")),
+        start_window_kpis(spark, topic, sheet, table, work.options("windows")),
     )
     return value_summary(work.result("kpis"), KPI_PARTITION).drop("n_null", "avg_value")
 
@@ -107,6 +107,6 @@ def _load_at_once(work: Workspace) -> Table:
 
 
 def _load_deliveries(work: Workspace) -> Table:
-    for feed in work.deliveries("kpi_records"):
-        loader.start_kpi_loader(feed, work.table("kpis"), work.options()).wait()
+    for source in work.deliveries("kpi_records"):
+        loader.start_kpi_loader(work.spark, source, work.table("kpis"), work.options()).wait()
     return kpi_table(work.spark, work.table("kpis"))

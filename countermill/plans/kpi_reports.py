@@ -13,7 +13,8 @@ from countermill.reports.correlation import kpi_correlations
 from countermill.schemas import KPI_SERIES
 from countermill.sources.archive import Archive
 from countermill.sources.sheets import minute_formulas, window_formulas
-from countermill.streaming.alarms import start_alarms, start_breach_context
+from countermill.streaming.alarms import start_alarms
+from countermill.streaming.breach_context import start_breach_context
 
 
 def kpi_daily_element(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,8 +132,8 @@ def kpi_breach_prediction(
 def kpi_alarm_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alarm table after streaming all KPI records: three breaches in a row raise an alarm."""
     work = Workspace(spark, data_dir)
-    feed, limits = work.backlog("kpi_records"), work.read("kpi_limits")
-    start_alarms(feed, limits, work.table("alarms"), work.options()).wait()
+    source, limits = work.backlog("kpi_records"), work.path("kpi_limits")
+    start_alarms(spark, source, limits, work.table("alarms"), work.options()).wait()
     return work.result("alarms")
 
 
@@ -140,9 +141,10 @@ def kpi_breach_context_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each breach with its object's readings of the 15 minutes before, from both streams."""
     work = Workspace(spark, data_dir)
     start_breach_context(
+        spark,
         work.backlog("kpi_records"),
         work.backlog("counter_readings"),
-        work.read("kpi_limits"),
+        work.path("kpi_limits"),
         work.table("context"),
         work.options(),
     ).wait()

@@ -5,12 +5,10 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from countermill.sources.archive import TABLES, Archive
-from countermill.sources.csv_lines import LineFormat
+from countermill.sources.archive import Archive
+from countermill.sources.files import Source
 from countermill.storage import scratch_folder, unique_name
-from countermill.streaming.feeds import Feed, csv_feed, message_feed, parquet_feed
 from countermill.streaming.runner import StreamOptions
-from countermill.streaming.topics import FolderTopic
 
 
 class Workspace(Archive):
@@ -41,36 +39,28 @@ class Workspace(Archive):
         """Options for working off what has arrived, with the named job's own checkpoint."""
         return StreamOptions(self.place(f"checkpoints/{job}"))
 
-    def topic(self) -> FolderTopic:
-        return FolderTopic(self.spark, self.place("topic"))
+    def backlog(self, table: str) -> Source:
+        """An archived table as the input of a stream, read where it lies."""
+        return Source(self.path(table), "parquet")
 
-    def backlog(self, table: str) -> Feed:
-        """An archived table as a stream, read where it lies."""
-        return parquet_feed(self.spark, self.path(table), TABLES[table])
-
-    def message_backlog(self) -> Feed:
-        """The archived topic as a stream."""
-        archived = FolderTopic(self.spark, self.path("preagg_messages"))
-        return message_feed(archived, self.table("rejected_messages"))
-
-    def landed_lines(self, table: str, line_format: LineFormat) -> Feed:
+    def landed_lines(self, table: str) -> Source:
         """Archived lines, put back unchanged into the CSV files of a watched folder."""
         folder = self.place(table)
         self.read(table).select("line").write.text(folder)
-        return csv_feed(self.spark, folder, line_format, self.table("rejected_lines"))
+        return Source(folder)
 
-    def deliveries(self, table: str) -> Iterator[Feed]:
-        """Land an archived table day by day of arrival, and yield the feed after each day.
+    def deliveries(self, table: str) -> Iterator[Source]:
+        """Land an archived table day by day of arrival, and yield the folder after each day.
 
         The table is read once. Each delivery is then moved into the watched folder as a whole.
         """
         waiting, landing = self.home / "waiting", self.home / "landing"
         rows = self.read(table).withColumn("delivery", F.to_date("arrived_at"))
         rows.write.partitionBy("delivery").parquet(waiting.uri)
-        feed = parquet_feed(self.spark, landing.make_folder().uri, TABLES[table])
+        source = Source(landing.make_folder().uri, "parquet")
         days = waiting.names()
         if not days:
-            yield feed
+            yield source
         for day in days:
             (waiting / day).move_to(landing / day)
-            yield feed
+            yield source
