@@ -41,7 +41,8 @@ def cluster_profiles(profiles: DataFrame, n_clusters: int = 4, n_starts: int = 2
     """
     profiles = materialize(profiles)
     features = profiles.withColumn("features", array_to_vector("profile"))
-    if profiles.isEmpty():
+    # Spark's k-means fails unless there are two different points.
+    if not profiles.agg(F.min("profile") != F.max("profile")).first()[0]:
         labelled = profiles.withColumn("cluster_no", F.lit(0))
     else:
         models = [

@@ -22,6 +22,8 @@ _DEFAULTS = {
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "16384",
     # The JVM never compiles longer methods, which a large sheet of formulas would generate.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # With a class loader of its own, every stream would compile all generated code anew.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Open windows of a whole network do not fit on the executors' heaps.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -6,7 +6,7 @@ from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from countermill.functions.columns import all_of, conform, is_among
 from countermill.operators.keyed import join_on
@@ -210,7 +210,10 @@ class Table:
         return {name for name in own if batch_of(name) not in interrupted}
 
     def _write(self, rows: DataFrame, batch: Batch) -> None:
-        self._write_segments(rows.withColumn(SEGMENT, F.lit(batch.name)))
+        # Empty text and null share a folder, and Spark fails if one task writes both.
+        texts = [name for name in self.partition_by if self.schema[name].dataType == StringType()]
+        cleaned = {name: F.nullif(name, F.lit("")) for name in texts}
+        self._write_segments(rows.withColumns({**cleaned, SEGMENT: F.lit(batch.name)}))
 
     def _write_segments(self, rows: DataFrame) -> None:
         # With finer partitions than dates, every task would add a small file to each of them.

@@ -6,22 +6,34 @@ from pyspark.sql import SparkSession
 
 from countermill.plans.workspace import Workspace
 from countermill.session import configure
+from tests import awkward
+from tests.support import write_archive
+
+# The tests run many tiny jobs: spend less on compiling, and on the processes with which Hadoop's
+# local file system sets permissions.
+JVM_OPTIONS = (
+    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+    " -Djdk.lang.Process.launchMechanism=VFORK"
+)
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     home = tmp_path_factory.mktemp("spark")
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[4]")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
-        .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.driver.extraJavaOptions", JVM_OPTIONS)
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.sql.shuffle.partitions", "3")
         .config("spark.sql.warehouse.dir", str(home / "warehouse"))
-        .config("spark.checkpoint.dir", str(home / "shared"))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")
+    if session.sparkContext.getCheckpointDir() is None:
+        session.sparkContext.setCheckpointDir(str(home / "shared"))
     return configure(session)
 
 
@@ -30,7 +42,37 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def awkward_tables() -> dict[str, list[dict]]:
+    return awkward.tables()
+
+
+@pytest.fixture(scope="session")
+def awkward_archive(tmp_path_factory, awkward_tables) -> str:
+    return write_archive(tmp_path_factory.mktemp("awkward"), **awkward_tables)
+
+
+@pytest.fixture
+def work(spark, awkward_archive) -> Workspace:
+    """A fresh folder and database, beside the archive of awkward rows."""
+    return Workspace(spark, awkward_archive)
+
+
+@pytest.fixture
+def sheet(tmp_path) -> str:
+    """A sheet file with the sum and the ratio of counters 1 and 2."""
+    path = tmp_path / "sheet.csv"
+    path.write_text(
+        '"kpi_id","kpi_name","formula","raw_formula"\n'
+        '"10","total","SUM(Counter_1)+SUM(Counter_2)", "1 + 2"\n'
+        '"20","ratio","MIN(Counter_1)/MAX(Counter_2)", "1 / 2"\n'
+    )
+    return str(path)
+
+
 @pytest.fixture
-def work(spark, tmp_path) -> Workspace:
-    """A fresh folder and database."""
-    return Workspace(spark, str(tmp_path))
+def inbox(tmp_path) -> Path:
+    """An empty landing folder."""
+    folder = tmp_path / "inbox"
+    folder.mkdir()
+    return folder

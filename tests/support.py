@@ -1,16 +1,21 @@
 """Helpers for building input and comparing results."""
 
 import math
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from datetime import datetime, timezone
 from pathlib import Path
+from unittest.mock import patch
 from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from countermill.plans.catalogue import result_sql
 from countermill.sources.archive import TABLES
 
 
@@ -104,3 +109,32 @@ def _same(got, wanted) -> bool:
         both_nan = math.isnan(got) and math.isnan(wanted)
         return both_nan or math.isclose(got, wanted, rel_tol=1e-8, abs_tol=1e-9)
     return got == wanted
+
+
+def assert_matches_sql(rows: DataFrame, archive, plan: str) -> None:
+    """Compare the rows, in the columns of a plan's SQL, with what that gives over the archive."""
+    columns, expected = query(archive, result_sql()[plan])
+    assert_same_rows(rows_of(rows, *columns), expected)
+
+
+def csv_line(schema, row: dict) -> str:
+    """A row as a line of a file; its texts must need no quotes."""
+    return ",".join("" if row.get(name) is None else str(row[name]) for name in schema.names)
+
+
+class Outage(Exception):
+    """A failure that a test brings about."""
+
+
+@contextmanager
+def failing(owner: type, method: str, when: Callable[..., bool] = lambda *_: True) -> Iterator:
+    """Make calls of a method fail, and expect the block to fail for that reason."""
+    original = getattr(owner, method)
+
+    def replacement(*arguments, **options):
+        if when(*arguments):
+            raise Outage("planned outage")
+        return original(*arguments, **options)
+
+    with patch.object(owner, method, replacement), pytest.raises(Exception, match="planned outage"):
+        yield
