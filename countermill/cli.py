@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import is_dataclass
 from datetime import date, datetime, timezone
 
@@ -18,6 +18,7 @@ from countermill.sources.files import FILE_FORMATS
 from countermill.sources.sheets import MAX_FORMULAS, check_sheet, read_sheet
 from countermill.streaming import (
     alarms,
+    breach_context,
     counter_tables,
     health,
     loader,
@@ -59,6 +60,7 @@ COMMANDS: dict[str, Callable] = {
     "upsert-kpis": loader.start_kpi_upserts,
     "fan-out-kpis": loader.start_kpi_fanout,
     "alarms": alarms.start_alarms,
+    "breach-context": breach_context.start_breach_context,
     "deduplicate": counter_tables.start_deduplication,
     "minute-values": counter_tables.start_minute_values,
     "last-values": counter_tables.start_last_values,
@@ -68,6 +70,7 @@ COMMANDS: dict[str, Callable] = {
     "repair-late": late_repair.repair_table,
     "compact": compaction.compact_table,
     "age-out": retention.age_out_table,
+    "drop-days": retention.drop_days,
     "export": export_table,
     "check-sheet": show_sheet,
     "run": run_plan,
@@ -102,9 +105,10 @@ _OPTIONS = {
     "slide": {"help": "time between the starts of windows; else their length"},
     "lateness": {"help": "how long a window stays open after its end"},
     "min_points": {"type": int, "help": "breaches in a row that raise an alarm"},
+    "minutes_before": {"type": int, "help": "how far to look back from a breach"},
     "gap_minutes": {"type": int, "help": "longest silence within a session"},
     "cutoff": {"type": _utc_time, "help": "recompute only days with arrivals from this time on"},
-    "before": {"type": date.fromisoformat, "help": "first day to keep in detail"},
+    "before": {"type": date.fromisoformat, "help": "first day to keep whole"},
     "day": {"help": "the ne_date to export"},
     "plan": {"choices": sorted(plans()), "metavar": "PLAN", "help": "one of %(choices)s"},
     "archive": {"help": "folder with one Parquet table per feed and lookup table"},
@@ -133,20 +137,33 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _add_options(parser: argparse.ArgumentParser, function: Callable, preset: object = None) -> None:
+def _add_options(
+    parser: argparse.ArgumentParser, function: Callable, preset: object = None, prefix: str = ""
+) -> None:
     """Add an option per argument; one that is a dataclass gives an option per field."""
-    for name, parameter in inspect.signature(function, eval_str=True).parameters.items():
+    for name, parameter in _parameters(function):
         default = getattr(preset, name, parameter.default)
         if is_dataclass(parameter.annotation):
-            _add_options(parser, parameter.annotation, default)
+            _add_options(parser, parameter.annotation, default, _prefix(name))
         elif name != "spark":
-            flag, required = f"--{name.replace('_', '-')}", default is parameter.empty
+            flag, required = f"--{prefix}{name}".replace("_", "-"), default is parameter.empty
             parser.add_argument(flag, required=required, default=default, **_OPTIONS[name])
 
 
-def _call(function: Callable, values: Mapping[str, object]) -> object:
-    arguments = {
-        name: _call(p.annotation, values) if is_dataclass(p.annotation) else values[name]
-        for name, p in inspect.signature(function, eval_str=True).parameters.items()
-    }
+def _call(function: Callable, values: Mapping[str, object], prefix: str = "") -> object:
+    arguments = {}
+    for name, parameter in _parameters(function):
+        if is_dataclass(parameter.annotation):
+            arguments[name] = _call(parameter.annotation, values, _prefix(name))
+        else:
+            arguments[name] = values[prefix + name]
     return function(**arguments)
+
+
+def _parameters(function: Callable) -> Iterable[tuple[str, inspect.Parameter]]:
+    return inspect.signature(function, eval_str=True).parameters.items()
+
+
+def _prefix(argument: str) -> str:
+    """What tells two arguments of one kind apart: ``kpi_source`` has the option ``--kpi-path``."""
+    return argument[: argument.rfind("_") + 1]

@@ -6,7 +6,7 @@ from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 
 def computed_once(rows: DataFrame, name: str, expression: Column) -> DataFrame:
@@ -39,6 +39,13 @@ def row_hash(names: Sequence[str], seed: int = 0) -> Column:
     return F.xxhash64(F.lit(seed), *names, *(F.isnull(name) for name in names))
 
 
+def row_bytes(schema: StructType) -> Column:
+    """About how much memory a row of numbers and texts takes."""
+    texts = [field.name for field in schema if field.dataType == StringType()]
+    lengths = (f"coalesce(octet_length(`{name}`), 0)" for name in texts)
+    return F.expr(" + ".join([f"{16 * len(schema)}L", *lengths]))
+
+
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Select the schema's columns in its order and types; absent ones become typed nulls."""
     present = set(rows.columns)

@@ -1,15 +1,14 @@
 """Translate the formulas of a sheet into Spark SQL expressions.
 
-A formula is translated once, before its job starts. The expression reads a map column named
-``counters``, takes a missing counter as 0, computes in doubles and gives null for a division by
-zero. No text of the sheet reaches the expression except digits.
+A formula is translated once, before its job starts. The expression reads one column per ``Input``,
+takes a missing counter as 0, computes in doubles and gives null for a division by zero. No text of
+the sheet reaches the expression except digits.
 
 There are two notations:
 
 * per minute: a bare integer is a counter id and a constant has a decimal point, as in
-  ``100.0 * 6100102 / 6100101``. ``counters`` maps an id to its value.
+  ``100.0 * 6100102 / 6100101``.
 * per window: every number is a constant and counters are written ``SUM(Counter_6100101)``.
-  ``counters`` maps an id to a struct of ``min``, ``max``, ``avg`` and ``sum``.
 
 Beyond arithmetic, a formula may use JavaScript's conditions, comparisons, logic, remainder, power
 and ``Math`` functions. True is 1, false is 0, and an undefined operand makes the result null.
@@ -17,6 +16,7 @@ and ``Math`` functions. True is 1, false is 0, and an undefined operand makes th
 
 import re
 from collections import deque
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from countermill.functions.arithmetic import DECIMAL, INTEGER, STATISTIC
@@ -68,6 +68,18 @@ class FormulaError(ValueError):
     """The text is no formula in the requested notation."""
 
 
+@dataclass(frozen=True, order=True)
+class Input:
+    """A number that formulas read: a counter's last value, or one of its statistics."""
+
+    counter_id: int
+    statistic: str = "last"
+
+    @property
+    def column(self) -> str:
+        return f"{self.statistic}_{self.counter_id}"
+
+
 @dataclass(frozen=True)
 class Formula:
     """One KPI's definition, ready to run."""
@@ -75,7 +87,11 @@ class Formula:
     kpi_id: int
     kpi_name: str | None
     sql: str
-    counter_ids: tuple[int, ...]
+    inputs: frozenset[Input]
+
+    @property
+    def counter_ids(self) -> list[int]:
+        return counters_of([self])
 
 
 def translate(kpi_id: int, kpi_name: str | None, text: str, per_window: bool = False) -> Formula:
@@ -85,12 +101,17 @@ def translate(kpi_id: int, kpi_name: str | None, text: str, per_window: bool = F
         sql = reader.formula()
     except RecursionError:
         raise FormulaError("brackets are nested too deeply") from None
-    return Formula(kpi_id, kpi_name, sql, tuple(sorted(reader.counter_ids)))
+    return Formula(kpi_id, kpi_name, sql, frozenset(reader.inputs))
+
+
+def inputs_of(formulas: Iterable[Formula]) -> list[Input]:
+    """All that the formulas read, in a fixed order."""
+    return sorted({wanted for formula in formulas for wanted in formula.inputs})
 
 
-def counters_of(formulas: list[Formula]) -> list[int]:
+def counters_of(formulas: Iterable[Formula]) -> list[int]:
     """The ids of all counters that the formulas name, ascending."""
-    return sorted({counter_id for formula in formulas for counter_id in formula.counter_ids})
+    return sorted({wanted.counter_id for wanted in inputs_of(formulas)})
 
 
 class _Reader:
@@ -101,7 +122,7 @@ class _Reader:
     def __init__(self, text: str, per_window: bool):
         self.tokens = deque([*(match.group() for match in _TOKEN.finditer(text)), self._END])
         self.per_window = per_window
-        self.counter_ids: set[int] = set()
+        self.inputs: set[Input] = set()
 
     def formula(self) -> str:
         return self._expression_before(self._END)
@@ -138,10 +159,10 @@ class _Reader:
         if re.fullmatch(DECIMAL, token, re.ASCII):
             return f"double('{token}')"
         if re.fullmatch(INTEGER, token, re.ASCII):
-            return f"double('{token}')" if self.per_window else self._counter(token)
+            return f"double('{token}')" if self.per_window else self._read(Input(int(token)))
         statistic = re.fullmatch(STATISTIC, token, re.ASCII)
         if statistic and self.per_window:
-            return self._counter(statistic[2], f".{statistic[1].lower()}")
+            return self._read(Input(int(statistic[2]), statistic[1].lower()))
         raise FormulaError(f"expected a value but found {token}")
 
     def _call(self, function: str) -> str:
@@ -156,9 +177,9 @@ class _Reader:
             raise FormulaError(f"{function} does not take {len(arguments)} arguments")
         return template.format(", ".join(arguments))
 
-    def _counter(self, digits: str, field: str = "") -> str:
-        self.counter_ids.add(int(digits))
-        return f"coalesce(counters[{int(digits)}L]{field}, 0D)"
+    def _read(self, wanted: Input) -> str:
+        self.inputs.add(wanted)
+        return f"coalesce({wanted.column}, 0D)"
 
     def _accept(self, token: str) -> bool:
         found = self.tokens[0] == token

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countermill.functions.times import exact_date
@@ -41,12 +41,10 @@ def age_out(kpis: Table, cutoff: date) -> None:
     summaries = summary_table(kpis)
     kpis.segments.complete_pending()
     for batch in {batch_of(name) for name in summaries.segments.names()}:
-        if batch.label.startswith("before-") and not kpis.segments.is_finished(batch):
+        if batch.label.startswith("before-") and not kpis.has(batch):
             summaries.segments.finish(Batch(_WRITER), summaries.segments.specs_of(batch))
 
-    # Batches that are still being written are left for the next run.
-    complete = [s for s in kpis.segments.names() if kpis.segments.is_finished(batch_of(s))]
-    is_old = (exact_date(F.col("ne_date")) < F.lit(cutoff)) & F.col(SEGMENT).isin(complete)
+    is_old = _is_old(kpis, cutoff)
     old_segments = kpis.segments.specs().where(is_old).collect()
     if old_segments:
         batch = Batch(_WRITER, f"before-{cutoff}-{unique_name()}")
@@ -55,6 +53,28 @@ def age_out(kpis: Table, cutoff: date) -> None:
         kpis.segments.finish(batch, old_segments)
 
 
+def drop_days(spark: SparkSession, table: str, before: date) -> None:
+    """Drop the days before a date from a table that is partitioned by date, without a summary.
+
+    This bounds the companion tables in which jobs remember their input. Input that comes for a
+    dropped day afterwards is treated as that day's first.
+    """
+    stored = Table.open(spark, table)
+    stored.segments.complete_pending()
+    old_segments = stored.segments.specs().where(_is_old(stored, before)).collect()
+    stored.segments.finish(Batch(_WRITER), old_segments)
+
+
+def _is_old(table: Table, cutoff: date) -> Column:
+    """Picks the segments of valid dates before the cut-off, except those still being written."""
+    dates = [name for name in table.partition_by if name.endswith("_date")]
+    if not dates:
+        raise ValueError(f"{table.name} is not partitioned by a date")
+    complete = [name for name in table.segments.names() if table.has(batch_of(name))]
+    day = exact_date(F.col(dates[0]).cast("string"))
+    return (day < F.lit(cutoff)) & F.col(SEGMENT).isin(complete)
+
+
 def daily_history(kpis: Table) -> DataFrame:
     """Per date, element and KPI, a summary from the ``tier`` that holds it."""
     total = F.sum(F.col("avg_value") * F.col("n_values"))

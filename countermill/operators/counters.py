@@ -1,23 +1,24 @@
 """Reduce counter readings to the values and statistics that formulas read.
 
-Readings are always reduced per counter before anything is collected. The reduction is combined
-on the map side, so a flood of readings for one object never gathers in one task, and a group's
-map holds at most the counters that were asked for.
+Readings are always reduced per counter before anything is gathered. The reduction is combined
+on the map side, so a flood of readings for one object never meets in one task, and a group's row
+holds at most the counters that were asked for.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from countermill.functions.formulas import Input
 from countermill.functions.times import with_clean_date
 from countermill.operators.keyed import aggregate_by, greatest_by
-from countermill.schemas import OBJECT_MINUTE
+from countermill.schemas import OBJECT_MINUTE, STATISTICS
 
 # Of several readings of one counter in one minute, the last in this order counts.
 READING_ORDER = ("ne_datetime", "measurement_id", "counter_value")
 
-MAX_PIVOTED_COUNTERS = 100
+MAX_PIVOTED_INPUTS = 100
 
 
 def minute_readings(readings: DataFrame, *extra: str | Column) -> DataFrame:
@@ -30,22 +31,7 @@ def with_values(readings: DataFrame) -> DataFrame:
     return readings.where(F.isnotnull("counter_id") & F.isnotnull("counter_value"))
 
 
-def last_reading() -> Column:
-    """Aggregate: the ``READING_ORDER`` columns of the last reading that has a value."""
-    return F.max(_ranked())
-
-
-def _ranked() -> Column:
-    return F.when(F.isnotnull("counter_value"), F.struct(*READING_ORDER))
-
-
-def latest_values(readings: DataFrame, keys: Sequence[str] = OBJECT_MINUTE) -> DataFrame:
-    """The reading that counts, per group and counter."""
-    latest = aggregate_by(readings, [*keys, "counter_id"], last_reading().alias("latest"))
-    return latest.select(*keys, "counter_id", "latest.*")
-
-
-def only_counters(readings: DataFrame, counter_ids: Sequence[int]) -> DataFrame:
+def only_counters(readings: DataFrame, counter_ids: Collection[int]) -> DataFrame:
     """Blank the ids of all other counters.
 
     Their rows are not filtered out, because a group gets its KPIs even if it reported none of the
@@ -55,51 +41,24 @@ def only_counters(readings: DataFrame, counter_ids: Sequence[int]) -> DataFrame:
     return readings.withColumn("counter_id", F.when(wanted, F.col("counter_id")))
 
 
-def counter_maps(per_counter: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
-    """Gather rows that are unique per group and counter into a map ``counters`` per group."""
-    entry = F.when(F.isnotnull("counter_id") & value.isNotNull(), F.struct("counter_id", value))
-    gathered = F.map_from_entries(F.collect_list(entry))
-    return aggregate_by(per_counter, keys, gathered.alias("counters"))
-
-
-def value_maps(values: DataFrame, keys: Sequence[str] = OBJECT_MINUTE) -> DataFrame:
-    """Per group, ``counters`` as per-minute formulas read it."""
-    return counter_maps(values, keys, F.col("counter_value").cast("double"))
-
+def last_reading() -> Column:
+    """Aggregate: the ``READING_ORDER`` columns of the last reading that has a value."""
+    return F.max(_ranked())
 
-def reduce_counters(
-    rows: DataFrame, keys: Sequence[str], counter_ids: Sequence[int], column: str, aggregate: str
-) -> DataFrame:
-    """Per group, a map ``counters`` with an aggregate of the column for each given counter.
 
-    ``aggregate`` is SQL with ``{}`` for its input, such as ``min({})``. With one aggregate per
-    counter this takes a single shuffle of one row per group. Every row passes every aggregate,
-    though, so many counters are reduced first and gathered afterwards.
-    """
-    if not 0 < len(counter_ids) <= MAX_PIVOTED_COUNTERS:
-        reduced = F.expr(aggregate.format(column)).alias("reduced")
-        per_counter = aggregate_by(only_counters(rows, counter_ids), [*keys, "counter_id"], reduced)
-        return counter_maps(per_counter, keys, F.col("reduced"))
-    entries = (
-        f"{counter}L, " + aggregate.format(f"IF(counter_id = {counter}L, {column}, NULL)")
-        for counter in counter_ids
-    )
-    return aggregate_by(rows, keys, F.expr(f"map({', '.join(entries)})").alias("counters"))
+def _ranked() -> Column:
+    return F.when(F.isnotnull("counter_value"), F.struct(*READING_ORDER))
 
 
-def latest_value_maps(
-    readings: DataFrame, counter_ids: Sequence[int], keys: Sequence[str] = OBJECT_MINUTE
-) -> DataFrame:
-    """Per group, ``counters`` with the value that counts of each given counter."""
-    ranked = readings.withColumn("reading", _ranked())
-    return reduce_counters(ranked, keys, counter_ids, "reading", "double(max({}).counter_value)")
+def latest_values(readings: DataFrame, keys: Sequence[str] = OBJECT_MINUTE) -> DataFrame:
+    """The reading that counts, per group and counter."""
+    latest = aggregate_by(readings, [*keys, "counter_id"], last_reading().alias("latest"))
+    return latest.select(*keys, "counter_id", "latest.*")
 
 
-def statistic_maps(per_counter: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per group, ``counters`` as per-window formulas read it."""
-    names = ("avg", "max", "min", "sum")
-    value = F.struct(*(F.col(f"{name}_counter_value").alias(name) for name in names))
-    return counter_maps(per_counter, keys, value)
+def last_arrived(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Per key, the ``arrived_at`` and value of the last row to arrive; ties take the greatest."""
+    return greatest_by(rows, keys, ["arrived_at", value])
 
 
 def statistics() -> list[Column]:
@@ -125,6 +84,55 @@ def merged_statistics() -> list[Column]:
     ]
 
 
-def last_arrived(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Per key, the ``arrived_at`` and value of the last row to arrive; ties take the greatest."""
-    return greatest_by(rows, keys, ["arrived_at", value])
+def counter_maps(per_counter: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
+    """Gather rows that are unique per group and wanted counter into a map ``counters``."""
+    entry = F.when(F.isnotnull("counter_id"), F.struct("counter_id", value))
+    gathered = F.map_from_entries(F.collect_list(entry)).alias("counters")
+    # A group's few rows lie in different tasks, so there is nothing to combine before the shuffle.
+    return aggregate_by(per_counter.repartition(*keys), keys, gathered)
+
+
+def pivot_inputs(
+    rows: DataFrame, keys: Sequence[str], inputs: Sequence[Input], aggregates: Mapping[str, str]
+) -> DataFrame:
+    """One row per group, with a column for each input; it is null without the counter.
+
+    ``aggregates`` has SQL for each statistic, with ``{only}`` where a ``FILTER`` clause belongs.
+    With one aggregate per input this takes a single shuffle of one row per group. Every row passes
+    every aggregate, though, so very many inputs are reduced first and gathered afterwards.
+    """
+    if 0 < len(inputs) <= MAX_PIVOTED_INPUTS:
+
+        def own_aggregate(wanted: Input) -> Column:
+            only = f"FILTER (WHERE counter_id = {wanted.counter_id}L)"
+            return F.expr(f"{aggregates[wanted.statistic].format(only=only)} AS {wanted.column}")
+
+        return aggregate_by(rows, keys, *map(own_aggregate, inputs))
+
+    per_counter = aggregate_by(
+        only_counters(rows, {wanted.counter_id for wanted in inputs}),
+        [*keys, "counter_id"],
+        *(F.expr(sql.format(only="")).alias(name) for name, sql in aggregates.items()),
+    )
+    lookups = (f"counters[{i.counter_id}L].{i.statistic} AS {i.column}" for i in inputs)
+    return counter_maps(per_counter, keys, F.struct(*aggregates)).selectExpr(*keys, *lookups)
+
+
+def minute_inputs(
+    readings: DataFrame, inputs: Sequence[Input], keys: Sequence[str] = OBJECT_MINUTE
+) -> DataFrame:
+    """Per group, the inputs of per-minute formulas: the value that counts of each counter."""
+    ranked = readings.withColumn("reading", _ranked())
+    return pivot_inputs(ranked, keys, inputs, {"last": "(max(reading) {only}).counter_value"})
+
+
+def period_inputs(readings: DataFrame, inputs: Sequence[Input], keys: Sequence[str]) -> DataFrame:
+    """Per group, the inputs of per-window formulas: statistics over all the group's readings."""
+    aggregates = {name: f"{name}(counter_value) {{only}}" for name in STATISTICS}
+    return pivot_inputs(readings, keys, inputs, aggregates)
+
+
+def stored_inputs(per_counter: DataFrame, inputs: Sequence[Input], keys: Sequence[str]) -> DataFrame:
+    """Like ``period_inputs``, from rows of ``statistics`` that are unique per group and counter."""
+    aggregates = {name: f"max({name}_counter_value) {{only}}" for name in STATISTICS}
+    return pivot_inputs(per_counter, keys, inputs, aggregates)

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from countermill.functions.formulas import Formula, counters_of
+from countermill.functions.formulas import Formula
 from countermill.functions.times import minute_time
 from countermill.operators.kpis import evaluate_numbered, minute_groups
 from countermill.schemas import FORMULA_EDITS
@@ -29,17 +29,30 @@ class Version:
         return started and (self.valid_to is None or time < self.valid_to)
 
 
-def formula_versions(formulas: Sequence[Formula], edits: Sequence[Edit]) -> list[Version]:
-    """Every version of every KPI, given the edits in the order in which they take effect."""
+def edit_periods(edits: Sequence[Edit]) -> list[tuple[Edit, datetime | None]]:
+    """The edits that are ever in force, each with the time at which the next one takes over.
+
+    The edits must come in the order in which they take effect.
+    """
     next_change: dict[int, datetime] = {}
-    versions = []
+    periods = []
     for edit in reversed(edits):
         valid_to = next_change.get(edit.kpi_id)
-        if edit.formula is not None and valid_to != edit.valid_from:
-            versions.append(Version(edit.formula, edit.edit_id, edit.valid_from, valid_to))
+        if valid_to != edit.valid_from:
+            periods.append((edit, valid_to))
         next_change[edit.kpi_id] = edit.valid_from
-    originals = [Version(f, None, None, next_change.get(f.kpi_id)) for f in formulas]
-    return originals + versions[::-1]
+    return periods[::-1]
+
+
+def formula_versions(formulas: Sequence[Formula], edits: Sequence[Edit]) -> list[Version]:
+    """Every version of every KPI, given the edits in the order in which they take effect."""
+    first_change = {edit.kpi_id: edit.valid_from for edit in reversed(edits)}
+    originals = [Version(f, None, None, first_change.get(f.kpi_id)) for f in formulas]
+    return originals + [
+        Version(edit.formula, edit.edit_id, edit.valid_from, valid_to)
+        for edit, valid_to in edit_periods(edits)
+        if edit.formula is not None
+    ]
 
 
 def read_versions(spark: SparkSession, sheet: str, edits: str) -> list[Version]:
@@ -54,10 +67,10 @@ def versioned_kpis(readings: DataFrame, versions: Sequence[Version]) -> DataFram
     Groups without a valid time keep the sheet's formulas.
     """
     formulas = [version.formula for version in versions]
-    groups = minute_groups(readings, counters_of(formulas)).withColumn("time", minute_time())
+    groups = minute_groups(readings, formulas).withColumn("time", minute_time())
     starts = F.lit([version.valid_from for version in versions]).cast("array<timestamp>")
     ends = F.lit([version.valid_to for version in versions]).cast("array<timestamp>")
-    holds = _holds(F.col("time"), F.get(starts, "formula_no"), F.get(ends, "formula_no"))
+    holds = within(F.col("time"), F.get(starts, "formula_no"), F.get(ends, "formula_no"))
     return evaluate_numbered(groups, formulas).where(holds).drop("time", "formula_no")
 
 
@@ -66,7 +79,7 @@ def edit_in_force(versions: Sequence[Version], time: Column) -> Column:
     candidates = [
         F.when(
             (F.col("kpi_id") == version.formula.kpi_id)
-            & _holds(time, F.lit(version.valid_from), F.lit(version.valid_to)),
+            & within(time, F.lit(version.valid_from), F.lit(version.valid_to)),
             version.edit_id,
         )
         for version in versions
@@ -75,5 +88,6 @@ def edit_in_force(versions: Sequence[Version], time: Column) -> Column:
     return F.coalesce(*candidates, F.lit(None)).cast("bigint")
 
 
-def _holds(time: Column, start: Column, end: Column) -> Column:
+def within(time: Column, start: Column, end: Column) -> Column:
+    """Whether the time is in a period with optional ends. A null time precedes every start."""
     return (start.isNull() | (time >= start)) & F.coalesce(time < end, F.lit(True))

@@ -5,12 +5,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from countermill.functions.formulas import Formula, counters_of
-from countermill.functions.times import minute_keys
+from countermill.functions.formulas import Formula, Input, counters_of, inputs_of
+from countermill.functions.times import minute_keys, timed
 from countermill.operators import counters
 from countermill.operators.keyed import greatest_by, join_on
-from countermill.schemas import ELEMENT_MINUTE, OBJECT, OBJECT_MINUTE, WINDOW
-from countermill.sources.messages import MESSAGE_ORDER, STATISTIC_COLUMNS
+from countermill.operators.windows import QUARTER_HOURS, Windowing, with_window
+from countermill.schemas import (
+    ELEMENT_MINUTE,
+    MESSAGE_ORDER,
+    OBJECT_MINUTE,
+    OBJECT_WINDOW,
+    STATISTIC_COLUMNS,
+)
 
 LEVELS = {"object": OBJECT_MINUTE, "element": ELEMENT_MINUTE}
 INVENTORY_COLUMNS = ("ne_name", "sub_ne_type", "region_id", "customer_id")
@@ -19,7 +25,7 @@ INVENTORY_COLUMNS = ("ne_name", "sub_ne_type", "region_id", "customer_id")
 def evaluate(groups: DataFrame, formulas: Sequence[Formula]) -> DataFrame:
     """One row per group and formula, with ``kpi_id``, ``kpi_name`` and ``value``.
 
-    The groups carry a map ``counters``; their other columns are kept.
+    The groups have a column for each input of the formulas; their other columns are kept.
     """
     return evaluate_numbered(groups, formulas).drop("formula_no")
 
@@ -29,7 +35,8 @@ def evaluate_numbered(groups: DataFrame, formulas: Sequence[Formula]) -> DataFra
     values = F.expr(f"CAST(array({', '.join(f.sql for f in formulas)}) AS ARRAY<DOUBLE>)")
     kpi_ids = F.lit([formula.kpi_id for formula in formulas]).cast("array<bigint>")
     kpi_names = F.lit([formula.kpi_name for formula in formulas]).cast("array<string>")
-    kept = [name for name in groups.columns if name != "counters"]
+    consumed = {wanted.column for wanted in inputs_of(formulas)}
+    kept = [name for name in groups.columns if name not in consumed]
     return (
         groups.select(*kept, values.alias("values"))
         # Before an inner explode, Spark would compute all values just to see that there are any.
@@ -46,16 +53,15 @@ def evaluate_numbered(groups: DataFrame, formulas: Sequence[Formula]) -> DataFra
 
 
 def minute_groups(
-    readings: DataFrame, counter_ids: Sequence[int], level: str = "object"
+    readings: DataFrame, formulas: Sequence[Formula], level: str = "object"
 ) -> DataFrame:
-    """The values of the given counters per minute and object, or summed up per element."""
-    keys = LEVELS[level]
-    readings = counters.minute_readings(readings)
+    """The formulas' inputs per minute and object, or summed up per minute and element."""
+    keys, inputs = LEVELS[level], inputs_of(formulas)
+    objects = counters.minute_inputs(counters.minute_readings(readings), inputs)
     if keys == OBJECT_MINUTE:
-        return counters.latest_value_maps(readings, counter_ids)
-    values = counters.latest_values(counters.only_counters(readings, counter_ids))
-    sums = values.groupBy(*keys, "counter_id").agg(F.sum("counter_value").alias("counter_value"))
-    return counters.value_maps(sums, keys)
+        return objects
+    sums = [F.sum(wanted.column).alias(wanted.column) for wanted in inputs]
+    return objects.groupBy(*keys).agg(*sums) if sums else objects.select(*keys).distinct()
 
 
 def minute_kpis(
@@ -68,7 +74,7 @@ def minute_kpis(
 
     With an inventory, the rows also get their element's name, subtype, region and customer.
     """
-    groups = minute_groups(readings, counters_of(formulas), level)
+    groups = minute_groups(readings, formulas, level)
     if inventory is not None:
         groups = groups.join(inventory.select("ne_id", *INVENTORY_COLUMNS), "ne_id", "left")
     return evaluate(groups, formulas)
@@ -80,19 +86,21 @@ def first_complete_kpis(readings: DataFrame, formulas: Sequence[Formula]) -> Dat
     KPIs that lack a counter, or name none, give no row. A group is evaluated once for each time at
     which some of its KPIs became complete, and usually that is one time for all.
     """
-    formulas = [formula for formula in formulas if formula.counter_ids]
+    formulas = [formula for formula in formulas if formula.inputs]
     counter_ids = counters_of(formulas)
     needed = counters.with_values(readings).where(F.col("counter_id").isin(*counter_ids))
     needed = counters.minute_readings(needed, "arrived_at")
 
+    arrivals = [Input(counter_id, "arrival") for counter_id in counter_ids]
+    first_arrival = {"arrival": "min(arrived_at) {only}"}
     times = F.expr(f"array({', '.join(map(_completion_time, formulas))})").cast("array<timestamp>")
     completions = (
-        counters.reduce_counters(needed, OBJECT_MINUTE, counter_ids, "arrived_at", "min({})")
+        counters.pivot_inputs(needed, OBJECT_MINUTE, arrivals, first_arrival)
         .select(*OBJECT_MINUTE, times.alias("times"))
         .withColumn("complete_at", F.explode(F.array_distinct("times")))
     )
     in_time = join_on(needed, completions, OBJECT_MINUTE).where("arrived_at <= complete_at")
-    groups = counters.latest_value_maps(in_time, counter_ids, completions.columns)
+    groups = counters.minute_inputs(in_time, inputs_of(formulas), completions.columns)
     return (
         evaluate_numbered(groups, formulas)
         .where(F.get("times", "formula_no") == F.col("complete_at"))
@@ -102,26 +110,28 @@ def first_complete_kpis(readings: DataFrame, formulas: Sequence[Formula]) -> Dat
 
 def _completion_time(formula: Formula) -> str:
     """SQL for the latest first arrival of the formula's counters; null if one has not arrived."""
-    arrivals = [f"counters[{counter}L]" for counter in formula.counter_ids]
+    arrivals = [Input(counter_id, "arrival").column for counter_id in formula.counter_ids]
     all_arrived = " AND ".join(f"{arrival} IS NOT NULL" for arrival in arrivals)
-    return f"IF({all_arrived}, array_max(array({', '.join(arrivals)})), NULL)"
+    return f"IF({all_arrived}, greatest(NULL, {', '.join(arrivals)}), NULL)"
 
 
-def period_groups(
-    readings: DataFrame, keys: Sequence[str], counter_ids: Sequence[int]
+def period_kpis(readings: DataFrame, formulas: Sequence[Formula], keys: Sequence[str]) -> DataFrame:
+    """Every per-window formula over all readings that share the keys."""
+    return evaluate(counters.period_inputs(readings, inputs_of(formulas), keys), formulas)
+
+
+def window_kpis(
+    readings: DataFrame, formulas: Sequence[Formula], windowing: Windowing = QUARTER_HOURS
 ) -> DataFrame:
-    """The statistics of the given counters over all readings that share the keys."""
-    wanted = counters.only_counters(readings, counter_ids)
-    per_counter = wanted.groupBy(*keys, "counter_id").agg(*counters.statistics())
-    return counters.statistic_maps(per_counter, keys)
+    """Every per-window formula for every window of every object."""
+    return period_kpis(with_window(timed(readings), windowing), formulas, OBJECT_WINDOW)
 
 
 def statistic_kpis(
-    statistics: DataFrame, formulas: Sequence[Formula], keys: Sequence[str] = (*WINDOW, *OBJECT)
+    statistics: DataFrame, formulas: Sequence[Formula], keys: Sequence[str] = OBJECT_WINDOW
 ) -> DataFrame:
     """Every per-window formula for every group of statistics that are unique per counter."""
-    wanted = counters.only_counters(statistics, counters_of(formulas))
-    return evaluate(counters.statistic_maps(wanted, keys), formulas)
+    return evaluate(counters.stored_inputs(statistics, inputs_of(formulas), keys), formulas)
 
 
 def message_versions(messages: DataFrame) -> DataFrame:
@@ -134,5 +144,6 @@ def message_versions(messages: DataFrame) -> DataFrame:
 def message_kpis(versions: DataFrame, formulas: Sequence[Formula]) -> DataFrame:
     """Window KPIs from ``message_versions``, taking the newest version of each counter."""
     version = (*MESSAGE_ORDER, *STATISTIC_COLUMNS)
-    newest = greatest_by(versions, [*OBJECT_MINUTE, "counter_id"], version)
+    wanted = counters.only_counters(versions, counters_of(formulas))
+    newest = greatest_by(wanted, [*OBJECT_MINUTE, "counter_id"], version)
     return statistic_kpis(newest, formulas, OBJECT_MINUTE)

@@ -1,8 +1,10 @@
 """Exact quantiles of groups that are too large to sort in one task.
 
-A sketch first finds a narrow band of values that is certain to hold each quantile. Values outside
-the bands are then moved to the nearest band edge below, which leaves the wanted ranks unchanged
-and lets a map-side count shrink the group to the few distinct values inside the bands.
+Whole numbers are counted, and the counts are added up in chunks of neighbouring numbers.
+
+For doubles, a sketch first finds a narrow band of values that is certain to hold each quantile.
+Values outside the bands are then moved to the nearest band edge below, which leaves the wanted
+ranks unchanged and lets a map-side count shrink the group to the few values inside the bands.
 """
 
 from collections.abc import Mapping, Sequence
@@ -11,9 +13,30 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from countermill.operators.keyed import join_on
+from countermill.operators.sequences import running_total
+from countermill.storage import materialize
 
 DEFAULT_ACCURACY = 20_000
 
+_NUMBERS_PER_CHUNK = 100_000
+
+
+def rank_integers(rows: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
+    """One row per group and distinct value, on which ``percentile`` can be aggregated.
+
+    A row has the value as ``level``, its ``count``, the ``last_rank`` that it occupies, and the
+    group's ``n_rows``. The input is read once.
+    """
+    counts = materialize(rows.groupBy(*keys, value.alias("level")).count())
+    chunk = F.floor(F.col("level") / _NUMBERS_PER_CHUNK)
+    ranked = running_total(counts, keys, ["level"], chunk, F.col("count"), "last_rank")
+    return join_on(ranked, counts.groupBy(*keys).agg(F.sum("count").alias("n_rows")), keys)
+
+
+def percentile(percent: int) -> Column:
+    """Aggregate over ranked levels: the one at that percent of the ranks, rounded up."""
+    return _level_at(F.expr(f"(n_rows * {percent} + 99) DIV 100"))
+
 
 def exact_percentiles(
     rows: DataFrame,
@@ -26,29 +49,46 @@ def exact_percentiles(
 
     The values must not be null. ``accuracy`` changes the amount of work, never the result.
     """
-    ranked = _ranked(rows, keys, value, sorted(percents.values()), accuracy)
-    return ranked.groupBy(*keys).agg(
-        *(
-            _value_at(F.expr(f"(n_rows * {percent} + 99) DIV 100")).alias(name)
-            for name, percent in percents.items()
-        )
-    )
+    ranked = _rank_bands(rows, keys, value, sorted(percents.values()), accuracy)
+    return ranked.groupBy(*keys).agg(*(percentile(p).alias(name) for name, p in percents.items()))
 
 
 def exact_median(
     rows: DataFrame, keys: Sequence[str], value: str, name: str, accuracy: int = DEFAULT_ACCURACY
 ) -> DataFrame:
     """Per group, the middle one of its non-null values, or the mean of the middle two."""
-    lower, upper = _value_at(F.expr("(n_rows + 1) DIV 2")), _value_at(F.expr("n_rows DIV 2 + 1"))
-    ranked = _ranked(rows, keys, value, [50], accuracy)
+    lower, upper = _level_at(F.expr("(n_rows + 1) DIV 2")), _level_at(F.expr("n_rows DIV 2 + 1"))
+    ranked = _rank_bands(rows, keys, value, [50], accuracy)
     return ranked.groupBy(*keys).agg((lower / 2 + upper / 2).alias(name))
 
 
-def _value_at(rank: Column) -> Column:
+def robust_scores(
+    rows: DataFrame, peers: Sequence[str], population: Sequence[str], min_rows: int
+) -> DataFrame:
+    """Say how far each ``value`` lies from its peers, in a way that outliers cannot distort.
+
+    The ``baseline`` is the median of the rows that share the keys ``peers``. The ``spread`` is the
+    median distance from the baselines among those that share the keys ``population``, of which
+    there must be ``min_rows``. The ``score`` counts spreads, and is null if the spread is 0.
+    """
+    rows = materialize(rows)
+    deviation = F.col("value") - F.col("baseline")
+    baselines = exact_median(rows, peers, "value", "baseline")
+    compared = materialize(join_on(rows, baselines, peers).withColumn("distance", F.abs(deviation)))
+    large_enough = rows.groupBy(*population).count().where(F.col("count") >= min_rows)
+    spreads = exact_median(compared, population, "distance", "spread")
+    return (
+        join_on(compared, join_on(spreads, large_enough, population, "left_semi"), population)
+        .withColumn("score", F.try_divide(deviation, "spread"))
+        .drop("distance")
+    )
+
+
+def _level_at(rank: Column) -> Column:
     return F.min(F.when(F.col("last_rank") >= rank, F.col("level")))
 
 
-def _ranked(
+def _rank_bands(
     rows: DataFrame, keys: Sequence[str], value: str, percents: Sequence[int], accuracy: int
 ) -> DataFrame:
     """Per group, each ``level`` near the percents, with the ``last_rank`` that it occupies."""

@@ -35,20 +35,39 @@ def with_previous(
     return linked.where("NOT opens_chunk").unionByName(openers).select(*rows.columns, "previous")
 
 
-def numbered(
-    rows: DataFrame, series: Sequence[str], order: Sequence[str], chunk: Column, name: str
+def running_total(
+    rows: DataFrame,
+    series: Sequence[str],
+    order: Sequence[str],
+    chunk: Column,
+    amount: Column,
+    name: str,
 ) -> DataFrame:
-    """Number each series' rows from 1. The rows are read twice, so they should be cheap to read."""
-    chunked = rows.withColumn("chunk", chunk)
-    keys = [*series, "chunk"]
-    rows_before = F.sum("count").over(Window.partitionBy(*series).orderBy("chunk")) - F.col("count")
-    offsets = chunked.groupBy(*keys).count().select(*keys, rows_before.alias("rows_before"))
-    in_chunk = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    """Add the sum of ``amount`` over the series up to each row.
+
+    The rows are read twice, so they should be cheap to read.
+    """
+    chunked, keys = rows.withColumn("chunk", chunk), [*series, "chunk"]
+    up_to_chunk = Window.partitionBy(*series).orderBy("chunk")
+    offsets = (
+        chunked.groupBy(*keys)
+        .agg(F.sum(amount).alias("subtotal"))
+        .select(*keys, (F.sum("subtotal").over(up_to_chunk) - F.col("subtotal")).alias("offset"))
+    )
+    in_chunk = F.sum(amount).over(Window.partitionBy(*keys).orderBy(*order))
     return join_on(chunked.withColumn(name, in_chunk), offsets, keys).select(
-        *rows.columns, (F.col("rows_before") + F.col(name)).cast("int").alias(name)
+        *rows.columns, (F.col("offset") + F.col(name)).alias(name)
     )
 
 
+def numbered(
+    rows: DataFrame, series: Sequence[str], order: Sequence[str], chunk: Column, name: str
+) -> DataFrame:
+    """Number each series' rows from 1, as a ``running_total``."""
+    counted = running_total(rows, series, order, chunk, F.lit(1), name)
+    return counted.withColumn(name, F.col(name).cast("int"))
+
+
 def daily_runs(
     points: DataFrame, series: Sequence[str], label: str, measures: Sequence[Column] = ()
 ) -> DataFrame:

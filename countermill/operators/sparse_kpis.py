@@ -40,7 +40,8 @@ def sparse_kpis(readings: DataFrame, index: DataFrame) -> DataFrame:
     """Per object and minute, the indexed formulas whose counters all have a value there."""
     named = index.select(F.explode("counter_ids").alias("counter_id")).distinct()
     needed = counters.with_values(readings).join(named, "counter_id", "left_semi")
-    groups = counters.value_maps(counters.latest_values(counters.minute_readings(needed)))
+    values = counters.latest_values(counters.minute_readings(needed))
+    groups = counters.counter_maps(values, OBJECT_MINUTE, F.col("counter_value").cast("double"))
     value = arithmetic.evaluate_tokens("tokens", "counters[CAST(token AS BIGINT)]")
     return (
         groups.withColumn("anchor_id", F.explode(F.map_keys("counters")))

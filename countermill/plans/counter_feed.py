@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from countermill.models.forecast import hourly_forecast
 from countermill.models.profiles import cluster_profiles, daily_profiles
 from countermill.plans.workspace import Workspace
-from countermill.reports import counter_series, feed_quality, network, rollups, volumes
+from countermill.reports import counter_series, feed_quality, network, rollups, volumes, what_if
 from countermill.schemas import OBJECT_MINUTE
 from countermill.sources.archive import Archive
 from countermill.streaming import counter_tables
@@ -33,6 +33,16 @@ def counter_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_quality.arrival_lags(_readings(spark, data_dir))
 
 
+def counter_lateness_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many readings a window job would drop under each of several lateness limits."""
+    return what_if.lateness_tradeoff(_readings(spark, data_dir))
+
+
+def counter_frozen_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counters that were stuck at one value for six reports or more."""
+    return counter_series.frozen_runs(_readings(spark, data_dir))
+
+
 def counter_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each object's expected reports came per day, and its longest gap."""
     return feed_quality.completeness(_readings(spark, data_dir))

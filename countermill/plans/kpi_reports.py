@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from countermill.models.breach_risk import breach_cases, predict_breaches
 from countermill.operators.points import kpi_points
 from countermill.plans.workspace import Workspace
-from countermill.reports import kpi_audit, kpi_series, network, rollups, volumes
+from countermill.reports import kpi_audit, kpi_series, network, rollups, volumes, what_if
 from countermill.reports.correlation import kpi_correlations
 from countermill.schemas import KPI_SERIES
 from countermill.sources.archive import Archive
-from countermill.sources.sheets import minute_formulas, window_formulas
+from countermill.sources.sheets import formula_edits, minute_formulas, window_formulas
 from countermill.streaming.alarms import start_alarms
 from countermill.streaming.breach_context import start_breach_context
 
@@ -38,6 +38,28 @@ def kpi_busy_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollups.busy_hour_kpis(archive.read("counter_readings"), formulas)
 
 
+def kpi_top_contributors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten elements per day and KPI without which the network's value would change most."""
+    archive = Archive(spark, data_dir)
+    formulas = window_formulas(archive.read("formula_sheet"))
+    return what_if.top_contributors(archive.read("counter_readings"), formulas)
+
+
+def kpi_lateness_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many window KPIs are missing or wrong because late readings were dropped."""
+    archive = Archive(spark, data_dir)
+    formulas = window_formulas(archive.read("formula_sheet"))
+    return what_if.lateness_errors(archive.read("counter_readings"), formulas)
+
+
+def formula_edit_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each formula edit would do to the stored KPIs, to check before applying it."""
+    archive = Archive(spark, data_dir)
+    formulas = minute_formulas(archive.read("formula_sheet"))
+    edits = formula_edits(archive.read("formula_edits"))
+    return what_if.edit_impact(archive.read("counter_readings"), formulas, edits)
+
+
 def kpi_input_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each per-minute KPI rests on missing counters that were taken as zero."""
     archive = Archive(spark, data_dir)
@@ -110,6 +132,11 @@ def kpi_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpi_series.anomalies(_points(spark, data_dir))
 
 
+def kpi_peer_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The objects whose daily KPI lies far from that of other objects of their element type."""
+    return kpi_series.peer_outliers(_points(spark, data_dir, ("ne_type_id", *KPI_SERIES)))
+
+
 def kpi_trend_to_limit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each KPI series' linear trend, and the days until it reaches its limit."""
     return kpi_series.trends(_points(spark, data_dir), _limits(spark, data_dir))

@@ -56,7 +56,7 @@ class Workspace(Archive):
         """
         waiting, landing = self.home / "waiting", self.home / "landing"
         rows = self.read(table).withColumn("delivery", F.to_date("arrived_at"))
-        rows.write.partitionBy("delivery").parquet(waiting.uri)
+        rows.hint("rebalance", "file_id").write.partitionBy("delivery").parquet(waiting.uri)
         source = Source(landing.make_folder().uri, "parquet")
         days = waiting.names()
         if not days:

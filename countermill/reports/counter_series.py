@@ -61,6 +61,24 @@ def cumulative_deltas(readings: DataFrame) -> DataFrame:
     )
 
 
+def frozen_runs(readings: DataFrame, min_samples: int = 6) -> DataFrame:
+    """The stretches in which a counter kept one value other than 0, as a hung collector's do.
+
+    ``thawed_at`` is the time of the next different value; it is null while there is none.
+    """
+    keys = [*COUNTER_SERIES, "event_time"]
+    samples = last_arrived(timed(with_values(readings)), keys, "counter_value")
+    is_long = F.col("n_samples") >= min_samples
+    pieces = daily_runs(samples, COUNTER_SERIES, "counter_value", [F.count("*").alias("n_samples")])
+    # A short run matters only at the edge of its day, where it may go on across midnight.
+    pieces = pieces.where(is_long | F.col("opens_day") | F.isnull("run_end"))
+    return (
+        whole_runs(pieces, COUNTER_SERIES, "counter_value", [F.sum("n_samples").alias("n_samples")])
+        .where(is_long & (F.col("counter_value") != 0))
+        .withColumnsRenamed({"run_start": "frozen_at", "run_end": "thawed_at"})
+    )
+
+
 def name_history(readings: DataFrame) -> DataFrame:
     """Each element's names in turn, with the period in which each held.
 

@@ -7,7 +7,7 @@ from countermill.functions.columns import all_of, row_hash
 from countermill.functions.times import minute_keys, timed, with_event_time
 from countermill.operators import counters
 from countermill.operators.keyed import join_on
-from countermill.operators.quantiles import exact_percentiles
+from countermill.operators.quantiles import percentile, rank_integers
 from countermill.schemas import COUNTER_FILE, ELEMENT, OBJECT_MINUTE
 from countermill.storage import materialize
 
@@ -97,15 +97,16 @@ def arrival_lags(readings: DataFrame, limit_seconds: int = 900) -> DataFrame:
     """Per vendor and reporting period, exact percentiles of the seconds until readings arrive."""
     keys = ("vendor_id", "granularity")
     lag = F.unix_seconds("arrived_at") - F.unix_seconds("event_time")
-    lags = timed(readings).select(*keys, lag.alias("lag"))
-    percents = {"p50_lag": 50, "p95_lag": 95, "p99_lag": 99}
-    totals = lags.groupBy(*keys).agg(
-        F.count("*").alias("n_readings"),
-        F.count_if(F.col("lag") > limit_seconds).alias("n_over_limit"),
-        F.max("lag").alias("max_lag"),
-    )
-    return join_on(totals, exact_percentiles(lags, keys, "lag", percents), keys).select(
-        *keys, "n_readings", "n_over_limit", *percents, "max_lag"
+    n_over_limit = F.sum(F.when(F.col("level") > limit_seconds, F.col("count")).otherwise(0))
+    return (
+        rank_integers(timed(readings), keys, lag)
+        .groupBy(*keys)
+        .agg(
+            F.sum("count").alias("n_readings"),
+            n_over_limit.alias("n_over_limit"),
+            *(percentile(percent).alias(f"p{percent}_lag") for percent in (50, 95, 99)),
+            F.max("level").alias("max_lag"),
+        )
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from countermill.functions.times import with_hour_start
 from countermill.operators.keyed import join_on
 from countermill.operators.points import finite_limits, with_limits
-from countermill.operators.quantiles import exact_median, exact_percentiles
+from countermill.operators.quantiles import exact_percentiles, robust_scores
 from countermill.schemas import KPI_SERIES
 from countermill.storage import materialize
 
@@ -112,23 +112,34 @@ def anomalies(points: DataFrame, min_points: int = 24, min_score: float = 20.0)
     distance from its baselines, and the ``score`` counts spreads. Medians keep the outliers
     themselves from hiding.
     """
-    hour_of_day = (*KPI_SERIES, "hour")
-    points = materialize(points.withColumn("hour", F.hour("event_time")))
-    baselines = exact_median(points, hour_of_day, "value", "baseline")
-    deviation = F.col("value") - F.col("baseline")
-    compared = materialize(
-        join_on(points, baselines, hour_of_day).withColumn("distance", F.abs(deviation))
-    )
-    long_enough = points.groupBy(*KPI_SERIES).count().where(F.col("count") >= min_points)
-    spreads = exact_median(compared, KPI_SERIES, "distance", "spread")
+    by_hour = points.withColumn("hour", F.hour("event_time"))
     return (
-        join_on(compared, join_on(spreads, long_enough, KPI_SERIES, "left_semi"), KPI_SERIES)
-        .withColumn("score", F.try_divide(deviation, "spread"))
+        robust_scores(by_hour, [*KPI_SERIES, "hour"], KPI_SERIES, min_points)
         .where(F.abs("score") > min_score)
         .select(*KPI_SERIES, "event_time", "value", "baseline", "spread", "score")
     )
 
 
+def peer_outliers(points: DataFrame, min_peers: int = 8, min_score: float = 5.0) -> DataFrame:
+    """The objects whose daily mean lies far from those of other objects of their element type.
+
+    This finds objects that have always been poor, which their own history would never flag. The
+    points' series must include ``ne_type_id``.
+    """
+    peers = ("kpi_id", "ne_type_id", "report_date")
+    days = (
+        points.withColumn("report_date", F.to_date("event_time"))
+        .groupBy(*peers, "ne_id", "object_name")
+        .agg(F.avg("value").alias("value"))
+    )
+    above_rounding = F.col("spread") > 1e-9 * F.abs("baseline")
+    return (
+        robust_scores(days, peers, peers, min_peers)
+        .where(above_rounding & (F.abs("score") > min_score))
+        .withColumnRenamed("value", "avg_value")
+    )
+
+
 def trends(points: DataFrame, limits: DataFrame, min_points: int = 24) -> DataFrame:
     """Fit a least-squares line to each series, and project the days until it meets a limit."""
     second = F.unix_seconds("event_time")

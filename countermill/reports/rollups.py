@@ -9,10 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from countermill.functions.formulas import Formula, counters_of
+from countermill.functions.formulas import Formula, Input, counters_of, inputs_of
 from countermill.functions.times import timed, with_hour_start
 from countermill.operators import counters
-from countermill.operators.kpis import evaluate, period_groups, statistic_kpis
+from countermill.operators.kpis import evaluate, period_kpis, statistic_kpis
 from countermill.schemas import ELEMENT, NETWORK, OBJECT_COUNTER, SESSION_ATTEMPTS
 from countermill.sinks.batch import Batch
 from countermill.sinks.table import Table
@@ -56,8 +56,7 @@ def store_counter_rollups(readings: DataFrame, table: str) -> Table:
 def daily_element_kpis(readings: DataFrame, formulas: Sequence[Formula]) -> DataFrame:
     """Every per-window formula per element and day, over the counters of all its objects."""
     dated = timed(readings).withColumn("report_date", F.to_date("event_time"))
-    groups = period_groups(dated, ["report_date", *ELEMENT], counters_of(formulas))
-    return evaluate(groups, formulas)
+    return period_kpis(dated, formulas, ["report_date", *ELEMENT])
 
 
 def network_kpis(
@@ -104,11 +103,14 @@ def busy_hour_kpis(
 
     Of equally busy hours the earliest counts.
     """
-    counter_ids = [traffic_counter, *counters_of(formulas)]
-    hours = period_groups(with_hour_start(timed(readings)), ["ne_id", "hour_start"], counter_ids)
-    hour = F.struct(F.col("hour_start").alias("busy_hour_start"), "traffic", "counters")
+    traffic, inputs = Input(traffic_counter, "sum"), inputs_of(formulas)
+    hours = counters.period_inputs(
+        with_hour_start(timed(readings)), sorted({traffic, *inputs}), ["ne_id", "hour_start"]
+    )
+    start = F.col("hour_start").alias("busy_hour_start")
+    hour = F.struct(start, "traffic", *(wanted.column for wanted in inputs))
     busiest = (
-        hours.withColumn("traffic", F.col("counters")[traffic_counter]["sum"])
+        hours.withColumn("traffic", F.col(traffic.column))
         .where(F.isnotnull("traffic"))
         .groupBy("ne_id", F.to_date("hour_start").alias("report_date"))
         .agg(F.max_by(hour, F.struct("traffic", -F.hour("hour_start"))).alias("hour"))

@@ -88,10 +88,17 @@ OBJECT_MINUTE = (*OBJECT, *MINUTE)
 ELEMENT_MINUTE = (*ELEMENT, *MINUTE)
 NETWORK_DAY = (*NETWORK, "ne_date")
 WINDOW = ("window_start", "window_end")
+OBJECT_WINDOW = (*WINDOW, *OBJECT)
 KPI_KEY = (*OBJECT_MINUTE, "kpi_id")
 KPI_PARTITION = (*NETWORK_DAY, "kpi_id")
 KPI_SERIES = ("ne_id", "object_name", "kpi_id")
 
+STATISTICS = ("avg", "max", "min", "sum")
+STATISTIC_COLUMNS = tuple(f"{statistic}_counter_value" for statistic in STATISTICS)
+
+# A later message supersedes an earlier one in this order.
+MESSAGE_ORDER = ("sent_at", "topic_partition", "topic_offset")
+
 # The columns of the KPI table that a KPI computed from counters fills.
 COMPUTED_KPI = T.StructType([KPI_TABLE[name] for name in (*KPI_KEY, "kpi_name", "value")])
 

@@ -11,9 +11,11 @@ _DEFAULTS = {
     "spark.sql.files.openCostInBytes": "512k",
     # A small batch still writes hundreds of table partitions; keep that work on all cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
-    # One gateway can own a large share of a join's rows: always split such partitions.
+    # One gateway can own a large share of a join's rows: always split such partitions, and early.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # For the same reason, trust file sizes only for tiny tables; others are broadcast once measured.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    # Files this dense are trusted to be small only when tiny; others are broadcast once measured.
     "spark.sql.autoBroadcastJoinThreshold": "1m",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
     # Join by hash instead of by sorting long keys, wherever the measured partitions are this small.

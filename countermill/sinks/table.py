@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from countermill.functions.columns import all_of, conform, is_among
+from countermill.functions.columns import all_of, conform, is_among, row_bytes
 from countermill.operators.keyed import join_on
 from countermill.schemas import KPI_KEY, KPI_PARTITION, KPI_TABLE
 from countermill.sinks.batch import Batch
@@ -21,6 +22,9 @@ _TIME_COLUMNS = ("ne_hour", "window_start")
 # alone finds the rows.
 _MAX_FILTER_VALUES = 20_000
 
+# Keys up to this measured size are looked up without shuffling the stored rows.
+MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+
 
 class Table:
     """A table that readers query by ``name`` and that several jobs can write side by side.
@@ -88,9 +92,13 @@ class Table:
         """The current rows that agree with a row of ``groups`` in all its columns."""
         return self._matching(self.segments.names(), groups).select(*self.schema.names)
 
+    def has(self, batch: Batch) -> bool:
+        """Whether the batch has been applied."""
+        return self.segments.is_finished(batch)
+
     def append(self, rows: DataFrame, batch: Batch) -> None:
         """Add the rows."""
-        if not self.segments.is_finished(batch):
+        if not self.has(batch):
             self._write(rows, batch)
             self.segments.finish(batch)
 
@@ -101,8 +109,9 @@ class Table:
         """
         earlier = self._begin(batch)
         if earlier:
-            stored = self._current(earlier, self._near(near, on))
-            rows = join_on(conform(rows, self.schema), stored.select(*on), on, "left_anti")
+            places, _ = self._measure(near.select(*(name for name in on if name in near.columns)))
+            stored = self._current(earlier, places).select(*on)
+            rows = join_on(conform(rows, self.schema), stored, on, "left_anti")
         self.append(rows, batch)
 
     def accumulate(
@@ -197,10 +206,10 @@ class Table:
         Returns ``None`` if this batch has been applied already.
         """
         self.segments.complete_pending(batch.writer)
-        if self.segments.is_finished(batch):
+        if self.has(batch):
             return None
         own = {name for name in self.segments.names() if batch_of(name).writer == batch.writer}
-        interrupted = {b for b in set(map(batch_of, own)) if not self.segments.is_finished(b)}
+        interrupted = {other for other in set(map(batch_of, own)) if not self.has(other)}
         for leftover in interrupted:
             if leftover.label.startswith(COMPACTED):
                 self.segments.abandon(leftover)
@@ -228,18 +237,21 @@ class Table:
         return self.segments.without_retracted(stored) if was_revised else stored
 
     def _matching(self, segments: Collection[str], groups: DataFrame) -> DataFrame:
-        nearby = self._current(segments, self._near(groups, groups.columns))
-        return join_on(nearby, groups.distinct(), groups.columns, "left_semi")
-
-    def _near(self, rows: DataFrame, on: Sequence[str]) -> Column:
-        """A filter that lets a scan skip the partitions and files that cannot match the rows."""
-        columns = [name for name in (*self.partition_by, *_TIME_COLUMNS) if name in on]
-        if not columns:
-            return F.lit(True)
-        places = rows.select(*columns).distinct().limit(_MAX_FILTER_VALUES + 1).toArrow()
-        if len(places) > _MAX_FILTER_VALUES:
-            return F.lit(True)
-        return all_of(is_among(name, set(places[name].to_pylist())) for name in columns)
+        near, n_bytes = self._measure(groups)
+        keys = groups.distinct()
+        if n_bytes <= MAX_BROADCAST_BYTES:
+            keys = F.broadcast(keys)
+        return join_on(self._current(segments, near), keys, groups.columns, "left_semi")
+
+    def _measure(self, keys: DataFrame) -> tuple[Column, float]:
+        """A filter for the partitions and files that can match the keys, and the keys' size."""
+        columns = [name for name in (*self.partition_by, *_TIME_COLUMNS) if name in keys.columns]
+        sizes = keys.groupBy(*columns).agg(F.sum(row_bytes(keys.schema)).alias("n_bytes"))
+        places = sizes.fillna(0, "n_bytes").limit(_MAX_FILTER_VALUES + 1).toArrow().to_pydict()
+        if len(places["n_bytes"]) > _MAX_FILTER_VALUES:
+            return F.lit(True), math.inf
+        near = all_of(is_among(name, set(places[name])) for name in columns)
+        return near, sum(places["n_bytes"])
 
 
 def kpi_table(spark: SparkSession, name: str) -> Table:

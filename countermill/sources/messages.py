@@ -7,13 +7,7 @@ from pyspark.sql.types import StructField, StructType
 from countermill.functions.columns import all_of, computed_once
 from countermill.functions.packed import pair
 from countermill.functions.times import iso_instant
-from countermill.schemas import MESSAGE_BODY, WINDOW, layout
-
-STATISTICS = ("avg", "max", "min", "sum")
-STATISTIC_COLUMNS = tuple(f"{statistic}_counter_value" for statistic in STATISTICS)
-
-# A later message supersedes an earlier one in this order.
-MESSAGE_ORDER = ("sent_at", "topic_partition", "topic_offset")
+from countermill.schemas import MESSAGE_BODY, STATISTICS, WINDOW, layout
 
 _MESSAGE = StructType([StructField("window", layout("start string, end string")), *MESSAGE_BODY])
 _JSON_OPTIONS = {"ignoreNullFields": "true"}

@@ -56,6 +56,10 @@ class SharedPath:
         if not system.rename(path, destination):
             raise OSError(f"could not move {self.uri} to {target.uri}")
 
+    def remove_at_exit(self) -> None:
+        system, path = self._resolve()
+        system.deleteOnExit(path)
+
     def read_text(self) -> str:
         system, path = self._resolve()
         stream = system.open(path)
@@ -99,12 +103,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Write the rows to the shared folder and read them back.
 
     This cuts the lineage in a way that survives the loss of executors, and gives the optimizer
-    the true size of the rows.
+    the true size of the rows. The new folder is removed when the application ends.
     """
     spark = rows.sparkSession
-    folder = scratch_folder(spark, "rows").uri
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    folder = scratch_folder(spark, "rows")
+    rows.write.parquet(folder.uri, mode="errorifexists")
+    folder.remove_at_exit()
+    return spark.read.schema(rows.schema).parquet(folder.uri)
 
 
 @contextmanager

@@ -16,6 +16,7 @@ from countermill.sinks.table import Table
 from countermill.sources import verdicts
 from countermill.storage import cached
 from countermill.streaming.feeds import Feed
+from countermill.streaming.topics import Topic
 
 LANDING = "landing"
 
@@ -111,14 +112,23 @@ def start_aggregation(
     aggregate: Transform,
     output_mode: str,
     handle: Handler,
-    tables: Sequence[Table] = (),
+    sink: Table | Topic,
 ) -> Job:
-    """Hand the output of a streaming aggregation over the feed's accepted rows to ``handle``.
+    """Let ``handle`` write a streaming aggregation of the feed's accepted rows to the sink.
 
     Rejected input cannot pass through an aggregation, so a second query quarantines it.
     """
+
+    def handle_once(rows: DataFrame, batch: Batch) -> None:
+        if sink.has(batch):
+            # Spark saves a batch's state only while its rows are computed.
+            rows.write.format("noop").mode("append").save()
+        else:
+            handle(rows, batch)
+
     aggregated = aggregate(_observed(feed, options).accepted)
-    query = _start(aggregated, options, handle, tables, output_mode)
+    tables = [sink] if isinstance(sink, Table) else []
+    query = _start(aggregated, options, handle_once, tables, output_mode)
     return Job(options.writer, [query, *start_quarantine(feed, options)])
 
 

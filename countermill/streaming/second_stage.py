@@ -9,10 +9,16 @@ from pyspark.sql import functions as F
 
 from countermill.operators.keyed import aggregate_by
 from countermill.operators.kpis import message_kpis, message_versions
-from countermill.schemas import MESSAGE_BODY, OBJECT_COUNTER, OBJECT_MINUTE, WINDOW
+from countermill.schemas import (
+    MESSAGE_BODY,
+    MESSAGE_ORDER,
+    OBJECT_COUNTER,
+    OBJECT_MINUTE,
+    STATISTIC_COLUMNS,
+    WINDOW,
+)
 from countermill.sinks.batch import Batch
 from countermill.sinks.table import Table, kpi_table
-from countermill.sources.messages import MESSAGE_ORDER, STATISTIC_COLUMNS
 from countermill.sources.sheets import read_sheet, window_formulas
 from countermill.streaming.feeds import message_feed
 from countermill.streaming.runner import Job, StreamOptions, start_batches
@@ -44,10 +50,10 @@ def start_message_decoding(
 
     def select(messages: DataFrame) -> DataFrame:
         position = ("topic_partition", "topic_offset", "sent_at")
-        sent_on = F.to_date("sent_at").alias("sent_on")
-        return messages.select(*position, *WINDOW, *MESSAGE_BODY.names, sent_on)
+        sent_date = F.to_date("sent_at").alias("sent_date")
+        return messages.select(*position, *WINDOW, *MESSAGE_BODY.names, sent_date)
 
-    stored = Table.create(spark, table, select(feed.accepted).schema, ["sent_on"])
+    stored = Table.create(spark, table, select(feed.accepted).schema, ["sent_date"])
     return start_batches(feed, options.named("decoder"), select, stored.append, [stored])
 
 

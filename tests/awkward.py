@@ -5,7 +5,7 @@ import random
 from datetime import timedelta
 
 from countermill.schemas import COUNTER_FILE, KPI_FILE
-from tests.support import at
+from tests.support import at, reading
 
 ELEMENTS = ["A", "A", "A", "a", "A ", "B", "C", "D", "Ü\"\\,", "", None]
 COUNTERS = [6100101, 6100101, 6100102, 6100201, 7400000101, 5, None]
@@ -53,11 +53,13 @@ def tables(seed: int = 7) -> dict[str, list[dict]]:
         for row in readings
         if row["file_id"] == 3
     ]
+    midnight = at("2024-02-29")
+    frozen = [reading(str(midnight + timedelta(minutes=n)), 8, 77) for n in range(-3, 4)]
     sheet = [dict(zip(("kpi_id", "kpi_name", "formula", "raw_formula"), row)) for row in SHEET]
     edit_fields = ("edit_id", "valid_from", "kpi_id", "kpi_name", "raw_formula")
     requests = [(packed, formula) for packed in SETS for formula in SET_FORMULAS]
     return {
-        "counter_readings": readings + resent + resent[-1:],
+        "counter_readings": readings + frozen + resent + resent[-1:],
         "kpi_records": records + records[:40],
         "counter_lines": _lines(rng, readings[:300], COUNTER_FILE.names, KPI_FILE.names),
         "kpi_lines": _lines(rng, records[:300], KPI_FILE.names, COUNTER_FILE.names),

@@ -127,7 +127,7 @@ class Outage(Exception):
 
 
 @contextmanager
-def failing(owner: type, method: str, when: Callable[..., bool] = lambda *_: True) -> Iterator:
+def failing(owner: object, method: str, when: Callable[..., bool] = lambda *_: True) -> Iterator:
     """Make calls of a method fail, and expect the block to fail for that reason."""
     original = getattr(owner, method)
 

@@ -29,11 +29,12 @@ def test_from_counter_files_to_export_and_summary(work, sheet, minute_command):
     main(["compact", *table])
     main(["export", *table, "--sheet", sheet, "--day", "2024-02-27", "--output", outbox])
     main(["age-out", *table, "--before", "2024-02-28"])
+    main(["drop-days", "--table", work.table("kpis_minute_readings"), "--before", "2024-02-28"])
 
     exported = read_export(work.spark, outbox, "2024-02-27")
     assert rows_of(exported, "kpi_id", "formula_counters") == [(10, "1,2"), (20, "1,2")]
     assert rows_of(work.result("kpis_daily"), "kpi_id", "avg_value") == [(10, 4.0), (20, 0.0)]
-    assert work.result("kpis").isEmpty()
+    assert work.result("kpis").isEmpty() and work.result("kpis_minute_readings").isEmpty()
 
 
 def test_a_failed_stream_fails_the_command(minute_command):

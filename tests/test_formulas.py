@@ -3,10 +3,11 @@
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from countermill.functions.formulas import FormulaError, translate
+from countermill.functions.formulas import FormulaError, inputs_of, translate
 from countermill.functions.packed import register_formula_functions
-from countermill.operators.counters import MAX_PIVOTED_COUNTERS
+from countermill.operators.counters import MAX_PIVOTED_INPUTS
 from countermill.operators.encodings import evaluate_sets
 from countermill.operators.kpis import evaluate, minute_kpis
 from countermill.plans.minute_kpis import formula_eval_script
@@ -38,9 +39,9 @@ def python_value(tokens: list[str]) -> float | None:
 
 
 def translated_values(spark, texts: list[str]) -> list[float | None]:
-    entries = ", ".join(f"{counter}L, {value}D" for counter, value in COUNTERS.items())
     formulas = [translate(number, None, text) for number, text in enumerate(texts)]
-    kpis = evaluate(spark.sql(f"SELECT map({entries}) AS counters"), formulas)
+    inputs = {i.column: F.lit(COUNTERS.get(str(i.counter_id))) for i in inputs_of(formulas)}
+    kpis = evaluate(spark.range(1).withColumns(inputs), formulas)
     return [value for _, value in rows_of(kpis, "kpi_id", "value")]
 
 
@@ -102,7 +103,7 @@ def test_formulas_are_callable_from_sql(spark):
 
 
 def test_a_formula_over_very_many_counters(spark):
-    ids = range(1, 3 * MAX_PIVOTED_COUNTERS)
+    ids = range(1, 3 * MAX_PIVOTED_INPUTS)
     readings = frame(spark, COUNTER_READINGS, [reading("2024-02-27", n, n) for n in ids])
     formula = translate(1, None, "+".join(map(str, ids)))
     assert rows_of(minute_kpis(readings, [formula]), "value") == [(sum(ids),)]

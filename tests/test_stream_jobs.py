@@ -9,7 +9,7 @@ from countermill.schemas import COUNTER_FILE, COUNTER_READINGS, KPI_FILE, KPI_RE
 from countermill.session import setting
 from countermill.sinks.table import Table
 from countermill.sources.files import Source
-from countermill.streaming import loader, second_stage, windows
+from countermill.streaming import loader, runner, second_stage, windows
 from countermill.streaming.health import run_monitored_kpis
 from countermill.streaming.minute_kpis import start_minute_kpis
 from countermill.streaming.topics import FolderTopic, KafkaTopic, from_kafka_records, open_topic
@@ -158,6 +158,20 @@ def test_a_window_is_appended_once_when_it_closes(work, sheet, inbox):
     assert closed == [(at(NOON), 10, 7.0), (at(NOON), 20, 2.5)]
 
 
+def test_open_windows_survive_a_crash_between_the_write_and_the_checkpoint(work, inbox):
+    source, options = Source(str(inbox), "parquet"), replace(work.options(), compact_every=1)
+
+    def run():
+        windows.start_window_statistics(work.spark, source, work.table("windows"), options).wait()
+
+    land(inbox, COUNTER_READINGS, [reading(NOON, 1, 5)])
+    with failing(runner, "compact"):
+        run()
+    land(inbox, COUNTER_READINGS, [reading(NOON, 1, 7)])
+    run()
+    assert rows_of(work.result("windows"), "n_values", "sum_counter_value") == [(2, 12)]
+
+
 def test_sightings_from_csv_files_with_a_console_copy(work, inbox, capsys):
     animal = "a cat with a name too long for a narrow column"
     options, table = replace(work.options(), console=True), work.table("windows")

@@ -51,7 +51,9 @@ def files(table: Table, condition: str) -> list[tuple]:
     return rows_of(table.segments.stored().where(condition), "_metadata.file_path")
 
 
-def test_a_replayed_batch_changes_nothing(table, rows):
+@pytest.mark.parametrize("broadcast_bytes", [0, 1000])
+def test_a_replayed_batch_changes_nothing(table, rows, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr("countermill.sinks.table.MAX_BROADCAST_BYTES", broadcast_bytes)
     first, second = Batch("job"), Batch("job")
     table.upsert(rows((1, 10, "mon"), (None, 10, None)), first)
     table.upsert(rows((None, 20, None)), second)
