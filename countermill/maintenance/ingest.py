@@ -34,7 +34,7 @@ def ingest_counter_lines(lines: DataFrame, table: str, quarantine_table: str, ba
 
 def quarantine_lines(feeds: Mapping[str, DataFrame], table: str, batch: Batch) -> None:
     """Append the rejected lines of the ``counter`` and ``kpi`` feeds to a quarantine table."""
-    parts = [_rejected(feed, check_lines(lines, FEED_FORMATS[feed])) for feed, lines in feeds.items()]
+    parts = [_rejected(feed, check_lines(feeds[feed], FEED_FORMATS[feed])) for feed in feeds]
     rows = reduce(DataFrame.unionByName, parts)
     Table.create(rows.sparkSession, table, QUARANTINE, ["feed"]).append(rows, batch)
 

@@ -118,12 +118,17 @@ def pivot_inputs(
     return counter_maps(per_counter, keys, F.struct(*aggregates)).selectExpr(*keys, *lookups)
 
 
-def minute_inputs(
-    readings: DataFrame, inputs: Sequence[Input], keys: Sequence[str] = OBJECT_MINUTE
-) -> DataFrame:
-    """Per group, the inputs of per-minute formulas: the value that counts of each counter."""
+def last_readings(readings: DataFrame, inputs: Sequence[Input], keys: Sequence[str]) -> DataFrame:
+    """Per group, each input's ``last_reading``."""
     ranked = readings.withColumn("reading", _ranked())
-    return pivot_inputs(ranked, keys, inputs, {"last": "(max(reading) {only}).counter_value"})
+    return pivot_inputs(ranked, keys, inputs, {"last": "max(reading) {only}"})
+
+
+def minute_inputs(readings: DataFrame, inputs: Sequence[Input]) -> DataFrame:
+    """Per object and minute, the inputs of per-minute formulas: each counter's last value."""
+    values = (f"{wanted.column}.counter_value AS {wanted.column}" for wanted in inputs)
+    groups = last_readings(minute_readings(readings), inputs, OBJECT_MINUTE)
+    return groups.selectExpr(*OBJECT_MINUTE, *values)
 
 
 def period_inputs(readings: DataFrame, inputs: Sequence[Input], keys: Sequence[str]) -> DataFrame:
@@ -132,7 +137,7 @@ def period_inputs(readings: DataFrame, inputs: Sequence[Input], keys: Sequence[s
     return pivot_inputs(readings, keys, inputs, aggregates)
 
 
-def stored_inputs(per_counter: DataFrame, inputs: Sequence[Input], keys: Sequence[str]) -> DataFrame:
+def stored_inputs(stored: DataFrame, inputs: Sequence[Input], keys: Sequence[str]) -> DataFrame:
     """Like ``period_inputs``, from rows of ``statistics`` that are unique per group and counter."""
     aggregates = {name: f"max({name}_counter_value) {{only}}" for name in STATISTICS}
-    return pivot_inputs(per_counter, keys, inputs, aggregates)
+    return pivot_inputs(stored, keys, inputs, aggregates)

@@ -5,6 +5,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from countermill.functions.columns import row_bytes
+
+MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+
+
+def broadcast_if_small(rows: DataFrame, n_bytes: float | None = None) -> DataFrame:
+    """Mark the rows for broadcast if their size, measured unless it is given, allows that.
+
+    Adaptive execution decides the same, but only after it has shuffled the join's large side.
+    """
+    if n_bytes is None:
+        n_bytes = rows.agg(F.sum(row_bytes(rows.schema))).first()[0] or 0
+    return F.broadcast(rows) if n_bytes <= MAX_BROADCAST_BYTES else rows
+
 
 def join_on(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"

@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from countermill.functions.formulas import Formula, Input, counters_of, inputs_of
+from countermill.functions.formulas import Formula, counters_of, inputs_of
 from countermill.functions.times import minute_keys, timed
 from countermill.operators import counters
-from countermill.operators.keyed import greatest_by, join_on
+from countermill.operators.keyed import aggregate_by, greatest_by, join_on
 from countermill.operators.windows import QUARTER_HOURS, Windowing, with_window
 from countermill.schemas import (
     ELEMENT_MINUTE,
@@ -57,7 +57,7 @@ def minute_groups(
 ) -> DataFrame:
     """The formulas' inputs per minute and object, or summed up per minute and element."""
     keys, inputs = LEVELS[level], inputs_of(formulas)
-    objects = counters.minute_inputs(counters.minute_readings(readings), inputs)
+    objects = counters.minute_inputs(readings, inputs)
     if keys == OBJECT_MINUTE:
         return objects
     sums = [F.sum(wanted.column).alias(wanted.column) for wanted in inputs]
@@ -87,20 +87,21 @@ def first_complete_kpis(readings: DataFrame, formulas: Sequence[Formula]) -> Dat
     which some of its KPIs became complete, and usually that is one time for all.
     """
     formulas = [formula for formula in formulas if formula.inputs]
-    counter_ids = counters_of(formulas)
-    needed = counters.with_values(readings).where(F.col("counter_id").isin(*counter_ids))
-    needed = counters.minute_readings(needed, "arrived_at")
+    inputs = inputs_of(formulas)
+    needed = counters.with_values(readings).where(F.col("counter_id").isin(*counters_of(formulas)))
+    needed = counters.minute_readings(needed, "arrived_at").where(F.isnotnull("arrived_at"))
+    arrivals = counters.last_readings(needed, inputs, [*OBJECT_MINUTE, "arrived_at"])
 
-    arrivals = [Input(counter_id, "arrival") for counter_id in counter_ids]
-    first_arrival = {"arrival": "min(arrived_at) {only}"}
     times = F.expr(f"array({', '.join(map(_completion_time, formulas))})").cast("array<timestamp>")
     completions = (
-        counters.pivot_inputs(needed, OBJECT_MINUTE, arrivals, first_arrival)
-        .select(*OBJECT_MINUTE, times.alias("times"))
+        arrivals.groupBy(*OBJECT_MINUTE)
+        .agg(times.alias("times"))
         .withColumn("complete_at", F.explode(F.array_distinct("times")))
     )
-    in_time = join_on(needed, completions, OBJECT_MINUTE).where("arrived_at <= complete_at")
-    groups = counters.minute_inputs(in_time, inputs_of(formulas), completions.columns)
+    in_time = join_on(arrivals, completions, OBJECT_MINUTE).where("arrived_at <= complete_at")
+    values = (F.max(wanted.column)["counter_value"].alias(wanted.column) for wanted in inputs)
+    kept_times = F.first("times").alias("times")
+    groups = aggregate_by(in_time, [*OBJECT_MINUTE, "complete_at"], kept_times, *values)
     return (
         evaluate_numbered(groups, formulas)
         .where(F.get("times", "formula_no") == F.col("complete_at"))
@@ -109,10 +110,11 @@ def first_complete_kpis(readings: DataFrame, formulas: Sequence[Formula]) -> Dat
 
 
 def _completion_time(formula: Formula) -> str:
-    """SQL for the latest first arrival of the formula's counters; null if one has not arrived."""
-    arrivals = [Input(counter_id, "arrival").column for counter_id in formula.counter_ids]
-    all_arrived = " AND ".join(f"{arrival} IS NOT NULL" for arrival in arrivals)
-    return f"IF({all_arrived}, greatest(NULL, {', '.join(arrivals)}), NULL)"
+    """SQL aggregate: the latest first arrival of the formula's counters; null if one is missing."""
+    columns = (wanted.column for wanted in sorted(formula.inputs))
+    firsts = [f"min(arrived_at) FILTER (WHERE {column} IS NOT NULL)" for column in columns]
+    all_arrived = " AND ".join(f"{first} IS NOT NULL" for first in firsts)
+    return f"IF({all_arrived}, greatest(NULL, {', '.join(firsts)}), NULL)"
 
 
 def period_kpis(readings: DataFrame, formulas: Sequence[Formula], keys: Sequence[str]) -> DataFrame:

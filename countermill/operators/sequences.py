@@ -12,6 +12,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from countermill.operators.keyed import join_on
+from countermill.storage import materialize
+
+
+def in_ranges(rows: DataFrame, series: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add ``range_no``, a chunk of even size for series that no stretch of time bounds.
+
+    The ranges come from a sample, so they are stored to stay the same when tasks are repeated.
+    """
+    ranged = rows.repartitionByRange(*series, *order)
+    return materialize(ranged.withColumn("range_no", F.spark_partition_id()))
 
 
 def with_previous(

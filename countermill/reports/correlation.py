@@ -93,5 +93,8 @@ def _pool(blocks: DataFrame) -> DataFrame:
     return (
         join_on(blocks, centres, keys)
         .groupBy(*keys)
-        .agg(F.sum(n).alias("n_pairs"), F.when(varies_a & varies_b, correlation).alias("correlation"))
+        .agg(
+            F.sum(n).alias("n_pairs"),
+            F.when(varies_a & varies_b, correlation).alias("correlation"),
+        )
     )

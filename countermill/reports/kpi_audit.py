@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from countermill.functions.columns import finite
@@ -12,7 +12,7 @@ from countermill.operators.counters import only_counters
 from countermill.operators.keyed import join_on
 from countermill.operators.kpis import minute_kpis
 from countermill.operators.points import RECORD_ORDER, current_records
-from countermill.operators.sequences import numbered, with_previous
+from countermill.operators.sequences import in_ranges, numbered, with_previous
 from countermill.schemas import KPI_KEY, OBJECT_MINUTE
 from countermill.storage import materialize
 
@@ -26,11 +26,11 @@ def restatements(records: DataFrame) -> DataFrame:
     restated = records.groupBy(*KPI_KEY).agg(several_values.alias("restated")).where("restated")
     versions = join_on(records, materialize(restated), KPI_KEY, "left_semi").distinct()
 
-    minute = F.date_trunc("minute", "arrived_at")
-    changes = with_previous(versions, KPI_KEY, RECORD_ORDER, minute).where(
+    versions, chunk = in_ranges(versions, KPI_KEY, RECORD_ORDER), F.col("range_no")
+    changes = with_previous(versions, KPI_KEY, RECORD_ORDER, chunk).where(
         F.isnotnull("previous") & ~F.col("value").eqNullSafe(F.col("previous.value"))
     )
-    return numbered(materialize(changes), KPI_KEY, RECORD_ORDER, minute, "change_no").selectExpr(
+    return numbered(materialize(changes), KPI_KEY, RECORD_ORDER, chunk, "change_no").selectExpr(
         *KPI_KEY,
         "change_no",
         "previous.value AS old_value",
@@ -94,7 +94,7 @@ def input_coverage(readings: DataFrame, formulas: Sequence[Formula]) -> DataFram
     n_found = F.size(F.array_intersect("counter_ids", "reported"))
     complete = n_found == F.size("counter_ids")
 
-    def minutes(condition, name):
+    def minutes(condition: Column, name: str) -> Column:
         return F.sum(F.when(condition, F.col("count")).otherwise(0)).alias(name)
 
     return (
@@ -140,7 +140,7 @@ def counter_usage(readings: DataFrame, formulas: Sequence[Formula]) -> DataFrame
     )
 
 
-def _inputs(formulas: Sequence[Formula]):
+def _inputs(formulas: Sequence[Formula]) -> Column:
     """A constant array with each formula's ``kpi_id`` and ``counter_ids``."""
     entries = ", ".join(
         f"struct({formula.kpi_id}L, array({', '.join(f'{c}L' for c in formula.counter_ids)}))"

@@ -1,8 +1,8 @@
 """Reports on KPI series. They take points: one value per series and time, from ``kpi_points``."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from countermill.functions.times import with_hour_start
@@ -45,35 +45,45 @@ def day_over_day(points: DataFrame) -> DataFrame:
     # Partitioning by the time of day leaves one row per day in each partition.
     same_time = Window.partitionBy(*KPI_SERIES, F.pmod(second, _DAY_SECONDS)).orderBy("event_time")
     is_yesterday = second - F.lag(second).over(same_time) == _DAY_SECONDS
+    change = F.col("value") - F.col("previous_value")
     return (
         points.withColumn("previous_value", F.when(is_yesterday, F.lag("value").over(same_time)))
-        .withColumn("value_change", F.col("value") - F.col("previous_value"))
-        .withColumn("change_pct", F.try_divide(100 * F.col("value_change"), F.abs("previous_value")))
+        .withColumn("value_change", change)
+        .withColumn("change_pct", F.try_divide(100 * change, F.abs("previous_value")))
     )
 
 
 def moving_statistics(points: DataFrame, span_hours: int = 3) -> DataFrame:
     """Add the count, mean and extremes of the series' points in the span that ends at each point.
 
-    A series is smoothed in chunks of a day or more. Points near the end of a chunk are also
-    lent to the next, whose first spans reach back to them.
+    Spark would aggregate a sliding frame anew for every row, which is quadratic in a dense series.
+    Here the clock is cut into blocks as long as the span. A span is then the head of the point's
+    own block and the tail of the one before, and both are running aggregates.
     """
-    span = 3600 * span_hours
-    second, chunk_seconds = F.col("second"), max(span, _DAY_SECONDS)
-    own_chunk = F.floor(second / chunk_seconds)
-    last_chunk = F.floor((second + span - 1) / chunk_seconds)
-    frame = Window.partitionBy(*KPI_SERIES, "chunk").orderBy(second).rangeBetween(1 - span, 0)
+    span, second = 3600 * span_hours, F.unix_seconds("event_time")
+    block = Window.partitionBy(*KPI_SERIES, "block").rowsBetween(Window.unboundedPreceding, 0)
+    head = block.orderBy("offset")
+    # At equal offsets the lent point is exactly one span old, and so must come too late to count.
+    tail = block.orderBy(F.desc("offset"), "is_lent")
+
+    def parts(aggregate: Callable[[Column], Column]) -> list[Column]:
+        own, lent = (F.when(F.col("is_lent") == side, F.col("value")) for side in (False, True))
+        return [aggregate(own).over(head), aggregate(lent).over(tail)]
+
+    (head_count, tail_count), (head_sum, tail_sum) = parts(F.count), parts(F.sum)
+    n_points = head_count + tail_count
     moving = {
-        "n_points": F.count("*").over(frame),
-        "moving_avg": F.avg("value").over(frame),
-        "moving_min": F.min("value").over(frame),
-        "moving_max": F.max("value").over(frame),
+        "n_points": n_points,
+        "moving_avg": F.try_divide(head_sum + F.coalesce(tail_sum, F.lit(0.0)), n_points),
+        "moving_min": F.least(*parts(F.min)),
+        "moving_max": F.greatest(*parts(F.max)),
     }
     return (
-        points.withColumn("second", F.unix_seconds("event_time"))
-        .withColumn("chunk", F.explode(F.sequence(own_chunk, last_chunk)))
+        points.withColumn("is_lent", F.explode(F.lit([False, True])))
+        .withColumn("block", F.floor(second / span) + F.col("is_lent").cast("int"))
+        .withColumn("offset", F.pmod(second, span))
         .withColumns(moving)
-        .where(F.col("chunk") == own_chunk)
+        .where("NOT is_lent")
         .select(*points.columns, *moving)
     )
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from countermill.functions.columns import all_of, conform, is_among, row_bytes
-from countermill.operators.keyed import join_on
+from countermill.operators.keyed import broadcast_if_small, join_on
 from countermill.schemas import KPI_KEY, KPI_PARTITION, KPI_TABLE
 from countermill.sinks.batch import Batch
 from countermill.sinks.segments import COMPACTED, RETRACTS, SEGMENT, Segments, batch_of
@@ -22,9 +22,6 @@ _TIME_COLUMNS = ("ne_hour", "window_start")
 # alone finds the rows.
 _MAX_FILTER_VALUES = 20_000
 
-# Keys up to this measured size are looked up without shuffling the stored rows.
-MAX_BROADCAST_BYTES = 64 * 1024 * 1024
-
 
 class Table:
     """A table that readers query by ``name`` and that several jobs can write side by side.
@@ -238,9 +235,7 @@ class Table:
 
     def _matching(self, segments: Collection[str], groups: DataFrame) -> DataFrame:
         near, n_bytes = self._measure(groups)
-        keys = groups.distinct()
-        if n_bytes <= MAX_BROADCAST_BYTES:
-            keys = F.broadcast(keys)
+        keys = broadcast_if_small(groups.distinct(), n_bytes)
         return join_on(self._current(segments, near), keys, groups.columns, "left_semi")
 
     def _measure(self, keys: DataFrame) -> tuple[Column, float]:

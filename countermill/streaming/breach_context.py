@@ -10,14 +10,20 @@ from pyspark.sql import functions as F
 
 from countermill.functions.times import timed
 from countermill.operators.counters import with_values
+from countermill.operators.keyed import broadcast_if_small
 from countermill.operators.points import measured, with_limits
-from countermill.schemas import KPI_LIMITS
+from countermill.schemas import KPI_LIMITS, layout
 from countermill.sinks.batch import Batch
 from countermill.sinks.table import Table
 from countermill.sources.files import Source, read_lookup
 from countermill.streaming.feeds import Feed, counter_feed, kpi_feed
 from countermill.streaming.runner import Job, StreamOptions, start_batches, start_quarantine
 
+BREACH_CONTEXT = layout("""
+    ne_id string, object_name string, kpi_id bigint, breach_time timestamp, value double,
+    counter_id bigint, reading_time timestamp, counter_value int, slice_date date
+""")
+
 _SLICE = ["ne_id", "object_name", "slice_date", "slice_no"]
 
 
@@ -38,7 +44,7 @@ def start_breach_context(
 
     judged = with_limits(measured(records.accepted), read_lookup(spark, limits, KPI_LIMITS))
     sides = _sliced(judged.where("breaches"), timed(with_values(readings.accepted)), look_back)
-    stored = Table.create(spark, table, _matches(sides, look_back).schema, ["slice_date"])
+    stored = Table.create(spark, table, BREACH_CONTEXT, ["slice_date"])
     history = stored.companion(f"{options.writer}_sides", sides.schema, ["slice_date"])
 
     def handle(received: DataFrame, batch: Batch) -> None:
@@ -77,7 +83,8 @@ def _matches(sides: DataFrame, look_back: int) -> DataFrame:
     readings = sides.where(F.isnotnull("counter_id")).selectExpr(
         *_SLICE, "counter_id", "event_time AS reading_time", "counter_value"
     )
-    near_breach = readings.join(breaches.select(*_SLICE).distinct(), _SLICE, "left_semi")
+    troubled = breaches.select(*_SLICE).distinct()
+    near_breach = readings.join(broadcast_if_small(troubled), _SLICE, "left_semi")
     age = F.unix_seconds("breach_time") - F.unix_seconds("reading_time")
     joined = breaches.distinct().join(near_breach.distinct(), _SLICE)
     return joined.where(age.between(0, look_back)).drop("slice_no")

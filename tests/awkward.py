@@ -1,6 +1,7 @@
 """A small archive that is dense with awkward rows. All of it is made up for the tests."""
 
 import json
+import math
 import random
 from datetime import timedelta
 
@@ -9,15 +10,33 @@ from tests.support import at, reading
 
 ELEMENTS = ["A", "A", "A", "a", "A ", "B", "C", "D", "Ü\"\\,", "", None]
 COUNTERS = [6100101, 6100101, 6100102, 6100201, 7400000101, 5, None]
-BAD_TIMES = [None, "", "N/A", "2024-02-30 10:00:00", "2024-02-28 24:00:00", "2024-2-28 1:00:00",
-             "2024-02-28T10:00:00", "2024-02-28 10:00:00 ", "0000-01-01 00:00:00"]
+BAD_TIMES = [
+    None,
+    "",
+    "N/A",
+    "2024-02-30 10:00:00",
+    "2024-02-28 24:00:00",
+    "2024-2-28 1:00:00",
+    "2024-02-28T10:00:00",
+    "2024-02-28 10:00:00 ",
+    "0000-01-01 00:00:00",
+]
 BAD_DATES = [None, "", "29/02/2024", "2024-02-28 ", "it's 50%+${x}=\\"]
 STARTS = ["2024-02-28 23:00", "2024-02-29 23:00", "2024-02-29 23:00", "2024-02-29 06:00"]
 
 SHEET = [
-    ("7001", "ratio", "100*SUM(Counter_6100102)/SUM(Counter_6100101)", ' "100.0 * 6100102 / 6100101"'),
-    (' "07002" ', "nested, \"quoted\" ", "-(MAX( Counter_5 ) - -2.5)/(AVG (Counter_06100101)-1)",
-     "- ( 05 - - 2.5 ) / ( 6100101 - 1.0 ) * --7400000101"),
+    (
+        "7001",
+        "ratio",
+        "100*SUM(Counter_6100102)/SUM(Counter_6100101)",
+        ' "100.0 * 6100102 / 6100101"',
+    ),
+    (
+        ' "07002" ',
+        'nested, "quoted" ',
+        "-(MAX( Counter_5 ) - -2.5)/(AVG (Counter_06100101)-1)",
+        "- ( 05 - - 2.5 ) / ( 6100101 - 1.0 ) * --7400000101",
+    ),
     ("7003", None, "1", "1.0"),
     ("7003", None, "1", "1.0"),
     ("7004", "twice", "MIN(Counter_5)", "5"),
@@ -37,7 +56,7 @@ EDITS = [
     (5, "2024-02-28 23:30", 7020, "new", ' "5 / 6100201"'),
     (6, "2024-02-01 00:00", 7002, "broken", "5 +"),
 ]
-LIMITS = [(7001, 4.0, None), (7002, float("-inf"), 2.0), (8101, float("nan"), None), (8102, 1.0, 2.0)]
+LIMITS = [(7001, 4.0, None), (7002, -math.inf, 2.0), (8101, math.nan, None), (8102, 1.0, 2.0)]
 PARENTS = {"A": "B", "B": "C", "C": "B", "a": "A", "D": "D", "E": "gone", "F": "E", "": None}
 SETS = ["# a^1 # A^2.5 # 7^-3 # a^9 #", "# a^x # a^4 # b^0 # 07^2", "a^1 # b^2 #", "#  #", "", None]
 SET_FORMULAS = ["a + A * 7", "a / b", '"-(a - 07) / 2.0"', "a b", "1.5a", "(a", "", None, "a--7"]
@@ -163,8 +182,14 @@ def _message(rng, offset: int) -> dict:
     for name, value in {"min": low, "max": low + 1, "sum": 2**40}.items():
         body[f"{name}_counter_value"] = value
         body[f"{name}_kpi_name_value"] = counter_id and f"{counter_id}^{value}"
-    wrong = [{"core_id": 2**31}, {"core_id": 1.0}, {"core_id": "1"}, {"ne_id": 7}, {"ne_id": {}},
-             {"avg_counter_value": "1"}, {"sum_counter_value": True}, {"NE_ID": 1}, {"window": []}]
+    wrong = [
+        *({"core_id": value} for value in (2**31, 1.0, "1")),
+        *({"ne_id": value} for value in (7, {})),
+        {"avg_counter_value": "1"},
+        {"sum_counter_value": True},
+        {"NE_ID": 1},
+        {"window": []},
+    ]
     text = json.dumps(body | _mostly(rng, {}, wrong, 0.2))
     damaged = [None, "", "null", f"[{text}]", text[:-1], text + " x", text + text, f" {text} "]
     return {

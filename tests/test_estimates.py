@@ -39,7 +39,8 @@ def test_series_counts_are_within_five_percent(spark, archive):
         FROM (SELECT *, unnest(['hour', 'day', 'all']) AS grain FROM {TIMED_READINGS})
         GROUP BY ALL""",
     )
-    estimates = {row[:4]: row[4] for row in rows_of(counter_feed.active_series_approx(spark, archive))}
+    result = counter_feed.active_series_approx(spark, archive)
+    estimates = {row[:4]: row[4] for row in rows_of(result)}
     assert estimates.keys() == {row[:4] for row in exact}
     assert all(abs(estimates[row[:4]] - row[4]) <= max(2, 0.05 * row[4]) for row in exact)
 
@@ -50,7 +51,8 @@ def test_percentiles_are_within_half_a_percent_of_their_rank(spark, archive):
         """SELECT kpi_id, vendor_id, ne_date, count(*), list(value ORDER BY value)
         FROM kpi_records WHERE isfinite(value) GROUP BY ALL""",
     )
-    estimates = {row[:4]: row[4:] for row in rows_of(kpi_reports.kpi_percentiles_approx(spark, archive))}
+    result = kpi_reports.kpi_percentiles_approx(spark, archive)
+    estimates = {row[:4]: row[4:] for row in rows_of(result)}
     assert len(estimates) == len(groups)
     for *key, n, values in groups:
         for share, estimate in zip((0.05, 0.5, 0.95, 0.99), estimates[(*key, n)]):
@@ -128,5 +130,6 @@ def test_breach_features_use_only_earlier_points(work):
 def test_models_cope_with_too_little_to_learn_from(spark, tmp_path):
     one_object = [reading(f"2024-02-27 {hour:02}:00", 6100101, hour) for hour in range(24)]
     archive = write_archive(tmp_path, counter_readings=one_object)
-    assert rows_of(counter_feed.object_profile_clusters(spark, archive)) == [("A", "cell", 23, 0, 0)]
+    clusters = counter_feed.object_profile_clusters(spark, archive)
+    assert rows_of(clusters) == [("A", "cell", 23, 0, 0)]
     assert kpi_reports.kpi_breach_prediction(spark, archive).isEmpty()

@@ -12,9 +12,12 @@ from pyspark.sql import functions as F
 from countermill.operators.chains import follow_chains
 from countermill.operators.quantiles import exact_median, exact_percentiles
 from countermill.operators.sequences import daily_runs, numbered, whole_runs, with_previous
-from countermill.schemas import layout
+from countermill.reports.kpi_audit import restatements
+from countermill.reports.kpi_series import moving_statistics
+from countermill.schemas import KPI_RECORDS, layout
+from countermill.session import setting
 from countermill.storage import materialize
-from tests.support import assert_same_rows, at, frame, rows_of
+from tests.support import assert_same_rows, at, frame, record, rows_of
 
 
 def table(spark, columns: str, rows):
@@ -107,3 +110,26 @@ def test_runs_are_joined_across_midnight(points, series):
         ends = [run[0][0] for run in runs[1:]] + [None]
         expected += [(key, *run[0], end, len(run)) for run, end in zip(runs, ends)]
     assert_same_rows(rows_of(result, "k", "run_start", "label", "run_end", "n"), expected)
+
+
+def test_moving_statistics_of_a_point_per_second(spark):
+    span = 3 * 3600
+    points = spark.range(5 * span).selectExpr(
+        "'A' AS ne_id",
+        "CAST(NULL AS STRING) AS object_name",
+        "7L AS kpi_id",
+        "timestamp_seconds(id - 1000) AS event_time",
+        "double(id) AS value",
+    )
+    oldest = [max(0, n - span + 1) for n in range(5 * span)]
+    expected = [(n, first, n - first + 1, (first + n) / 2) for n, first in enumerate(oldest)]
+    smoothed = moving_statistics(points)
+    assert rows_of(smoothed, "moving_max", "moving_min", "n_points", "moving_avg") == expected
+
+
+def test_one_key_restated_thousands_of_times_in_one_file(spark):
+    versions = [record("2024-02-27", 7, float(n)) for n in range(3000)]
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        changes = restatements(frame(spark, KPI_RECORDS, versions))
+    expected = [(n, n - 1, n) for n in range(1, 3000)]
+    assert rows_of(changes, "change_no", "old_value", "new_value") == expected

@@ -62,7 +62,7 @@ def test_filters_reach_the_scan(work, explain, name, pushed):
 
 def test_readers_and_lookups_list_only_the_partitions_that_they_need(work, explain):
     kpis = kpi_table(work.spark, work.table("kpis"))
-    records = [record(day, kpi_id, 1.0) for day in ("2024-02-27", "2024-02-28") for kpi_id in (7, 8)]
+    records = [record(f"2024-02-{day}", kpi_id, 1.0) for day in (27, 28) for kpi_id in (7, 8)]
     kpis.append(frame(work.spark, KPI_RECORDS, records), Batch("loader"))
 
     request = work.result("kpis").where((F.col("kpi_id") == 7) & (F.col("ne_date") == "2024-02-28"))

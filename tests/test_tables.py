@@ -53,7 +53,7 @@ def files(table: Table, condition: str) -> list[tuple]:
 
 @pytest.mark.parametrize("broadcast_bytes", [0, 1000])
 def test_a_replayed_batch_changes_nothing(table, rows, monkeypatch, broadcast_bytes):
-    monkeypatch.setattr("countermill.sinks.table.MAX_BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr("countermill.operators.keyed.MAX_BROADCAST_BYTES", broadcast_bytes)
     first, second = Batch("job"), Batch("job")
     table.upsert(rows((1, 10, "mon"), (None, 10, None)), first)
     table.upsert(rows((None, 20, None)), second)
@@ -132,7 +132,7 @@ def test_compaction_leaves_one_file_per_partition_and_all_rows(spark, awkward_ar
 @pytest.mark.parametrize("step", ["finish", "drop"])
 def test_interrupted_and_repeated_ageing_summarises_each_row_once(work, step):
     kpis = kpi_table(work.spark, work.table("kpis"))
-    records = [record("2024-02-27", 7, 1.0), record("2024-02-27", 7, 3.0), record("2024-02-28", 7, 5.0)]
+    records = [record(f"2024-02-{day}", 7, value) for day, value in [(27, 1), (27, 3), (28, 5)]]
     kpis.append(frame(work.spark, KPI_RECORDS, records), Batch("loader"))
     recent_files = files(kpis, "ne_date = '2024-02-28'")
     with failing(Segments, step, lambda segments, *_: segments.name == kpis.name):
