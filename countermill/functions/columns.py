@@ -1,12 +1,13 @@
 """Small general-purpose column helpers."""
 
+import re
 from collections.abc import Collection, Iterable, Sequence
 from functools import reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 
 def computed_once(rows: DataFrame, name: str, expression: Column) -> DataFrame:
@@ -28,10 +29,20 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(and_, conditions, F.lit(True))
 
 
-def is_among(name: str, values: Collection) -> Column:
-    """Like ``isin``, but ``None`` among the values matches null."""
-    known = F.col(name).isin([value for value in values if value is not None])
-    return known | F.isnull(name) if None in values else known
+def sql_text(value: object) -> str:
+    """A SQL text literal, with quotes, backslashes and the start of ``${...}`` escaped."""
+    if value is None:
+        return "NULL"
+    escaped = re.sub(r"['\\$]", lambda mark: f"\\u{ord(mark[0]):04x}", str(value))
+    return f"'{escaped}'"
+
+
+def is_among(field: StructField, texts: Collection[str | None]) -> Column:
+    """Like ``isin``, for values that were cast to text. ``None`` among them matches null."""
+    kind = field.dataType.simpleString()
+    values = ", ".join(f"CAST({sql_text(text)} AS {kind})" for text in texts if text is not None)
+    known = F.expr(f"`{field.name}` IN ({values})") if values else F.lit(False)
+    return known | F.isnull(field.name) if None in texts else known
 
 
 def row_hash(names: Sequence[str], seed: int = 0) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from countermill.sinks.batch import Batch
 from countermill.sinks.segments import COMPACTED, RETRACTS, SEGMENT, batch_of
 from countermill.sinks.table import Table
-from countermill.storage import materialize, unique_name
+from countermill.storage import unique_name
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
@@ -73,7 +73,7 @@ def _plan_merges(table: Table, chosen: Column, target_bytes: int) -> DataFrame:
     )
     with_retractions = Window.partitionBy(partition, F.substring_index(SEGMENT, RETRACTS, -1))
     is_settled = is_compacted & (F.col("n_bytes") >= target_bytes / 2) & ~F.col("revised")
-    return materialize(
+    return (
         sizes.withColumn("revised", F.count("*").over(with_retractions) > 1)
         .where(~is_settled)
         .groupBy(partition.alias("partition"))
@@ -88,22 +88,24 @@ def _plan_merges(table: Table, chosen: Column, target_bytes: int) -> DataFrame:
 
 
 def _merge_files(table: Table, merges: DataFrame, batch: Batch) -> None:
-    planned = merges.select("segments", "n_wanted").collect()
-    if not planned:
+    # Like the catalog's own listing, the plan has one row per partition of the table.
+    planned = merges.toArrow()
+    if not planned.num_rows:
         return
+    file_counts = table.spark.createDataFrame(planned.select(["partition", "n_wanted"]))
     partition, segment = _labels(table)
-    labels = [label for merge in planned for label in merge.segments]
+    labels = [label for merge in planned["segments"].to_pylist() for label in merge]
     is_merged = segment.isin(labels)
 
     cores = table.spark.sparkContext.defaultParallelism
-    n_tasks = cores + sum(merge.n_wanted for merge in planned if merge.n_wanted > 1)
+    n_tasks = cores + sum(count for count in planned["n_wanted"].to_pylist() if count > 1)
     # Rows are dealt out by their place in their file, since they may be copies of each other.
     place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
     placed = table.segments.stored().where(is_merged).withColumn("place", place)
     rows = (
         table.segments.without_retracted(placed)
         .withColumn("partition", partition)
-        .join(merges.select("partition", "n_wanted"), "partition")
+        .join(file_counts, "partition")
         .withColumn(SEGMENT, F.lit(batch.name))
         .repartition(n_tasks, "partition", F.pmod("place", "n_wanted"))
     )

@@ -55,8 +55,8 @@ class Workspace(Archive):
         The table is read once. Each delivery is then moved into the watched folder as a whole.
         """
         waiting, landing = self.home / "waiting", self.home / "landing"
-        rows = self.read(table).withColumn("delivery", F.to_date("arrived_at"))
-        rows.write.partitionBy("delivery").parquet(waiting.uri)
+        folders = {"delivery": F.to_date("arrived_at"), "shift": F.floor(F.hour("arrived_at") / 4)}
+        self.read(table).withColumns(folders).write.partitionBy(*folders).parquet(waiting.uri)
         source = Source(landing.make_folder().uri, "parquet")
         days = waiting.names()
         if not days:

@@ -5,6 +5,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+COUNT_STATE_ROWS = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
+
 # Applied only where the session has no value of its own.
 _DEFAULTS = {
     # Counter files compress to a few bytes per row, so even small files are worth splitting.
@@ -31,6 +33,8 @@ _DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the state's rows costs a lookup before every write.
+    COUNT_STATE_ROWS: "false",
 }
 
 # Numbers of tasks whose defaults suit a cluster. A single machine gets one per core.

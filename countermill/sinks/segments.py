@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from countermill.functions.columns import sql_text
 from countermill.schemas import layout
 from countermill.sinks.batch import Batch
 from countermill.storage import SharedPath
@@ -84,7 +85,7 @@ class Segments:
                 " USING parquet OPTIONS (partitionOverwriteMode 'dynamic')"
                 f" PARTITIONED BY ({', '.join([*partition_by, SEGMENT])})"
                 f" TBLPROPERTIES ('{_KEY_PROPERTY}' = '{' '.join(key)}')"
-                + (f" LOCATION {_literal(folder.uri)}" if attach else "")
+                + (f" LOCATION {sql_text(folder.uri)}" if attach else "")
             )
         spark.sql(f"CREATE VIEW IF NOT EXISTS {view} AS {_current_sql(table, schema.names, key)}")
         segments = cls(spark, name)
@@ -156,7 +157,7 @@ class Segments:
     def drop(self, specs: Sequence[Spec]) -> None:
         """Take segments out of the catalog, which removes their files if it manages the table."""
         clauses = [
-            ", ".join(f"{k} = {_literal(v)}" for k, v in zip(self.partition_columns, spec))
+            ", ".join(f"{k} = {sql_text(v)}" for k, v in zip(self.partition_columns, spec))
             for spec in specs
         ]
         for first in range(0, len(clauses), _DROPS_PER_STATEMENT):
@@ -193,11 +194,3 @@ def _quoted(name: str) -> str:
     if not re.fullmatch(r"(\w+\.)?\w+", name, re.ASCII):
         raise ValueError(f"a table name has the form 'table' or 'database.table': {name!r}")
     return ".".join(f"`{part}`" for part in name.split("."))
-
-
-def _literal(value: object) -> str:
-    """A SQL text literal, with quotes, backslashes and the start of ``${...}`` escaped."""
-    if value is None:
-        return "NULL"
-    escaped = re.sub(r"['\\$]", lambda mark: f"\\u{ord(mark[0]):04x}", str(value))
-    return f"'{escaped}'"

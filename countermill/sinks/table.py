@@ -14,6 +14,7 @@ from countermill.operators.keyed import broadcast_if_small, join_on
 from countermill.schemas import KPI_KEY, KPI_PARTITION, KPI_TABLE
 from countermill.sinks.batch import Batch
 from countermill.sinks.segments import COMPACTED, RETRACTS, SEGMENT, Segments, batch_of
+from countermill.storage import cached
 
 # Files are sorted by these columns, so their statistics let a lookup skip most of a day.
 _TIME_COLUMNS = ("ne_hour", "window_start")
@@ -27,8 +28,7 @@ class Table:
     """A table that readers query by ``name`` and that several jobs can write side by side.
 
     A writer changes only the rows that it wrote itself, and a batch writes only its own rows and
-    the keys that they replace: a late row never causes its day to be rewritten. New rows are
-    stored before old ones go, so while a batch runs, readers may see both versions of a row.
+    the keys that they replace: a late row never causes its day to be rewritten.
     """
 
     def __init__(self, segments: Segments):
@@ -134,28 +134,28 @@ class Table:
         With ``groups``, which has some of the key's columns, they take the place of all the
         writer's rows in those groups, so that a group can also lose rows.
         """
-        if not self.key:
-            raise ValueError(f"{self.name} has no key")
+        self._require_key()
         earlier = self._begin(batch)
-        if earlier is None:
-            return
-        self._write(rows, batch)
-        if earlier and groups is None and batch.name in self.segments.names():
-            groups = self.written_by(batch).select(*self.key)
-        if earlier and groups is not None:
-            retraction = F.concat(F.lit(batch.name + RETRACTS), SEGMENT).alias(SEGMENT)
-            self._write_segments(self._matching(earlier, groups).select(*self.key, retraction))
-        self.segments.finish(batch)
+        if not earlier:
+            self.append(rows, batch)
+        elif groups is None:
+            with cached(rows):
+                self._revise(rows, self._matching(earlier, rows.select(*self.key)), batch)
+        else:
+            self._revise(rows, self._matching(earlier, groups), batch)
 
     def merge(
         self, rows: DataFrame, batch: Batch, combine: Callable[[DataFrame], DataFrame]
     ) -> None:
         """Upsert the one row per key that ``combine`` makes of the rows and the stored ones."""
+        self._require_key()
         rows = conform(rows, self.schema)
         earlier = self._begin(batch)
         if earlier:
-            rows = rows.unionByName(self._matching(earlier, rows.select(*self.key)).drop(SEGMENT))
-        self.upsert(combine(rows), batch)
+            stored = self._matching(earlier, rows.select(*self.key))
+            self._revise(combine(rows.unionByName(stored.drop(SEGMENT))), stored, batch)
+        else:
+            self.append(combine(rows), batch)
 
     def replace_partitions(
         self, rows: DataFrame, batch: Batch, partitions: DataFrame | None = None
@@ -215,11 +215,25 @@ class Table:
                 self.segments.drop(self.segments.specs_of(leftover))
         return {name for name in own if batch_of(name) not in interrupted}
 
+    def _require_key(self) -> None:
+        if not self.key:
+            raise ValueError(f"{self.name} has no key")
+
+    def _revise(self, rows: DataFrame, replaced: DataFrame, batch: Batch) -> None:
+        """Store the rows and retract stored ones in one write, so that both take effect at once."""
+        retraction = F.concat(F.lit(batch.name + RETRACTS), SEGMENT).alias(SEGMENT)
+        retractions = conform(replaced.select(*self.key, retraction), self.segments.schema)
+        self._write_segments(self._as_segment(rows, batch).unionByName(retractions))
+        self.segments.finish(batch)
+
     def _write(self, rows: DataFrame, batch: Batch) -> None:
+        self._write_segments(self._as_segment(rows, batch))
+
+    def _as_segment(self, rows: DataFrame, batch: Batch) -> DataFrame:
         # Empty text and null share a folder, and Spark fails if one task writes both.
         texts = [name for name in self.partition_by if self.schema[name].dataType == StringType()]
         cleaned = {name: F.nullif(name, F.lit("")) for name in texts}
-        self._write_segments(rows.withColumns({**cleaned, SEGMENT: F.lit(batch.name)}))
+        return conform(rows, self.schema).withColumns({**cleaned, SEGMENT: F.lit(batch.name)})
 
     def _write_segments(self, rows: DataFrame) -> None:
         # With finer partitions than dates, every task would add a small file to each of them.
@@ -242,11 +256,13 @@ class Table:
         """A filter for the partitions and files that can match the keys, and the keys' size."""
         columns = [name for name in (*self.partition_by, *_TIME_COLUMNS) if name in keys.columns]
         sizes = keys.groupBy(*columns).agg(F.sum(row_bytes(keys.schema)).alias("n_bytes"))
-        places = sizes.fillna(0, "n_bytes").limit(_MAX_FILTER_VALUES + 1).toArrow().to_pydict()
-        if len(places["n_bytes"]) > _MAX_FILTER_VALUES:
+        as_text = (F.col(name).cast("string") for name in columns)
+        sizes = sizes.select(*as_text, F.coalesce("n_bytes", F.lit(0)).alias("n_bytes"))
+        places = sizes.limit(_MAX_FILTER_VALUES + 1).collect()
+        if len(places) > _MAX_FILTER_VALUES:
             return F.lit(True), math.inf
-        near = all_of(is_among(name, set(places[name])) for name in columns)
-        return near, sum(places["n_bytes"])
+        near = (is_among(self.schema[name], {place[name] for place in places}) for name in columns)
+        return all_of(near), sum(place.n_bytes for place in places)
 
 
 def kpi_table(spark: SparkSession, name: str) -> Table:

@@ -33,6 +33,13 @@ def encode_statistics(statistics: DataFrame) -> DataFrame:
     return statistics.withColumns(pairs).select(text.alias("msg_value"))
 
 
+def decode_statistics(messages: DataFrame) -> DataFrame:
+    """The window and fields of messages known to be good; others need ``check_messages``."""
+    edges = (f"timestamp(window.{edge}) AS window_{edge}" for edge in ("start", "end"))
+    decoded = messages.select(F.from_json("msg_value", _MESSAGE).alias("decoded"))
+    return decoded.select("decoded.*").selectExpr(*edges, *MESSAGE_BODY.names)
+
+
 def check_messages(messages: DataFrame) -> DataFrame:
     """Add a ``verdict``, the window and the typed fields to each ``msg_value``.
 

@@ -198,6 +198,7 @@ def test_health_records_show_backlog_delay_and_late_rows(work, sheet, inbox):
         for number in range(4)
     ]
     assert all(delay >= own for delay, own in rows_of(health, "max_delay_ms", "duration_ms"))
+    assert rows_of(health.where("job = 'closed' AND batch_no = 0"), "state_rows") == [(1,)]
 
 
 def test_health_records_account_for_every_reading(spark, tmp_path):

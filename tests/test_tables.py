@@ -79,6 +79,17 @@ def test_a_group_can_lose_all_its_rows(table, rows):
     assert rows_of(table.segments.stored(), *SCHEMA.names) == [(1, 10, "tue")]
 
 
+def test_rows_of_wildly_wrong_clocks_are_found_again(work):
+    statistics = statistics_table(work.spark, work.table("statistics"))
+    windows = work.spark.sql(
+        """SELECT timestamp(text) AS window_start, date(text) AS window_date
+        FROM VALUES ('0001-01-01'), ('1582-10-10 12:00'), ('9999-12-31 23:45') AS clocks(text)"""
+    )
+    for n_values in (1, 2):
+        statistics.upsert(windows.withColumn("n_values", F.lit(n_values)), Batch("job"))
+    assert rows_of(statistics.read(), "n_values") == [(2,)] * 3
+
+
 def test_a_new_session_without_a_metastore_finds_the_rows_again(work, table, rows):
     table.upsert(rows((1, 10, "mon")), Batch("job"))
     table.upsert(rows((1, 11, "mon")), Batch("job"))
