@@ -4,12 +4,23 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from countermill.sinks.batch import Batch
-from countermill.sinks.segments import COMPACTED, RETRACTS, SEGMENT, batch_of
+from countermill.sinks.segments import (
+    COMPACTED,
+    SEGMENT,
+    batch_name,
+    batch_of,
+    is_retraction,
+    retraction_by,
+    target_name,
+)
 from countermill.sinks.table import Table
 from countermill.storage import unique_name
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
+# Large files are rewritten only once their retractions have grown to this share of their size.
+_TOLERATED_RETRACTIONS = 0.1
+
 
 def data_files(table: Table, where: Column | None = None) -> DataFrame:
     """One row per data file: its partition, ``segment`` and ``file_size``."""
@@ -24,33 +35,25 @@ def compact_table(spark: SparkSession, table: str, writer: str | None = None) ->
     compact(Table.open(spark, table), writer=writer)
 
 
-def compact(
-    table: Table,
-    partitions: Column | None = None,
-    writer: str | None = None,
-    target_bytes: int = TARGET_FILE_BYTES,
-) -> None:
+def compact(table: Table, writer: str | None = None, target_bytes: int = TARGET_FILE_BYTES) -> None:
     """Merge each writer's files, or one writer's, and leave out the rows that were replaced.
 
-    ``partitions`` is a condition on the partition columns. The merged files are written before
-    the old ones are dropped, and a rerun clears up after an interrupted run. Writers that only
-    append may go on meanwhile. The others must be stopped, or left to compact their own files
-    between batches.
+    The merged files are written before the old ones are dropped, and a rerun clears up after an
+    interrupted run. Writers that only append may go on meanwhile. The others must be stopped, or
+    left to compact their own files between batches.
     """
     segments = table.segments
     segments.complete_pending(writer)
-    names = [name for name in segments.names() if writer in (None, batch_of(name).writer)]
-    batches = set(map(batch_of, names))
-    finished = set(filter(segments.is_finished, batches))
+    batches = {batch for batch in map(batch_of, segments.names()) if writer in (None, batch.writer)}
+    finished = set(filter(table.has, batches))
     for batch in batches - finished:
         if batch.label.startswith(COMPACTED):
-            segments.abandon(batch)
+            segments.discard(batch)
 
     for owner in sorted({batch.writer for batch in finished}):
-        own = [n for n in names if batch_of(n) in finished and batch_of(n).writer == owner]
-        chosen = F.col(SEGMENT).isin(own) & (F.lit(True) if partitions is None else partitions)
-        batch = Batch(owner, f"{COMPACTED}{unique_name()}")
-        _merge_files(table, _plan_merges(table, chosen, target_bytes), batch)
+        own = batch_name().isin([batch.name for batch in finished if batch.writer == owner])
+        merges = _plan_merges(table, own, target_bytes)
+        _merge_files(table, merges, Batch(owner, f"{COMPACTED}{unique_name()}"))
 
 
 def _labels(table: Table) -> tuple[Column, Column]:
@@ -59,60 +62,85 @@ def _labels(table: Table) -> tuple[Column, Column]:
     return partition, F.concat(partition, SEGMENT)
 
 
-def _plan_merges(table: Table, chosen: Column, target_bytes: int) -> DataFrame:
-    """Per ``partition`` that gains by it, the ``segments`` to merge into ``n_wanted`` files."""
-    partition, segment = _labels(table)
-    is_compacted = F.substring_index(SEGMENT, RETRACTS, 1).contains(f".{COMPACTED}")
+def _segment_sizes(table: Table, chosen: Column, target_bytes: int) -> DataFrame:
+    """The chosen segments of the partitions that were written to since their last compaction.
+
+    A segment and its retractions are ``settled`` if no two of its files would fit into one and
+    the retractions are few.
+    """
+    partition, _ = _labels(table)
+    fresh = table.segments.specs().where(chosen & ~batch_name().contains(f".{COMPACTED}"))
+    written = {label for (label,) in fresh.select(partition).collect()}
 
-    # The catalog tells which partitions were written to since they were last compacted.
-    written = table.segments.specs().where(chosen & ~is_compacted).select(partition).collect()
-    sizes = (
-        data_files(table, chosen & partition.isin({label for (label,) in written}))
+    def total(name: str, which: Column) -> Column:
+        together = Window.partitionBy(partition, target_name())
+        return F.sum(F.when(which, F.col(name)).otherwise(0)).over(together)
+
+    own_bytes, own_files = total("n_bytes", ~is_retraction()), total("n_files", ~is_retraction())
+    few_retracted = total("n_bytes", is_retraction()) <= _TOLERATED_RETRACTIONS * own_bytes
+    return (
+        data_files(table, chosen & partition.isin(written))
         .groupBy(*table.segments.partition_columns)
         .agg(F.count("*").alias("n_files"), F.sum("file_size").alias("n_bytes"))
+        .withColumn("settled", (own_bytes > own_files * target_bytes / 2) & few_retracted)
     )
-    with_retractions = Window.partitionBy(partition, F.substring_index(SEGMENT, RETRACTS, -1))
-    is_settled = is_compacted & (F.col("n_bytes") >= target_bytes / 2) & ~F.col("revised")
+
+
+def _plan_merges(table: Table, chosen: Column, target_bytes: int) -> DataFrame:
+    """Per ``partition`` that gains by it, the ``segments`` to merge into ``n_wanted`` files.
+
+    Those among them that are ``carried`` retract rows of settled segments, and so must be kept.
+    """
+    partition, segment = _labels(table)
+    settled = F.col("settled")
+    n_wanted = F.ceil(F.sum("n_bytes") / target_bytes)
+    n_carried_files = F.size(F.collect_set(F.when(settled, target_name())))
+    gains = F.max(is_retraction() & ~settled) | (F.sum("n_files") > n_wanted + n_carried_files)
     return (
-        sizes.withColumn("revised", F.count("*").over(with_retractions) > 1)
-        .where(~is_settled)
+        _segment_sizes(table, chosen, target_bytes)
+        .where(is_retraction() | ~settled)
         .groupBy(partition.alias("partition"))
         .agg(
             F.collect_list(segment).alias("segments"),
-            F.max("revised").alias("revised"),
-            F.sum("n_files").alias("n_files"),
-            F.ceil(F.sum("n_bytes") / target_bytes).alias("n_wanted"),
+            F.collect_list(F.when(settled, segment)).alias("carried"),
+            n_wanted.alias("n_wanted"),
+            gains.alias("gains"),
         )
-        .where(F.col("revised") | (F.col("n_files") > F.col("n_wanted")))
+        .where("gains")
     )
 
 
 def _merge_files(table: Table, merges: DataFrame, batch: Batch) -> None:
-    # Like the catalog's own listing, the plan has one row per partition of the table.
-    planned = merges.toArrow()
-    if not planned.num_rows:
+    # The plan has one row per partition that was written to since the last compaction.
+    plan = merges.toArrow()
+    if not plan.num_rows:
         return
-    file_counts = table.spark.createDataFrame(planned.select(["partition", "n_wanted"]))
-    partition, segment = _labels(table)
-    labels = [label for merge in planned["segments"].to_pylist() for label in merge]
-    is_merged = segment.isin(labels)
-
+    merged, carried = (
+        [label for labels in plan[name].to_pylist() for label in labels]
+        for name in ("segments", "carried")
+    )
     cores = table.spark.sparkContext.defaultParallelism
-    n_tasks = cores + sum(count for count in planned["n_wanted"].to_pylist() if count > 1)
+    n_tasks = cores + sum(count for count in plan["n_wanted"].to_pylist() if count > 1)
+
+    partition, segment = _labels(table)
     # Rows are dealt out by their place in their file, since they may be copies of each other.
     place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
-    placed = table.segments.stored().where(is_merged).withColumn("place", place)
+    stored = table.segments.stored()
+    current = table.segments.without_retracted(
+        stored.where(segment.isin(merged)).withColumn("place", place)
+    )
+    retractions = stored.where(segment.isin(carried)).withColumn("place", F.lit(0))
     rows = (
-        table.segments.without_retracted(placed)
+        current.withColumn(SEGMENT, F.lit(batch.name))
+        .unionByName(retractions.withColumn(SEGMENT, retraction_by(batch)))
         .withColumn("partition", partition)
-        .join(file_counts, "partition")
-        .withColumn(SEGMENT, F.lit(batch.name))
+        .join(table.spark.createDataFrame(plan.select(["partition", "n_wanted"])), "partition")
         .repartition(n_tasks, "partition", F.pmod("place", "n_wanted"))
     )
-    table.segments.write(table.in_file_order(rows))
+    table.segments.write(table.in_file_order(rows), batch)
 
-    merged = table.segments.specs().where(is_merged).collect()
-    if len(merged) != len(labels):
-        table.segments.abandon(batch)
+    superseded = table.segments.specs().where(segment.isin(merged)).collect()
+    if len(superseded) != len(merged) or batch not in table.segments.unfinished(batch.writer):
+        table.segments.discard(batch)
         raise RuntimeError(f"another job changed {table.name} while it was being compacted")
-    table.segments.finish(batch, merged)
+    table.segments.finish(batch, superseded)

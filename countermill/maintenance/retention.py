@@ -42,7 +42,8 @@ def age_out(kpis: Table, cutoff: date) -> None:
     kpis.segments.complete_pending()
     for batch in {batch_of(name) for name in summaries.segments.names()}:
         if batch.label.startswith("before-") and not kpis.has(batch):
-            summaries.segments.finish(Batch(_WRITER), summaries.segments.specs_of(batch))
+            premature = summaries.segments.specs().where(F.col(SEGMENT) == batch.name)
+            summaries.segments.finish(Batch(_WRITER), premature.collect())
 
     is_old = _is_old(kpis, cutoff)
     old_segments = kpis.segments.specs().where(is_old).collect()

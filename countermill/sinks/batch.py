@@ -23,8 +23,8 @@ class Batch:
     number: int = field(default=0, compare=False)
 
     def __post_init__(self):
-        if not re.fullmatch(r"\w+\.[\w-]+", self.name, re.ASCII):
-            raise ValueError(f"use only letters, digits and '_' to name a batch: {self}")
+        if not re.fullmatch(r"[^\W_]\w*\.[^\W_][\w-]*", self.name, re.ASCII):
+            raise ValueError(f"name a batch with letters, digits and inner '_' only: {self}")
 
     @property
     def name(self) -> str:

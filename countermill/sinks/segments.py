@@ -7,6 +7,8 @@ its own partitions, by dynamic partition overwrite, so doing it again changes no
 A batch that replaces rows of an earlier segment leaves that segment as it is, and lists their
 keys in a retraction, a segment named ``<batch>~<earlier segment>``. The table's view hides the
 retracted rows until a compaction removes them.
+
+A batch is marked by a folder in ``_open`` while it writes, and in ``_finished`` afterwards.
 """
 
 from __future__ import annotations
@@ -22,12 +24,13 @@ from pyspark.sql.types import StructType
 from countermill.functions.columns import sql_text
 from countermill.schemas import layout
 from countermill.sinks.batch import Batch
-from countermill.storage import SharedPath
+from countermill.storage import SharedPath, unique_name
 
 SEGMENT = "segment"
-RETRACTS = "~"
 COMPACTED = "compacted-"
 
+_RETRACTS = "~"
+_SUPERSEDED = "superseded.json"
 _KEY_PROPERTY = "countermill.key"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _DROPS_PER_STATEMENT = 500
@@ -38,7 +41,26 @@ Spec = Sequence
 
 def batch_of(segment: str) -> Batch:
     """The batch that wrote a segment."""
-    return Batch.named(segment.partition(RETRACTS)[0])
+    return Batch.named(segment.partition(_RETRACTS)[0])
+
+
+def batch_name() -> Column:
+    """The name of the batch that wrote a row's segment."""
+    return F.substring_index(SEGMENT, _RETRACTS, 1)
+
+
+def is_retraction() -> Column:
+    return F.col(SEGMENT).contains(_RETRACTS)
+
+
+def target_name() -> Column:
+    """The segment that a retraction applies to; for other rows their own."""
+    return F.substring_index(SEGMENT, _RETRACTS, -1)
+
+
+def retraction_by(batch: Batch) -> Column:
+    """The segment in which the batch retracts a stored row."""
+    return F.concat(F.lit(batch.name + _RETRACTS), target_name())
 
 
 class Segments:
@@ -55,8 +77,7 @@ class Segments:
         self.schema = spark.table(self.table).schema
         self.partition_columns = details["partition_columns"]
         self.key = details.get("table_properties", {}).get(_KEY_PROPERTY, "").split()
-        location = SharedPath(spark, details["location"])
-        self._pending, self._finished = location / "_pending", location / "_finished"
+        self._folder = SharedPath(spark, details["location"])
 
     @classmethod
     def create(
@@ -120,39 +141,53 @@ class Segments:
         paths = self.spark.sql(f"SHOW PARTITIONS {self.table}")
         return paths.select(*map(value, self.partition_columns))
 
-    def specs_of(self, batch: Batch) -> list[Spec]:
-        """The partitions and segments that a batch wrote."""
-        return self.specs().where(F.substring_index(SEGMENT, RETRACTS, 1) == batch.name).collect()
-
-    def write(self, rows: DataFrame) -> None:
-        """Write rows in the table's layout to the segments that they name."""
+    def write(self, rows: DataFrame, batch: Batch) -> None:
+        """Write the batch's rows, which are in the table's layout and name their segments."""
+        self._open_mark(batch).make_folder()
         rows.write.insertInto(self.table, overwrite=True)
         # The rows of a stream belong to a session of its own.
         self.spark.catalog.refreshTable(self.table)
 
+    def has_writer(self, writer: str) -> bool:
+        """Whether the writer has finished any batch."""
+        return (self._folder / "_finished" / writer).exists()
+
     def is_finished(self, batch: Batch) -> bool:
-        return (self._finished / batch.name).exists()
+        return self._finished_mark(batch).exists()
+
+    def unfinished(self, writer: str | None = None) -> list[Batch]:
+        """The batches of this writer, or of any, that are running or were interrupted."""
+        batches = map(Batch.named, (self._folder / "_open").names())
+        return [b for b in batches if writer in (None, b.writer) and not self.is_finished(b)]
 
     def finish(self, batch: Batch, superseded: Sequence[Spec] = ()) -> None:
         """Record that the batch has written all its rows, and drop what they supersede."""
-        if self.is_finished(batch) or (self._pending / batch.name).exists():
-            raise RuntimeError(f"another job closed batch {batch.name} of {self.name}")
+        mark = self._open_mark(batch)
+        if (mark / _SUPERSEDED).exists() or self.is_finished(batch):
+            raise RuntimeError(f"another job finished batch {batch.name} of {self.name}")
+        mark.make_folder()
         if superseded:
-            (self._pending / batch.name).write_text(json.dumps(superseded, default=str))
-            self.complete_pending(batch.writer)
-        else:
-            (self._finished / batch.name).write_text("[]")
+            (mark / _SUPERSEDED).write_text(json.dumps(superseded, default=str))
+            self.drop(superseded)
+        mark.move_to(self._finished_mark(batch))
 
     def complete_pending(self, writer: str | None = None) -> None:
-        """Carry out the drops that batches of this writer, or of any, have recorded."""
-        for name in self._pending.names():
-            if writer in (None, Batch.named(name).writer):
-                self.drop(json.loads((self._pending / name).read_text()))
-                (self._pending / name).move_to(self._finished / name)
-
-    def abandon(self, batch: Batch) -> None:
-        """Drop what an unfinished batch wrote, and close it so that it cannot finish later."""
-        self.finish(batch, self.specs_of(batch))
+        """Finish the batches that were interrupted while dropping what they supersede."""
+        for batch in self.unfinished(writer):
+            if self._drop_superseded(self._open_mark(batch)):
+                self._open_mark(batch).move_to(self._finished_mark(batch))
+
+    def discard(self, batch: Batch) -> None:
+        """Drop what a batch wrote, so that its stream can offer it again."""
+        written = self.specs().where(batch_name() == batch.name).collect()
+        if batch.label.startswith(COMPACTED) and not self.is_finished(batch):
+            # A compaction may still be running, and must not go on to drop what it has merged.
+            self.finish(batch, written)
+            return
+        self.drop(written)
+        if self._open_mark(batch).exists():
+            record = self._folder / "_discarded" / f"{batch.name}.{unique_name()}"
+            self._open_mark(batch).move_to(record)
 
     def drop(self, specs: Sequence[Spec]) -> None:
         """Take segments out of the catalog, which removes their files if it manages the table."""
@@ -165,10 +200,29 @@ class Segments:
             partitions = ", ".join(f"PARTITION ({clause})" for clause in chunk)
             self.spark.sql(f"ALTER TABLE {self.table} DROP IF EXISTS {partitions}")
 
+    def _open_mark(self, batch: Batch) -> SharedPath:
+        return self._folder / "_open" / batch.name
+
+    def _finished_mark(self, batch: Batch) -> SharedPath:
+        return self._folder / "_finished" / batch.writer / batch.label
+
+    def _drop_superseded(self, mark: SharedPath) -> bool:
+        """Drop the segments that a batch's mark lists, and say whether it has such a list."""
+        has_list = (mark / _SUPERSEDED).exists()
+        if has_list:
+            self.drop(json.loads((mark / _SUPERSEDED).read_text()))
+        return has_list
+
     def _attach_files(self) -> None:
         self.spark.catalog.recoverPartitions(self.table)
-        for name in self._finished.names():
-            self.drop(json.loads((self._finished / name).read_text()))
+        finished = self._folder / "_finished"
+        for writer in finished.names():
+            for label in (finished / writer).names():
+                self._drop_superseded(finished / writer / label)
+        for name in (self._folder / "_discarded").names():
+            batch = Batch.named(name.rpartition(".")[0])
+            if not self.is_finished(batch) and batch not in self.unfinished(batch.writer):
+                self.discard(batch)
 
 
 def _current_sql(source: str, columns: Sequence[str], key: Sequence[str]) -> str:
@@ -178,10 +232,10 @@ def _current_sql(source: str, columns: Sequence[str], key: Sequence[str]) -> str
     same_key = " AND ".join(f"kept.`{column}` <=> retraction.`{column}`" for column in key)
     return f"""{select}
         LEFT ANTI JOIN {source} retraction
-            ON contains(retraction.{SEGMENT}, '{RETRACTS}')
-            AND kept.{SEGMENT} = substring_index(retraction.{SEGMENT}, '{RETRACTS}', -1)
+            ON contains(retraction.{SEGMENT}, '{_RETRACTS}')
+            AND kept.{SEGMENT} = substring_index(retraction.{SEGMENT}, '{_RETRACTS}', -1)
             AND {same_key}
-        WHERE NOT contains(kept.{SEGMENT}, '{RETRACTS}')"""
+        WHERE NOT contains(kept.{SEGMENT}, '{_RETRACTS}')"""
 
 
 def _default_location(spark: SparkSession, name: str) -> SharedPath:

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,14 +14,15 @@ from countermill.functions.columns import all_of, conform, is_among, row_bytes
 from countermill.operators.keyed import broadcast_if_small, join_on
 from countermill.schemas import KPI_KEY, KPI_PARTITION, KPI_TABLE
 from countermill.sinks.batch import Batch
-from countermill.sinks.segments import COMPACTED, RETRACTS, SEGMENT, Segments, batch_of
+from countermill.sinks.segments import SEGMENT, Segments, batch_name, retraction_by
 from countermill.storage import cached
 
 # Files are sorted by these columns, so their statistics let a lookup skip most of a day.
-_TIME_COLUMNS = ("ne_hour", "window_start")
+_SORT_COLUMNS = ("ne_hour", "window_start")
+_TIME_COLUMNS = (*_SORT_COLUMNS, "ne_minute")
 
-# Up to this many touched partitions and times become a filter on the scan; beyond it the join
-# alone finds the rows.
+# Up to this many values of partition and time columns become a filter on the scan; beyond it the
+# join alone finds the rows.
 _MAX_FILTER_VALUES = 20_000
 
 
@@ -77,8 +79,8 @@ class Table:
 
     def read(self, partitions: Column | None = None) -> DataFrame:
         """The current rows, of all partitions or of those that meet a condition."""
-        stored = self.segments.stored().where(F.lit(True) if partitions is None else partitions)
-        return self.segments.without_retracted(stored).select(*self.schema.names)
+        chosen = F.lit(True) if partitions is None else partitions
+        return self._current(chosen).select(*self.schema.names)
 
     def written_by(self, batch: Batch) -> DataFrame:
         """The rows that the batch added, until a compaction rewrites them."""
@@ -87,7 +89,7 @@ class Table:
 
     def matching(self, groups: DataFrame) -> DataFrame:
         """The current rows that agree with a row of ``groups`` in all its columns."""
-        return self._matching(self.segments.names(), groups).select(*self.schema.names)
+        return self._matching(F.lit(True), groups).select(*self.schema.names)
 
     def has(self, batch: Batch) -> bool:
         """Whether the batch has been applied."""
@@ -104,10 +106,9 @@ class Table:
 
         ``near`` is cheaper to compute than the rows and covers the same partitions and times.
         """
-        earlier = self._begin(batch)
-        if earlier:
+        if self._builds_on_earlier(batch):
             places, _ = self._measure(near.select(*(name for name in on if name in near.columns)))
-            stored = self._current(earlier, places).select(*on)
+            stored = self._current(_before(batch) & places).select(*on)
             rows = join_on(conform(rows, self.schema), stored, on, "left_anti")
         self.append(rows, batch)
 
@@ -119,14 +120,15 @@ class Table:
         Jobs for which no row is ever too late keep their history this way. In a state store it
         would grow on the executors for ever; of a table only the touched days are read.
         """
-        earlier = self._begin(batch)
-        if earlier is None:
+        has_history = self._builds_on_earlier(batch)
+        if self.has(batch):
             return rows, self.matching(rows.select(*on))
         self.append(rows, batch)
         added = self.written_by(batch)
-        if not earlier:
+        if not has_history:
             return added, added
-        return added, added.unionByName(self._matching(earlier, added.select(*on)).drop(SEGMENT))
+        history = self._matching(_before(batch), added.select(*on))
+        return added, added.unionByName(history.drop(SEGMENT))
 
     def upsert(self, rows: DataFrame, batch: Batch, groups: DataFrame | None = None) -> None:
         """Store the rows in place of this writer's rows with the same keys.
@@ -135,14 +137,14 @@ class Table:
         writer's rows in those groups, so that a group can also lose rows.
         """
         self._require_key()
-        earlier = self._begin(batch)
-        if not earlier:
+        if not self._builds_on_earlier(batch):
             self.append(rows, batch)
-        elif groups is None:
-            with cached(rows):
-                self._revise(rows, self._matching(earlier, rows.select(*self.key)), batch)
-        else:
-            self._revise(rows, self._matching(earlier, groups), batch)
+            return
+        rows = conform(rows, self.schema)
+        with cached(rows) if groups is None else nullcontext():
+            groups = rows.select(*self.key) if groups is None else groups
+            self._write(rows, batch, replaced=self._matching(_before(batch), groups))
+        self.segments.finish(batch)
 
     def merge(
         self, rows: DataFrame, batch: Batch, combine: Callable[[DataFrame], DataFrame]
@@ -150,12 +152,12 @@ class Table:
         """Upsert the one row per key that ``combine`` makes of the rows and the stored ones."""
         self._require_key()
         rows = conform(rows, self.schema)
-        earlier = self._begin(batch)
-        if earlier:
-            stored = self._matching(earlier, rows.select(*self.key))
-            self._revise(combine(rows.unionByName(stored.drop(SEGMENT))), stored, batch)
-        else:
+        if not self._builds_on_earlier(batch):
             self.append(combine(rows), batch)
+            return
+        stored = self._matching(_before(batch), rows.select(*self.key))
+        self._write(combine(rows.unionByName(stored.drop(SEGMENT))), batch, replaced=stored)
+        self.segments.finish(batch)
 
     def replace_partitions(
         self, rows: DataFrame, batch: Batch, partitions: DataFrame | None = None
@@ -165,104 +167,96 @@ class Table:
         ``partitions``, which has some of the partition columns, names the partitions to replace
         where some of them get no new rows.
         """
-        earlier = self._begin(batch)
-        if earlier is None:
+        if not self._builds_on_earlier(batch):
+            self.append(rows, batch)
             return
         self._write(rows, batch)
-        superseded = []
-        if earlier:
-            specs = self.segments.specs()
-            if partitions is None:
-                partitions = specs.where(F.col(SEGMENT) == batch.name).drop(SEGMENT)
-            own = specs.where(F.col(SEGMENT).isin(*earlier))
-            replaced = join_on(own, partitions.distinct(), partitions.columns, "left_semi")
-            superseded = replaced.collect()
-        self.segments.finish(batch, superseded)
+        specs = self.segments.specs()
+        if partitions is None:
+            partitions = specs.where(F.col(SEGMENT) == batch.name).drop(SEGMENT)
+        earlier = specs.where(_before(batch))
+        replaced = join_on(earlier, partitions.distinct(), partitions.columns, "left_semi")
+        self.segments.finish(batch, replaced.collect())
 
     def rewrite(self, batch: Batch, update: Callable[[DataFrame], DataFrame]) -> None:
         """Replace all of this writer's rows by what ``update`` makes of them.
 
         This suits snapshots, in which every batch changes most rows.
         """
-        earlier = self._begin(batch)
-        if earlier is None:
+        if not self._builds_on_earlier(batch):
+            self.append(update(self.read().limit(0)), batch)
             return
-        self._write(update(self._current(earlier).select(*self.schema.names)), batch)
-        superseded = self.segments.specs().where(F.col(SEGMENT).isin(*earlier)).collect()
-        self.segments.finish(batch, superseded)
+        self._write(update(self.read(_before(batch))), batch)
+        self.segments.finish(batch, self.segments.specs().where(_before(batch)).collect())
 
     def in_file_order(self, rows: DataFrame) -> DataFrame:
         """Bring rows that have a ``segment`` into the layout and order of the table's files."""
-        times = [name for name in _TIME_COLUMNS if name in self.schema.names]
+        times = [name for name in _SORT_COLUMNS if name in self.schema.names]
         order = (*self.segments.partition_columns, *times)
         return conform(rows, self.segments.schema).sortWithinPartitions(*order)
 
-    def _begin(self, batch: Batch) -> set[str] | None:
-        """Clear up after interrupted batches, and name the writer's earlier segments.
-
-        Returns ``None`` if this batch has been applied already.
-        """
-        self.segments.complete_pending(batch.writer)
-        if self.has(batch):
-            return None
-        own = {name for name in self.segments.names() if batch_of(name).writer == batch.writer}
-        interrupted = {other for other in set(map(batch_of, own)) if not self.has(other)}
-        for leftover in interrupted:
-            if leftover.label.startswith(COMPACTED):
-                self.segments.abandon(leftover)
-            else:
-                # The batch stays open, because its stream will offer it again.
-                self.segments.drop(self.segments.specs_of(leftover))
-        return {name for name in own if batch_of(name) not in interrupted}
-
     def _require_key(self) -> None:
         if not self.key:
             raise ValueError(f"{self.name} has no key")
 
-    def _revise(self, rows: DataFrame, replaced: DataFrame, batch: Batch) -> None:
-        """Store the rows and retract stored ones in one write, so that both take effect at once."""
-        retraction = F.concat(F.lit(batch.name + RETRACTS), SEGMENT).alias(SEGMENT)
-        retractions = conform(replaced.select(*self.key, retraction), self.segments.schema)
-        self._write_segments(self._as_segment(rows, batch).unionByName(retractions))
-        self.segments.finish(batch)
+    def _builds_on_earlier(self, batch: Batch) -> bool:
+        """Whether the batch is yet to be applied and is not its writer's first.
 
-    def _write(self, rows: DataFrame, batch: Batch) -> None:
-        self._write_segments(self._as_segment(rows, batch))
+        The writer's interrupted batches are cleared up beforehand.
+        """
+        self.segments.complete_pending(batch.writer)
+        for interrupted in self.segments.unfinished(batch.writer):
+            self.segments.discard(interrupted)
+        return self.segments.has_writer(batch.writer) and not self.has(batch)
 
-    def _as_segment(self, rows: DataFrame, batch: Batch) -> DataFrame:
+    def _write(self, rows: DataFrame, batch: Batch, replaced: DataFrame | None = None) -> None:
+        """Store the rows and retract stored ones in one write, so that both take effect at once."""
         # Empty text and null share a folder, and Spark fails if one task writes both.
         texts = [name for name in self.partition_by if self.schema[name].dataType == StringType()]
         cleaned = {name: F.nullif(name, F.lit("")) for name in texts}
-        return conform(rows, self.schema).withColumns({**cleaned, SEGMENT: F.lit(batch.name)})
-
-    def _write_segments(self, rows: DataFrame) -> None:
+        rows = conform(rows, self.schema).withColumns({**cleaned, SEGMENT: F.lit(batch.name)})
+        if replaced is not None:
+            retractions = replaced.select(*self.key, retraction_by(batch).alias(SEGMENT))
+            rows = rows.unionByName(retractions, allowMissingColumns=True)
         # With finer partitions than dates, every task would add a small file to each of them.
         # Rebalancing gives a small partition one file and spreads a hot one over many tasks.
         if len(self.partition_by) > 1:
             rows = rows.hint("rebalance", *self.partition_by)
-        self.segments.write(self.in_file_order(rows))
+        self.segments.write(self.in_file_order(rows), batch)
 
-    def _current(self, segments: Collection[str], *conditions: Column) -> DataFrame:
-        stored = self.segments.stored().where(all_of([F.col(SEGMENT).isin(*segments), *conditions]))
-        was_revised = any(RETRACTS in name for name in segments)
-        return self.segments.without_retracted(stored) if was_revised else stored
+    def _current(self, condition: Column) -> DataFrame:
+        return self.segments.without_retracted(self.segments.stored().where(condition))
 
-    def _matching(self, segments: Collection[str], groups: DataFrame) -> DataFrame:
+    def _matching(self, segments: Column, groups: DataFrame) -> DataFrame:
         near, n_bytes = self._measure(groups)
         keys = broadcast_if_small(groups.distinct(), n_bytes)
-        return join_on(self._current(segments, near), keys, groups.columns, "left_semi")
+        return join_on(self._current(segments & near), keys, groups.columns, "left_semi")
 
     def _measure(self, keys: DataFrame) -> tuple[Column, float]:
         """A filter for the partitions and files that can match the keys, and the keys' size."""
         columns = [name for name in (*self.partition_by, *_TIME_COLUMNS) if name in keys.columns]
-        sizes = keys.groupBy(*columns).agg(F.sum(row_bytes(keys.schema)).alias("n_bytes"))
-        as_text = (F.col(name).cast("string") for name in columns)
-        sizes = sizes.select(*as_text, F.coalesce("n_bytes", F.lit(0)).alias("n_bytes"))
-        places = sizes.limit(_MAX_FILTER_VALUES + 1).collect()
-        if len(places) > _MAX_FILTER_VALUES:
+        as_text = {name: F.col(name).cast("string") for name in columns} | {"total": F.lit("")}
+        values = (
+            keys.groupBy(*columns)
+            .agg(F.sum(row_bytes(keys.schema)).alias("n_bytes"))
+            .withColumns(as_text)
+            .unpivot("n_bytes", list(as_text), "name", "text")
+            .groupBy("name", "text")
+            .agg(F.sum("n_bytes").alias("n_bytes"))
+            .take(_MAX_FILTER_VALUES + 1)
+        )
+        if len(values) > _MAX_FILTER_VALUES:
             return F.lit(True), math.inf
-        near = (is_among(self.schema[name], {place[name] for place in places}) for name in columns)
-        return all_of(near), sum(place.n_bytes for place in places)
+        near = all_of(
+            is_among(self.schema[name], [value.text for value in values if value.name == name])
+            for name in columns
+        )
+        return near, sum(value.n_bytes or 0 for value in values if value.name == "total")
+
+
+def _before(batch: Batch) -> Column:
+    """Picks the segments of the writer's other batches."""
+    return F.col(SEGMENT).startswith(f"{batch.writer}.") & (batch_name() != batch.name)
 
 
 def kpi_table(spark: SparkSession, name: str) -> Table:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countermill.operators import counters
+from countermill.operators.keyed import join_on
 from countermill.operators.points import finite_limits, measured, with_limits
 from countermill.operators.sequences import daily_runs, whole_runs
 from countermill.schemas import KPI_LIMITS, KPI_SERIES
@@ -25,7 +26,8 @@ def start_alarms(
     """Keep a table of alarms: runs of at least ``min_points`` points outside a KPI's limits.
 
     Late and restated records revise or withdraw alarms. A batch looks again only at the points of
-    the days that it touches; the series' other days enter through their stored runs.
+    the days that it touches. Other days enter through their stored runs, and only for series that
+    are in trouble.
     """
     options = options.named("alarms")
     feed, bounds = kpi_feed(spark, source, table), read_lookup(spark, limits, KPI_LIMITS)
@@ -57,12 +59,27 @@ def start_alarms(
     def handle(received: DataFrame, batch: Batch) -> None:
         received, whole_days = history.accumulate(received, batch, series_day)
         runs.upsert(runs_of(whole_days), batch, groups=received.select(*series_day))
-        series = received.select(*KPI_SERIES)
+        series = _troubled_series(with_limits(received, bounds), alarms.read())
         alarms.upsert(_alarms(runs.matching(series), min_points), batch, groups=series)
 
     return start_batches(feed, options, select, handle, [alarms, runs, history])
 
 
+def _troubled_series(received: DataFrame, alarms: DataFrame) -> DataFrame:
+    """The series whose alarms the records can change: by a breach, or by falling into an alarm."""
+    news = received.groupBy(*KPI_SERIES).agg(
+        F.max("breaches").alias("breaches"), F.min("event_time").alias("earliest")
+    )
+    latest_alarms = alarms.groupBy(*KPI_SERIES).agg(
+        F.max(F.isnull("cleared_at")).alias("is_open"), F.max("cleared_at").alias("cleared_at")
+    )
+    return (
+        join_on(news, latest_alarms, KPI_SERIES, "left")
+        .where("breaches OR is_open OR earliest <= cleared_at")
+        .select(*KPI_SERIES)
+    )
+
+
 def _alarms(runs: DataFrame, min_points: int) -> DataFrame:
     first_times = F.sort_array(F.flatten(F.collect_list("first_times")))
     measures = [

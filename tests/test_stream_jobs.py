@@ -10,6 +10,7 @@ from countermill.session import setting
 from countermill.sinks.table import Table
 from countermill.sources.files import Source
 from countermill.streaming import loader, runner, second_stage, windows
+from countermill.streaming.alarms import start_alarms
 from countermill.streaming.health import run_monitored_kpis
 from countermill.streaming.minute_kpis import start_minute_kpis
 from countermill.streaming.topics import FolderTopic, KafkaTopic, from_kafka_records, open_topic
@@ -172,6 +173,20 @@ def test_open_windows_survive_a_crash_between_the_write_and_the_checkpoint(work,
     assert rows_of(work.result("windows"), "n_values", "sum_counter_value") == [(2, 12)]
 
 
+def test_good_values_alone_clear_and_withdraw_an_alarm(work, inbox):
+    source, limits = Source(str(inbox), "parquet"), work.path("kpi_limits")
+
+    def alarms_after(value: float, *minutes: int, arrived: str | None = None) -> list[tuple]:
+        times = [f"2024-02-27 12:{minute}" for minute in minutes]
+        land(inbox, KPI_RECORDS, [record(time, 7002, value, arrived) for time in times])
+        start_alarms(work.spark, source, limits, work.table("alarms"), work.options()).wait()
+        return rows_of(work.result("alarms"), "n_points", "cleared_at")
+
+    assert alarms_after(9.0, 10, 20, 30) == [(3, None)]
+    assert alarms_after(1.0, 50) == [(3, at("2024-02-27 12:50"))]
+    assert alarms_after(1.0, 20, arrived="2024-02-28") == []
+
+
 def test_sightings_from_csv_files_with_a_console_copy(work, inbox, capsys):
     animal = "a cat with a name too long for a narrow column"
     options, table = replace(work.options(), console=True), work.table("windows")

@@ -119,6 +119,22 @@ def test_an_interrupted_compaction_can_be_rerun(table, rows, step):
     assert data_files(table).count() == 2
 
 
+def test_of_two_overlapping_compactions_one_gives_way(table, rows, monkeypatch):
+    for _ in range(2):
+        table.append(rows((1, 10, "mon")), Batch("job"))
+    write = Segments.write
+
+    def write_and_be_overtaken(*arguments):
+        monkeypatch.undo()
+        write(*arguments)
+        compact(table)
+
+    monkeypatch.setattr(Segments, "write", write_and_be_overtaken)
+    with pytest.raises(RuntimeError, match="another job"):
+        compact(table)
+    assert content(table) == [(1, 10, "mon")] * 2 and data_files(table).count() == 1
+
+
 def test_compaction_spreads_a_large_partition_of_copies_over_several_files(spark, table):
     copies = spark.range(4000, numPartitions=8).selectExpr("1 AS id", "1 AS amount", "'mon' AS day")
     table.append(copies, Batch("job"))
@@ -128,6 +144,30 @@ def test_compaction_spreads_a_large_partition_of_copies_over_several_files(spark
     assert table.read().count() == 4000
 
 
+def test_a_large_file_is_rewritten_only_when_much_of_it_was_replaced(spark, table, rows):
+    many = spark.range(50_000, numPartitions=1).selectExpr("id", "hash(id) AS amount", "'mon' day")
+    table.upsert(many, Batch("job"))
+    large_file = files(table, "id = 9")
+    for number in range(5):
+        table.upsert(rows((number, 0, "mon")), Batch("job"))
+        if number in (2, 4):
+            compact(table, target_bytes=100_000)
+    assert files(table, "id = 9") == large_file and data_files(table).count() == 3
+    assert rows_of(table.read().where("id < 5"), "amount") == [(0,)] * 5
+
+    table.upsert(many.where("id >= 25000"), Batch("job"))
+    compact(table, target_bytes=100_000)
+    assert table.segments.stored().count() == table.read().count() == 50_000
+
+
+def test_the_next_batch_clears_up_after_an_interrupted_one(table, rows):
+    table.upsert(rows((1, 10, "mon"), (2, 10, "mon")), Batch("job"))
+    with failing(Segments, "finish"):
+        table.upsert(rows((1, 11, "mon"), (3, 11, "tue")), Batch("job"))
+    table.upsert(rows((2, 12, "mon")), Batch("job"))
+    assert content(table) == [(1, 10, "mon"), (2, 12, "mon")]
+
+
 def test_compaction_leaves_one_file_per_partition_and_all_rows(spark, awkward_archive):
     result = kpi_table_compaction(spark, awkward_archive)
     _, expected = query(
