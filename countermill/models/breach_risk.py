@@ -42,8 +42,10 @@ def breach_cases(points: DataFrame, limits: DataFrame) -> DataFrame:
         *(F.coalesce(seen("share", *ages), F.lit(0.0)) for ages in (_RECENT, _YESTERDAY)),
         F.coalesce(seen("mean_excess", *_YESTERDAY), seen("mean_excess", 1)),
     ]
+    # A series has one row per hour here, so it can be brought together before it is multiplied.
     return (
-        hours.withColumn("age", F.explode(F.lit([0, 1, *_RECENT, *_YESTERDAY])))
+        hours.repartition(*KPI_SERIES)
+        .withColumn("age", F.explode(F.lit([0, 1, *_RECENT, *_YESTERDAY])))
         .withColumn("hour_start", F.timestamp_add("HOUR", "age", "hour_start"))
         .groupBy(*KPI_SERIES, "hour_start")
         .agg(

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from countermill.functions import packed
 from countermill.functions.columns import computed_once
+from countermill.operators.keyed import aggregate_by
 from countermill.schemas import NETWORK, OBJECT_MINUTE
 
 
@@ -13,20 +14,24 @@ def pack_minutes(readings: DataFrame) -> DataFrame:
 
     Copies of a reading are counted before the shuffle and only spelled out in the final text.
     """
-    pairs = readings.groupBy(*OBJECT_MINUTE, "counter_id", "counter_value").count()
     pair = packed.pair("counter_id", "counter_value")
-    counted_pair = F.when(pair.isNotNull(), F.struct(pair.alias("pair"), "count"))
+    counted_pair = F.when(pair.isNotNull(), F.struct(pair.alias("pair"), "count")).alias("counted")
+    pairs = (
+        readings.groupBy(*OBJECT_MINUTE, "counter_id", "counter_value")
+        .count()
+        .select(*OBJECT_MINUTE, counted_pair)
+        .repartition(*OBJECT_MINUTE)
+    )
+    minutes = aggregate_by(
+        pairs,
+        OBJECT_MINUTE,
+        F.sort_array(F.collect_list("counted")).alias("pairs"),
+        F.coalesce(F.sum("counted.count"), F.lit(0)).alias("n_pairs"),
+    )
     spelled_out = F.flatten(
         F.transform("pairs", lambda entry: F.array_repeat(entry.pair, entry["count"].cast("int")))
     )
-    return (
-        pairs.groupBy(*OBJECT_MINUTE)
-        .agg(
-            F.sort_array(F.collect_list(counted_pair)).alias("pairs"),
-            F.sum(F.when(pair.isNotNull(), F.col("count")).otherwise(0)).alias("n_pairs"),
-        )
-        .select(*OBJECT_MINUTE, packed.pack(spelled_out).alias("packed"), "n_pairs")
-    )
+    return minutes.select(*OBJECT_MINUTE, packed.pack(spelled_out).alias("packed"), "n_pairs")
 
 
 def unpack_sets(sets: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from countermill.functions.columns import row_bytes
+from countermill.storage import materialize
 
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
@@ -29,6 +30,15 @@ def join_on(
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def in_groups_having(rows: DataFrame, keys: Sequence[str], condition: Column) -> DataFrame:
+    """The rows of the groups whose aggregates meet a condition.
+
+    A cheap test that few groups pass spares all the others the costly steps that follow.
+    """
+    groups = rows.groupBy(*keys).agg(condition.alias("passes")).where("passes").drop("passes")
+    return join_on(rows, broadcast_if_small(materialize(groups)), keys, "left_semi")
+
+
 def aggregate_by(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """``groupBy(keys).agg(aggregates)`` for aggregates over structs, texts or lists.
 

@@ -25,24 +25,31 @@ def in_ranges(rows: DataFrame, series: Sequence[str], order: Sequence[str]) -> D
 
 
 def with_previous(
-    rows: DataFrame, series: Sequence[str], order: Sequence[str], chunk: Column
+    rows: DataFrame,
+    series: Sequence[str],
+    order: Sequence[str],
+    chunk: Column,
+    where: Column | None = None,
 ) -> DataFrame:
-    """Add ``previous``: a struct of the non-key columns of the row before, null for the first."""
+    """Add ``previous``: a struct of the non-key columns of the row before, null for the first.
+
+    Only the rows that meet ``where``, which may read ``previous``, are returned. The others are
+    left behind before the chunks' edges are brought together.
+    """
+    wanted = F.lit(True) if where is None else where
     current = F.struct(*(name for name in rows.columns if name not in series))
     in_chunk = Window.partitionBy(*series, "chunk").orderBy(*order)
-    in_series = Window.partitionBy(*series).orderBy(*order)
-    linked = (
+    is_inner = F.lag("chunk").over(in_chunk) == F.lead("chunk").over(in_chunk)
+    # Inner rows stay with their chunk. The edges of all chunks share the lane null.
+    in_lane = Window.partitionBy(*series, "lane").orderBy(*order)
+    return (
         rows.withColumn("chunk", chunk)
-        .withColumn("previous", F.lag(current).over(in_chunk))
-        .withColumn("closes_chunk", F.lead("chunk").over(in_chunk).isNull())
-        .withColumn("opens_chunk", F.isnull("previous"))
-    )
-    openers = (
-        linked.where(F.col("opens_chunk") | F.col("closes_chunk"))
-        .withColumn("previous", F.lag(current).over(in_series))
-        .where("opens_chunk")
+        .withColumns({"previous": F.lag(current).over(in_chunk), "lane": F.when(is_inner, chunk)})
+        .where(F.isnull("lane") | wanted)
+        .withColumn("previous", F.coalesce("previous", F.lag(current).over(in_lane)))
+        .where(wanted)
+        .select(*rows.columns, "previous")
     )
-    return linked.where("NOT opens_chunk").unionByName(openers).select(*rows.columns, "previous")
 
 
 def running_total(

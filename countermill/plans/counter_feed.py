@@ -1,5 +1,6 @@
 """The counter feed itself: its quality, its volume, and cleaned tables of it."""
 
+from collections.abc import Callable
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from countermill.reports import counter_series, feed_quality, network, rollups,
 from countermill.schemas import OBJECT_MINUTE
 from countermill.sources.archive import Archive
 from countermill.streaming import counter_tables
+from countermill.streaming.runner import Job
 
 
 def counter_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,7 +136,7 @@ def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return Archive(spark, data_dir).read("counter_readings")
 
 
-def _streamed(spark: SparkSession, data_dir: str, start_job) -> DataFrame:
+def _streamed(spark: SparkSession, data_dir: str, start_job: Callable[..., Job]) -> DataFrame:
     work = Workspace(spark, data_dir)
     start_job(spark, work.backlog("counter_readings"), work.table("result"), work.options()).wait()
     return work.result("result")

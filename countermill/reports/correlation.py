@@ -5,6 +5,11 @@ KPIs. Instead, instants that carry the same KPIs are stacked into a matrix, whos
 itself gives the moments of all its KPIs at once. Spark then pools these blocks per element.
 """
 
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,8 +28,12 @@ def kpi_correlations(points: DataFrame, min_pairs: int = 3) -> DataFrame:
     It is null if either KPI has only one value throughout.
     """
     points = points.where(F.isnotnull("kpi_id"))
+    # Keeping an object's day together makes the blocks tall, and still spreads a large element.
+    object_day = ("ne_id", "object_name", "day")
     instants = (
-        points.groupBy("ne_id", "object_name", "event_time")
+        points.withColumn("day", F.to_date("event_time"))
+        .repartition(*object_day)
+        .groupBy(*object_day, "event_time")
         .agg(F.sort_array(F.collect_list(F.struct("kpi_id", "value"))).alias("kpis"))
         .selectExpr("ne_id", "kpis.kpi_id AS kpi_ids", "kpis.value AS kpi_values")
         .withColumn("block", F.to_json(F.struct("ne_id", "kpi_ids")))
@@ -34,41 +43,42 @@ def kpi_correlations(points: DataFrame, min_pairs: int = 3) -> DataFrame:
     return _pool(blocks).where(F.col("n_pairs") >= min_pairs)
 
 
-def _block_moments():
+def _block_moments() -> Callable:
     """The task's function, made here so that it is shipped whole and needs no import of ours."""
 
-    def moments(batches):
-        import numpy as np
-        import pyarrow as pa
-        import pyarrow.compute as pc
+    def of_block(first_row: int, kpi_ids: np.ndarray, values: np.ndarray) -> dict[str, np.ndarray]:
+        matrix = values.reshape(-1, len(kpi_ids))
+        # Measured from the first row, a constant column has exactly its value as mean.
+        shifted = matrix - matrix[0]
+        offset, varies = shifted.mean(axis=0), shifted.any(axis=0)
+        mean, centred = matrix[0] + offset, shifted - offset
+        gram = centred.T @ centred
+        a, b = np.nonzero(np.less.outer(kpi_ids, kpi_ids))
+        return {
+            "row": np.full(len(a), first_row),
+            "kpi_a": kpi_ids[a],
+            "kpi_b": kpi_ids[b],
+            "n_pairs": np.full(len(a), len(matrix)),
+            "mean_a": mean[a],
+            "mean_b": mean[b],
+            "squares_a": gram[a, a],
+            "squares_b": gram[b, b],
+            "products": gram[a, b],
+            "varies_a": varies[a],
+            "varies_b": varies[b],
+        }
 
-        for batch in batches:
+    def moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            ids, values = (batch[name].flatten().to_numpy() for name in ("kpi_ids", "kpi_values"))
+            begins = np.cumsum(np.append(0, batch["kpi_ids"].value_lengths()))
             ends = pc.run_end_encode(batch["block"]).run_ends.to_pylist()
-            for start, end in zip([0, *ends], ends):
-                kpi_ids = batch["kpi_ids"][start].values.to_numpy()
-                values = batch["kpi_values"][start:end].flatten().to_numpy()
-                matrix = values.reshape(end - start, len(kpi_ids))
-                # Measured from the first row, a constant column has exactly its value as mean.
-                shifted = matrix - matrix[0]
-                mean, varies = matrix[0] + shifted.mean(axis=0), shifted.any(axis=0)
-                centred = shifted - shifted.mean(axis=0)
-                gram = centred.T @ centred
-                a, b = np.triu_indices(len(kpi_ids), 1)
-                yield pa.record_batch(
-                    {
-                        "ne_id": pa.repeat(batch["ne_id"][start], len(a)),
-                        "kpi_a": kpi_ids[a],
-                        "kpi_b": kpi_ids[b],
-                        "n_pairs": np.full(len(a), end - start),
-                        "mean_a": mean[a],
-                        "mean_b": mean[b],
-                        "squares_a": gram[a, a],
-                        "squares_b": gram[b, b],
-                        "products": gram[a, b],
-                        "varies_a": varies[a],
-                        "varies_b": varies[b],
-                    }
-                )
+            blocks = [
+                of_block(row, ids[begins[row] : begins[row + 1]], values[begins[row] : begins[end]])
+                for row, end in zip([0, *ends], ends)
+            ]
+            columns = {name: np.concatenate([b[name] for b in blocks]) for name in blocks[0]}
+            yield pa.record_batch({"ne_id": batch["ne_id"].take(columns.pop("row")), **columns})
 
     return moments
 

@@ -1,6 +1,6 @@
 """Counters and element names followed through time."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from countermill.functions.times import timed
@@ -11,16 +11,18 @@ from countermill.storage import materialize
 COUNTER_SERIES = ("ne_id", "object_name", "counter_id")
 
 
-def _steps(readings: DataFrame, series: tuple[str, ...]) -> DataFrame:
-    """Each of a series' samples but the first, with the one before and the seconds between."""
+def _elapsed_seconds() -> Column:
+    return F.unix_seconds("event_time") - F.unix_seconds("previous.event_time")
+
+
+def _steps(readings: DataFrame, series: tuple[str, ...], where: Column) -> DataFrame:
+    """The samples that meet a condition, each with the one before and the seconds between."""
     samples = last_arrived(readings, [*series, "event_time"], "counter_value").select(
         *series, "event_time", F.col("counter_value").cast("bigint")
     )
-    elapsed = F.unix_seconds("event_time") - F.unix_seconds("previous.event_time")
     return (
-        with_previous(samples, series, ["event_time"], F.to_date("event_time"))
-        .where(F.isnotnull("previous"))
-        .withColumn("elapsed_seconds", elapsed)
+        with_previous(samples, series, ["event_time"], F.to_date("event_time"), where)
+        .withColumn("elapsed_seconds", _elapsed_seconds())
         .withColumn("rise", F.col("counter_value") - F.col("previous.counter_value"))
     )
 
@@ -32,12 +34,12 @@ def filled_gaps(readings: DataFrame, max_periods: int = 5) -> DataFrame:
         "event_time", F.date_trunc("minute", "event_time")
     )
     period = F.col("granularity").cast("bigint") * 60
-    n_periods = F.col("elapsed_seconds") / period
+    n_periods = _elapsed_seconds() / period
+    ends_gap = (_elapsed_seconds() % period == 0) & n_periods.between(2, max_periods)
     time = F.timestamp_seconds(F.unix_seconds("previous.event_time") + F.col("step") * period)
     value = F.col("previous.counter_value") + F.col("rise") * F.col("step") / n_periods
     return (
-        _steps(by_minute, series)
-        .where((F.col("elapsed_seconds") % period == 0) & n_periods.between(2, max_periods))
+        _steps(by_minute, series, ends_gap)
         .withColumn("step", F.explode(F.sequence(F.lit(1), n_periods.cast("int") - 1)))
         .select(*series, time.alias("event_time"), value.alias("filled_value"))
     )
@@ -51,7 +53,7 @@ def cumulative_deltas(readings: DataFrame) -> DataFrame:
     totals = timed(with_values(readings).where(F.col("tag") == "cumulative"))
     is_reset = F.col("rise") < 0
     delta = F.when(is_reset, F.col("counter_value")).otherwise(F.col("rise"))
-    return _steps(totals, COUNTER_SERIES).select(
+    return _steps(totals, COUNTER_SERIES, F.isnotnull("previous")).select(
         *COUNTER_SERIES,
         "event_time",
         is_reset.alias("is_reset"),

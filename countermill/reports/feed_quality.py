@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from countermill.functions.columns import all_of, row_hash
 from countermill.functions.times import minute_keys, timed, with_event_time
 from countermill.operators import counters
-from countermill.operators.keyed import join_on
+from countermill.operators.keyed import in_groups_having, join_on
 from countermill.operators.quantiles import percentile, rank_integers
 from countermill.schemas import COUNTER_FILE, ELEMENT, OBJECT_MINUTE
 from countermill.storage import materialize
@@ -39,8 +39,9 @@ def defect_counts(readings: DataFrame, stale_days: int = 7) -> DataFrame:
 def conflicts(readings: DataFrame) -> DataFrame:
     """The counters with different values in one object's minute, and the value that KPIs use."""
     key = (*OBJECT_MINUTE, "counter_id")
+    readings = counters.minute_readings(counters.with_values(readings))
     return (
-        counters.minute_readings(counters.with_values(readings))
+        in_groups_having(readings, key, F.min("counter_value") < F.max("counter_value"))
         .groupBy(*key, "counter_value")
         .agg(F.count("*").alias("n_readings"), counters.last_reading().alias("latest"))
         .groupBy(*key)
@@ -51,7 +52,6 @@ def conflicts(readings: DataFrame) -> DataFrame:
             F.max("counter_value").alias("max_value"),
             F.max("latest")["counter_value"].alias("chosen_value"),
         )
-        .where(F.col("n_distinct") > 1)
     )
 
 

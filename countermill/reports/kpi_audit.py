@@ -9,7 +9,7 @@ from countermill.functions.columns import finite
 from countermill.functions.formulas import Formula, counters_of
 from countermill.functions.times import with_clean_date
 from countermill.operators.counters import only_counters
-from countermill.operators.keyed import join_on
+from countermill.operators.keyed import in_groups_having
 from countermill.operators.kpis import minute_kpis
 from countermill.operators.points import RECORD_ORDER, current_records
 from countermill.operators.sequences import in_ranges, numbered, with_previous
@@ -20,16 +20,11 @@ from countermill.storage import materialize
 def restatements(records: DataFrame) -> DataFrame:
     """One row for every time that a later record changed the value of a KPI, object and minute."""
     records = with_clean_date(records).select(*KPI_KEY, *RECORD_ORDER)
-    several_values = (F.min("value") != F.max("value")) | F.count("value").between(
-        1, F.count("*") - 1
-    )
-    restated = records.groupBy(*KPI_KEY).agg(several_values.alias("restated")).where("restated")
-    versions = join_on(records, materialize(restated), KPI_KEY, "left_semi").distinct()
-
-    versions, chunk = in_ranges(versions, KPI_KEY, RECORD_ORDER), F.col("range_no")
-    changes = with_previous(versions, KPI_KEY, RECORD_ORDER, chunk).where(
-        F.isnotnull("previous") & ~F.col("value").eqNullSafe(F.col("previous.value"))
-    )
+    partly_null = F.count("value").between(1, F.count("*") - 1)
+    restated = in_groups_having(records, KPI_KEY, (F.min("value") != F.max("value")) | partly_null)
+    versions, chunk = in_ranges(restated.distinct(), KPI_KEY, RECORD_ORDER), F.col("range_no")
+    differs = F.isnotnull("previous") & ~F.equal_null("value", "previous.value")
+    changes = with_previous(versions, KPI_KEY, RECORD_ORDER, chunk, differs)
     return numbered(materialize(changes), KPI_KEY, RECORD_ORDER, chunk, "change_no").selectExpr(
         *KPI_KEY,
         "change_no",

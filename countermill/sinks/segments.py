@@ -31,6 +31,7 @@ COMPACTED = "compacted-"
 
 _RETRACTS = "~"
 _SUPERSEDED = "superseded.json"
+_DEFINITION = "_definition.json"
 _KEY_PROPERTY = "countermill.key"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _DROPS_PER_STATEMENT = 500
@@ -112,8 +113,20 @@ class Segments:
         segments = cls(spark, name)
         if attach:
             segments._attach_files()
+        if not (segments._folder / _DEFINITION).exists():
+            definition = json.dumps([schema.jsonValue(), partition_by, key])
+            (segments._folder / _DEFINITION).write_text(definition)
         return segments
 
+    @classmethod
+    def open(cls, spark: SparkSession, name: str) -> Segments:
+        """Open a table that the catalog has, or that an earlier session left in its folder."""
+        definition = _default_location(spark, f"{name}_segments") / _DEFINITION
+        if spark.catalog.tableExists(_quoted(name)) or not definition.exists():
+            return cls(spark, name)
+        schema, partition_by, key = json.loads(definition.read_text())
+        return cls.create(spark, name, StructType.fromJson(schema), partition_by, key)
+
     def stored(self) -> DataFrame:
         """Everything in the files, retractions and retracted rows included."""
         return self.spark.table(self.table)

@@ -64,8 +64,8 @@ class Table:
 
     @classmethod
     def open(cls, spark: SparkSession, name: str) -> Table:
-        """Open a table that the catalog has."""
-        return cls(Segments(spark, name))
+        """Open an existing table."""
+        return cls(Segments.open(spark, name))
 
     def companion(
         self,

@@ -7,7 +7,7 @@ with built-in expressions.
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -65,10 +65,10 @@ def check_lines(lines: DataFrame, line_format: LineFormat) -> DataFrame:
     )
 
 
-def _split(line):
+def _split(line: Column) -> Column:
     """The line's unquoted field texts; null if a quote is stray or unclosed."""
 
-    def unquoted(text):
+    def unquoted(text: Column) -> Column:
         inner = text.substr(F.lit(2), F.length(text) - 2)
         unescaped = F.regexp_replace(inner, r'\\(["\\])', "$1")
         return F.when(text.startswith('"'), unescaped).otherwise(text)

@@ -98,6 +98,10 @@ def test_a_new_session_without_a_metastore_finds_the_rows_again(work, table, row
     again = Table.create(work.spark, name, SCHEMA, ["day"], ["day", "id"])
     assert content(again) == [(1, 11, "mon")]
 
+    compact(again)
+    work.spark.sql(f"CREATE DATABASE {work.database}_later LOCATION ?", [work.place("tables")])
+    assert content(Table.open(work.spark, f"{work.database}_later.amounts")) == [(1, 11, "mon")]
+
 
 def test_foreign_tables_and_other_layouts_are_refused(work, table):
     with pytest.raises(ValueError, match="other columns"):
