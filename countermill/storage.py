@@ -10,7 +10,10 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from countermill.session import is_local
+from countermill.session import is_local, setting
+
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_ALWAYS_SPLIT_SKEW = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 
 
 def unique_name() -> str:
@@ -28,6 +31,11 @@ class SharedPath:
     def __truediv__(self, name: str) -> SharedPath:
         return SharedPath(self.spark, f"{self.uri.rstrip('/')}/{name}")
 
+    def qualified(self) -> SharedPath:
+        """The same path in full, with its file system."""
+        system, path = self._resolve()
+        return SharedPath(self.spark, system.makeQualified(path).toString())
+
     def exists(self) -> bool:
         system, path = self._resolve()
         return system.exists(path)
@@ -56,10 +64,6 @@ class SharedPath:
         if not system.rename(path, destination):
             raise OSError(f"could not move {self.uri} to {target.uri}")
 
-    def remove_at_exit(self) -> None:
-        system, path = self._resolve()
-        system.deleteOnExit(path)
-
     def read_text(self) -> str:
         system, path = self._resolve()
         stream = system.open(path)
@@ -69,12 +73,15 @@ class SharedPath:
             stream.close()
 
     def write_text(self, text: str) -> None:
-        """Write under a hidden name and rename, so that readers see all of the text or none."""
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
+        """Write under a hidden name and rename, so that readers see all of the file or none."""
         draft = SharedPath(self.spark, f"{self.uri.rpartition('/')[0]}/_{unique_name()}")
         system, path = draft._resolve()
         stream = system.create(path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         draft.move_to(self)
@@ -99,17 +106,46 @@ def scratch_folder(spark: SparkSession, purpose: str) -> SharedPath:
     return SharedPath(spark, root) / "countermill" / f"{purpose}-{unique_name()}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Write the rows to the shared folder and read them back.
-
-    This cuts the lineage in a way that survives the loss of executors, and gives the optimizer
-    the true size of the rows. The new folder is removed when the application ends.
-    """
+def write_parquet(rows: DataFrame, folder: SharedPath) -> None:
+    """Write one step of a long job to a new folder, and free its shuffle files at once."""
     spark = rows.sparkSession
-    folder = scratch_folder(spark, "rows")
-    rows.write.parquet(folder.uri, mode="errorifexists")
-    folder.remove_at_exit()
-    return spark.read.schema(rows.schema).parquet(folder.uri)
+    with setting(spark, _FREE_SHUFFLE_FILES, "true"), setting(spark, _ALWAYS_SPLIT_SKEW, "true"):
+        rows.write.parquet(folder.uri, mode="errorifexists")
+
+
+class Scratch:
+    """Intermediate tables in the shared folder, removed at the end of a ``with`` block."""
+
+    def __init__(self) -> None:
+        self._folders: list[SharedPath] = []
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        for folder in self._folders:
+            system, path = folder._resolve()
+            system.delete(path, True)
+            system.cancelDeleteOnExit(path)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Write the rows to a new folder and read them back.
+
+        This cuts the lineage in a way that survives the loss of executors, and gives the
+        optimizer the true size of the rows.
+        """
+        spark = rows.sparkSession
+        folder = scratch_folder(spark, "rows")
+        write_parquet(rows, folder)
+        self._folders.append(folder)
+        system, path = folder._resolve()
+        system.deleteOnExit(path)
+        return spark.read.schema(rows.schema).parquet(folder.uri)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Store the rows in the shared folder until the application ends; see ``Scratch.store``."""
+    return Scratch().store(rows)
 
 
 @contextmanager
