@@ -28,7 +28,7 @@ from countermill.llm.tasks import (
     map_slices,
     whole_text,
 )
-from countermill.operators.keyed import join_on
+from countermill.operators.keyed import broadcast_if_small, join_on
 from countermill.storage import materialize
 
 _WINDOW_DDL = (
@@ -78,6 +78,15 @@ def flag_contamination(
     )
 
 
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
+) -> DataFrame:
+    """The rows that hold no item, with all of their columns unchanged."""
+    found = materialize(find_benchmark_items(docs, benchmark, matching).select(*DOC_KEY).distinct())
+    rows = docs.select(*doc_key(), F.struct("*").alias("row"))
+    return join_on(rows, broadcast_if_small(found), DOC_KEY, "left_anti").select("row.*")
+
+
 def find_benchmark_items(
     docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
 ) -> DataFrame:

@@ -4,11 +4,15 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from countermill.llm.backoff import score_against_rest
 from countermill.llm.bpe import decode_tokens, encode_texts
 from countermill.llm.decontamination import flag_contamination
+from countermill.llm.jaccard_join import similarity_classes
 from countermill.llm.licenses import scan_licenses
+from countermill.llm.line_dedup import dedup_lines
 from countermill.llm.quality import judge_quality, language_references
 from countermill.llm.token_counts import count_tokens
+from countermill.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 from countermill.llm.wacz_reader import read_index, read_records, resolve_revisits
 from countermill.llm.wacz_writer import write_packages
 from countermill.storage import materialize, scratch_folder
@@ -17,6 +21,8 @@ CONTEXT_TOKENS = 4096
 PIECE_MODEL = "piece_bpe_32k.model"
 WORD_TOKENIZER = "word_bpe_49k.json"
 
+_HELD_OUT = "crc32(string(doc_id)) % 5 <=> 0"
+
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """One Parquet table of an archive."""
@@ -28,6 +34,12 @@ def tokenizer_path(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def toxicity_model(docs: DataFrame, folder: str) -> ToxicityModel:
+    """A model of the archive's labels. A fifth of them is held out, to measure it by."""
+    labels = read_table(docs.sparkSession, folder, "labels")
+    return train_toxicity(docs, labels.where(f"NOT ({_HELD_OUT})"))
+
+
 def license_scan(spark: SparkSession, folder: str) -> DataFrame:
     """The licenses that each document declares, by exact phrases and by templates."""
     return scan_licenses(read_table(spark, folder, "documents")).selectExpr(
@@ -42,6 +54,11 @@ def license_scan(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's class and links, by five-word shingles at a similarity of 0.8 or more."""
+    return similarity_classes(read_table(spark, folder, "documents"))
+
+
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each document holds a benchmark item, and which."""
     return flag_contamination(
@@ -49,6 +66,11 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document without the lines that repeat or nearly repeat earlier ones."""
+    return dedup_lines(read_table(spark, folder, "documents"))
+
+
 def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Archive the pages in ZIP packages, and describe each record as it is read back."""
     pages = read_table(spark, folder, "pages")
@@ -58,6 +80,19 @@ def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     return resolve_revisits(materialize(records)).select(*about, "refers_to")
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity, and whether its label was held out from training."""
+    docs = read_table(spark, folder, "documents")
+    return score_toxicity(docs, toxicity_model(docs, folder)).selectExpr(
+        "doc_id", f"{_HELD_OUT} AS held_out", "score", "int(score >= 0.5) AS predicted", "worst_word"
+    )
+
+
+def backoff_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's score under a trigram model of all the other documents."""
+    return score_against_rest(read_table(spark, folder, "documents"))
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's quality measures and verdict, against references from the corpus itself."""
     docs = read_table(spark, folder, "documents")

@@ -90,27 +90,44 @@ def map_rows(
     return rows.mapInArrow(run, schema)
 
 
+def filter_texts(docs: DataFrame, passes: Callable[[pa.Array], np.ndarray]) -> DataFrame:
+    """The rows whose text passes a test on slices of texts. Other columns stay in the JVM."""
+    _ship_package(docs.sparkSession)
+
+    @F.arrow_udf("boolean")
+    def test(texts: pa.Array) -> pa.Array:
+        parts = _slices(pa.record_batch({"text": texts}), "text", SLICE_SIZE)
+        return pa.array(np.concatenate([passes(part["text"]) for part in parts]))
+
+    return docs.where(test(whole_text()))
+
+
 def map_groups(
-    groups: GroupedData, function: Callable[[pa.Table], Columns], schema: str
+    groups: GroupedData, function: Callable[[pa.RecordBatch], Columns], schema: str
 ) -> DataFrame:
     """Apply a function to each group. The caller sees to it that groups are bounded."""
     arrow_schema = _prepare(groups.session, schema)
-    return groups.applyInArrow(
-        lambda group: pa.table(_as_batch(function(group), arrow_schema)), schema
-    )
+
+    def run(group: pa.Table) -> pa.Table:
+        return pa.table(_as_batch(function(_in_one_piece(group)), arrow_schema))
+
+    return groups.applyInArrow(run, schema)
 
 
 def join_groups(
     left: GroupedData,
     right: GroupedData,
-    function: Callable[[pa.Table, pa.Table], Columns],
+    function: Callable[[pa.RecordBatch, pa.RecordBatch], Columns],
     schema: str,
 ) -> DataFrame:
     """Apply a function to the two bounded groups of each key, one of which may be empty."""
     arrow_schema = _prepare(left.session, schema)
-    return left.cogroup(right).applyInArrow(
-        lambda ours, theirs: pa.table(_as_batch(function(ours, theirs), arrow_schema)), schema
-    )
+
+    def run(ours: pa.Table, theirs: pa.Table) -> pa.Table:
+        columns = function(_in_one_piece(ours), _in_one_piece(theirs))
+        return pa.table(_as_batch(columns, arrow_schema))
+
+    return left.cogroup(right).applyInArrow(run, schema)
 
 
 def spread_by(rows: DataFrame, *keys: Column | str) -> DataFrame:
@@ -125,6 +142,10 @@ def file_system(uri: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(uri if uri.startswith("/") else quote(uri, safe="/:@"))
 
 
+def _in_one_piece(table: pa.Table) -> pa.RecordBatch:
+    return pa.record_batch([column.combine_chunks() for column in table], schema=table.schema)
+
+
 def _as_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch({name: columns[name] for name in schema.names}, schema=schema)
 
