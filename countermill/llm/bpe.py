@@ -24,25 +24,27 @@ from countermill.llm.tasks import SLICE_SIZE, Columns, carry, doc_id, map_slices
 from countermill.llm.words import alphabet_without, split_words, utf8_bytes
 
 _WHITE_SPACE = " \t\n\r"
-_MEMO_BYTES = 48 * 1024 * 1024
+_MEMO_BYTES = 80 * 1024 * 1024
 _MEMO_ENTRY_BYTES = 120
 
 
-def encode_texts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+def encode_texts(docs: DataFrame, tokenizer_path: str, decode: bool = False) -> DataFrame:
     """One row per row of ``docs``: ``doc_id`` and the ``token_ids`` of its whole text.
 
-    No special tokens are added, but their strings in a text become their ids. Only the submitting
-    machine needs the file. A null or empty text has no tokens. Null ids and repeated rows are
-    encoded like any others, and other columns are ignored.
+    With ``decode``, the same task also turns the ids back into the text ``decoded``. No special
+    tokens are added, but their strings in a text become their ids. Only the submitting machine
+    needs the file. A null or empty text has no tokens. Null ids and repeated rows are encoded like
+    any others, and other columns are ignored.
     """
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_bytes())
 
     def encode(batch: pa.RecordBatch) -> Columns:
-        return {**carry(batch), "token_ids": codec_of(definition.value).encode(batch["text"])}
+        codec = codec_of(definition.value)
+        ids = codec.encode(batch["text"])
+        return {**carry(batch), "token_ids": ids, "decoded": codec.decode(ids) if decode else None}
 
-    return map_slices(
-        docs.select(doc_id(), whole_text()), encode, "doc_id long, token_ids array<int>"
-    )
+    schema = "doc_id long, token_ids array<int>" + (", decoded string" if decode else "")
+    return map_slices(docs.select(doc_id(), whole_text()), encode, schema)
 
 
 def decode_tokens(encoded: DataFrame, tokenizer_path: str) -> DataFrame:

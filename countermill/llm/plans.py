@@ -5,7 +5,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from countermill.llm.backoff import score_against_rest
-from countermill.llm.bpe import decode_tokens, encode_texts
+from countermill.llm.bpe import encode_texts
 from countermill.llm.decontamination import flag_contamination
 from countermill.llm.jaccard_join import similarity_classes
 from countermill.llm.licenses import scan_licenses
@@ -107,9 +107,8 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode and decode each document, and give digests of its ids and of the decoded text."""
-    path = tokenizer_path(WORD_TOKENIZER)
-    encoded = encode_texts(read_table(spark, folder, "documents"), path)
-    return decode_tokens(encoded, path).selectExpr(
+    docs = read_table(spark, folder, "documents")
+    return encode_texts(docs, tokenizer_path(WORD_TOKENIZER), decode=True).selectExpr(
         "doc_id",
         "bigint(size(token_ids)) AS n_tokens",
         "sha2(array_join(CAST(token_ids AS array<string>), ' '), 256) AS ids_sha256",
