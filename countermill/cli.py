@@ -9,13 +9,13 @@ from datetime import date, datetime, timezone
 
 from pyspark.sql import SparkSession
 
-from countermill.maintenance import backfill, compaction, late_repair, retention
+from countermill.maintenance import backfill, closing, compaction, late_repair, retention
 from countermill.operators.kpis import LEVELS
 from countermill.plans.catalogue import plans
 from countermill.session import configure
 from countermill.sinks.export import export_table
 from countermill.sources.files import FILE_FORMATS
-from countermill.sources.sheets import MAX_FORMULAS, check_sheet, read_sheet
+from countermill.sources.sheets import check_sheet, read_sheet
 from countermill.streaming import (
     alarms,
     breach_context,
@@ -24,6 +24,7 @@ from countermill.streaming import (
     loader,
     minute_kpis,
     second_stage,
+    statistics,
     windows,
 )
 from countermill.streaming.runner import Job
@@ -31,7 +32,8 @@ from countermill.streaming.runner import Job
 
 def show_sheet(spark: SparkSession, sheet: str) -> None:
     """Print a formula sheet with the status of each formula."""
-    check_sheet(read_sheet(spark, sheet)).orderBy("kpi_id").show(MAX_FORMULAS, truncate=60)
+    rows = check_sheet(read_sheet(spark, sheet)).orderBy("kpi_id")
+    rows.show(rows.count(), truncate=False)
 
 
 def run_plan(spark: SparkSession, plan: str, archive: str, output: str | None = None) -> None:
@@ -51,7 +53,7 @@ COMMANDS: dict[str, Callable] = {
     "preaggregate": windows.start_preaggregation,
     "window-kpis": second_stage.start_window_kpis,
     "closed-window-kpis": windows.start_closed_window_kpis,
-    "window-statistics": windows.start_window_statistics,
+    "window-statistics": statistics.start_window_statistics,
     "latest-statistics": second_stage.start_latest_statistics,
     "decode-messages": second_stage.start_message_decoding,
     "sighting-windows": windows.start_sighting_windows,
@@ -68,9 +70,11 @@ COMMANDS: dict[str, Callable] = {
     "backfill": backfill.backfill_table,
     "apply-edits": backfill.edit_table,
     "repair-late": late_repair.repair_table,
+    "fold": closing.fold_table,
+    "close-days": closing.close_days,
+    "drop-days": closing.drop_days,
     "compact": compaction.compact_table,
     "age-out": retention.age_out_table,
-    "drop-days": retention.drop_days,
     "export": export_table,
     "check-sheet": show_sheet,
     "run": run_plan,
@@ -97,6 +101,7 @@ _OPTIONS = {
     "trigger": {"help": "time between batches, such as '1 minute'; else run once and end"},
     "console": {"action": "store_true", "help": "print what each batch wrote"},
     "compact_every": {"type": int, "help": "batches between compactions; 0 for none"},
+    "fold_at_end": {"action": "store_true", "help": "on ending, fold all versions into the table"},
     "writer": {"help": "name under which the rows are written"},
     "report_landing": {"action": "store_true", "help": "add file times to progress reports"},
     "level": {"choices": list(LEVELS), "help": "compute KPIs per object or per element"},
@@ -108,7 +113,8 @@ _OPTIONS = {
     "minutes_before": {"type": int, "help": "how far to look back from a breach"},
     "gap_minutes": {"type": int, "help": "longest silence within a session"},
     "cutoff": {"type": _utc_time, "help": "recompute only days with arrivals from this time on"},
-    "before": {"type": date.fromisoformat, "help": "first day to keep whole"},
+    "before": {"type": date.fromisoformat, "help": "first day to leave as it is"},
+    "since": {"type": date.fromisoformat, "help": "first day to look at"},
     "day": {"help": "the ne_date to export"},
     "plan": {"choices": sorted(plans()), "metavar": "PLAN", "help": "one of %(choices)s"},
     "archive": {"help": "folder with one Parquet table per feed and lookup table"},

@@ -1,5 +1,6 @@
 """Small general-purpose column helpers."""
 
+import json
 import re
 from collections.abc import Collection, Iterable, Sequence
 from functools import reduce
@@ -37,6 +38,12 @@ def sql_text(value: object) -> str:
     return f"'{escaped}'"
 
 
+def array_of(values: Iterable[object], kind: str) -> Column:
+    """A constant array of any length, as a single literal rather than one per value."""
+    texts = json.dumps([None if value is None else str(value) for value in values])
+    return F.from_json(F.lit(texts), "array<string>").cast(f"array<{kind}>")
+
+
 def is_among(field: StructField, texts: Collection[str | None]) -> Column:
     """Like ``isin``, for values that were cast to text. ``None`` among them matches null."""
     kind = field.dataType.simpleString()

@@ -18,8 +18,13 @@ import re
 from collections import deque
 from collections.abc import Iterable
 from dataclasses import dataclass
+from itertools import accumulate
 
-from countermill.functions.arithmetic import DECIMAL, INTEGER, STATISTIC
+from countermill.functions.arithmetic import DECIMAL, INTEGER, STATISTIC, evaluate_tokens
+
+# Spark's parser and optimizer recurse over an expression. Longer arithmetic is a loop over tokens.
+_MAX_NESTED_TOKENS = 120
+_MAX_REPEATED_CHARS = 60
 
 _TOKEN = re.compile(
     rf"{STATISTIC}|{DECIMAL}|Math\.\w+|\w+|[=!]==?|[<>]=|&&|\|\||\*\*|[^ ]", re.ASCII
@@ -48,7 +53,7 @@ _GROUPS_TO_THE_RIGHT = {"||", "&&", "**"}
 _UNARY = {"-": "negative({0})", "+": "{0}", "!": "CAST({0} = 0D AS DOUBLE)"}
 _UNARY_PRECEDENCE = 7
 
-# Functions: the number of arguments (None for two or more) and SQL.
+# Functions: the number of arguments (None for an array of two or more) and SQL.
 _FUNCTIONS = {
     "Math.abs": (1, "abs({0})"),
     "Math.ceil": (1, "IF(abs({0}) < 1E18, CAST(ceil({0}) AS DOUBLE), {0})"),
@@ -56,8 +61,8 @@ _FUNCTIONS = {
     "Math.floor": (1, "IF(abs({0}) < 1E18, CAST(floor({0}) AS DOUBLE), {0})"),
     "Math.log": (1, "ln({0})"),
     "Math.log10": (1, "log10({0})"),
-    "Math.max": (None, "IF(exists(array({0}), x -> x IS NULL), NULL, greatest({0}))"),
-    "Math.min": (None, "IF(exists(array({0}), x -> x IS NULL), NULL, least({0}))"),
+    "Math.max": (None, "IF(exists({0}, x -> x IS NULL), NULL, array_max({0}))"),
+    "Math.min": (None, "IF(exists({0}, x -> x IS NULL), NULL, array_min({0}))"),
     "Math.pow": (2, "nanvl(pow({0}), NULL)"),
     "Math.round": (1, "IF(abs({0}) < 1E15, CAST(floor({0} + 0.5D) AS DOUBLE), {0})"),
     "Math.sqrt": (1, "nanvl(sqrt({0}), NULL)"),
@@ -114,6 +119,18 @@ def counters_of(formulas: Iterable[Formula]) -> list[int]:
     return sorted({wanted.counter_id for wanted in inputs_of(formulas)})
 
 
+def _bound(value: str, body: str) -> str:
+    """SQL that computes a value once, and then a body in which it is called ``operand``."""
+    return f"transform(array({value}), operand -> {body})[0]"
+
+
+def _fill(template: str, first: str, *others: str) -> str:
+    """Put operands into a template. Repeating a long one would double the SQL at every level."""
+    if template.count("{0}") == 1 or len(first) <= _MAX_REPEATED_CHARS:
+        return template.format(first, *others)
+    return _bound(first, template.format("operand", *others))
+
+
 class _Reader:
     """Walks over one formula's tokens by operator precedence and returns SQL."""
 
@@ -125,8 +142,25 @@ class _Reader:
         self.inputs: set[Input] = set()
 
     def formula(self) -> str:
+        if len(self.tokens) > _MAX_NESTED_TOKENS and (sql := self._as_loop()):
+            return sql
         return self._expression_before(self._END)
 
+    def _as_loop(self) -> str | None:
+        """SQL of constant depth for plain arithmetic; ``None`` for any other text."""
+        *tokens, _ = self.tokens
+        leaves = [self._leaf(token) for token in tokens]
+        # A lone digit is always an operand, so it can stand for all of them.
+        shape = "".join("1" if leaf else token for token, leaf in zip(tokens, leaves))
+        depths = list(accumulate((mark == "(") - (mark == ")") for mark in shape))
+        if not re.fullmatch(r"[-(]*1\)*([-+*/][-(]*1\)*)*", shape) or min(depths) < 0 or depths[-1]:
+            return None
+        inputs = sorted({leaf for leaf in leaves if isinstance(leaf, Input)})
+        places = {wanted: str(place) for place, wanted in enumerate(inputs)}
+        program = " ".join(places.get(leaf, leaf) or token for token, leaf in zip(tokens, leaves))
+        values = f"CAST(array({', '.join(map(self._read, inputs))}) AS ARRAY<DOUBLE>)"
+        return _bound(values, evaluate_tokens(f"split('{program}', ' ')", "operand[int(token)]"))
+
     def _expression_before(self, closer: str) -> str:
         sql = self._expression()
         self._expect(closer)
@@ -145,7 +179,7 @@ class _Reader:
             operator = self.tokens.popleft()
             precedence, template = _BINARY[operator]
             right = precedence if operator in _GROUPS_TO_THE_RIGHT else precedence + 1
-            sql = template.format(sql, self._operation(right))
+            sql = _fill(template, sql, self._operation(right))
         return sql
 
     def _operand(self) -> str:
@@ -156,14 +190,21 @@ class _Reader:
             return _UNARY[token].format(self._operation(_UNARY_PRECEDENCE))
         if token in _FUNCTIONS:
             return self._call(token)
+        leaf = self._leaf(token)
+        if leaf is None:
+            raise FormulaError(f"expected a value but found {token}")
+        return self._read(leaf) if isinstance(leaf, Input) else f"double('{leaf}')"
+
+    def _leaf(self, token: str) -> Input | str | None:
+        """The input that a token names, or its constant with a decimal point, if it is either."""
         if re.fullmatch(DECIMAL, token, re.ASCII):
-            return f"double('{token}')"
+            return token
         if re.fullmatch(INTEGER, token, re.ASCII):
-            return f"double('{token}')" if self.per_window else self._read(Input(int(token)))
+            return f"{token}.0" if self.per_window else Input(int(token))
         statistic = re.fullmatch(STATISTIC, token, re.ASCII)
         if statistic and self.per_window:
-            return self._read(Input(int(statistic[2]), statistic[1].lower()))
-        raise FormulaError(f"expected a value but found {token}")
+            return Input(int(statistic[2]), statistic[1].lower())
+        return None
 
     def _call(self, function: str) -> str:
         self._expect("(")
@@ -175,7 +216,8 @@ class _Reader:
         fits = len(arguments) >= 2 if arity is None else len(arguments) == arity
         if not fits:
             raise FormulaError(f"{function} does not take {len(arguments)} arguments")
-        return template.format(", ".join(arguments))
+        listed = ", ".join(arguments)
+        return _fill(template, f"array({listed})" if arity is None else listed)
 
     def _read(self, wanted: Input) -> str:
         self.inputs.add(wanted)

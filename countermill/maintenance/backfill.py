@@ -9,19 +9,21 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from countermill.functions.columns import array_of
 from countermill.functions.formulas import Formula
-from countermill.functions.times import exact_date, with_clean_date
+from countermill.functions.times import exact_date
+from countermill.operators.counters import condense_minutes, minute_readings
 from countermill.operators.formula_history import formula_versions, versioned_kpis
 from countermill.operators.keyed import join_on
 from countermill.operators.kpis import minute_kpis
 from countermill.schemas import FORMULA_EDITS, NETWORK_DAY
 from countermill.sinks.batch import Batch
-from countermill.sinks.table import Table, kpi_table
+from countermill.sinks.versions import VersionedTable, kpi_versions
 from countermill.sources.csv_lines import COUNTER_LINES
 from countermill.sources.files import Source, read_lookup
 from countermill.sources.sheets import Edit, formula_edits, minute_formulas, read_sheet
 from countermill.storage import materialize
-from countermill.streaming.minute_kpis import WRITER
+from countermill.streaming.minute_kpis import WRITER, reading_history
 
 
 def backfill_table(
@@ -35,7 +37,7 @@ def backfill_table(
     """Recompute the KPI table's days that got readings since a cut-off, or all its days."""
     readings = source.read(spark, COUNTER_LINES)
     formulas = minute_formulas(read_sheet(spark, sheet))
-    return backfill_days(readings, formulas, kpi_table(spark, table), cutoff, writer)
+    return backfill_days(readings, formulas, kpi_versions(spark, table), cutoff, writer)
 
 
 def edit_table(
@@ -46,7 +48,7 @@ def edit_table(
         source.read(spark, COUNTER_LINES),
         minute_formulas(read_sheet(spark, sheet)),
         formula_edits(read_lookup(spark, edits, FORMULA_EDITS)),
-        kpi_table(spark, table),
+        kpi_versions(spark, table),
         writer,
     )
 
@@ -54,24 +56,26 @@ def edit_table(
 def backfill_days(
     readings: DataFrame,
     formulas: Sequence[Formula],
-    kpis: Table,
+    kpis: VersionedTable,
     cutoff: datetime | None = None,
     writer: str = WRITER,
 ) -> Batch:
     """Recompute the days with a reading that arrived at or after the cut-off, or all days.
 
     A day belongs to one core, vendor and element type, and is recomputed from all its readings.
-    Returns the batch that holds the new rows.
+    Those of open days join the streaming job's history, so that each side builds on what the other
+    has seen. Returns the batch that holds the new rows.
     """
-    readings = with_clean_date(readings)
-    batch = Batch(writer)
-    if cutoff is None:
-        stale = readings.select(*NETWORK_DAY)
-    else:
-        recent = readings.where(F.col("arrived_at") >= F.lit(cutoff))
-        stale = materialize(recent.select(*NETWORK_DAY).distinct())
-        readings = join_on(readings, stale, NETWORK_DAY, "left_semi")
-    kpis.replace_partitions(minute_kpis(readings, formulas), batch, stale)
+    history, batch = reading_history(readings, kpis.table.name, writer), Batch(writer)
+    readings = minute_readings(readings, "arrived_at")
+    recent = readings if cutoff is None else readings.where(F.col("arrived_at") >= F.lit(cutoff))
+    stale = materialize(recent.select(*NETWORK_DAY).distinct())
+    readings = join_on(readings, stale, NETWORK_DAY, "left_semi")
+
+    is_closed = history.is_closed(readings, history.closings())
+    added = history.add(readings.where(~is_closed), batch, condense_minutes)
+    known = history.with_earlier(added, batch, NETWORK_DAY).drop("n_inputs")
+    kpis.replace(minute_kpis(known.unionByName(readings.where(is_closed)), formulas), batch, stale)
     return batch
 
 
@@ -79,7 +83,7 @@ def apply_formula_edits(
     readings: DataFrame,
     formulas: Sequence[Formula],
     edits: Sequence[Edit],
-    kpis: Table,
+    kpis: VersionedTable,
     writer: str = WRITER,
 ) -> None:
     """Recompute, add and remove the edited KPIs from the time at which each edit takes effect.
@@ -92,10 +96,10 @@ def apply_formula_edits(
     versions = [v for v in formula_versions(formulas, edits) if v.formula.kpi_id in first_days]
 
     day = exact_date(F.col("ne_date"))
-    kpi_ids = F.lit(list(first_days)).cast("array<bigint>")
-    is_edited = day >= F.map_from_arrays(kpi_ids, F.lit(list(first_days.values())))[F.col("kpi_id")]
+    kpi_ids, days = array_of(first_days, "bigint"), array_of(first_days.values(), "date")
+    is_edited = day >= F.map_from_arrays(kpi_ids, days)[F.col("kpi_id")]
 
     affected = readings.where(day >= F.lit(min(first_days.values())))
     partitions = affected.select(*NETWORK_DAY).distinct().withColumn("kpi_id", F.explode(kpi_ids))
     rows = versioned_kpis(affected, versions).where(is_edited)
-    kpis.replace_partitions(rows, Batch(writer), partitions.where(is_edited))
+    kpis.replace(rows, Batch(writer), partitions.where(is_edited))

@@ -1,146 +1,95 @@
-"""Rewrite the small files that batch-by-batch writing leaves into few large ones."""
+"""Rewrite the small files that batch-by-batch appends leave into few large ones."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import math
+import re
+from collections import defaultdict
+from datetime import date
+from itertools import islice
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from countermill.operators.keyed import join_on
 from countermill.sinks.batch import Batch
-from countermill.sinks.segments import (
-    COMPACTED,
-    SEGMENT,
-    batch_name,
-    batch_of,
-    is_retraction,
-    retraction_by,
-    target_name,
-)
-from countermill.sinks.table import Table
-from countermill.storage import unique_name
+from countermill.sinks.lookup import Lookup, day_of
+from countermill.sinks.table import WRITER_OF_FILE, Partition, Table, kpi_table
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
-# Large files are rewritten only once their retractions have grown to this share of their size.
-_TOLERATED_RETRACTIONS = 0.1
-
-
-def data_files(table: Table, where: Column | None = None) -> DataFrame:
-    """One row per data file: its partition, ``segment`` and ``file_size``."""
-    rows = table.segments.stored()
-    selected = rows if where is None else rows.where(where)
-    first_rows = selected.where(F.col("_metadata.row_index") == 0)
-    return first_rows.select(*table.segments.partition_columns, "_metadata.file_size")
+_PARTITIONS_PER_PASS = 5_000
+# Files of the library begin with a writer and a version, and those of Spark itself alike.
+_FILE_NAME = re.compile(r"([^\W_]\w*)-(\d+)-.*", re.ASCII)
 
 
-def compact_table(spark: SparkSession, table: str, writer: str | None = None) -> None:
-    """Rewrite a table's small files into few large ones, without changing its rows."""
-    compact(Table.open(spark, table), writer=writer)
+def compact_table(spark: SparkSession, table: str, since: date | None = None) -> None:
+    """Rewrite the KPI table's small files into few large ones, without changing its rows."""
+    kpis = kpi_table(spark, table)
+    compact(kpis, None if since is None else day_of(kpis.partition_by) >= F.lit(since))
 
 
-def compact(table: Table, writer: str | None = None, target_bytes: int = TARGET_FILE_BYTES) -> None:
-    """Merge each writer's files, or one writer's, and leave out the rows that were replaced.
+def compact(
+    table: Table, chosen: Column | None = None, target_bytes: int = TARGET_FILE_BYTES
+) -> None:
+    """Merge each writer's files in the chosen partitions, where that gives fewer files.
 
-    The merged files are written before the old ones are dropped, and a rerun clears up after an
-    interrupted run. Writers that only append may go on meanwhile. The others must be stopped, or
-    left to compact their own files between batches.
+    This is a dynamic partition overwrite, which takes effect only once all new files are written,
+    so an interrupted run can be repeated. Nobody may write to those partitions meanwhile.
     """
-    segments = table.segments
-    segments.complete_pending(writer)
-    batches = {batch for batch in map(batch_of, segments.names()) if writer in (None, batch.writer)}
-    finished = set(filter(table.has, batches))
-    for batch in batches - finished:
-        if batch.label.startswith(COMPACTED):
-            segments.discard(batch)
-
-    for owner in sorted({batch.writer for batch in finished}):
-        own = batch_name().isin([batch.name for batch in finished if batch.writer == owner])
-        merges = _plan_merges(table, own, target_bytes)
-        _merge_files(table, merges, Batch(owner, f"{COMPACTED}{unique_name()}"))
-
-
-def _labels(table: Table) -> tuple[Column, Column]:
-    """Texts that identify a row's partition, and its segment in that. Filters on them prune."""
-    partition = F.to_json(F.struct(F.lit(table.name), *table.partition_by))
-    return partition, F.concat(partition, SEGMENT)
-
-
-def _segment_sizes(table: Table, chosen: Column, target_bytes: int) -> DataFrame:
-    """The chosen segments of the partitions that were written to since their last compaction.
-
-    A segment and its retractions are ``settled`` if no two of its files would fit into one and
-    the retractions are few.
-    """
-    partition, _ = _labels(table)
-    fresh = table.segments.specs().where(chosen & ~batch_name().contains(f".{COMPACTED}"))
-    written = {label for (label,) in fresh.select(partition).collect()}
-
-    def total(name: str, which: Column) -> Column:
-        together = Window.partitionBy(partition, target_name())
-        return F.sum(F.when(which, F.col(name)).otherwise(0)).over(together)
-
-    own_bytes, own_files = total("n_bytes", ~is_retraction()), total("n_files", ~is_retraction())
-    few_retracted = total("n_bytes", is_retraction()) <= _TOLERATED_RETRACTIONS * own_bytes
-    return (
-        data_files(table, chosen & partition.isin(written))
-        .groupBy(*table.segments.partition_columns)
-        .agg(F.count("*").alias("n_files"), F.sum("file_size").alias("n_bytes"))
-        .withColumn("settled", (own_bytes > own_files * target_bytes / 2) & few_retracted)
-    )
-
-
-def _plan_merges(table: Table, chosen: Column, target_bytes: int) -> DataFrame:
-    """Per ``partition`` that gains by it, the ``segments`` to merge into ``n_wanted`` files.
-
-    Those among them that are ``carried`` retract rows of settled segments, and so must be kept.
-    """
-    partition, segment = _labels(table)
-    settled = F.col("settled")
-    n_wanted = F.ceil(F.sum("n_bytes") / target_bytes)
-    n_carried_files = F.size(F.collect_set(F.when(settled, target_name())))
-    gains = F.max(is_retraction() & ~settled) | (F.sum("n_files") > n_wanted + n_carried_files)
-    return (
-        _segment_sizes(table, chosen, target_bytes)
-        .where(is_retraction() | ~settled)
-        .groupBy(partition.alias("partition"))
-        .agg(
-            F.collect_list(segment).alias("segments"),
-            F.collect_list(F.when(settled, segment)).alias("carried"),
-            n_wanted.alias("n_wanted"),
-            gains.alias("gains"),
-        )
-        .where("gains")
-    )
-
-
-def _merge_files(table: Table, merges: DataFrame, batch: Batch) -> None:
-    # The plan has one row per partition that was written to since the last compaction.
-    plan = merges.toArrow()
-    if not plan.num_rows:
-        return
-    merged, carried = (
-        [label for labels in plan[name].to_pylist() for label in labels]
-        for name in ("segments", "carried")
-    )
-    cores = table.spark.sparkContext.defaultParallelism
-    n_tasks = cores + sum(count for count in plan["n_wanted"].to_pylist() if count > 1)
-
-    partition, segment = _labels(table)
+    table.restore()
+    partitions = table.partitions() if chosen is None else table.partitions().where(chosen)
+    texts = partitions.select(*(F.col(name).cast("string") for name in partitions.columns))
+    waiting = map(tuple, texts.toLocalIterator())
+    while some := list(islice(waiting, _PARTITIONS_PER_PASS)):
+        for writer, wanted in _files_wanted(table, some, target_bytes).items():
+            _rewrite(table, writer, wanted)
+
+
+def count_files(table: Table, name: str) -> DataFrame:
+    """Each partition with its number of data files, from the listing, as the column ``name``."""
+    texts = table.partitions().select(*(F.col(key).cast("string") for key in table.partition_by))
+    counts = {key: len(table.location(key).names()) for key in map(tuple, texts.toLocalIterator())}
+    return _per_partition(table, name, counts)
+
+
+def _files_wanted(
+    table: Table, partitions: list[Partition], target_bytes: int
+) -> dict[str, dict[Partition, int]]:
+    """Per writer, the partitions in which it has more files than its bytes need, and that need."""
+    wanted: dict[str, dict[Partition, int]] = defaultdict(dict)
+    for partition in partitions:
+        sizes = defaultdict(list)
+        for name, size in table.location(partition).sizes().items():
+            if match := _FILE_NAME.fullmatch(name):
+                sizes[match[1]].append(size)
+        for writer, own in sizes.items():
+            n_files = math.ceil(sum(own) / target_bytes)
+            if n_files < len(own):
+                wanted[writer][partition] = n_files
+    return wanted
+
+
+def _rewrite(table: Table, writer: str, wanted: dict[Partition, int]) -> None:
+    plan = _per_partition(table, "n_files", wanted)
+    scope = plan.select(*table.partition_by)
     # Rows are dealt out by their place in their file, since they may be copies of each other.
-    place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
-    stored = table.segments.stored()
-    current = table.segments.without_retracted(
-        stored.where(segment.isin(merged)).withColumn("place", place)
+    own = (
+        table.read()
+        .where(f"{WRITER_OF_FILE} = '{writer}'")
+        .withColumn("place", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
     )
-    retractions = stored.where(segment.isin(carried)).withColumn("place", F.lit(0))
-    rows = (
-        current.withColumn(SEGMENT, F.lit(batch.name))
-        .unionByName(retractions.withColumn(SEGMENT, retraction_by(batch)))
-        .withColumn("partition", partition)
-        .join(table.spark.createDataFrame(plan.select(["partition", "n_wanted"])), "partition")
-        .repartition(n_tasks, "partition", F.pmod("place", "n_wanted"))
+    n_tasks = table.spark.sparkContext.defaultParallelism + sum(n for n in wanted.values() if n > 1)
+    rows = join_on(Lookup(scope).narrow(own), F.broadcast(plan), table.partition_by).repartition(
+        n_tasks, *table.partition_by, F.pmod("place", "n_files")
     )
-    table.segments.write(table.in_file_order(rows), batch)
+    table.replace(rows, Batch(writer), scope, arranged=True)
+
 
-    superseded = table.segments.specs().where(segment.isin(merged)).collect()
-    if len(superseded) != len(merged) or batch not in table.segments.unfinished(batch.writer):
-        table.segments.discard(batch)
-        raise RuntimeError(f"another job changed {table.name} while it was being compacted")
-    table.segments.finish(batch, superseded)
+def _per_partition(table: Table, name: str, numbers: dict[Partition, int]) -> DataFrame:
+    columns = {
+        key: pa.array([partition[place] for partition in numbers], pa.string())
+        for place, key in enumerate(table.partition_by)
+    }
+    columns[name] = pa.array(numbers.values(), pa.int64())
+    typed = {key: F.col(key).cast(table.schema[key].dataType) for key in table.partition_by}
+    return table.spark.createDataFrame(pa.table(columns)).withColumns(typed)

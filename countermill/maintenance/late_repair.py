@@ -1,87 +1,43 @@
-"""Keep the readings that came too late for their window, and merge them in afterwards."""
+"""Merge the readings that the window job set aside as late into its statistics."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countermill.operators.counters import merged_statistics, statistics
 from countermill.operators.keyed import join_on
-from countermill.operators.windows import QUARTER_HOURS, Windowing, aggregate_windows, mark_late
-from countermill.schemas import OBJECT_COUNTER, layout
 from countermill.sinks.batch import Batch
-from countermill.sinks.table import Table
-from countermill.sources.csv_lines import COUNTER_LINES
-from countermill.sources.files import Source
 from countermill.storage import materialize
-from countermill.streaming.windows import STATISTICS_KEY, STATISTICS_WRITER, with_window_date
+from countermill.streaming.statistics import STATISTICS_KEY, WRITER, WindowStatistics
 
-LATE_READINGS = layout("""
-    file_id bigint, arrived_at timestamp, core_id int, vendor_id int, ne_type_id int, ne_id string,
-    object_name string, counter_id bigint, counter_value int, event_time timestamp,
-    horizon timestamp, delivery_date date
-""")
 
+def repair_table(spark: SparkSession, table: str, writer: str = WRITER) -> DataFrame:
+    """Merge the readings in ``<table>_late`` into a stopped job's table of window statistics.
 
-def repair_table(
-    spark: SparkSession, source: Source, table: str, windowing: Windowing = QUARTER_HOURS
-) -> DataFrame:
-    """Merge the readings that daily runs dropped as late into their table of window statistics.
-
-    The late readings are kept in ``<table>_late``. Returns the rows that changed.
-    """
-    late = store_late_readings(source.read(spark, COUNTER_LINES), f"{table}_late", windowing)
-    return repair_statistics(late.read(), Table.open(spark, table), windowing)
-
-
-def store_late_readings(
-    readings: DataFrame, table: str, windowing: Windowing = QUARTER_HOURS
-) -> Table:
-    """Write the readings that the lateness limit drops to a side table, delivery by delivery."""
-    stored = Table.create(readings.sparkSession, table, LATE_READINGS, ["delivery_date"])
-    stored.replace_partitions(mark_late(readings, windowing).where("is_late"), Batch("late"))
-    return stored
-
-
-def rebuild_statistics(
-    readings: DataFrame, stored: Table, windowing: Windowing = QUARTER_HOURS
-) -> None:
-    """Fill a statistics table, in one batch, as the stream fed with daily deliveries would."""
-    on_time = mark_late(readings, windowing).where("NOT is_late")
-    windows = aggregate_windows(on_time, windowing, OBJECT_COUNTER, statistics())
-    stored.replace_partitions(with_window_date(windows), Batch(STATISTICS_WRITER))
-
-
-def repair_statistics(
-    late_readings: DataFrame, stored: Table, windowing: Windowing = QUARTER_HOURS
-) -> DataFrame:
-    """Merge late readings into a statistics table, and return the rows that this changed.
-
-    A row remembers the last arrival that was merged into it, so a second run counts nothing
-    twice. The result also has the ``action`` taken, ``n_late`` and the row's ``old_sum``. The job
-    that writes the table must be stopped meanwhile.
+    A row remembers the last batch whose late readings it holds, so a second run counts nothing
+    twice. Returns the rows that changed, with the ``action`` taken, ``n_late`` and the ``old_sum``.
     """
-    key = (*STATISTICS_KEY, "window_end")
-    aggregates = [*statistics(), F.count("*").alias("n_late")]
-    arrivals = with_window_date(
-        aggregate_windows(late_readings, windowing, [*OBJECT_COUNTER, "arrived_at"], aggregates)
-    )
-    old = materialize(stored.matching(arrivals.select(*STATISTICS_KEY)))
+    stored, batch = WindowStatistics(spark, table), Batch(writer)
+    late = stored.late.read(F.col("writer") == writer)
+    n_late = F.count("*").alias("n_late")
+    arrivals = late.groupBy(*STATISTICS_KEY, "batch").agg(*statistics(), n_late)
+    old = materialize(stored.windows.matching(late.select(*STATISTICS_KEY), batch))
     unmerged = (
-        join_on(arrivals, old.select(*key, "repaired_through"), key, "left")
-        .where(F.isnull("repaired_through") | (F.col("arrived_at") > F.col("repaired_through")))
+        join_on(arrivals, old.select(*STATISTICS_KEY, "repaired_through"), STATISTICS_KEY, "left")
+        .where("repaired_through IS NULL OR batch > repaired_through")
         .drop("repaired_through")
     )
     marked = old.withColumns({"old_sum": F.col("sum_counter_value"), "existed": F.lit(True)})
     repaired = materialize(
         unmerged.unionByName(marked, allowMissingColumns=True)
-        .groupBy(*key)
+        .groupBy(*STATISTICS_KEY)
         .agg(
             F.when(F.max("existed"), "update").otherwise("insert").alias("action"),
             F.sum("n_late").alias("n_late"),
             F.max("old_sum").alias("old_sum"),
             *merged_statistics(),
-            F.max("arrived_at").alias("repaired_through"),
+            F.max("batch").alias("repaired_through"),
         )
         .where(F.isnotnull("n_late"))
     )
-    stored.upsert(repaired, Batch(STATISTICS_WRITER))
+    stored.windows.upsert(repaired, batch)
     return repaired

@@ -2,78 +2,54 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType
 
 from countermill.functions.times import exact_date
+from countermill.operators.keyed import join_on
 from countermill.operators.points import value_summary
 from countermill.schemas import layout
 from countermill.sinks.batch import Batch
-from countermill.sinks.segments import SEGMENT, batch_of
-from countermill.sinks.table import Table
-from countermill.storage import unique_name
+from countermill.sinks.table import Table, as_partitions, kpi_table
 
 SUMMARY_KEY = ("ne_date", "ne_id", "kpi_id")
+# ``sources`` holds hashes of the files whose rows a summary covers.
 DAILY_SUMMARY = layout("""
     ne_date string, ne_id string, kpi_id bigint, n_rows bigint, n_values bigint, avg_value double,
     min_value double, max_value double
-""")
-
-_WRITER = "retention"
+""").add("sources", ArrayType(LongType()))
 
 
 def summary_table(kpis: Table) -> Table:
-    """Open or make the companion table ``<table>_daily``."""
-    return kpis.companion("daily", DAILY_SUMMARY, ["ne_date"])
+    """Open or make the table ``<table>_daily``."""
+    return Table.create(kpis.spark, f"{kpis.name}_daily", DAILY_SUMMARY, ["ne_date"])
 
 
 def age_out_table(spark: SparkSession, table: str, before: date) -> None:
     """Replace the KPI table's days before a date by daily summaries per element."""
-    age_out(Table.open(spark, table), before)
+    age_out(kpi_table(spark, table), before)
 
 
 def age_out(kpis: Table, cutoff: date) -> None:
     """Summarise the rows of valid dates before the cut-off, then drop their partitions.
 
-    Both steps are one batch. If a run ends between them, the next discards its summaries and
-    starts afresh, so no row is ever summarised twice.
-    """
-    summaries = summary_table(kpis)
-    kpis.segments.complete_pending()
-    for batch in {batch_of(name) for name in summaries.segments.names()}:
-        if batch.label.startswith("before-") and not kpis.has(batch):
-            premature = summaries.segments.specs().where(F.col(SEGMENT) == batch.name)
-            summaries.segments.finish(Batch(_WRITER), premature.collect())
-
-    is_old = _is_old(kpis, cutoff)
-    old_segments = kpis.segments.specs().where(is_old).collect()
-    if old_segments:
-        batch = Batch(_WRITER, f"before-{cutoff}-{unique_name()}")
-        old_rows = kpis.segments.without_retracted(kpis.segments.stored().where(is_old))
-        summaries.append(value_summary(old_rows, SUMMARY_KEY), batch)
-        kpis.segments.finish(batch, old_segments)
-
-
-def drop_days(spark: SparkSession, table: str, before: date) -> None:
-    """Drop the days before a date from a table that is partitioned by date, without a summary.
-
-    This bounds the companion tables in which jobs remember their input. Input that comes for a
-    dropped day afterwards is treated as that day's first.
+    Summaries name their files, so a run that follows an interrupted one counts no row twice.
+    Nobody may write to those days meanwhile.
     """
-    stored = Table.open(spark, table)
-    stored.segments.complete_pending()
-    old_segments = stored.segments.specs().where(_is_old(stored, before)).collect()
-    stored.segments.finish(Batch(_WRITER), old_segments)
-
-
-def _is_old(table: Table, cutoff: date) -> Column:
-    """Picks the segments of valid dates before the cut-off, except those still being written."""
-    dates = [name for name in table.partition_by if name.endswith("_date")]
-    if not dates:
-        raise ValueError(f"{table.name} is not partitioned by a date")
-    complete = [name for name in table.segments.names() if table.has(batch_of(name))]
-    day = exact_date(F.col(dates[0]).cast("string"))
-    return (day < F.lit(cutoff)) & F.col(SEGMENT).isin(complete)
+    is_old = exact_date(F.col("ne_date")) < F.lit(cutoff)
+    partitions = as_partitions(kpis.partitions().where(is_old))
+    if not partitions:
+        return
+    summaries, key = summary_table(kpis), [*SUMMARY_KEY, "source"]
+    days = {partition[kpis.partition_by.index("ne_date")] for partition in partitions}
+    covered = summaries.read().where(F.col("ne_date").isin(days))
+    covered = covered.select(*SUMMARY_KEY, F.explode("sources").alias("source"))
+    old_rows = kpis.read().where(is_old).withColumn("source", F.xxhash64("_metadata.file_path"))
+    fresh = join_on(old_rows, covered, key, "left_anti")
+    sources = F.collect_set("source").alias("sources")
+    summaries.append(value_summary(fresh, SUMMARY_KEY, sources), Batch("retention"))
+    kpis.drop(partitions)
 
 
 def daily_history(kpis: Table) -> DataFrame:

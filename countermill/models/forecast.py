@@ -8,22 +8,26 @@ from pyspark.sql import functions as F
 from countermill.functions.times import timed, with_hour_start
 from countermill.schemas import SESSION_ATTEMPTS
 
-# The pattern follows this many of the newest days.
-_RECENT_DAYS = 14
+# The weight of the newest day. Weights are whole numbers and never fall below 1.
+_NEWEST_WEIGHT = 1_000_000
 
 # The weights of the hour before, the hour itself and the hour after.
 _SMOOTHING = {-1: 1.0, 0: 4.0, 1: 1.0}
 
 
 def hourly_forecast(
-    readings: DataFrame, start: datetime, counter_id: int = SESSION_ATTEMPTS
+    readings: DataFrame,
+    start: datetime,
+    counter_id: int = SESSION_ATTEMPTS,
+    half_life_days: float = 14,
 ) -> DataFrame:
     """Forecast a counter's hourly mean for the 24 hours from ``start``, a full hour in UTC.
 
-    The pattern is the median of each hour of the day over the recent days, which shrugs off
-    outages and spikes, smoothed with its neighbouring hours. Only readings before ``start`` are
-    used. For comparison the rows have the ``actual`` mean, where known, and a ``baseline``: the
-    last mean at that hour of the day. Objects need 24 hours of history and a positive mean.
+    The pattern is a median of each hour of the day, which shrugs off outages and spikes, smoothed
+    with its neighbouring hours. It covers all days before ``start``, whose weight halves every
+    ``half_life_days``. For comparison the rows have the ``actual`` mean, where known, and a
+    ``baseline``: the last mean at that hour of the day. Objects need 24 hours of history and a
+    positive mean.
     """
     keys = ("ne_id", "object_name")
     traffic = readings.where((F.col("counter_id") == counter_id) & F.isnotnull("counter_value"))
@@ -36,16 +40,16 @@ def hourly_forecast(
 
     in_history = F.col("hour_start") < F.lit(start)
     past = F.when(in_history, F.col("actual"))
-    newest_first = F.sort_array(
-        F.collect_list(F.when(in_history, F.struct("hour_start", "actual"))), asc=False
-    )
+    age_days = F.timestamp_diff("HOUR", F.col("hour_start"), F.lit(start)) / 24
+    weight = F.greatest(F.floor(_NEWEST_WEIGHT * F.pow(0.5, age_days / half_life_days)), F.lit(1))
     hours_of_day = hours.groupBy(*keys, F.hour("hour_start").alias("hour")).agg(
-        F.slice(newest_first["actual"], 1, _RECENT_DAYS).alias("recent"),
+        F.percentile(past, [0.4, 0.6], weight).alias("middle"),
+        F.max_by(past, F.when(in_history, F.col("hour_start"))).alias("last"),
         F.max(F.when(~in_history, F.col("actual"))).alias("actual"),
         F.count(past).alias("n_hours"),
         F.sum(past).alias("total"),
     )
-    summary = F.struct("actual", F.get("recent", 0).alias("last"), _median("recent").alias("usual"))
+    summary = F.struct("actual", "last", F.expr("(middle[0] + middle[1]) / 2 AS usual"))
     objects = hours_of_day.groupBy(*keys).agg(
         F.map_from_entries(F.collect_list(F.struct("hour", summary))).alias("pattern"),
         F.sum("n_hours").alias("n_hours"),
@@ -66,11 +70,6 @@ def hourly_forecast(
     )
 
 
-def _median(values: str) -> Column:
-    ordered, n = F.sort_array(values), F.size(values)
-    return (F.get(ordered, F.shiftright(n - 1, 1)) + F.get(ordered, F.shiftright(n, 1))) / 2
-
-
 def _pattern_at(offset: int) -> Column:
     return F.col("pattern")[F.pmod(F.hour("hour_start") + offset, 24)]
 

@@ -56,6 +56,18 @@ def latest_values(readings: DataFrame, keys: Sequence[str] = OBJECT_MINUTE) -> D
     return latest.select(*keys, "counter_id", "latest.*")
 
 
+def condense_minutes(readings: DataFrame, per_arrival: bool = False) -> DataFrame:
+    """Per minute and counter the reading that counts, its last arrival, and ``n_inputs``."""
+    keys = [*OBJECT_MINUTE, "counter_id"]
+    return aggregate_by(
+        readings.withColumn("arrival", F.col("arrived_at")),
+        [*keys, "arrival"] if per_arrival else keys,
+        last_reading().alias("latest"),
+        F.max("arrived_at").alias("arrived_at"),
+        F.count("*").alias("n_inputs"),
+    ).select(*keys, "latest.*", "arrived_at", "n_inputs")
+
+
 def last_arrived(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Per key, the ``arrived_at`` and value of the last row to arrive; ties take the greatest."""
     return greatest_by(rows, keys, ["arrived_at", value])
@@ -133,7 +145,7 @@ def minute_inputs(readings: DataFrame, inputs: Sequence[Input]) -> DataFrame:
 
 def period_inputs(readings: DataFrame, inputs: Sequence[Input], keys: Sequence[str]) -> DataFrame:
     """Per group, the inputs of per-window formulas: statistics over all the group's readings."""
-    aggregates = {name: f"{name}(counter_value) {{only}}" for name in STATISTICS}
+    aggregates = {name: f"{name}(counter_value) {{only}}" for name in (*STATISTICS, "count")}
     return pivot_inputs(readings, keys, inputs, aggregates)
 
 

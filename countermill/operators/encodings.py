@@ -36,10 +36,17 @@ def pack_minutes(readings: DataFrame) -> DataFrame:
 
 def unpack_sets(sets: DataFrame) -> DataFrame:
     """Per set and name, the ``value`` of its leftmost entry and the number of its entries."""
-    entries = sets.select("set_id", F.posexplode(packed.entries("packed")).alias("place", "entry"))
-    number = F.substring_index("entry", "^", -1).cast("double")
-    return entries.groupBy("set_id", F.substring_index("entry", "^", 1).alias("name")).agg(
-        F.min_by(number, "place").alias("value"), F.count("*").alias("n_entries")
+    names = F.transform("entries", lambda entry: F.substring_index(entry, "^", 1))
+    return (
+        sets.select("set_id", packed.entries("packed").alias("entries"))
+        .withColumn("names", names)
+        .withColumn("name", F.explode(F.array_distinct("names")))
+        .selectExpr(
+            "set_id",
+            "name",
+            "double(substring_index(entries[array_position(names, name) - 1], '^', -1)) AS value",
+            "bigint(size(names) - size(array_remove(names, name))) AS n_entries",
+        )
     )
 
 

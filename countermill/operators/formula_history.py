@@ -1,5 +1,7 @@
 """Formulas that change over time: a sheet together with its dated edits."""
 
+import json
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
@@ -7,6 +9,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from countermill.functions.columns import array_of
 from countermill.functions.formulas import Formula
 from countermill.functions.times import minute_time
 from countermill.operators.kpis import evaluate_numbered, minute_groups
@@ -68,24 +71,23 @@ def versioned_kpis(readings: DataFrame, versions: Sequence[Version]) -> DataFram
     """
     formulas = [version.formula for version in versions]
     groups = minute_groups(readings, formulas).withColumn("time", minute_time())
-    starts = F.lit([version.valid_from for version in versions]).cast("array<timestamp>")
-    ends = F.lit([version.valid_to for version in versions]).cast("array<timestamp>")
+    starts = array_of((version.valid_from for version in versions), "timestamp")
+    ends = array_of((version.valid_to for version in versions), "timestamp")
     holds = within(F.col("time"), F.get(starts, "formula_no"), F.get(ends, "formula_no"))
     return evaluate_numbered(groups, formulas).where(holds).drop("time", "formula_no")
 
 
 def edit_in_force(versions: Sequence[Version], time: Column) -> Column:
     """The id of the edit that defines a row's ``kpi_id`` at the time; null for the sheet's own."""
-    candidates = [
-        F.when(
-            (F.col("kpi_id") == version.formula.kpi_id)
-            & within(time, F.lit(version.valid_from), F.lit(version.valid_to)),
-            version.edit_id,
-        )
-        for version in versions
-        if version.edit_id is not None
-    ]
-    return F.coalesce(*candidates, F.lit(None)).cast("bigint")
+    edited, places = [v for v in versions if v.edit_id is not None], defaultdict(list)
+    for place, version in enumerate(edited):
+        places[version.formula.kpi_id].append(place)
+    starts = array_of((version.valid_from for version in edited), "timestamp")
+    ends = array_of((version.valid_to for version in edited), "timestamp")
+    by_kpi = F.from_json(F.lit(json.dumps(places)), "map<string, array<int>>")
+    own = by_kpi[F.col("kpi_id").cast("string")]
+    in_force = F.filter(own, lambda place: within(time, starts[place], ends[place]))
+    return F.get(array_of((version.edit_id for version in edited), "bigint"), F.get(in_force, 0))
 
 
 def within(time: Column, start: Column, end: Column) -> Column:

@@ -57,3 +57,9 @@ def greatest_by(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
     """
     greatest = F.max(F.struct(*order)).alias("greatest")
     return aggregate_by(rows, keys, greatest).select(*keys, "greatest.*")
+
+
+def counted_greatest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Like ``greatest_by``, with the number of rows that each result stands for as ``n_inputs``."""
+    aggregates = F.max(F.struct(*order)).alias("greatest"), F.count("*").alias("n_inputs")
+    return aggregate_by(rows, keys, *aggregates).select(*keys, "greatest.*", "n_inputs")

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from countermill.functions.columns import array_of
 from countermill.functions.formulas import Formula, counters_of, inputs_of
 from countermill.functions.times import minute_keys, timed
 from countermill.operators import counters
@@ -33,8 +34,8 @@ def evaluate(groups: DataFrame, formulas: Sequence[Formula]) -> DataFrame:
 def evaluate_numbered(groups: DataFrame, formulas: Sequence[Formula]) -> DataFrame:
     """Like ``evaluate``, with each formula's position in the list as ``formula_no``."""
     values = F.expr(f"CAST(array({', '.join(f.sql for f in formulas)}) AS ARRAY<DOUBLE>)")
-    kpi_ids = F.lit([formula.kpi_id for formula in formulas]).cast("array<bigint>")
-    kpi_names = F.lit([formula.kpi_name for formula in formulas]).cast("array<string>")
+    kpi_ids = array_of((formula.kpi_id for formula in formulas), "bigint")
+    kpi_names = array_of((formula.kpi_name for formula in formulas), "string")
     consumed = {wanted.column for wanted in inputs_of(formulas)}
     kept = [name for name in groups.columns if name not in consumed]
     return (

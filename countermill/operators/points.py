@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from countermill.functions.columns import finite
@@ -52,7 +52,7 @@ def with_limits(points: DataFrame, limits: DataFrame, how: str = "inner") -> Dat
     )
 
 
-def value_summary(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def value_summary(rows: DataFrame, keys: Sequence[str], *further: Column) -> DataFrame:
     """Per key, the number of rows, of null and of finite values, and statistics of the latter."""
     value = finite("value")
     return rows.groupBy(*keys).agg(
@@ -62,4 +62,5 @@ def value_summary(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.avg(value).alias("avg_value"),
         F.min(value).alias("min_value"),
         F.max(value).alias("max_value"),
+        *further,
     )

@@ -129,7 +129,7 @@ def counter_last_value_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def element_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each element's unbroken stretches of reporting, after streaming all readings."""
-    return _streamed(spark, data_dir, counter_tables.start_element_sessions)
+    return _streamed(spark, data_dir, counter_tables.start_element_sessions).drop("next_date")
 
 
 def _readings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,19 +1,20 @@
 """Loading KPI records, and keeping the KPI table in shape."""
 
-from datetime import date
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from countermill.maintenance.compaction import compact, data_files
+from countermill.functions.columns import conform
+from countermill.functions.times import with_clean_date
+from countermill.maintenance.compaction import compact, count_files
 from countermill.maintenance.retention import age_out, daily_history
 from countermill.operators.keyed import join_on
 from countermill.operators.points import value_summary
 from countermill.plans.workspace import Workspace
-from countermill.schemas import KPI_KEY, KPI_PARTITION
+from countermill.schemas import KPI_KEY, KPI_PARTITION, KPI_TABLE
 from countermill.sinks.batch import Batch
 from countermill.sinks.table import Table, kpi_table
-from countermill.storage import materialize
 from countermill.streaming import loader
 from countermill.streaming.minute_kpis import start_minute_kpis
 from countermill.streaming.runner import wait_for_all
@@ -29,6 +30,27 @@ def kpi_load_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return work.result("kpis")
 
 
+def kpi_load_existing_table(
+    spark: SparkSession, data_dir: str, pause: datetime = datetime(2024, 2, 29, tzinfo=timezone.utc)
+) -> DataFrame:
+    """An ordinary table that plain inserts of KPI records and the loader have filled by turns."""
+    work = Workspace(spark, data_dir)
+    table, is_early = work.table("kpis"), F.col("arrived_at") < F.lit(pause)
+    spark.sql(
+        f"CREATE TABLE {table} ({KPI_TABLE.toDDL()})"
+        f" USING parquet PARTITIONED BY ({', '.join(KPI_PARTITION)})"
+    )
+    # A plain insert cannot make a folder for a long date text.
+    fits = F.isnull("ne_date") | (F.octet_length("ne_date") <= 80)
+    for turn in (is_early, ~is_early):
+        records = conform(with_clean_date(work.read("kpi_records").where(turn)), KPI_TABLE)
+        records.where(fits).hint("rebalance", *KPI_PARTITION).write.insertInto(table)
+        Table(spark, table).append(records.where(~fits), Batch("records"))
+        source = work.landed_lines("kpi_lines", turn)
+        loader.start_kpi_loader(spark, source, table, work.options()).wait()
+    return work.result("kpis")
+
+
 def kpi_load_batch_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loader's log after daily deliveries: what each batch loaded, when, and how fast."""
     work = Workspace(spark, data_dir)
@@ -74,20 +96,16 @@ def kpi_partition_read(
 ) -> DataFrame:
     """One KPI for one day from the loaded KPI table. Only its partitions are listed and read."""
     kpis = _load_at_once(Workspace(spark, data_dir))
-    return kpis.read((F.col("kpi_id") == kpi_id) & (F.col("ne_date") == ne_date))
+    return kpis.read().where((F.col("kpi_id") == kpi_id) & (F.col("ne_date") == ne_date))
 
 
 def kpi_table_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each partition's content and files, after daily loads and a compaction of the KPI table."""
     kpis = _load_deliveries(Workspace(spark, data_dir))
-
-    def count_files(name: str) -> DataFrame:
-        return data_files(kpis).groupBy(*KPI_PARTITION).agg(F.count("*").alias(name))
-
-    before = materialize(count_files("files_before"))
+    before = count_files(kpis, "files_before")
     compact(kpis)
     content = value_summary(kpis.read(), KPI_PARTITION).drop("n_null", "min_value", "max_value")
-    files = join_on(before, count_files("files_after"), KPI_PARTITION)
+    files = join_on(before, count_files(kpis, "files_after"), KPI_PARTITION)
     return join_on(content, files, KPI_PARTITION)
 
 

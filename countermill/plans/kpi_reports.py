@@ -10,10 +10,11 @@ from countermill.operators.points import kpi_points
 from countermill.plans.workspace import Workspace
 from countermill.reports import kpi_audit, kpi_series, network, rollups, volumes, what_if
 from countermill.reports.correlation import kpi_correlations
+from countermill.reports.incidents import alarm_incidents
 from countermill.schemas import KPI_SERIES
 from countermill.sources.archive import Archive
 from countermill.sources.sheets import formula_edits, minute_formulas, window_formulas
-from countermill.streaming.alarms import start_alarms
+from countermill.streaming.alarms import find_alarms, start_alarms
 from countermill.streaming.breach_context import start_breach_context
 
 
@@ -161,7 +162,14 @@ def kpi_alarm_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, data_dir)
     source, limits = work.backlog("kpi_records"), work.path("kpi_limits")
     start_alarms(spark, source, limits, work.table("alarms"), work.options()).wait()
-    return work.result("alarms")
+    return work.result("alarms").drop("cleared_date")
+
+
+def kpi_alarm_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One incident for all alarms that overlap in time on connected elements."""
+    archive = Archive(spark, data_dir)
+    alarms = find_alarms(archive.read("kpi_records"), archive.read("kpi_limits"))
+    return alarm_incidents(alarms, archive.read("network_elements"))
 
 
 def kpi_breach_context_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,7 +183,7 @@ def kpi_breach_context_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         work.table("context"),
         work.options(),
     ).wait()
-    return work.result("context").drop("slice_date")
+    return work.result("context").drop("slice_no", "slice_date")
 
 
 def _points(spark: SparkSession, data_dir: str, series: Sequence[str] = KPI_SERIES) -> DataFrame:

@@ -1,8 +1,10 @@
 """A private place in which to run streaming and maintenance jobs over an archive."""
 
+import atexit
 from collections.abc import Iterator
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countermill.sources.archive import Archive
@@ -14,7 +16,8 @@ from countermill.streaming.runner import StreamOptions
 class Workspace(Archive):
     """An archive, with a new folder and a new database below ``spark.checkpoint.dir``.
 
-    Results are read lazily from the workspace, so it outlives the call that filled it.
+    Results are read lazily from the workspace, so it outlives the call that filled it. The
+    database is dropped by ``drop``, or else when the program ends while the session is running.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -22,6 +25,13 @@ class Workspace(Archive):
         self.home = scratch_folder(spark, "workspace")
         self.database = f"countermill_{unique_name()}"
         spark.sql(f"CREATE DATABASE {self.database} LOCATION ?", [self.place("tables")])
+        atexit.register(self.drop)
+
+    def drop(self) -> None:
+        """Drop the database that this workspace made, with its tables."""
+        atexit.unregister(self.drop)
+        if SparkSession.getActiveSession() is self.spark:
+            self.spark.sql(f"DROP DATABASE IF EXISTS {self.database} CASCADE")
 
     def place(self, name: str) -> str:
         """The path of a folder in the workspace."""
@@ -35,32 +45,37 @@ class Workspace(Archive):
         """Read a table of the workspace by its name, as any user of the catalog would."""
         return self.spark.table(self.table(name))
 
-    def options(self, job: str = "job") -> StreamOptions:
+    def options(self, job: str = "job", fold_at_end: bool = True) -> StreamOptions:
         """Options for working off what has arrived, with the named job's own checkpoint."""
-        return StreamOptions(self.place(f"checkpoints/{job}"))
+        return StreamOptions(self.place(f"checkpoints/{job}"), fold_at_end=fold_at_end)
 
     def backlog(self, table: str) -> Source:
         """An archived table as the input of a stream, read where it lies."""
         return Source(self.path(table), "parquet")
 
-    def landed_lines(self, table: str) -> Source:
+    def landed_lines(self, table: str, chosen: Column | str = "true") -> Source:
         """Archived lines, put back unchanged into the CSV files of a watched folder."""
         folder = self.place(table)
-        self.read(table).select("line").write.text(folder)
+        self.read(table).where(chosen).select("line").write.mode("append").text(folder)
         return Source(folder)
 
     def deliveries(self, table: str) -> Iterator[Source]:
-        """Land an archived table day by day of arrival, and yield the folder after each day.
+        """The watched folder after each day's delivery, or once if the table is empty."""
+        source = None
+        for _, source in self.dated_deliveries(self.read(table)):
+            yield source
+        if source is None:
+            yield Source(self.place("landing"), "parquet")
+
+    def dated_deliveries(self, rows: DataFrame) -> Iterator[tuple[date, Source]]:
+        """Land archived rows day by day of arrival, and yield each day with the watched folder.
 
-        The table is read once. Each delivery is then moved into the watched folder as a whole.
+        The rows are read once. Each delivery is then moved into the folder as a whole.
         """
         waiting, landing = self.home / "waiting", self.home / "landing"
         folders = {"delivery": F.to_date("arrived_at"), "shift": F.floor(F.hour("arrived_at") / 4)}
-        self.read(table).withColumns(folders).write.partitionBy(*folders).parquet(waiting.uri)
+        rows.withColumns(folders).write.partitionBy(*folders).parquet(waiting.uri)
         source = Source(landing.make_folder().uri, "parquet")
-        days = waiting.names()
-        if not days:
-            yield source
-        for day in days:
-            (waiting / day).move_to(landing / day)
-            yield source
+        for name in waiting.names():
+            (waiting / name).move_to(landing / name)
+            yield date.fromisoformat(name.partition("=")[2]), source

@@ -1,11 +1,11 @@
 """What KPIs would be under other formulas, another lateness limit, or without an element."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from countermill.functions.formulas import Formula, inputs_of
+from countermill.functions.formulas import Formula, Input, inputs_of
 from countermill.functions.times import minute_time, timed
 from countermill.operators.counters import period_inputs
 from countermill.operators.formula_history import edit_periods, within
@@ -132,29 +132,34 @@ def top_contributors(
     """Per day and KPI, the elements that move the whole network's value most.
 
     An element's ``effect`` is the network's value minus the value without that element, so a bad
-    ratio weighs by the traffic behind it. This covers the formulas that are made of sums.
+    ratio weighs by the traffic behind it. Sums and counts are left out by subtraction, and an
+    extreme by going to the runner-up, so the readings are read once.
     """
-    formulas = [f for f in formulas if {wanted.statistic for wanted in f.inputs} == {"sum"}]
     inputs = inputs_of(formulas)
+    parts = sorted({part for wanted in inputs for part in _parts(wanted)})
     dated = timed(readings).withColumn("report_date", F.to_date("event_time"))
-    elements = materialize(period_inputs(dated, inputs, ["report_date", "ne_id"]))
+    elements = materialize(period_inputs(dated, parts, ["report_date", "ne_id"]))
+    network = materialize(_network_parts(elements, parts))
 
-    names = [wanted.column for wanted in inputs]
-    totals = (F.sum(F.col(name).cast("decimal(38, 0)")).alias(name) for name in names)
-    network = elements.groupBy("report_date").agg(F.struct(*totals).alias("totals"))
-    network_values = evaluate(network.select("report_date", "totals.*"), formulas).selectExpr(
+    def values(rows: DataFrame, part_sql: Callable[[Input], str], *keys: str) -> DataFrame:
+        def combined(wanted: Input) -> str:
+            own = [f"double({part_sql(part)})" for part in _parts(wanted)]
+            return f"try_divide({', '.join(own)})" if wanted.statistic == "avg" else own[0]
+
+        columns = (f"{combined(wanted)} AS {wanted.column}" for wanted in inputs)
+        return evaluate(rows.selectExpr(*keys, *columns), formulas)
+
+    network_values = values(network, lambda part: f"all_{part.column}", "report_date").selectExpr(
         "report_date", "kpi_id", "value AS network_value"
     )
-    # Both broadcasts hold one row per day, or per day and formula.
-    others = elements.join(F.broadcast(network), "report_date").selectExpr(
-        "report_date", "ne_id", *(f"totals.{n} - coalesce({n}, 0) AS {n}" for n in names)
-    )
+    # The broadcasts hold one row per day, or per day and formula.
+    beside_network = elements.join(F.broadcast(network), "report_date")
     ranking = Window.partitionBy("report_date", "kpi_id").orderBy(
         F.abs("effect").desc(), F.asc_nulls_last("ne_id")
     )
     # Spark cuts each task's rows down to the wanted places before the ranking's shuffle.
     return (
-        evaluate(others, formulas)
+        values(beside_network, _without_element, "report_date", "ne_id")
         .join(F.broadcast(network_values), ["report_date", "kpi_id"])
         .withColumn("effect", F.col("network_value") - F.col("value"))
         .where(F.col("effect") != 0)
@@ -162,3 +167,36 @@ def top_contributors(
         .where(F.col("place") <= places)
         .select("report_date", "kpi_id", "kpi_name", "place", "ne_id", "network_value", "effect")
     )
+
+
+def _parts(wanted: Input) -> list[Input]:
+    """The statistics from which an input can be had for any set of elements."""
+    names = ("sum", "count") if wanted.statistic == "avg" else (wanted.statistic,)
+    return [Input(wanted.counter_id, name) for name in names]
+
+
+def _is_extreme(part: Input) -> bool:
+    return part.statistic in ("min", "max")
+
+
+def _network_parts(elements: DataFrame, parts: Sequence[Input]) -> DataFrame:
+    """Per day each part over ``all`` elements, and an extreme's ``holders`` and ``next`` value."""
+    totals, runners_up = ["count(*) AS n_elements"], ["count(*) AS n_compared"]
+    for part in parts:
+        name = part.column
+        if _is_extreme(part):
+            totals.append(f"{part.statistic}({name}) AS all_{name}")
+            runners_up.append(f"count_if({name} = all_{name}) AS holders_{name}")
+            runners_up.append(f"{part.statistic}(nullif({name}, all_{name})) AS next_{name}")
+        else:
+            totals.append(f"sum(CAST({name} AS DECIMAL(38, 0))) AS all_{name}")
+    network = elements.groupBy("report_date").agg(*map(F.expr, totals))
+    compared = elements.join(F.broadcast(network), "report_date").groupBy("report_date")
+    return network.join(compared.agg(*map(F.expr, runners_up)), "report_date")
+
+
+def _without_element(part: Input) -> str:
+    name = part.column
+    if _is_extreme(part):
+        return f"IF({name} = all_{name} AND holders_{name} = 1, next_{name}, all_{name})"
+    return f"all_{name} - coalesce({name}, 0)"

@@ -1,7 +1,8 @@
 """Session settings that the jobs rely on."""
 
+import re
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -45,20 +46,40 @@ _TASK_COUNTS = (
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Put the session on UTC, the zone of all feeds, and fill in the tuning defaults."""
+    """Put the session on UTC and fill in the tuning defaults. This is for its owner to call."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    for key, value in _missing_defaults(spark).items():
+        spark.conf.set(key, value)
+    return spark
+
+
+@contextmanager
+def tuned(spark: SparkSession) -> Iterator[None]:
+    """Fill in the tuning defaults for a ``with`` block. A stream started in it keeps them."""
+    with ExitStack() as stack:
+        for key, value in _missing_defaults(spark).items():
+            stack.enter_context(setting(spark, key, value))
+        yield
+
+
+def on_utc(spark: SparkSession) -> SparkSession:
+    """The session, if it is on UTC as all feeds are. In another zone, days would come out wrong."""
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    if not re.fullmatch(r"(Etc/)?(UTC|UCT|GMT|Universal|Zulu|Z)?([+-]?0+(:00)?)?", zone):
+        raise ValueError(f"set spark.sql.session.timeZone to UTC; it is {zone}")
+    return spark
+
+
+def _missing_defaults(spark: SparkSession) -> dict[str, str]:
     defaults = dict(_DEFAULTS)
     if is_local(spark):
         defaults |= dict.fromkeys(_TASK_COUNTS, str(spark.sparkContext.defaultParallelism))
-    for key, value in defaults.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
-    return spark
+    return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
 
 
 def is_local(spark: SparkSession) -> bool:
     """Whether the session runs on this machine alone."""
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 @contextmanager

@@ -1,36 +1,28 @@
 """The identity of a write, by which tables and topics recognise a replay."""
 
-from __future__ import annotations
-
 import re
+import time
 from dataclasses import dataclass, field
 
-from countermill.storage import unique_name
-
 
 @dataclass(frozen=True)
 class Batch:
-    """One unit of writing. A sink applies a batch once, however often it is offered.
+    """One unit of writing. A sink applies a batch once, even if it is offered again.
 
     Attributes:
         writer: the job that writes. Only one job at a time may use a name on one table.
-        label: tells the writer's batches apart; by default a new one.
+        version: when the batch was first begun, in microseconds. It orders a writer's batches.
         number: the batch's place in its stream, if it comes from one.
     """
 
     writer: str
-    label: str = field(default_factory=unique_name)
+    version: int = field(default_factory=lambda: time.time_ns() // 1000)
     number: int = field(default=0, compare=False)
 
     def __post_init__(self):
-        if not re.fullmatch(r"[^\W_]\w*\.[^\W_][\w-]*", self.name, re.ASCII):
-            raise ValueError(f"name a batch with letters, digits and inner '_' only: {self}")
+        if not re.fullmatch(r"[^\W_]\w*", self.writer, re.ASCII):
+            raise ValueError(f"name a writer with letters, digits and inner '_': {self.writer!r}")
 
     @property
     def name(self) -> str:
-        return f"{self.writer}.{self.label}"
-
-    @staticmethod
-    def named(name: str) -> Batch:
-        """The batch with this ``name``."""
-        return Batch(*name.split("."))
+        return f"{self.writer}-{self.version}"

@@ -1,264 +1,306 @@
-"""A partitioned catalog table that takes appends and upserts exactly once per batch."""
+"""An ordinary Parquet table of the catalog, which other tools may read and write as well.
+
+The files that a batch adds are named after it. That is all it takes to tell one writer's rows from
+another's, so the table needs no column, partition or view of the library's own.
+"""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Sequence
-from contextlib import nullcontext
+import json
+import re
+from collections.abc import Callable, Iterable, Sequence
+from functools import cached_property
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from countermill.functions.columns import all_of, conform, is_among, row_bytes
-from countermill.operators.keyed import broadcast_if_small, join_on
-from countermill.schemas import KPI_KEY, KPI_PARTITION, KPI_TABLE
+from countermill.functions.columns import conform, sql_text
+from countermill.operators.keyed import join_on
+from countermill.schemas import KPI_PARTITION, KPI_TABLE
 from countermill.sinks.batch import Batch
-from countermill.sinks.segments import SEGMENT, Segments, batch_name, retraction_by
-from countermill.storage import cached
-
-# Files are sorted by these columns, so their statistics let a lookup skip most of a day.
-_SORT_COLUMNS = ("ne_hour", "window_start")
-_TIME_COLUMNS = (*_SORT_COLUMNS, "ne_minute")
+from countermill.sinks.lookup import Lookup, in_time_order
+from countermill.storage import Scratch, SharedPath, unique_name
 
-# Up to this many values of partition and time columns become a filter on the scan; beyond it the
-# join alone finds the rows.
-_MAX_FILTER_VALUES = 20_000
+# The values of a table's partition columns, as text.
+Partition = tuple[str | None, ...]
 
+WRITER_OF_FILE = "substring_index(_metadata.file_name, '-', 1)"
 
-class Table:
-    """A table that readers query by ``name`` and that several jobs can write side by side.
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+_STAND_IN = "__TEXT__"
+_PARTITIONS_PER_STATEMENT = 500
 
-    A writer changes only the rows that it wrote itself, and a batch writes only its own rows and
-    the keys that they replace: a late row never causes its day to be rewritten.
-    """
 
-    def __init__(self, segments: Segments):
-        self.segments = segments
-        self.spark = segments.spark
-        self.name = segments.name
-        self.key = segments.key
-        self.schema = self.spark.table(self.name).schema
-        self.partition_by = segments.partition_columns[:-1]
+class Table:
+    """Appends that happen exactly once, and overwrites that spare other writers' rows."""
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark, self.name = spark, name
+        details = json.loads(spark.sql(f"DESCRIBE EXTENDED {quoted(name)} AS JSON").first()[0])
+        kind = f"{details.get('provider')} {details.get('serde_library')}"
+        if "parquet" not in kind.lower() or "num_buckets" in details:
+            raise ValueError(f"{name} is not a Parquet table without buckets")
+        self.schema = spark.table(quoted(name)).schema
+        self.partition_by: list[str] = details.get("partition_columns", [])
+        self.folder = SharedPath(spark, details["location"])
+        self._is_managed = details["type"] == "MANAGED"
+        self._aside, self._last_staged = self.folder / "_staging" / "aside", Scratch()
 
     @classmethod
     def create(
-        cls,
-        spark: SparkSession,
-        name: str,
-        schema: StructType,
-        partition_by: Sequence[str] = (),
-        key: Sequence[str] = (),
+        cls, spark: SparkSession, name: str, schema: StructType, partition_by: Sequence[str] = ()
     ) -> Table:
-        """Open the table ``[database.]name``, after making it if it does not exist.
+        """Open ``[database.]name``, after making it if need be. Another layout is refused.
 
-        Upserts need a ``key``, which must include the partition columns.
+        A session without a metastore forgets its tables when it ends. If the table's folder is
+        already there, its files are attached again.
         """
-        if key and not set(partition_by) <= set(key):
-            raise ValueError(f"the key of {name} must include its partition columns")
-        table = cls(Segments.create(spark, name, schema, partition_by, key))
-        wanted = (schema.simpleString(), list(partition_by), list(key))
-        if (table.schema.simpleString(), table.partition_by, table.key) != wanted:
-            raise ValueError(f"{name} exists with other columns, partitions or key than {wanted}")
+        folder, is_new = default_location(spark, name), not spark.catalog.tableExists(quoted(name))
+        attach = is_new and folder.exists()
+        if is_new:
+            spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {quoted(name)} ({schema.toNullable().toDDL()})"
+                " USING parquet OPTIONS (partitionOverwriteMode 'dynamic')"
+                + (f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else "")
+                + (f" LOCATION {sql_text(folder.uri)}" if attach else "")
+            )
+        table = cls(spark, name)
+        found, wanted = ({field.simpleString() for field in own} for own in (table.schema, schema))
+        if found != wanted or table.partition_by != list(partition_by):
+            raise ValueError(
+                f"{name} has other columns or partitions than {schema.simpleString()}"
+                f" by {list(partition_by)}"
+            )
+        if attach and partition_by:
+            table._register(table._files_below(table.folder))
         return table
 
-    @classmethod
-    def open(cls, spark: SparkSession, name: str) -> Table:
-        """Open an existing table."""
-        return cls(Segments.open(spark, name))
-
-    def companion(
-        self,
-        suffix: str,
-        schema: StructType,
-        partition_by: Sequence[str] = (),
-        key: Sequence[str] = (),
-    ) -> Table:
-        """Open or make the table ``<name>_<suffix>``, in which a writer keeps its working data."""
-        return Table.create(self.spark, f"{self.name}_{suffix}", schema, partition_by, key)
-
-    def read(self, partitions: Column | None = None) -> DataFrame:
-        """The current rows, of all partitions or of those that meet a condition."""
-        chosen = F.lit(True) if partitions is None else partitions
-        return self._current(chosen).select(*self.schema.names)
+    def read(self) -> DataFrame:
+        return self.spark.table(quoted(self.name))
 
     def written_by(self, batch: Batch) -> DataFrame:
-        """The rows that the batch added, until a compaction rewrites them."""
-        own = self.segments.stored().where(F.col(SEGMENT) == batch.name)
-        return own.select(*self.schema.names)
-
-    def matching(self, groups: DataFrame) -> DataFrame:
-        """The current rows that agree with a row of ``groups`` in all its columns."""
-        return self._matching(F.lit(True), groups).select(*self.schema.names)
+        """The rows that the batch added, until their partitions are rewritten."""
+        return self.read().where(F.col("_metadata.file_name").startswith(f"{batch.name}-"))
+
+    def partitions(self) -> DataFrame:
+        """The values of each partition, from the catalog."""
+        values = F.str_to_map(F.col("partition"), F.lit("/"), F.lit("="))
+
+        def value(name: str) -> Column:
+            escaped = F.replace(values[name], F.lit("+"), F.lit("%2B"))
+            text = F.when(values[name] != _NULL_FOLDER, F.url_decode(escaped))
+            return text.cast(self.schema[name].dataType).alias(name)
+
+        paths = self.spark.sql(f"SHOW PARTITIONS {quoted(self.name)}")
+        return paths.select(*map(value, self.partition_by))
+
+    def location(self, partition: Partition) -> SharedPath | None:
+        """The folder in which the catalog has a partition, if it has it."""
+        if not self.partition_by:
+            return self.folder
+        texts = [_NULL_FOLDER if text is None else text for text in partition]
+        found = self._list_partitions(dict(zip(self.partition_by, texts)))
+        if found.isEmpty():
+            return None
+        return SharedPath(self.spark, unquote(found.head().location().toString()))
 
     def has(self, batch: Batch) -> bool:
-        """Whether the batch has been applied."""
-        return self.segments.is_finished(batch)
+        """Whether the rows of this batch, its writer's latest, need not be computed again."""
+        return (self.folder / "_staging" / batch.name).exists()
 
     def append(self, rows: DataFrame, batch: Batch) -> None:
-        """Add the rows."""
-        if not self.has(batch):
-            self._write(rows, batch)
-            self.segments.finish(batch)
+        """Add the rows, by writing them to a hidden folder and moving its files in.
+
+        A replay finds that folder and moves only what is left in it. The folder goes when the
+        next batch begins, since a stream replays none but its last.
+        """
+        staged = self.folder / "_staging" / batch.name
+        if not staged.exists():
+            self._last_staged.clear()
+            draft = self.folder / "_staging" / unique_name()
+            self._writer(self._arrange(rows), batch).parquet(draft.uri)
+            self._keep_stood_in_texts(rows, self._files_below(draft))
+            draft.move_to(staged)
+            self._last_staged.adopt(staged)
+        self._move_in(staged)
 
     def append_new(self, rows: DataFrame, batch: Batch, on: Sequence[str], near: DataFrame) -> None:
         """Add the rows whose values in the columns ``on`` this writer has not stored before.
 
         ``near`` is cheaper to compute than the rows and covers the same partitions and times.
         """
-        if self._builds_on_earlier(batch):
-            places, _ = self._measure(near.select(*(name for name in on if name in near.columns)))
-            stored = self._current(_before(batch) & places).select(*on)
-            rows = join_on(conform(rows, self.schema), stored, on, "left_anti")
-        self.append(rows, batch)
-
-    def accumulate(
-        self, rows: DataFrame, batch: Batch, on: Sequence[str]
-    ) -> tuple[DataFrame, DataFrame]:
-        """Add the rows. Returns them as stored, and all rows of the groups ``on`` that they touch.
-
-        Jobs for which no row is ever too late keep their history this way. In a state store it
-        would grow on the executors for ever; of a table only the touched days are read.
-        """
-        has_history = self._builds_on_earlier(batch)
-        if self.has(batch):
-            return rows, self.matching(rows.select(*on))
+        if not self.partitions().isEmpty():
+            places = Lookup(near.select(*(name for name in on if name in near.columns)))
+            stored = places.narrow(self.read().where(f"{WRITER_OF_FILE} = '{batch.writer}'"))
+            rows = join_on(conform(rows, self.schema), stored.select(*on), on, "left_anti")
         self.append(rows, batch)
-        added = self.written_by(batch)
-        if not has_history:
-            return added, added
-        history = self._matching(_before(batch), added.select(*on))
-        return added, added.unionByName(history.drop(SEGMENT))
 
-    def upsert(self, rows: DataFrame, batch: Batch, groups: DataFrame | None = None) -> None:
-        """Store the rows in place of this writer's rows with the same keys.
+    def replace(
+        self, rows: DataFrame, batch: Batch, scope: DataFrame, arranged: bool = False
+    ) -> None:
+        """Store the rows in place of the writer's rows in some partitions. A rerun is harmless.
 
-        With ``groups``, which has some of the key's columns, they take the place of all the
-        writer's rows in those groups, so that a group can also lose rows.
+        ``scope`` has some of the partition columns and covers all the rows. Where the writer has
+        no rows yet, this is an append. Else it is a dynamic partition overwrite, during which other
+        writers' files are set aside and nobody else may write to those partitions. Rows that
+        are ``arranged`` are written by the tasks that hold them.
         """
-        self._require_key()
-        if not self._builds_on_earlier(batch):
+        self.restore()
+        chosen = join_on(self.partitions(), scope.distinct(), scope.columns, "left_semi")
+        folders = {partition: self.location(partition) for partition in as_partitions(chosen)}
+        names = {partition: folder.names() for partition, folder in folders.items()}
+        prefix = f"{batch.writer}-"
+        own = {key for key, files in names.items() if any(f.startswith(prefix) for f in files)}
+        if not own:
             self.append(rows, batch)
             return
-        rows = conform(rows, self.schema)
-        with cached(rows) if groups is None else nullcontext():
-            groups = rows.select(*self.key) if groups is None else groups
-            self._write(rows, batch, replaced=self._matching(_before(batch), groups))
-        self.segments.finish(batch)
 
-    def merge(
-        self, rows: DataFrame, batch: Batch, combine: Callable[[DataFrame], DataFrame]
-    ) -> None:
-        """Upsert the one row per key that ``combine`` makes of the rows and the stored ones."""
-        self._require_key()
+        paths = {partition: folder.below(self.folder) for partition, folder in folders.items()}
+        try:
+            for partition, files in names.items():
+                for name in (name for name in files if not name.startswith(prefix)):
+                    (folders[partition] / name).move_to(self._aside / paths[partition] / name)
+            written = self._folders_for(rows)
+            self._keep_stood_in_texts(rows, written)
+            self._register(written)
+            writer = self._writer(rows if arranged else self._arrange(rows), batch)
+            writer.option("partitionOverwriteMode", "dynamic").parquet(self.folder.uri, "overwrite")
+            self.drop(own - set(map(self._partition_of, written)))
+        finally:
+            self.restore()
+
+    def restore(self) -> None:
+        """Put back the files that an overwrite has set aside, also if it was interrupted."""
+        self._move_in(self._aside)
+
+    def drop(self, partitions: Iterable[Partition]) -> None:
+        """Take partitions out of the table, in the given order."""
+        clauses = list(map(self._clause, partitions))
+        if not self._is_managed:
+            # The catalog would keep their files, which a later batch would bring to light again.
+            nulls = ", ".join(["NULL"] * (len(self.schema) - len(self.partition_by)))
+            for clause in clauses:
+                self.spark.sql(
+                    f"INSERT OVERWRITE {quoted(self.name)} {clause} SELECT {nulls} WHERE false"
+                )
+        self._alter("DROP IF EXISTS", ", ", clauses)
+
+    @cached_property
+    def _list_partitions(self) -> Callable:
+        """The catalog's own lookup. SQL would need a statement for each partition's folder."""
+        jvm, state = self.spark._jvm, self.spark._jsparkSession.sessionState()
+        catalog, table = state.catalog(), state.sqlParser().parseTableIdentifier(quoted(self.name))
+        some, scala_map = jvm.scala.Some, jvm.PythonUtils.toScalaMap
+        return lambda spec: catalog.listPartitions(table, some(scala_map(spec)))
+
+    def _arrange(self, rows: DataFrame) -> DataFrame:
+        """With finer partitions than dates, give a small one a single file and a hot one many."""
         rows = conform(rows, self.schema)
-        if not self._builds_on_earlier(batch):
-            self.append(combine(rows), batch)
-            return
-        stored = self._matching(_before(batch), rows.select(*self.key))
-        self._write(combine(rows.unionByName(stored.drop(SEGMENT))), batch, replaced=stored)
-        self.segments.finish(batch)
+        return rows.hint("rebalance", *self.partition_by) if len(self.partition_by) > 1 else rows
+
+    def _folder_names(self) -> dict[str, Column]:
+        """For partition texts: null if empty, and a digest if unfit as a folder's name."""
+        return {
+            name: F.when(F.col(name).rlike(r"^[ -~]{0,80}\z"), F.nullif(name, F.lit(""))).otherwise(
+                F.concat(F.lit(_STAND_IN), F.sha2(name, 256))
+            )
+            for name in self.partition_by
+            if self.schema[name].dataType == StringType()
+        }
+
+    def _writer(self, rows: DataFrame, batch: Batch) -> DataFrameWriter:
+        named = conform(rows, self.schema).withColumns(self._folder_names())
+        writer = in_time_order(named, self.partition_by).write.partitionBy(*self.partition_by)
+        return writer.option("mapreduce.output.basename", batch.name)
+
+    def _folders_for(self, rows: DataFrame) -> list[str]:
+        """The paths below the table's folder to which the rows will be written."""
+        spark_paths = self.spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+        named = conform(rows, self.schema).withColumns(self._folder_names())
+        return [
+            "/".join(map(spark_paths.getPartitionPathString, self.partition_by, partition))
+            for partition in as_partitions(named.select(*self.partition_by).distinct())
+        ]
+
+    def _keep_stood_in_texts(self, rows: DataFrame, paths: Iterable[str]) -> None:
+        """Save the texts whose folders have stand-in names, for the catalog's entries."""
+        if any(f"={_STAND_IN}" in path for path in paths):
+            for name, folder_name in self._folder_names().items():
+                pairs = rows.where(folder_name != F.col(name)).select(folder_name, name).distinct()
+                for stand_in, text in pairs.toLocalIterator():
+                    if not (self.folder / "_texts" / stand_in).exists():
+                        (self.folder / "_texts" / stand_in).write_text(text)
+
+    def _partition_of(self, path: str) -> Partition:
+        def value(level: str) -> str | None:
+            text = unquote(level.partition("=")[2])
+            saved = self.folder / "_texts" / text
+            if re.fullmatch(rf"{_STAND_IN}\w+", text) and saved.exists():
+                return saved.read_text()
+            return None if text == _NULL_FOLDER else text
+
+        return tuple(value(level) for level in path.split("/") if level)
+
+    def _files_below(self, folder: SharedPath) -> dict[str, list[str]]:
+        """The names of the data files below a folder that is laid out like the table, by path."""
+        files: dict[str, list[str]] = {}
+        for file in folder.files():
+            path, _, name = file.rpartition("/")
+            files.setdefault(path, []).append(name)
+        return files
+
+    def _move_in(self, folder: SharedPath) -> None:
+        files = self._files_below(folder)
+        self._register(files)
+        for path, names in files.items():
+            target = self.location(self._partition_of(path))
+            for name in names:
+                (folder / path / name).move_to(target / name)
+        self.spark.catalog.refreshTable(quoted(self.name))
+
+    def _register(self, paths: Iterable[str]) -> None:
+        clauses = [
+            f"{self._clause(partition)} LOCATION {sql_text((self.folder / path).uri)}"
+            for path in paths
+            if self.location(partition := self._partition_of(path)) is None
+        ]
+        self._alter("ADD IF NOT EXISTS", " ", clauses)
+
+    def _clause(self, partition: Partition) -> str:
+        pairs = zip(self.partition_by, map(sql_text, partition))
+        return f"PARTITION ({', '.join(f'{name} = {text}' for name, text in pairs)})"
+
+    def _alter(self, action: str, separator: str, clauses: Sequence[str]) -> None:
+        for first in range(0, len(clauses), _PARTITIONS_PER_STATEMENT):
+            some = separator.join(clauses[first : first + _PARTITIONS_PER_STATEMENT])
+            self.spark.sql(f"ALTER TABLE {quoted(self.name)} {action} {some}")
 
-    def replace_partitions(
-        self, rows: DataFrame, batch: Batch, partitions: DataFrame | None = None
-    ) -> None:
-        """Store the rows in place of all that this writer has in their partitions.
 
-        ``partitions``, which has some of the partition columns, names the partitions to replace
-        where some of them get no new rows.
-        """
-        if not self._builds_on_earlier(batch):
-            self.append(rows, batch)
-            return
-        self._write(rows, batch)
-        specs = self.segments.specs()
-        if partitions is None:
-            partitions = specs.where(F.col(SEGMENT) == batch.name).drop(SEGMENT)
-        earlier = specs.where(_before(batch))
-        replaced = join_on(earlier, partitions.distinct(), partitions.columns, "left_semi")
-        self.segments.finish(batch, replaced.collect())
-
-    def rewrite(self, batch: Batch, update: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace all of this writer's rows by what ``update`` makes of them.
-
-        This suits snapshots, in which every batch changes most rows.
-        """
-        if not self._builds_on_earlier(batch):
-            self.append(update(self.read().limit(0)), batch)
-            return
-        self._write(update(self.read(_before(batch))), batch)
-        self.segments.finish(batch, self.segments.specs().where(_before(batch)).collect())
+def kpi_table(spark: SparkSession, name: str) -> Table:
+    """Open or make a KPI table: 23 columns, partitioned by network ids, date and KPI."""
+    return Table.create(spark, name, KPI_TABLE, KPI_PARTITION)
 
-    def in_file_order(self, rows: DataFrame) -> DataFrame:
-        """Bring rows that have a ``segment`` into the layout and order of the table's files."""
-        times = [name for name in _SORT_COLUMNS if name in self.schema.names]
-        order = (*self.segments.partition_columns, *times)
-        return conform(rows, self.segments.schema).sortWithinPartitions(*order)
 
-    def _require_key(self) -> None:
-        if not self.key:
-            raise ValueError(f"{self.name} has no key")
+def as_partitions(partitions: DataFrame) -> list[Partition]:
+    """Fetch the partitions that one step is about to change."""
+    texts = partitions.select(*(F.col(name).cast("string") for name in partitions.columns))
+    return list(map(tuple, texts.collect()))
 
-    def _builds_on_earlier(self, batch: Batch) -> bool:
-        """Whether the batch is yet to be applied and is not its writer's first.
 
-        The writer's interrupted batches are cleared up beforehand.
-        """
-        self.segments.complete_pending(batch.writer)
-        for interrupted in self.segments.unfinished(batch.writer):
-            self.segments.discard(interrupted)
-        return self.segments.has_writer(batch.writer) and not self.has(batch)
-
-    def _write(self, rows: DataFrame, batch: Batch, replaced: DataFrame | None = None) -> None:
-        """Store the rows and retract stored ones in one write, so that both take effect at once."""
-        # Empty text and null share a folder, and Spark fails if one task writes both.
-        texts = [name for name in self.partition_by if self.schema[name].dataType == StringType()]
-        cleaned = {name: F.nullif(name, F.lit("")) for name in texts}
-        rows = conform(rows, self.schema).withColumns({**cleaned, SEGMENT: F.lit(batch.name)})
-        if replaced is not None:
-            retractions = replaced.select(*self.key, retraction_by(batch).alias(SEGMENT))
-            rows = rows.unionByName(retractions, allowMissingColumns=True)
-        # With finer partitions than dates, every task would add a small file to each of them.
-        # Rebalancing gives a small partition one file and spreads a hot one over many tasks.
-        if len(self.partition_by) > 1:
-            rows = rows.hint("rebalance", *self.partition_by)
-        self.segments.write(self.in_file_order(rows), batch)
-
-    def _current(self, condition: Column) -> DataFrame:
-        return self.segments.without_retracted(self.segments.stored().where(condition))
-
-    def _matching(self, segments: Column, groups: DataFrame) -> DataFrame:
-        near, n_bytes = self._measure(groups)
-        keys = broadcast_if_small(groups.distinct(), n_bytes)
-        return join_on(self._current(segments & near), keys, groups.columns, "left_semi")
-
-    def _measure(self, keys: DataFrame) -> tuple[Column, float]:
-        """A filter for the partitions and files that can match the keys, and the keys' size."""
-        columns = [name for name in (*self.partition_by, *_TIME_COLUMNS) if name in keys.columns]
-        as_text = {name: F.col(name).cast("string") for name in columns} | {"total": F.lit("")}
-        values = (
-            keys.groupBy(*columns)
-            .agg(F.sum(row_bytes(keys.schema)).alias("n_bytes"))
-            .withColumns(as_text)
-            .unpivot("n_bytes", list(as_text), "name", "text")
-            .groupBy("name", "text")
-            .agg(F.sum("n_bytes").alias("n_bytes"))
-            .take(_MAX_FILTER_VALUES + 1)
-        )
-        if len(values) > _MAX_FILTER_VALUES:
-            return F.lit(True), math.inf
-        near = all_of(
-            is_among(self.schema[name], [value.text for value in values if value.name == name])
-            for name in columns
-        )
-        return near, sum(value.n_bytes or 0 for value in values if value.name == "total")
-
-
-def _before(batch: Batch) -> Column:
-    """Picks the segments of the writer's other batches."""
-    return F.col(SEGMENT).startswith(f"{batch.writer}.") & (batch_name() != batch.name)
+def table_exists(spark: SparkSession, name: str) -> bool:
+    """Whether the catalog has the table, or an earlier session has left its folder."""
+    return spark.catalog.tableExists(quoted(name)) or default_location(spark, name).exists()
 
 
-def kpi_table(spark: SparkSession, name: str) -> Table:
-    """Open or make a KPI table: 23 columns, partitioned by network ids, date and KPI."""
-    return Table.create(spark, name, KPI_TABLE, KPI_PARTITION, KPI_KEY)
+def default_location(spark: SparkSession, name: str) -> SharedPath:
+    database, _, table = name.rpartition(".")
+    home = spark.catalog.getDatabase(database or spark.catalog.currentDatabase())
+    return SharedPath(spark, home.locationUri) / table.lower()
+
+
+def quoted(name: str) -> str:
+    if not re.fullmatch(r"(\w+\.)?\w+", name, re.ASCII):
+        raise ValueError(f"a table name has the form 'table' or 'database.table': {name!r}")
+    return ".".join(f"`{part}`" for part in name.split("."))

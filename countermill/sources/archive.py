@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from countermill import schemas
-from countermill.session import configure
+from countermill.session import on_utc
 
 TABLES = {
     "counter_readings": schemas.COUNTER_READINGS,
@@ -22,10 +22,10 @@ TABLES = {
 
 
 class Archive:
-    """Reads the tables of an archive with their declared schemas, in a configured session."""
+    """Reads the tables of an archive with their declared schemas."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark = configure(spark)
+        self.spark = on_utc(spark)
         self.folder = folder.rstrip("/")
 
     def path(self, table: str) -> str:

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from countermill.schemas import ARRIVAL, layout
-from countermill.session import configure
+from countermill.session import on_utc
 from countermill.sources import verdicts
 from countermill.sources.csv_lines import LineFormat, check_lines
 from countermill.storage import SharedPath
@@ -42,9 +42,11 @@ class Source:
     def is_raw(self) -> bool:
         return self.file_format == "csv"
 
-    def read(self, spark: SparkSession, line_format: LineFormat) -> DataFrame:
-        """The good rows of the counter or KPI files that are there now."""
-        rows = self._load(configure(spark).read, self.path, line_format)
+    def read(
+        self, spark: SparkSession, line_format: LineFormat, files: list[str] | None = None
+    ) -> DataFrame:
+        """The good rows of the counter or KPI files that are there now, or of the given ones."""
+        rows = self._load(on_utc(spark).read, files or self.path, line_format)
         return verdicts.accepted(rows) if self.is_raw else rows
 
     def watch(self, spark: SparkSession, line_format: LineFormat) -> DataFrame:
@@ -57,13 +59,16 @@ class Source:
         return reader.load(self._pattern(spark), self.file_format, schema)
 
     def _load(
-        self, reader: DataFrameReader | DataStreamReader, path: str, line_format: LineFormat
+        self,
+        reader: DataFrameReader | DataStreamReader,
+        path: str | list[str],
+        line_format: LineFormat,
     ) -> DataFrame:
         reader = reader.option("recursiveFileLookup", True)
         written_at = F.col("_metadata.file_modification_time")
         if not self.is_raw:
-            rows = reader.schema(layout(ARRIVAL, line_format.fields)).parquet(path)
-            return rows.withColumn("landed_at", written_at)
+            rows = reader.schema(layout(ARRIVAL, line_format.fields)).load(path, "parquet")
+            return rows.withColumns({"file": F.col("_metadata.file_path"), "landed_at": written_at})
         lines = reader.text(path).select(
             F.col("value").alias("line"),
             F.col("_metadata.file_path").alias("file"),
@@ -75,7 +80,8 @@ class Source:
         return check_lines(lines, line_format)
 
     def _stream_reader(self, spark: SparkSession) -> DataStreamReader:
-        reader = configure(spark).readStream
+        # By default Spark ignores files that are a week older than the newest that it has seen.
+        reader = on_utc(spark).readStream.option("maxFileAge", "1000000d")
         if self.files_per_batch is None:
             return reader
         return reader.option("maxFilesPerTrigger", self.files_per_batch)
@@ -90,7 +96,7 @@ class Source:
 
 def read_lookup(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a lookup table from Parquet if the path ends so, else from CSV with a header."""
-    reader = configure(spark).read
+    reader = on_utc(spark).read
     if path.rstrip("/").endswith(".parquet"):
         return reader.schema(schema).parquet(path)
     # With a null marker that no table holds, a quoted empty field stays empty text.

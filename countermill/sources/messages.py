@@ -82,12 +82,13 @@ def _variant_fields(text: Column) -> Column:
     # The parser stops after the first JSON value. Inside an array that goes on with the
     # message's own hash, anything that trails the value comes to light.
     seal = F.xxhash64(text)
-    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.format_string(",%d]", seal)))
-    untyped = ", ".join(f"{name}: variant" for name in _MESSAGE.names)
-    return F.when(
-        F.try_variant_get(parsed, "$[1]", "bigint") == seal,
-        F.try_variant_get(parsed, "$[0]", f"struct<{untyped}>"),
+    untyped = ", ".join(f"{name}: variant" for name in (*_MESSAGE.names, "seal"))
+    parsed = F.from_json(
+        F.concat(F.lit("["), text, F.format_string(',{"seal":%d}]', seal)),
+        f"array<struct<{untyped}>>",
+        {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"},
     )
+    return F.when(F.get(parsed, 1)["seal"].try_cast("bigint") == seal, F.get(parsed, 0))
 
 
 def _fits(field: StructField) -> str:

@@ -14,10 +14,6 @@ from countermill.sources.files import read_lookup
 
 log = logging.getLogger(__name__)
 
-# Translated formulas become part of the query plan, which limits their number. Larger catalogues
-# are joined to the counters instead, by ``operators.sparse_kpis``.
-MAX_FORMULAS = 5_000
-
 _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
 
@@ -124,8 +120,5 @@ def _usable(sheet: DataFrame, text: str, status: str, per_window: bool) -> list[
 
 
 def _fetch(definitions: DataFrame, *order: str) -> list[Row]:
-    """All definitions in order. Too many of them are an error; none is ever left out."""
-    rows = definitions.orderBy(*order).limit(MAX_FORMULAS + 1).collect()
-    if len(rows) > MAX_FORMULAS:
-        raise ValueError(f"more than {MAX_FORMULAS} formulas; evaluate them with sparse_kpis")
-    return rows
+    """All definitions in order. They become part of a query plan, so they are needed here."""
+    return definitions.coalesce(1).sortWithinPartitions(*order).collect()

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import lru_cache
+from pathlib import PurePosixPath
+from urllib.parse import unquote
 from uuid import uuid4
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 from countermill.session import is_local, setting
@@ -52,6 +57,24 @@ class SharedPath:
         names = (status.getPath().getName() for status in system.listStatus(path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def sizes(self) -> dict[str, int]:
+        """The length in bytes of each of the folder's entries; none if it is missing."""
+        system, path = self._resolve()
+        statuses = system.listStatus(path) if system.exists(path) else []
+        return {status.getPath().getName(): status.getLen() for status in statuses}
+
+    def files(self) -> list[str]:
+        """The paths, from this folder on, of all files below it that are not hidden."""
+        if not self.exists():
+            return []
+        listing = self.spark.read.load(self.uri, "binaryFile", recursiveFileLookup=True)
+        return [SharedPath(self.spark, unquote(uri)).below(self) for uri in listing.inputFiles()]
+
+    def below(self, folder: SharedPath) -> str:
+        """What leads to this path from a folder above it; both must be absolute."""
+        own, above = (re.sub(r"^\w+:(//[^/]*)?", "", path.uri) for path in (self, folder))
+        return str(PurePosixPath(own).relative_to(above))
+
     def make_folder(self) -> SharedPath:
         system, path = self._resolve()
         system.mkdirs(path)
@@ -87,8 +110,14 @@ class SharedPath:
         draft.move_to(self)
 
     def _resolve(self):
-        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+        path_class, configuration = _hadoop(self.spark.sparkContext)
+        path = path_class(self.uri)
+        return path.getFileSystem(configuration), path
+
+
+@lru_cache(maxsize=1)
+def _hadoop(context: SparkContext) -> tuple:
+    return getattr(context._jvm, "org.apache.hadoop.fs.Path"), context._jsc.hadoopConfiguration()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> SharedPath:
@@ -123,8 +152,16 @@ class Scratch:
         return self
 
     def __exit__(self, *error: object) -> None:
-        for folder in self._folders:
-            system, path = folder._resolve()
+        self.clear()
+
+    def adopt(self, folder: SharedPath) -> None:
+        """Take charge of a working folder that the caller has just made."""
+        self._folders.append(folder)
+
+    def clear(self) -> None:
+        """Remove the folders made so far."""
+        while self._folders:
+            system, path = self._folders.pop()._resolve()
             system.delete(path, True)
             system.cancelDeleteOnExit(path)
 

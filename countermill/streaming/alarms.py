@@ -4,16 +4,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countermill.operators import counters
-from countermill.operators.keyed import join_on
+from countermill.operators.keyed import counted_greatest
 from countermill.operators.points import finite_limits, measured, with_limits
 from countermill.operators.sequences import daily_runs, whole_runs
 from countermill.schemas import KPI_LIMITS, KPI_SERIES
 from countermill.sinks.batch import Batch
-from countermill.sinks.table import Table
+from countermill.sinks.history import History
+from countermill.sinks.lookup import LOG_DATE
+from countermill.sinks.versions import VersionedTable
 from countermill.sources.files import Source, read_lookup
+from countermill.storage import Scratch
 from countermill.streaming.feeds import kpi_feed
 from countermill.streaming.runner import Job, StreamOptions, start_batches
 
+_SERIES_DAY = (*KPI_SERIES, "run_date")
+_SERIES_CLEARING = (*KPI_SERIES, "cleared_date")
+
 
 def start_alarms(
     spark: SparkSession,
@@ -26,61 +32,75 @@ def start_alarms(
     """Keep a table of alarms: runs of at least ``min_points`` points outside a KPI's limits.
 
     Late and restated records revise or withdraw alarms. A batch looks again only at the points of
-    the days that it touches. Other days enter through their stored runs, and only for series that
-    are in trouble.
+    the days that it touches. Breaches are filed under the day on which they cleared, open ones
+    apart, so earlier days are read only as far back as a breach that the batch can change began.
     """
     options = options.named("alarms")
     feed, bounds = kpi_feed(spark, source, table), read_lookup(spark, limits, KPI_LIMITS)
-    series_day = (*KPI_SERIES, "run_date")
 
     def select(records: DataFrame) -> DataFrame:
-        limited = measured(records.join(finite_limits(bounds), "kpi_id", "left_semi"))
-        run_date = F.to_date("event_time").alias("run_date")
-        return limited.select(*KPI_SERIES, "event_time", "arrived_at", "value", run_date)
-
-    def runs_of(records: DataFrame) -> DataFrame:
-        points = counters.last_arrived(records, [*KPI_SERIES, "event_time"], "value")
-        measures = [
-            F.slice(F.sort_array(F.collect_list("event_time")), 1, min_points).alias("first_times"),
-            F.count("*").alias("n_points"),
-            F.min("value").alias("min_value"),
-            F.max("value").alias("max_value"),
-        ]
-        return daily_runs(with_limits(points, bounds), KPI_SERIES, "breaches", measures)
-
-    records = select(feed.accepted)
-    alarm_schema = _alarms(runs_of(records), min_points).schema
-    alarms = Table.create(spark, table, alarm_schema, key=[*KPI_SERIES, "started_at"])
-    runs = alarms.companion(
-        f"{options.writer}_runs", runs_of(records).schema, ["run_date"], [*series_day, "run_start"]
+        return _limited(records, bounds)
+
+    kept = _condense(select(feed.accepted))
+    pieces = _daily_runs(kept, bounds, min_points)
+    history, own = History(spark, table, options.writer, kept.schema), f"{table}_{options.writer}"
+    runs = VersionedTable(spark, f"{own}_runs", pieces.schema, ["run_date"], _SERIES_DAY)
+    schema = _breaches(pieces, min_points).schema
+    alarms, breaches = (
+        VersionedTable(spark, name, schema, ["cleared_date"], _SERIES_CLEARING)
+        for name in (table, f"{own}_breaches")
     )
-    history = alarms.companion(f"{options.writer}_records", records.schema, ["run_date"])
 
     def handle(received: DataFrame, batch: Batch) -> None:
-        received, whole_days = history.accumulate(received, batch, series_day)
-        runs.upsert(runs_of(whole_days), batch, groups=received.select(*series_day))
-        series = _troubled_series(with_limits(received, bounds), alarms.read())
-        alarms.upsert(_alarms(runs.matching(series), min_points), batch, groups=series)
+        received = history.add(received, batch, _condense)
+        points = history.with_earlier(received, batch, _SERIES_DAY)
+        runs.upsert(_daily_runs(points, bounds, min_points), batch, received.select(*_SERIES_DAY))
 
-    return start_batches(feed, options, select, handle, [alarms, runs, history])
+        series = received.select(*KPI_SERIES)
+        first_day = F.lit(received.agg(F.min("run_date")).first()[0]).cast("date")
+        changeable = F.isnull(LOG_DATE) | (F.col(LOG_DATE) >= first_day)
+        with Scratch() as scratch:
+            old = scratch.store(breaches.matching(series, batch, changeable))
+            since = old.agg(F.least(F.to_date(F.min("started_at")), first_day)).first()[0]
+            after = Batch(batch.writer, batch.version + 1)
+            found = _breaches(runs.matching(series, after, F.col(LOG_DATE) >= since), min_points)
+            new = scratch.store(found.withColumn(LOG_DATE, found.cleared_date).where(changeable))
+            groups = old.select(*_SERIES_CLEARING)
+            breaches.upsert(new, batch, groups)
+            alarms.upsert(new.where(F.col("n_points") >= min_points), batch, groups)
 
+    return start_batches(feed, options, select, handle, [alarms, breaches, runs])
 
-def _troubled_series(received: DataFrame, alarms: DataFrame) -> DataFrame:
-    """The series whose alarms the records can change: by a breach, or by falling into an alarm."""
-    news = received.groupBy(*KPI_SERIES).agg(
-        F.max("breaches").alias("breaches"), F.min("event_time").alias("earliest")
-    )
-    latest_alarms = alarms.groupBy(*KPI_SERIES).agg(
-        F.max(F.isnull("cleared_at")).alias("is_open"), F.max("cleared_at").alias("cleared_at")
-    )
-    return (
-        join_on(news, latest_alarms, KPI_SERIES, "left")
-        .where("breaches OR is_open OR earliest <= cleared_at")
-        .select(*KPI_SERIES)
-    )
+
+def find_alarms(records: DataFrame, limits: DataFrame, min_points: int = 3) -> DataFrame:
+    """The alarms that the job ends up with for these records, in one batch."""
+    runs = _daily_runs(_limited(records, limits), limits, min_points)
+    return _breaches(runs, min_points).where(F.col("n_points") >= min_points)
+
+
+def _limited(records: DataFrame, limits: DataFrame) -> DataFrame:
+    limited = measured(records.join(finite_limits(limits), "kpi_id", "left_semi"))
+    run_date = F.to_date("event_time").alias("run_date")
+    return limited.select(*KPI_SERIES, "event_time", "arrived_at", "value", run_date)
+
+
+def _condense(records: DataFrame) -> DataFrame:
+    return counted_greatest(records, [*_SERIES_DAY, "event_time"], ["arrived_at", "value"])
+
+
+def _daily_runs(records: DataFrame, limits: DataFrame, min_points: int) -> DataFrame:
+    points = counters.last_arrived(records, [*KPI_SERIES, "event_time"], "value")
+    measures = [
+        F.slice(F.sort_array(F.collect_list("event_time")), 1, min_points).alias("first_times"),
+        F.count("*").alias("n_points"),
+        F.min("value").alias("min_value"),
+        F.max("value").alias("max_value"),
+    ]
+    return daily_runs(with_limits(points, limits), KPI_SERIES, "breaches", measures)
 
 
-def _alarms(runs: DataFrame, min_points: int) -> DataFrame:
+def _breaches(runs: DataFrame, min_points: int) -> DataFrame:
+    """Whole runs of points outside the limits, also those that are too short for an alarm."""
     first_times = F.sort_array(F.flatten(F.collect_list("first_times")))
     measures = [
         F.get(first_times, min_points - 1).alias("raised_at"),
@@ -90,7 +110,7 @@ def _alarms(runs: DataFrame, min_points: int) -> DataFrame:
     ]
     return (
         whole_runs(runs, KPI_SERIES, "breaches", measures)
-        .where(F.col("breaches") & (F.col("n_points") >= min_points))
+        .where("breaches")
         .selectExpr(
             *KPI_SERIES,
             "run_start AS started_at",
@@ -99,5 +119,6 @@ def _alarms(runs: DataFrame, min_points: int) -> DataFrame:
             "n_points",
             "min_value",
             "max_value",
+            "date(run_end) AS cleared_date",
         )
     )

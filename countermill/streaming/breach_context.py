@@ -14,6 +14,7 @@ from countermill.operators.keyed import broadcast_if_small
 from countermill.operators.points import measured, with_limits
 from countermill.schemas import KPI_LIMITS, layout
 from countermill.sinks.batch import Batch
+from countermill.sinks.history import History
 from countermill.sinks.table import Table
 from countermill.sources.files import Source, read_lookup
 from countermill.streaming.feeds import Feed, counter_feed, kpi_feed
@@ -21,7 +22,7 @@ from countermill.streaming.runner import Job, StreamOptions, start_batches, star
 
 BREACH_CONTEXT = layout("""
     ne_id string, object_name string, kpi_id bigint, breach_time timestamp, value double,
-    counter_id bigint, reading_time timestamp, counter_value int, slice_date date
+    counter_id bigint, reading_time timestamp, counter_value int, slice_no bigint, slice_date date
 """)
 
 _SLICE = ["ne_id", "object_name", "slice_date", "slice_no"]
@@ -45,13 +46,14 @@ def start_breach_context(
     judged = with_limits(measured(records.accepted), read_lookup(spark, limits, KPI_LIMITS))
     sides = _sliced(judged.where("breaches"), timed(with_values(readings.accepted)), look_back)
     stored = Table.create(spark, table, BREACH_CONTEXT, ["slice_date"])
-    history = stored.companion(f"{options.writer}_sides", sides.schema, ["slice_date"])
+    history = History(spark, table, options.writer, _without_copies(sides).schema)
 
     def handle(received: DataFrame, batch: Batch) -> None:
-        received, slices = history.accumulate(received, batch, _SLICE)
+        received = history.add(received, batch, _without_copies)
+        slices = history.with_earlier(received, batch, _SLICE)
         stored.append_new(_matches(slices, look_back), batch, stored.schema.names, near=received)
 
-    job = start_batches(Feed(sides), options, lambda rows: rows, handle, [stored, history])
+    job = start_batches(Feed(sides), options, lambda rows: rows, handle, [stored])
     quarantines = [
         *start_quarantine(records, options, "kpi_quarantine"),
         *start_quarantine(readings, options, "counter_quarantine"),
@@ -59,6 +61,10 @@ def start_breach_context(
     return Job(job.name, [*job.queries, *quarantines])
 
 
+def _without_copies(sides: DataFrame) -> DataFrame:
+    return sides.groupBy(*sides.columns).agg(F.count("*").alias("n_inputs"))
+
+
 def _sliced(breaches: DataFrame, readings: DataFrame, look_back: int) -> DataFrame:
     """Both sides as one stream, in which a breach has a ``kpi_id`` and a reading a counter."""
     place = ("ne_id", "object_name", "event_time")
@@ -87,4 +93,4 @@ def _matches(sides: DataFrame, look_back: int) -> DataFrame:
     near_breach = readings.join(broadcast_if_small(troubled), _SLICE, "left_semi")
     age = F.unix_seconds("breach_time") - F.unix_seconds("reading_time")
     joined = breaches.distinct().join(near_breach.distinct(), _SLICE)
-    return joined.where(age.between(0, look_back)).drop("slice_no")
+    return joined.where(age.between(0, look_back))

@@ -6,10 +6,13 @@ from pyspark.sql import functions as F
 from countermill.functions.times import exact_date, timed
 from countermill.operators import counters
 from countermill.operators.keyed import greatest_by
-from countermill.schemas import COUNTER_FILE, OBJECT_COUNTER, OBJECT_MINUTE
+from countermill.schemas import COUNTER_FILE, NETWORK, OBJECT_COUNTER, OBJECT_MINUTE
 from countermill.sinks.batch import Batch
+from countermill.sinks.lookup import LOG_DATE
 from countermill.sinks.table import Table
+from countermill.sinks.versions import VersionedTable
 from countermill.sources.files import Source
+from countermill.storage import Scratch
 from countermill.streaming.feeds import counter_feed
 from countermill.streaming.runner import Job, StreamOptions, start_batches
 
@@ -48,7 +51,7 @@ def start_minute_values(
         return counters.minute_readings(counters.with_values(readings))
 
     key = (*OBJECT_MINUTE, "counter_id")
-    stored = Table.create(spark, table, select(feed.accepted).schema, ["ne_date"], key)
+    stored = VersionedTable(spark, table, select(feed.accepted).schema, ["ne_date"], key)
 
     def handle(readings: DataFrame, batch: Batch) -> None:
         stored.merge(readings, batch, counters.latest_values)
@@ -73,10 +76,10 @@ def start_last_values(
             "CAST(NULL AS TIMESTAMP) AS previous_arrival",
         )
 
-    stored = Table.create(spark, table, select(feed.accepted).schema)
+    stored = VersionedTable(spark, table, select(feed.accepted).schema, NETWORK, OBJECT_COUNTER)
 
     def handle(readings: DataFrame, batch: Batch) -> None:
-        stored.rewrite(batch, lambda snapshot: _last_two(snapshot.unionByName(readings)))
+        stored.merge(readings, batch, _last_two)
 
     return start_batches(feed, options.named("snapshot"), select, handle, [stored])
 
@@ -110,7 +113,8 @@ def start_element_sessions(
 
     Readings are reduced to spans, one per element and slice of the clock as long as the gap. No
     session can break inside a span, so even the busiest element brings only a few rows per day,
-    which are then joined with its stored sessions.
+    which are then joined with its stored sessions. A session is filed under ``next_date``, the day
+    on which the next one begins, so a batch reads only the latest sessions and those near its own.
     """
     feed = counter_feed(spark, source, table)
     gap = 60 * gap_minutes
@@ -120,11 +124,17 @@ def start_element_sessions(
             "ne_id", "event_time AS first_seen", "event_time AS last_seen", "1L AS n_readings"
         )
 
-    stored = Table.create(spark, table, _sessions(select(feed.accepted), gap).schema)
+    schema = _sessions(_spans(select(feed.accepted), gap), gap).schema
+    stored = VersionedTable(spark, table, schema, ["next_date"], ["ne_id", "next_date"])
 
     def handle(readings: DataFrame, batch: Batch) -> None:
-        spans = _spans(readings, gap)
-        stored.rewrite(batch, lambda old: _sessions(old.select(*spans.columns).union(spans), gap))
+        with Scratch() as scratch:
+            spans = scratch.store(_spans(readings, gap))
+            first_day = spans.agg(F.to_date(F.min("first_seen"))).first()[0]
+            days = F.isnull(LOG_DATE) | (F.col(LOG_DATE) >= F.lit(first_day))
+            old = scratch.store(stored.matching(spans.select("ne_id"), batch, days))
+            sessions = _sessions(spans.unionByName(old.drop("next_date")), gap)
+            stored.upsert(sessions, batch, groups=old.select(*stored.group))
 
     return start_batches(feed, options.named("sessions"), select, handle, [stored])
 
@@ -139,18 +149,24 @@ def _extent() -> list[Column]:
 
 def _spans(spans: DataFrame, gap: int) -> DataFrame:
     clock_slice = F.floor(F.unix_seconds("first_seen") / gap).alias("clock_slice")
-    return spans.groupBy("ne_id", clock_slice).agg(*_extent()).drop("clock_slice")
+    unknown = F.lit(None).cast("bigint").alias("silence_before_seconds")
+    return spans.groupBy("ne_id", clock_slice).agg(*_extent(), unknown).drop("clock_slice")
 
 
 def _sessions(spans: DataFrame, gap: int) -> DataFrame:
-    """Join spans, which may overlap, wherever no more than ``gap`` seconds lie between them."""
+    """Join spans, which may overlap, wherever no more than ``gap`` seconds lie between them.
+
+    An element's first span keeps the silence that is known to precede it.
+    """
     in_order = Window.partitionBy("ne_id").orderBy("first_seen")
     seen_before = F.max("last_seen").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     silence = F.unix_seconds("first_seen") - F.unix_seconds(seen_before)
+    known_silence = F.coalesce(F.max("outage"), F.max("silence_before_seconds"))
     return (
         spans.withColumn("outage", F.when(silence > gap, silence))
         .withColumn("session_no", F.count("outage").over(in_order))
         .groupBy("ne_id", "session_no")
-        .agg(*_extent(), F.max("outage").alias("silence_before_seconds"))
+        .agg(*_extent(), known_silence.alias("silence_before_seconds"))
+        .withColumn("next_date", F.to_date(F.lead("first_seen").over(in_order)))
         .drop("session_no")
     )

@@ -13,6 +13,7 @@ from countermill.operators.points import current_records
 from countermill.schemas import ARRIVAL, KPI_KEY, KPI_PARTITION, KPI_TABLE, layout
 from countermill.sinks.batch import Batch
 from countermill.sinks.table import Table, kpi_table
+from countermill.sinks.versions import VersionedTable
 from countermill.sources.files import Source
 from countermill.streaming.feeds import kpi_feed
 from countermill.streaming.runner import Job, StreamOptions, start_batches
@@ -34,11 +35,12 @@ def start_kpi_loader(
 ) -> Job:
     """Append every record to the KPI table exactly once, and log each batch in a table.
 
-    The log is the companion table ``<table>_<writer>_log``.
+    The table may be one that other tools made and keep using; the loader only adds files and
+    partitions to it. The log is the table ``<table>_<writer>_log``.
     """
     options = options.named(WRITER)
     feed, kpis = kpi_feed(spark, source, table), kpi_table(spark, table)
-    load_log = kpis.companion(f"{options.writer}_log", LOAD_LOG)
+    load_log = Table.create(spark, f"{table}_{options.writer}_log", LOAD_LOG)
 
     def handle(records: DataFrame, batch: Batch) -> None:
         started = time.monotonic()
@@ -58,7 +60,7 @@ def start_kpi_upserts(
 ) -> Job:
     """Keep one current record per KPI, object and minute, partitioned like the KPI table."""
     feed = kpi_feed(spark, source, table)
-    stored = Table.create(spark, table, DELIVERED_KPIS, KPI_PARTITION, KPI_KEY)
+    stored = VersionedTable(spark, table, DELIVERED_KPIS, KPI_PARTITION, KPI_KEY)
 
     def handle(records: DataFrame, batch: Batch) -> None:
         stored.merge(records, batch, current_records)

@@ -1,20 +1,25 @@
-"""What all streaming jobs share: checkpoint, trigger, quarantine, console copy and compaction."""
+"""What all streaming jobs share: checkpoint, trigger, quarantine, console copy and upkeep."""
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from countermill.maintenance.compaction import compact
-from countermill.session import setting
+from countermill.schemas import KPI_PARTITION
+from countermill.session import setting, tuned
 from countermill.sinks.batch import Batch
+from countermill.sinks.log import before_batch, of_batch
+from countermill.sinks.lookup import LOG_DATE
 from countermill.sinks.table import Table
+from countermill.sinks.versions import VersionedTable
 from countermill.sources import verdicts
-from countermill.storage import cached
+from countermill.storage import SharedPath, cached
 from countermill.streaming.feeds import Feed
 from countermill.streaming.topics import Topic
 
@@ -22,6 +27,7 @@ LANDING = "landing"
 
 Transform = Callable[[DataFrame], DataFrame]
 Handler = Callable[[DataFrame, Batch], None]
+Output = Table | VersionedTable
 
 
 @dataclass(frozen=True)
@@ -33,17 +39,20 @@ class StreamOptions:
         trigger: the time between batches, such as ``"1 minute"``. Without one, the job works off
             what has arrived and ends.
         console: whether to print what each batch wrote.
-        compact_every: after how many batches the job merges the small files that it wrote.
+        compact_every: after how many batches the job merges its small files and folds the days
+            that have settled. It never does that to a KPI table, which others may be writing.
+        fold_at_end: whether a job that ends moves all its versions into its ordinary table.
         writer: the name under which the job writes, to tell two jobs of one kind apart that share
             a table. It must stay the same for the life of the table.
-        report_landing: whether Spark's progress reports say, under ``LANDING``, when the oldest
-            and the newest counter or KPI file of each batch landed.
+        report_landing: whether Spark's progress reports say, under ``LANDING``, which counter
+            or KPI files each batch read, and when the oldest and the newest of them landed.
     """
 
     checkpoint: str
     trigger: str | None = None
     console: bool = False
     compact_every: int | None = 50
+    fold_at_end: bool = False
     writer: str | None = None
     report_landing: bool = False
 
@@ -58,6 +67,7 @@ class Job:
 
     name: str
     queries: Sequence[StreamingQuery]
+    to_fold: Sequence[VersionedTable] = ()
 
     def wait(self) -> None:
         """Block until the job has ended. If a query fails, stop the others and raise its error."""
@@ -82,10 +92,26 @@ def wait_for_all(*jobs: Job) -> None:
     finally:
         for job in running:
             job.stop()
+    for job in jobs:
+        for table in job.to_fold:
+            table.fold(job.name)
+
+
+def require_finished(spark: SparkSession, checkpoint: str) -> None:
+    """Raise unless the stream with this checkpoint has finished every batch that it began."""
+    begun, finished = (
+        set((SharedPath(spark, checkpoint) / log).names()) for log in ("offsets", "commits")
+    )
+    if begun and max(begun, key=int) not in finished:
+        raise RuntimeError(f"the job of {checkpoint} is amid a batch; let it finish first")
 
 
 def start_batches(
-    feed: Feed, options: StreamOptions, select: Transform, handle: Handler, tables: Sequence[Table]
+    feed: Feed,
+    options: StreamOptions,
+    select: Transform,
+    handle: Handler,
+    tables: Sequence[Output],
 ) -> Job:
     """Hand the feed's accepted rows to ``handle`` batch by batch, after the row-wise ``select``.
 
@@ -95,7 +121,7 @@ def start_batches(
     feed = _observed(feed, options)
     quarantine = feed.quarantine
     if quarantine is None:
-        return Job(options.writer, [_start(select(feed.rows), options, handle, tables)])
+        return _job(options, [_start(select(feed.rows), options, handle, tables)], tables)
 
     def handle_checked(checked: DataFrame, batch: Batch) -> None:
         with cached(checked):
@@ -103,7 +129,7 @@ def start_batches(
             handle(select(verdicts.accepted(checked)), batch)
 
     query = _start(feed.rows, options, handle_checked, [*tables, quarantine.table])
-    return Job(options.writer, [query])
+    return _job(options, [query], tables)
 
 
 def start_aggregation(
@@ -112,7 +138,7 @@ def start_aggregation(
     aggregate: Transform,
     output_mode: str,
     handle: Handler,
-    sink: Table | Topic,
+    sink: Output | Topic,
 ) -> Job:
     """Let ``handle`` write a streaming aggregation of the feed's accepted rows to the sink.
 
@@ -120,16 +146,15 @@ def start_aggregation(
     """
 
     def handle_once(rows: DataFrame, batch: Batch) -> None:
-        if sink.has(batch):
-            # Spark saves a batch's state only while its rows are computed.
+        if not isinstance(sink, VersionedTable) and sink.has(batch):
+            # Spark saves a batch's state only while its rows are computed, which the sink skips.
             rows.write.format("noop").mode("append").save()
-        else:
-            handle(rows, batch)
+        handle(rows, batch)
 
     aggregated = aggregate(_observed(feed, options).accepted)
-    tables = [sink] if isinstance(sink, Table) else []
+    tables = [sink] if isinstance(sink, Output) else []
     query = _start(aggregated, options, handle_once, tables, output_mode)
-    return Job(options.writer, [query, *start_quarantine(feed, options)])
+    return _job(options, [query, *start_quarantine(feed, options)], tables)
 
 
 def start_quarantine(
@@ -148,28 +173,54 @@ def start_quarantine(
     return [_start(feed.rows, own, keep_rejected, [quarantine.table])]
 
 
+def _job(
+    options: StreamOptions, queries: Sequence[StreamingQuery], tables: Sequence[Output]
+) -> Job:
+    versioned = [table for table in tables[:1] if isinstance(table, VersionedTable)]
+    return Job(options.writer, queries, versioned if options.fold_at_end else ())
+
+
+def _identify(spark: SparkSession, options: StreamOptions, number: int) -> Batch:
+    """A batch is known by the time at which Spark first planned it, which a replay keeps.
+
+    Its number would not do, because numbers start again with a new checkpoint.
+    """
+    plan = (SharedPath(spark, options.checkpoint) / "offsets" / str(number)).read_text()
+    planned_ms = json.loads(plan.splitlines()[1])["batchTimestampMs"]
+    return Batch(options.writer, 1000 * planned_ms, number)
+
+
+def _keep_up(output: Output, batch: Batch) -> None:
+    """Merge a table's small files, or fold all its days but those that the batch has written."""
+    if isinstance(output, Table):
+        if output.partition_by and output.partition_by != list(KPI_PARTITION):
+            compact(output)
+    elif output.table.partition_by != list(KPI_PARTITION):
+        days = output.log.table.partitions()
+        written = days.where(of_batch(batch)).select(LOG_DATE)
+        settled = days.where(before_batch(batch)).select(LOG_DATE).subtract(written).dropna()
+        due = F.col(LOG_DATE).isin([day for (day,) in settled.collect()])
+        output.fold(batch.writer, due | F.isnull(LOG_DATE), batch)
+
+
 def _observed(feed: Feed, options: StreamOptions) -> Feed:
     if not options.report_landing or "landed_at" not in feed.rows.columns:
         return feed
     landed = F.unix_millis("landed_at")
     metrics = F.min(landed).alias("oldest_ms"), F.max(landed).alias("newest_ms")
-    return replace(feed, rows=feed.rows.observe(LANDING, *metrics))
+    files = F.to_json(F.collect_set("file")).alias("files")
+    return replace(feed, rows=feed.rows.observe(LANDING, *metrics, files))
 
 
 def _start(
     stream: DataFrame,
     options: StreamOptions,
     handle: Handler,
-    tables: Sequence[Table],
+    tables: Sequence[Output],
     output_mode: str = "append",
 ) -> StreamingQuery:
-    context = stream.sparkSession.sparkContext
-
     def on_batch(rows: DataFrame, number: int) -> None:
-        # Numbers start again with a new checkpoint. The query id, which lives in the checkpoint,
-        # keeps such batches from being taken for replays.
-        query_id = context.getLocalProperty("sql.streaming.queryId")
-        batch = Batch(options.writer, f"{query_id[:8]}-{number}", number)
+        batch = _identify(stream.sparkSession, options, number)
         # Stateful streams turn adaptive execution off. Only their state needs that, and the
         # handler's joins and writes rely on it to split hot keys.
         with setting(rows.sparkSession, "spark.sql.adaptive.enabled", "true"):
@@ -178,13 +229,14 @@ def _start(
             tables[0].written_by(batch).show(truncate=False)
         if options.compact_every and (number + 1) % options.compact_every == 0:
             for table in tables:
-                compact(table, writer=options.writer)
+                _keep_up(table, batch)
 
     when = {"processingTime": options.trigger} if options.trigger else {"availableNow": True}
-    return (
-        stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", options.checkpoint)
-        .trigger(**when)
-        .foreachBatch(on_batch)
-        .start()
-    )
+    with tuned(stream.sparkSession):
+        return (
+            stream.writeStream.outputMode(output_mode)
+            .option("checkpointLocation", options.checkpoint)
+            .trigger(**when)
+            .foreachBatch(on_batch)
+            .start()
+        )

@@ -7,7 +7,7 @@ a window and never add versions up.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from countermill.operators.keyed import aggregate_by
+from countermill.operators.keyed import aggregate_by, counted_greatest
 from countermill.operators.kpis import message_kpis, message_versions
 from countermill.schemas import (
     MESSAGE_BODY,
@@ -18,7 +18,9 @@ from countermill.schemas import (
     WINDOW,
 )
 from countermill.sinks.batch import Batch
-from countermill.sinks.table import Table, kpi_table
+from countermill.sinks.history import History
+from countermill.sinks.table import Table
+from countermill.sinks.versions import VersionedTable, kpi_versions
 from countermill.sources.sheets import read_sheet, window_formulas
 from countermill.streaming.feeds import message_feed
 from countermill.streaming.runner import Job, StreamOptions, start_batches
@@ -31,15 +33,20 @@ def start_window_kpis(
     """Second stage: keep the KPI table current with every per-window formula per object."""
     options = options.named("window")
     feed, formulas = message_feed(spark, topic, table), window_formulas(read_sheet(spark, sheet))
-    kpis = kpi_table(spark, table)
-    schema = message_versions(feed.accepted).schema
-    history = kpis.companion(f"{options.writer}_messages", schema, ["ne_date"])
+
+    def condense(versions: DataFrame) -> DataFrame:
+        order = (*MESSAGE_ORDER, *STATISTIC_COLUMNS)
+        return counted_greatest(versions, [*OBJECT_MINUTE, "counter_id"], order)
+
+    kpis, kept = kpi_versions(spark, table), condense(message_versions(feed.accepted))
+    history = History(spark, table, options.writer, kept.schema)
 
     def handle(received: DataFrame, batch: Batch) -> None:
-        received, versions = history.accumulate(received, batch, OBJECT_MINUTE)
+        received = history.add(received, batch, condense)
+        versions = history.with_earlier(received, batch, OBJECT_MINUTE)
         kpis.upsert(message_kpis(versions, formulas), batch, groups=received.select(*OBJECT_MINUTE))
 
-    return start_batches(feed, options, message_versions, handle, [kpis, history])
+    return start_batches(feed, options, message_versions, handle, [kpis])
 
 
 def start_message_decoding(
@@ -74,7 +81,7 @@ def start_latest_statistics(
         merged = aggregate_by(versions, key, newest, F.sum("n_messages").alias("n_messages"))
         return merged.select(*key, "newest.*", "n_messages")
 
-    stored = Table.create(spark, table, select(feed.accepted).schema, ["window_date"], key)
+    stored = VersionedTable(spark, table, select(feed.accepted).schema, ["window_date"], key)
 
     def handle(received: DataFrame, batch: Batch) -> None:
         stored.merge(received, batch, combine)

@@ -5,7 +5,7 @@ import pytest
 from countermill.cli import COMMANDS, main
 from countermill.schemas import COUNTER_FILE
 from countermill.sinks.export import read_export
-from countermill.sinks.table import Table
+from countermill.sinks.versions import VersionedTable
 from tests.support import csv_line, failing, reading, rows_of
 
 
@@ -26,19 +26,19 @@ def test_every_command_has_help(command, capsys):
 def test_from_counter_files_to_export_and_summary(work, sheet, minute_command):
     table, outbox = ["--table", work.table("kpis")], work.place("outbox")
     main(minute_command)
+    main(["close-days", *table, "--checkpoint", work.place("checkpoint"), "--before", "2024-02-28"])
     main(["compact", *table])
     main(["export", *table, "--sheet", sheet, "--day", "2024-02-27", "--output", outbox])
     main(["age-out", *table, "--before", "2024-02-28"])
-    main(["drop-days", "--table", work.table("kpis_minute_readings"), "--before", "2024-02-28"])
 
     exported = read_export(work.spark, outbox, "2024-02-27")
     assert rows_of(exported, "kpi_id", "formula_counters") == [(10, "1,2"), (20, "1,2")]
     assert rows_of(work.result("kpis_daily"), "kpi_id", "avg_value") == [(10, 4.0), (20, 0.0)]
-    assert work.result("kpis").isEmpty() and work.result("kpis_minute_readings").isEmpty()
+    assert work.result("kpis").isEmpty() and work.result("kpis_minute_history").isEmpty()
 
 
 def test_a_failed_stream_fails_the_command(minute_command):
-    with failing(Table, "upsert"):
+    with failing(VersionedTable, "upsert"):
         main(minute_command)
 
 

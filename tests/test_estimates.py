@@ -75,6 +75,14 @@ def test_forecast_beats_repeating_yesterday(spark, sample):
     assert len(errors) >= 500 and forecast_error < baseline_error
 
 
+def test_forecast_learns_from_all_its_history(spark):
+    start = at("2024-03-01")
+    days = {age: 50 if age <= 14 else 10 for age in range(1, 61)}
+    rows = [reading(str(start - timedelta(days=age)), 1, value) for age, value in days.items()]
+    result = hourly_forecast(frame(spark, COUNTER_READINGS, rows), start, 1, half_life_days=365)
+    assert rows_of(result, "hour_start", "forecast")[0] == (start, 10.0)
+
+
 def test_forecast_ignores_the_future_a_spike_and_odd_rows(spark):
     start = at("2024-03-01")
     hours = [str(start + timedelta(hours=n)) for n in range(-72, 24)]

@@ -1,5 +1,7 @@
 """Both ways of evaluating formulas, against Python's arithmetic."""
 
+from datetime import timedelta
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -9,11 +11,12 @@ from countermill.functions.formulas import FormulaError, inputs_of, translate
 from countermill.functions.packed import register_formula_functions
 from countermill.operators.counters import MAX_PIVOTED_INPUTS
 from countermill.operators.encodings import evaluate_sets
+from countermill.operators.formula_history import edit_in_force, formula_versions, versioned_kpis
 from countermill.operators.kpis import evaluate, minute_kpis
 from countermill.plans.minute_kpis import formula_eval_script
-from countermill.schemas import COUNTER_READINGS, COUNTER_SETS
+from countermill.schemas import COUNTER_READINGS, COUNTER_SETS, FORMULA_EDITS, FORMULA_SHEET
 from countermill.sources import sheets
-from tests.support import frame, reading, rows_of, write_archive
+from tests.support import at, frame, reading, rows_of, write_archive
 
 COUNTERS = {"1": 7.0, "2": -2.5, "3": 0.0, "100": 4.0}
 PACKED = "# 1^7 # 2^-2.5 # 3^0 # 100^4 #"
@@ -117,7 +120,22 @@ def test_unusable_formulas_are_reported_and_left_out(work, caplog):
     assert "Edit 6 is malformed" in caplog.text
 
 
-def test_a_sheet_too_large_to_translate_is_an_error(spark, sheet, monkeypatch):
-    monkeypatch.setattr(sheets, "MAX_FORMULAS", 1)
-    with pytest.raises(ValueError, match="more than 1 formulas"):
-        sheets.minute_formulas(sheets.read_sheet(spark, sheet))
+def test_sheets_and_change_logs_of_any_size(spark):
+    ids, deep = range(6000), f"{'(-' * 300}1 * 2.5{')' * 300}"
+    rows = [{"kpi_id": str(n), "raw_formula": f"1 + {n}.0" if n else deep} for n in ids]
+    formulas = sheets.minute_formulas(frame(spark, FORMULA_SHEET, rows))
+    readings = frame(spark, COUNTER_READINGS, [reading("2024-02-27", 1, 2)])
+    values = rows_of(minute_kpis(readings, formulas), "kpi_id", "value")
+    assert values == [(n, 2.0 + n if n else 5.0) for n in ids]
+
+    times = [at("2024-02-26") + timedelta(minutes=n) for n in ids]
+    log = [row | {"edit_id": n, "kpi_id": 7, "valid_from": times[n]} for n, row in enumerate(rows)]
+    versions = formula_versions([], sheets.formula_edits(frame(spark, FORMULA_EDITS, log)))
+    edit_id = edit_in_force(versions, F.lit(at("2024-02-27")))
+    assert rows_of(versioned_kpis(readings, versions), "value", edit_id) == [(1442.0, 1440)]
+
+
+def test_nested_functions_do_not_multiply_their_operands(spark):
+    text = f"{'Math.round(Math.max(3, 9 || ' * 13}1 / 100{'))' * 13}"
+    assert len(translate(1, None, text).sql) < 10_000
+    assert translated_values(spark, [text]) == [2.0]

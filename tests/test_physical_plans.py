@@ -9,6 +9,7 @@ from countermill import storage
 from countermill.plans.catalogue import plans
 from countermill.schemas import KPI_RECORDS, OBJECT_MINUTE
 from countermill.sinks.batch import Batch
+from countermill.sinks.lookup import Lookup
 from countermill.sinks.table import kpi_table
 from tests.support import frame, record
 
@@ -20,6 +21,7 @@ SHUFFLES = {
     "counter_completeness": 1,
     "kpi_nrt_element_level": 2,
     "kpi_busy_hour": 2,
+    "counter_sets_unpack": 0,
     "formula_eval_packed": 0,
     "preagg_message_audit": 0,
 }
@@ -67,12 +69,23 @@ def test_readers_and_lookups_list_only_the_partitions_that_they_need(work, expla
 
     request = work.result("kpis").where((F.col("kpi_id") == 7) & (F.col("ne_date") == "2024-02-28"))
     keys = frame(work.spark, KPI_RECORDS, records[2:3]).select(*OBJECT_MINUTE, "kpi_id")
-    for rows in (request, kpis.matching(keys)):
+    for rows in (request, Lookup(keys).matching(kpis.read())):
         (location,) = re.findall(r"Location: \w+ \[(.+)\]", explain(rows))
-        assert re.search(r"ne_date=2024-02-28/kpi_id=7/segment=[\w.]+$", location)
+        assert re.search(r"ne_date=2024-02-28/kpi_id=7$", location)
 
 
 def test_scratch_rows_go_to_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     files = storage.materialize(spark.range(3)).inputFiles()
     assert files and all(shared.removeprefix("file:") in file for file in files)
+
+
+def test_reading_leaves_the_session_as_it_is(spark, awkward_archive):
+    session = spark.newSession()
+    session.conf.set("spark.sql.session.timeZone", "Etc/UTC")
+    before = session.conf.getAll
+    plans()["kpi_nrt"](session, awkward_archive)
+    assert session.conf.getAll == before
+    session.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    with pytest.raises(ValueError, match="timeZone"):
+        plans()["kpi_nrt"](session, awkward_archive)

@@ -4,15 +4,19 @@ import json
 import time
 from dataclasses import replace
 
+import pytest
+
 from countermill.plans import kpi_loading, window_kpis
 from countermill.schemas import COUNTER_FILE, COUNTER_READINGS, KPI_FILE, KPI_RECORDS
 from countermill.session import setting
 from countermill.sinks.table import Table
+from countermill.sinks.versions import VersionedTable
 from countermill.sources.files import Source
 from countermill.streaming import loader, runner, second_stage, windows
 from countermill.streaming.alarms import start_alarms
 from countermill.streaming.health import run_monitored_kpis
 from countermill.streaming.minute_kpis import start_minute_kpis
+from countermill.streaming.statistics import start_window_statistics
 from countermill.streaming.topics import FolderTopic, KafkaTopic, from_kafka_records, open_topic
 from tests.support import (
     assert_same_rows,
@@ -40,10 +44,10 @@ def test_a_running_job_takes_up_new_files_and_replaces_their_minutes(work, sheet
     try:
         write_counters(inbox / "first.csv", reading(NOON, 1, 6))
         job.queries[0].processAllAvailable()
-        assert rows_of(work.result("kpis"), "kpi_id", "value") == [(10, 6.0), (20, None)]
+        assert rows_of(work.result("kpis_current"), "kpi_id", "value") == [(10, 6.0), (20, None)]
         write_counters(inbox / "second.csv", reading(NOON, 2, -3))
         job.queries[0].processAllAvailable()
-        assert rows_of(work.result("kpis"), "kpi_id", "value") == [(10, 3.0), (20, -2.0)]
+        assert rows_of(work.result("kpis_current"), "kpi_id", "value") == [(10, 3.0), (20, -2.0)]
     finally:
         job.stop()
 
@@ -163,10 +167,10 @@ def test_open_windows_survive_a_crash_between_the_write_and_the_checkpoint(work,
     source, options = Source(str(inbox), "parquet"), replace(work.options(), compact_every=1)
 
     def run():
-        windows.start_window_statistics(work.spark, source, work.table("windows"), options).wait()
+        start_window_statistics(work.spark, source, work.table("windows"), options).wait()
 
     land(inbox, COUNTER_READINGS, [reading(NOON, 1, 5)])
-    with failing(runner, "compact"):
+    with failing(runner, "_keep_up"):
         run()
     land(inbox, COUNTER_READINGS, [reading(NOON, 1, 7)])
     run()
@@ -208,7 +212,7 @@ def test_health_records_show_backlog_delay_and_late_rows(work, sheet, inbox):
 
     health = work.result("kpis_health").where("input_rows = 1")
     assert rows_of(health, "job", "batch_no", "backlog_files", "dropped_late_rows") == [
-        (job, number, 3 - number, int((job, number) == ("closed", 3)))
+        (job, number, 4 - number, int((job, number) == ("closed", 3)))
         for job in ("closed", "minute")
         for number in range(4)
     ]
@@ -224,6 +228,49 @@ def test_health_records_account_for_every_reading(spark, tmp_path):
     assert rows_of(health.groupBy("job").sum("input_rows")) == [("closed", 2), ("minute", 2)]
 
 
+def test_health_records_count_late_readings_one_by_one(spark, tmp_path):
+    readings = [reading("2024-02-27 13:00", 1, 1), *[reading(NOON, 1, 1, "2024-02-28")] * 10]
+    archive = write_archive(tmp_path, counter_readings=readings)
+    health = window_kpis.stream_health_monitor(spark, archive)
+    assert rows_of(health.groupBy().sum("dropped_late_rows")) == [(10,)]
+    assert window_kpis.counter_late_readings(spark, archive).count() == 10
+
+
+def test_batches_before_a_failure_are_recorded(work, sheet, inbox):
+    for _ in range(2):
+        land(inbox, COUNTER_READINGS, [reading(NOON, 1, 1)])
+    source = Source(str(inbox), "parquet", files_per_batch=1)
+    with failing(VersionedTable, "upsert", lambda _table, _rows, batch: batch.number == 1):
+        run_monitored_kpis(work.spark, source, sheet, work.table("kpis"), work.options())
+    assert rows_of(work.result("kpis_health").where("job = 'minute'"), "batch_no") == [(0,)]
+
+
+@pytest.mark.parametrize(
+    "plan",
+    [
+        window_kpis.counter_preagg_stream,
+        window_kpis.counter_preagg_watermark,
+        window_kpis.kpi_closed_windows_stream,
+        window_kpis.kpi_two_stage_topic,
+        window_kpis.sightings_window_stream,
+    ],
+)
+def test_times_before_1970_get_their_windows(spark, tmp_path, plan):
+    readings = [reading(time, 1, 1) for time in ("1969-07-20 20:15", "1969-07-21 03:00")]
+    archive = write_archive(
+        tmp_path,
+        counter_readings=readings,
+        counter_lines=[{"line": csv_line(COUNTER_FILE, row)} for row in readings],
+        sightings=[{"event_time": row["arrived_at"]} for row in readings],
+        formula_sheet=[{"kpi_id": "1", "formula": "SUM(Counter_1)"}],
+    )
+    result = plan(spark, archive)
+    if "ne_date" in result.columns:
+        assert rows_of(result, "ne_date", "ne_hour", "ne_minute")[0] == ("1969-07-20", 20, 15)
+    else:
+        assert rows_of(result, "window_start")[0] == (at("1969-07-20 20:15"),)
+
+
 def test_kafka_addresses_and_records(spark):
     assert open_topic(spark, "kafka://a:1,b:2/stats") == KafkaTopic(spark, "a:1,b:2", "stats")
     records = spark.sql(

@@ -1,27 +1,41 @@
 """Tables: replays, several writers, compaction, ageing and repair, also when interrupted."""
 
+import os
+import time
 from datetime import date
+from pathlib import Path
 
+import pyarrow.dataset as ds
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from countermill.maintenance import backfill, late_repair
-from countermill.maintenance.compaction import compact, data_files
+from countermill.maintenance import backfill
+from countermill.maintenance.compaction import compact
 from countermill.maintenance.retention import age_out, daily_history
 from countermill.plans.kpi_loading import kpi_table_compaction
-from countermill.schemas import COUNTER_READINGS, KPI_RECORDS, layout
+from countermill.schemas import (
+    COUNTER_READINGS,
+    KPI_FILE,
+    KPI_PARTITION,
+    KPI_RECORDS,
+    KPI_TABLE,
+    layout,
+)
 from countermill.sinks.batch import Batch
-from countermill.sinks.export import export_kpis
-from countermill.sinks.segments import Segments
+from countermill.sinks.export import export_kpis, read_export
+from countermill.sinks.log import BatchLog
 from countermill.sinks.table import Table, kpi_table
+from countermill.sinks.versions import VersionedTable, kpi_versions
 from countermill.sources.files import Source
 from countermill.sources.sheets import Edit, minute_formulas, read_sheet
+from countermill.storage import SharedPath
 from countermill.streaming.loader import start_kpi_loader
-from countermill.streaming.windows import statistics_table
+from countermill.streaming.statistics import WindowStatistics
 from tests.support import (
-    assert_matches_sql,
     assert_same_rows,
     at,
+    csv_line,
     failing,
     frame,
     query,
@@ -33,9 +47,18 @@ from tests.support import (
 SCHEMA = layout("id int, amount int, day string")
 
 
+def amounts(spark, name: str) -> VersionedTable:
+    return VersionedTable(spark, name, SCHEMA, ["day"], ["day", "id"])
+
+
+@pytest.fixture
+def versioned(work) -> VersionedTable:
+    return amounts(work.spark, work.table("amounts"))
+
+
 @pytest.fixture
-def table(work) -> Table:
-    return Table.create(work.spark, work.table("amounts"), SCHEMA, ["day"], ["day", "id"])
+def table(versioned) -> Table:
+    return versioned.table
 
 
 @pytest.fixture
@@ -43,133 +66,180 @@ def rows(spark):
     return lambda *values: frame(spark, SCHEMA, [dict(zip(SCHEMA.names, row)) for row in values])
 
 
-def content(table: Table) -> list[tuple]:
-    return rows_of(table.spark.table(table.name))
+def content(table: Table | VersionedTable) -> list[tuple]:
+    return rows_of(table.read())
 
 
-def files(table: Table, condition: str) -> list[tuple]:
-    return rows_of(table.segments.stored().where(condition), "_metadata.file_path")
+def files(table: Table, condition: str = "true") -> list[tuple]:
+    return rows_of(table.read().where(condition).select("_metadata.file_path").distinct())
 
 
-@pytest.mark.parametrize("broadcast_bytes", [0, 1000])
-def test_a_replayed_batch_changes_nothing(table, rows, monkeypatch, broadcast_bytes):
-    monkeypatch.setattr("countermill.operators.keyed.MAX_BROADCAST_BYTES", broadcast_bytes)
-    first, second = Batch("job"), Batch("job")
-    table.upsert(rows((1, 10, "mon"), (None, 10, None)), first)
-    table.upsert(rows((None, 20, None)), second)
-    table.upsert(rows((1, 10, "mon"), (None, 10, None)), first)
-    assert content(table) == [(1, 10, "mon"), (None, 20, None)]
+def into_partition(text: str):
+    return lambda _, target: text in target.uri and "_staging" not in target.uri
 
 
-def test_writers_leave_each_other_alone_under_equal_keys(table, rows):
-    table.upsert(rows((1, 10, "mon")), Batch("one"))
-    table.append(rows((1, 20, "mon")), Batch("two"))
-    table.upsert(rows((1, 11, "mon")), Batch("one"))
-    table.replace_partitions(rows((1, 30, "mon")), Batch("three"))
-    compact(table)
-    table.upsert(rows((1, 12, "mon")), Batch("one"))
-    assert content(table) == [(1, 12, "mon"), (1, 20, "mon"), (1, 30, "mon")]
+@pytest.mark.parametrize("broadcast_bytes", [0, 1000])
+def test_a_replayed_batch_changes_nothing(versioned, rows, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr("countermill.operators.keyed.MAX_BROADCAST_BYTES", broadcast_bytes)
 
+    def add_up(both):
+        return both.groupBy("day", "id").agg(F.sum("amount").alias("amount"))
 
-def test_a_group_can_lose_all_its_rows(table, rows):
-    table.upsert(rows((1, 10, "mon"), (2, 10, "mon"), (1, 10, "tue")), Batch("job"))
-    table.upsert(rows(), Batch("job"), groups=rows((0, 0, "mon")).select("day"))
-    assert content(table) == [(1, 10, "tue")]
+    first, second = Batch("job"), Batch("job")
+    versioned.merge(rows((1, 10, "mon"), (None, 10, None)), first, add_up)
+    for _ in range(2):
+        versioned.merge(rows((None, 20, None)), second, add_up)
+    versioned.merge(rows((1, 10, "mon"), (None, 10, None)), first, add_up)
+    assert content(versioned) == [(1, 10, "mon"), (None, 30, None)]
+
+
+def test_writers_leave_each_other_alone_under_equal_keys(versioned, table, rows):
+    versioned.upsert(rows((1, 10, "mon")), Batch("one"))
+    versioned.fold("one")
+    rows((1, 40, "mon")).write.insertInto(table.name)
+    for amount in (29, 30):
+        table.append(rows((1, 20, "mon")), Batch("two"))
+        table.replace(rows((1, amount, "mon")), Batch("three"), rows((0, 0, "mon")).select("day"))
     compact(table)
-    assert rows_of(table.segments.stored(), *SCHEMA.names) == [(1, 10, "tue")]
+    versioned.upsert(rows((1, 12, "mon")), Batch("one"))
+    expected = [(1, amount, "mon") for amount in (12, 20, 20, 30, 40)]
+    assert content(versioned) == expected
+    versioned.fold("one")
+    assert content(table) == expected
+
+
+def test_a_group_can_lose_all_its_rows(versioned, table, rows):
+    versioned.upsert(rows((1, 10, "mon"), (1, 10, "tue")), Batch("job"))
+    versioned.fold("job")
+    untouched = files(table, "day = 'tue'")
+    versioned.upsert(rows(), Batch("job"), groups=rows((1, 0, "mon")).select("day", "id"))
+    assert content(versioned) == [(1, 10, "tue")]
+    versioned.fold("job")
+    assert files(table) == untouched and versioned.log.table.read().isEmpty()
+
+
+@pytest.mark.parametrize(("owner", "step"), [(DataFrameWriter, "parquet"), (BatchLog, "drop")])
+def test_an_interrupted_fold_can_be_rerun(versioned, table, rows, owner, step):
+    versioned.upsert(rows((1, 10, "mon"), (2, 10, "mon")), Batch("job"))
+    versioned.fold("job")
+    table.append(rows((1, 99, "mon")), Batch("other"))
+    versioned.upsert(rows((1, 11, "mon"), (3, 11, "tue")), Batch("job"))
+    expected = [(1, 11, "mon"), (1, 99, "mon"), (2, 10, "mon"), (3, 11, "tue")]
+    with failing(owner, step):
+        versioned.fold("job")
+    assert content(versioned) == expected
+    versioned.fold("job")
+    plain = ds.dataset(table.folder.uri.removeprefix("file:"), partitioning="hive").to_table()
+    assert content(table) == sorted(tuple(row.values()) for row in plain.to_pylist()) == expected
 
 
 def test_rows_of_wildly_wrong_clocks_are_found_again(work):
-    statistics = statistics_table(work.spark, work.table("statistics"))
+    statistics = WindowStatistics(work.spark, work.table("statistics")).windows
     windows = work.spark.sql(
         """SELECT timestamp(text) AS window_start, date(text) AS window_date
         FROM VALUES ('0001-01-01'), ('1582-10-10 12:00'), ('9999-12-31 23:45') AS clocks(text)"""
     )
     for n_values in (1, 2):
         statistics.upsert(windows.withColumn("n_values", F.lit(n_values)), Batch("job"))
-    assert rows_of(statistics.read(), "n_values") == [(2,)] * 3
-
+        statistics.fold("job")
+    assert rows_of(statistics.matching(windows, Batch("job")), "n_values") == [(2,)] * 3
+
+
+def test_a_new_session_without_a_metastore_finds_the_rows_again(work, versioned, rows):
+    def reopened(suffix: str) -> VersionedTable:
+        database = work.database + suffix
+        work.spark.sql(f"CREATE DATABASE {database} LOCATION ?", [work.place("tables")])
+        return amounts(work.spark, f"{database}.amounts")
+
+    day = "ü" * 300
+    versioned.upsert(rows((1, 10, day), (2, 10, "gone")), Batch("job"))
+    versioned.fold("job")
+    versioned.upsert(rows((1, 11, day)), Batch("job"))
+    again = reopened("_again")
+    assert content(again) == [(1, 11, day), (2, 10, "gone")]
+
+    again.upsert(rows((1, 12, day)), Batch("job"), groups=rows((2, 0, "gone")).select("day", "id"))
+    again.fold("job")
+    later = reopened("_later")
+    assert content(later.table) == [(1, 12, day)] and later.log.table.read().isEmpty()
+
+
+@pytest.mark.parametrize(
+    "definition",
+    [
+        "TABLE {} (id INT, day STRING) USING parquet PARTITIONED BY (day)",
+        "TABLE {} (id INT, amount INT, day STRING) USING parquet",
+        "TABLE {} (id INT, amount INT, day STRING) USING json PARTITIONED BY (day)",
+        "VIEW {} AS SELECT 1 AS id, 1 AS amount, 'mon' AS day",
+    ],
+)
+def test_other_layouts_are_refused(work, definition):
+    work.spark.sql("CREATE " + definition.format(work.table("theirs")))
+    with pytest.raises(ValueError, match="other columns or partitions|not a Parquet table"):
+        Table.create(work.spark, work.table("theirs"), SCHEMA, ["day"])
 
-def test_a_new_session_without_a_metastore_finds_the_rows_again(work, table, rows):
-    table.upsert(rows((1, 10, "mon")), Batch("job"))
-    table.upsert(rows((1, 11, "mon")), Batch("job"))
-    work.spark.sql(f"CREATE DATABASE {work.database}_again LOCATION ?", [work.place("tables")])
-    name = f"{work.database}_again.amounts"
-    again = Table.create(work.spark, name, SCHEMA, ["day"], ["day", "id"])
-    assert content(again) == [(1, 11, "mon")]
 
-    compact(again)
-    work.spark.sql(f"CREATE DATABASE {work.database}_later LOCATION ?", [work.place("tables")])
-    assert content(Table.open(work.spark, f"{work.database}_later.amounts")) == [(1, 11, "mon")]
+def test_the_loader_appends_exactly_once_to_a_table_of_another_tool(work, inbox, tmp_path):
+    spark, name = work.spark, work.table("theirs")
+    spark.sql(
+        f"CREATE TABLE {name} ({KPI_TABLE.toDDL()}) USING parquet"
+        f" PARTITIONED BY ({', '.join(KPI_PARTITION)}) LOCATION '{tmp_path}/their table'"
+    )
+    spark.sql(
+        f"ALTER TABLE {name} ADD PARTITION (core_id = 1, vendor_id = 11, ne_type_id = 101,"
+        f" ne_date = '2024-02-27', kpi_id = 7) LOCATION '{tmp_path}/elsewhere'"
+    )
+    records = [record("2024-02-27", kpi_id, 1.0) for kpi_id in (7, 7, 8, 9)]
+    frame(spark, KPI_TABLE, records[:1]).write.insertInto(name)
+    their_files = spark.table(name).inputFiles()
+    records.append(record("2024-02-27", 7, 1.0, ne_date="x" * 300))
+    (inbox / "kpis.csv").write_text("\n".join(csv_line(KPI_FILE, row) for row in records))
+
+    def load():
+        start_kpi_loader(spark, Source(str(inbox)), name, work.options()).wait()
+
+    with failing(SharedPath, "move_to", into_partition("kpi_id=8")):
+        load()
+    with failing(Table, "append", lambda table, *_: table.name.endswith("_log")):
+        load()
+    load()
+    (inbox / "old.csv").write_text(csv_line(KPI_FILE, records[0]))
+    os.utime(inbox / "old.csv", (0, time.time() - 30 * 86_400))
+    for _ in range(2):
+        load()
+    assert rows_of(spark.table(name)) == rows_of(frame(spark, KPI_TABLE, records + records[:2]))
+    assert set(their_files) < set(spark.table(name).inputFiles())
+    assert spark.sql(f"SHOW PARTITIONS {name}").count() == 4
 
 
-def test_foreign_tables_and_other_layouts_are_refused(work, table):
-    with pytest.raises(ValueError, match="other columns"):
-        Table.create(work.spark, table.name, layout("id int"))
-    work.spark.sql(f"CREATE TABLE {work.table('theirs')} (id INT) USING parquet")
-    with pytest.raises(ValueError, match="not made by this library"):
-        Table.create(work.spark, work.table("theirs"), layout("id int"))
+def test_a_writer_keeps_only_its_last_staging_folder(table, rows):
+    for _ in range(3):
+        table.append(rows((1, 10, "mon")), Batch("job"))
+    assert len(list(Path(table.folder.uri.removeprefix("file:"), "_staging").iterdir())) == 1
 
 
-@pytest.mark.parametrize("step", ["finish", "drop"])
-def test_an_interrupted_compaction_can_be_rerun(table, rows, step):
-    for _ in range(2):
-        table.append(rows((1, 10, "it's 50%+${x}/="), (1, 10, None)), Batch("job"))
+@pytest.mark.parametrize(("owner", "step"), [(DataFrameWriter, "parquet"), (Table, "drop")])
+def test_an_interrupted_compaction_can_be_rerun(table, rows, owner, step):
+    for batch in (Batch("job"), Batch("job")):
+        table.append(rows((1, 10, "it's 50%+${x}/="), (1, 10, None), (1, 10, "x" * 300)), batch)
     before = content(table)
-    with failing(Segments, step):
+    with failing(owner, step):
         compact(table)
     compact(table)
+    table.append(rows((1, 10, None)), batch)
     assert content(table) == before
-    assert data_files(table).count() == 2
-
-
-def test_of_two_overlapping_compactions_one_gives_way(table, rows, monkeypatch):
-    for _ in range(2):
-        table.append(rows((1, 10, "mon")), Batch("job"))
-    write = Segments.write
-
-    def write_and_be_overtaken(*arguments):
-        monkeypatch.undo()
-        write(*arguments)
-        compact(table)
-
-    monkeypatch.setattr(Segments, "write", write_and_be_overtaken)
-    with pytest.raises(RuntimeError, match="another job"):
-        compact(table)
-    assert content(table) == [(1, 10, "mon")] * 2 and data_files(table).count() == 1
+    assert len(files(table)) == 3
 
 
-def test_compaction_spreads_a_large_partition_of_copies_over_several_files(spark, table):
+def test_compaction_spreads_copies_over_several_files_and_then_leaves_them(spark, table):
     copies = spark.range(4000, numPartitions=8).selectExpr("1 AS id", "1 AS amount", "'mon' AS day")
     table.append(copies, Batch("job"))
-    size = data_files(table).agg(F.sum("file_size")).first()[0]
+    size = sum(table.location(("mon",)).sizes().values())
     compact(table, target_bytes=size // 4)
-    assert 1 < data_files(table).count() <= 5
-    assert table.read().count() == 4000
-
-
-def test_a_large_file_is_rewritten_only_when_much_of_it_was_replaced(spark, table, rows):
-    many = spark.range(50_000, numPartitions=1).selectExpr("id", "hash(id) AS amount", "'mon' day")
-    table.upsert(many, Batch("job"))
-    large_file = files(table, "id = 9")
-    for number in range(5):
-        table.upsert(rows((number, 0, "mon")), Batch("job"))
-        if number in (2, 4):
-            compact(table, target_bytes=100_000)
-    assert files(table, "id = 9") == large_file and data_files(table).count() == 3
-    assert rows_of(table.read().where("id < 5"), "amount") == [(0,)] * 5
-
-    table.upsert(many.where("id >= 25000"), Batch("job"))
-    compact(table, target_bytes=100_000)
-    assert table.segments.stored().count() == table.read().count() == 50_000
-
-
-def test_the_next_batch_clears_up_after_an_interrupted_one(table, rows):
-    table.upsert(rows((1, 10, "mon"), (2, 10, "mon")), Batch("job"))
-    with failing(Segments, "finish"):
-        table.upsert(rows((1, 11, "mon"), (3, 11, "tue")), Batch("job"))
-    table.upsert(rows((2, 12, "mon")), Batch("job"))
-    assert content(table) == [(1, 10, "mon"), (2, 12, "mon")]
+    compacted = files(table)
+    assert 1 < len(compacted) <= 5 and table.read().count() == 4000
+    compact(table, target_bytes=size // 8)
+    assert files(table) == compacted
 
 
 def test_compaction_leaves_one_file_per_partition_and_all_rows(spark, awkward_archive):
@@ -184,13 +254,13 @@ def test_compaction_leaves_one_file_per_partition_and_all_rows(spark, awkward_ar
     assert max(rows_of(result, "files_before")) > (1,)
 
 
-@pytest.mark.parametrize("step", ["finish", "drop"])
+@pytest.mark.parametrize("step", ["append", "drop"])
 def test_interrupted_and_repeated_ageing_summarises_each_row_once(work, step):
     kpis = kpi_table(work.spark, work.table("kpis"))
     records = [record(f"2024-02-{day}", 7, value) for day, value in [(27, 1), (27, 3), (28, 5)]]
     kpis.append(frame(work.spark, KPI_RECORDS, records), Batch("loader"))
     recent_files = files(kpis, "ne_date = '2024-02-28'")
-    with failing(Segments, step, lambda segments, *_: segments.name == kpis.name):
+    with failing(Table, step):
         age_out(kpis, date(2024, 2, 28))
     for _ in range(2):
         age_out(kpis, date(2024, 2, 28))
@@ -200,34 +270,24 @@ def test_interrupted_and_repeated_ageing_summarises_each_row_once(work, step):
 
 
 def test_backfill_and_edits_rewrite_only_their_partitions_and_can_be_rerun(work, sheet):
-    spark, kpis = work.spark, kpi_table(work.spark, work.table("kpis"))
+    spark, kpis = work.spark, kpi_versions(work.spark, work.table("kpis"))
     formulas = minute_formulas(read_sheet(spark, sheet))
     early = [reading("2024-02-27", 1, 6), reading("2024-02-28", 1, 6)]
     readings = frame(spark, COUNTER_READINGS, [*early, reading("2024-02-28", 2, 2, "2024-03-01")])
     backfill.backfill_days(frame(spark, COUNTER_READINGS, early), formulas, kpis)
-    first_day = files(kpis, "ne_date = '2024-02-27'")
+    first_day = files(kpis.table, "ne_date = '2024-02-27'")
 
     for _ in range(2):
         backfill.backfill_days(readings, formulas, kpis, at("2024-03-01"))
-    totals = files(kpis, "kpi_id = 10")
+    totals = files(kpis.table, "kpi_id = 10")
     retirement = Edit(1, at("2024-02-28"), 20, None)
     for _ in range(2):
         backfill.apply_formula_edits(readings, formulas, [retirement], kpis)
 
     stored = rows_of(kpis.read(), "ne_date", "kpi_id", "value")
     assert stored == [("2024-02-27", 10, 6.0), ("2024-02-27", 20, None), ("2024-02-28", 10, 8.0)]
-    assert files(kpis, "ne_date = '2024-02-27'") == first_day
-    assert files(kpis, "kpi_id = 10") == totals
-
-
-def test_repaired_statistics_equal_those_without_a_lateness_limit(work):
-    readings = work.read("counter_readings")
-    statistics = statistics_table(work.spark, work.table("statistics"))
-    late_repair.rebuild_statistics(readings, statistics)
-    source = work.backlog("counter_readings")
-    assert not late_repair.repair_table(work.spark, source, statistics.name).isEmpty()
-    assert late_repair.repair_table(work.spark, source, statistics.name).isEmpty()
-    assert_matches_sql(statistics.read(), work.folder, "counter_window_stats")
+    assert files(kpis.table, "ne_date = '2024-02-27'") == first_day
+    assert files(kpis.table, "kpi_id = 10") == totals
 
 
 def test_the_loader_takes_in_the_last_export_unchanged(work):
@@ -240,3 +300,12 @@ def test_the_loader_takes_in_the_last_export_unchanged(work):
     start_kpi_loader(work.spark, outbox, work.table("kpis"), work.options()).wait()
     loaded = work.result("kpis")
     assert rows_of(loaded) == rows_of(kpis, *loaded.columns)
+
+
+def test_an_export_reports_line_breaks_and_an_empty_one_replaces_the_last(work):
+    records = [record("2024-02-27", 7, 1.0, ne_id=name) for name in ("one", "two\nlines")]
+    kpis, outbox = frame(work.spark, KPI_RECORDS, records), work.place("outbox")
+    assert rows_of(export_kpis(kpis, outbox), "ne_id") == [("two\nlines",)]
+    assert rows_of(read_export(work.spark, outbox), "ne_id") == [("one",)]
+    export_kpis(kpis.limit(0), outbox)
+    assert read_export(work.spark, outbox).isEmpty()
