@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 from countermill.llm.tasks import DOC_KEY, doc_key, whole_text
 from countermill.operators.components import connected_components
 from countermill.operators.keyed import join_on
+from countermill.session import setting
 from countermill.storage import Scratch, materialize
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
-_SMALL_BUCKET = 16
+_SMALL_BUCKET, _FORMS_PER_SALT = 16, 128
 # Votes for four bits are summed in one number, 16 bits apart. The two limits keep each below 2^14.
 _LANES = 0x0001_0001_0001_0001
 _MAX_WEIGHT, _SEGMENT_WORDS = 8, 2047
@@ -73,6 +74,7 @@ def line_forms(docs: DataFrame, n_blocks: int) -> DataFrame:
     thousands of distinct words is the XOR of those of its segments, so that no sum overflows.
     """
     line = [*DOC_KEY, "row_no", "line_no", "form", "n_words"]
+    n_hashes = (n_blocks + 1) // 2
     # With each document in one partition, the wide rows of votes need no shuffle.
     words = (
         docs.select(*doc_key(), whole_text())
@@ -86,17 +88,21 @@ def line_forms(docs: DataFrame, n_blocks: int) -> DataFrame:
             *line,
             f"place DIV {_SEGMENT_WORDS} AS segment",
             f"bigint(least(octet_length(word), {_MAX_WEIGHT})) AS weight",
-            *(f"xxhash64(word, {block}) AS hash_{block}" for block in range(n_blocks)),
+            "xxhash64(word) AS hash_0",
         )
+        # Each 64-bit hash gives the bits of two blocks.
+        .withColumns({f"hash_{n}": F.xxhash64("hash_0", F.lit(n)) for n in range(1, n_hashes)})
     )
-    votes = words.groupBy(*line, "segment").agg(
-        F.expr(f"({2**14 - 1} - sum(weight) DIV 2) * {_LANES} AS head_start"),
-        *(
-            F.expr(f"sum((shiftright(hash_{block}, {n}) & {_LANES}) * weight) AS votes_{block}_{n}")
-            for block in range(n_blocks)
-            for n in range(8)
-        ),
-    )
+    sums = [
+        f"sum((shiftright(hash_{block // 2}, {block % 2 * 8 + n}) & {_LANES}) * weight)"
+        f" AS votes_{block}_{n}"
+        for block in range(n_blocks)
+        for n in range(8)
+    ]
+    head_start = f"({2**14 - 1} - sum(weight) DIV 2) * {_LANES} AS head_start"
+    # These sums cannot overflow, and checking them for it would cost more than adding them up.
+    with setting(docs.sparkSession, "spark.sql.ansi.enabled", "false"):
+        votes = words.groupBy(*line, "segment").agg(*map(F.expr, [head_start, *sums]))
 
     def majorities(block: int) -> str:
         """A lane's votes and head start reach 2^14 exactly if the votes are the majority."""
@@ -220,15 +226,32 @@ def _links_to_leaders(
 
 
 def _pairs_across_groups(members: DataFrame, groups: DataFrame, scratch: Scratch) -> DataFrame:
-    """The pairs of a bucket that could still join two groups. None lies within its main group."""
+    """The pairs of a bucket that could still join two groups. None lies within its main group.
+
+    A large bucket is salted, so that many tasks share the comparisons with its outsiders.
+    """
     grouped = scratch.store(_with_group(members, groups))
-    sizes = grouped.groupBy("bucket", "group").count()
-    main = sizes.groupBy("bucket").agg(F.expr("max(struct(count, group)).group AS group"))
-    outsiders = grouped.join(main, ["bucket", "group"], "left_anti").selectExpr(
-        "bucket", "form AS outsider", "group AS outside_group"
+    mixed = (
+        grouped.groupBy("bucket", "group")
+        .count()
+        .groupBy("bucket")
+        .agg(
+            F.expr("max(struct(count, group)).group AS main_group"),
+            F.expr(f"ceil(sum(count) / {_FORMS_PER_SALT}) AS n_salts"),
+            F.expr("count(*) AS n_groups"),
+        )
+        .where("n_groups > 1")
+    )
+    grouped = scratch.store(grouped.join(mixed, "bucket"))
+    outsiders = grouped.where("group != main_group").selectExpr(
+        "bucket",
+        "form AS outsider",
+        "group AS outside_group",
+        "explode(sequence(0, n_salts - 1)) AS salt",
     )
     return (
-        grouped.join(outsiders, "bucket")
+        grouped.withColumn("salt", F.pmod("form", "n_salts"))
+        .join(outsiders, ["bucket", "salt"])
         .where("group != outside_group")
         .selectExpr("greatest(form, outsider)", "least(form, outsider)")
         .toDF("form", "other")
