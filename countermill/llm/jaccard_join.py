@@ -9,13 +9,12 @@ of bounded size, near copies into the same ones, and two blocks that share a buc
 Each pair lies in one tile, which reports only a number of links and one link per text.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from countermill.llm.arrays import window_hashes
@@ -76,17 +75,16 @@ def similar_pairs(docs: DataFrame, settings: JaccardSettings = JaccardSettings()
     """
 
     def list_pairs(tile: pa.RecordBatch) -> Columns:
-        left, right, similarities = _verify(tile, settings)
-        return {"a": tile["node"].take(left), "b": tile["node"].take(right), "jaccard": similarities}
+        tile = tile.sort_by("node")
+        left, right, jaccard = _verify(tile, settings)
+        return {"a": tile["node"].take(left), "b": tile["node"].take(right), "jaccard": jaccard}
 
     with Scratch() as scratch:
         _, texts = _sign(docs, settings, scratch)
-        pairs = _on_tiles(docs, texts, settings, scratch, list_pairs, "a {0}, b {0}, jaccard double")
-        return materialize(
-            pairs.selectExpr("least(a, b).doc_id", "greatest(a, b).doc_id", "jaccard").toDF(
-                "doc_id", "other_id", "jaccard"
-            )
-        )
+        tiles = _pruned_tiles(docs, texts, settings, scratch)
+        pairs = map_groups(tiles, list_pairs, f"a {_NODE}, b {_NODE}, jaccard double")
+        ids = "least(a, b).doc_id AS doc_id", "greatest(a, b).doc_id AS other_id"
+        return materialize(pairs.selectExpr(*ids, "jaccard"))
 
 
 def _node() -> Column:
@@ -100,8 +98,9 @@ def _classify(docs: DataFrame, settings: JaccardSettings) -> DataFrame:
     with Scratch() as scratch:
         rows, texts = _sign(docs, settings, scratch)
         summarise = partial(_summarise_links, settings=settings)
+        tiles = _pruned_tiles(docs, texts, settings, scratch)
         links = scratch.store(
-            _on_tiles(docs, texts, settings, scratch, summarise, "node {0}, root {0}, n_links long")
+            map_groups(tiles, summarise, f"node {_NODE}, root {_NODE}, n_links long")
         )
         classes = (
             texts.join(links.groupBy("node").agg(F.sum("n_links").alias("n_links")), "node", "left")
@@ -112,7 +111,8 @@ def _classify(docs: DataFrame, settings: JaccardSettings) -> DataFrame:
                 "coalesce(n_links, 0) + n_copies - 1 AS n_links",
             )
         )
-        return materialize(rows.select("node", "node.digest").join(classes, "digest").drop("digest"))
+        classified = rows.select("node", "node.digest").join(classes, "digest")
+        return materialize(classified.drop("digest"))
 
 
 def _sign(
@@ -123,7 +123,7 @@ def _sign(
     def sign(batch: pa.RecordBatch) -> Columns:
         shingles, offsets = shingles_of(plain_words(batch["text"]), settings.shingle_words)
         signatures = signatures_of(shingles, offsets, settings.n_bands * settings.values_per_band)
-        packed = [row.tobytes() if size else None for row, size in zip(signatures, np.diff(offsets))]
+        packed = [row.tobytes() if n else None for row, n in zip(signatures, np.diff(offsets))]
         return {**carry(batch), "signature": packed}
 
     sized = docs.select(_node(), whole_text()).withColumn("n_bytes", F.octet_length("text"))
@@ -138,15 +138,10 @@ def _sign(
     return rows, scratch.store(texts.drop("digest"))
 
 
-def _on_tiles(
-    docs: DataFrame,
-    texts: DataFrame,
-    settings: JaccardSettings,
-    scratch: Scratch,
-    function: Callable[[pa.RecordBatch], Columns],
-    schema: str,
-) -> DataFrame:
-    """Prune each tile by its signatures, then apply a function to the texts that are left."""
+def _pruned_tiles(
+    docs: DataFrame, texts: DataFrame, settings: JaccardSettings, scratch: Scratch
+) -> GroupedData:
+    """Prune each tile by its signatures, and fetch only the texts that still have a pair."""
     visits = texts.join(_plan_visits(texts, settings, scratch), "route").selectExpr(
         "node", "n_copies", "signature", "block", "explode(visited) AS other"
     )
@@ -157,8 +152,7 @@ def _on_tiles(
         f"tile struct<low: long, high: long>, node {_NODE}, n_copies long, partners binary",
     )
     with_texts = hopeful.join(docs.select(_node(), whole_text()), "node")
-    groups = with_texts.dropDuplicates(["node", "tile"]).groupBy("tile")
-    return map_groups(groups, lambda tile: function(tile.sort_by("node")), schema.format(_NODE))
+    return with_texts.dropDuplicates(["node", "tile"]).groupBy("tile")
 
 
 def _plan_visits(texts: DataFrame, settings: JaccardSettings, scratch: Scratch) -> DataFrame:
@@ -166,17 +160,18 @@ def _plan_visits(texts: DataFrame, settings: JaccardSettings, scratch: Scratch)
 
     A text's block is a part of its largest bucket, which is where most of its near copies are too.
     """
-    band_bytes = 2 * settings.values_per_band
+    width = 2 * settings.values_per_band
     bands = (
         texts.where(F.isnotnull("signature"))
         .selectExpr("*", f"explode(sequence(0, {settings.n_bands - 1})) AS band")
         .selectExpr(
             "route",
             "n_bytes",
-            f"xxhash64(band, substring(signature, band * {band_bytes} + 1, {band_bytes})) AS bucket",
+            f"xxhash64(band, substring(signature, band * {width} + 1, {width})) AS bucket",
         )
     )
-    members = scratch.store(bands.join(bands.groupBy("bucket").count().where("count > 1"), "bucket"))
+    shared = bands.groupBy("bucket").count().where("count > 1")
+    members = scratch.store(bands.join(shared, "bucket"))
     homes = members.groupBy("route").agg(
         F.expr("max(struct(count, bucket)).bucket AS home"),
         F.max("n_bytes").alias("n_bytes"),
@@ -223,7 +218,7 @@ def _prune_tile(tile: pa.RecordBatch, settings: JaccardSettings) -> Columns:
 def _verify(
     tile: pa.RecordBatch, settings: JaccardSettings
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The two ends and the exact similarity of each pair that reaches the threshold."""
+    """In a tile sorted by node, the ends and similarity of each pair that reaches the threshold."""
     bitmaps, _ = utf8_bytes(tile["partners"])
     left, right = np.nonzero(np.unpackbits(bitmaps.reshape(len(tile), -1), axis=1))
     shingles = shingles_of(plain_words(tile["text"]), settings.shingle_words)
@@ -234,6 +229,7 @@ def _verify(
 
 def _summarise_links(tile: pa.RecordBatch, settings: JaccardSettings) -> Columns:
     """Per text, the rows that it is linked to and the first text that it is connected to."""
+    tile = tile.sort_by("node")
     left, right, _ = _verify(tile, settings)
     ends, partners = np.concatenate([left, right]), np.concatenate([right, left])
     n_links, roots = np.zeros(len(tile), np.int64), np.arange(len(tile))

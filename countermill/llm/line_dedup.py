@@ -139,7 +139,7 @@ def _rewrite(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
             "bigint(size(lines)) AS n_lines",
             "n_lines - size(staying) AS n_removed",
             "if(n_removed = 0, string(row.text),"
-            r" array_join(transform(sort_array(staying), line_no -> lines[line_no]), '\n')) AS text",
+            r" array_join(transform(sort_array(staying), n -> lines[n]), '\n')) AS text",
         )
     )
 
@@ -159,8 +159,8 @@ def _kept_lines(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
         groups = connected_components(groups.union(further_links), scratch)
 
         firsts = _with_group(forms, groups).groupBy("group").agg(F.min("first").alias("first"))
-        kept = firsts.select("first.*").groupBy(*DOC_KEY).agg(F.collect_list("line_no").alias("kept"))
-        return materialize(kept)
+        by_document = firsts.select("first.*").groupBy(*DOC_KEY)
+        return materialize(by_document.agg(F.collect_list("line_no").alias("kept")))
 
 
 def _spell(docs: DataFrame, forms: DataFrame) -> DataFrame:
@@ -211,7 +211,9 @@ def _links_to_leaders(
     found = []
     crowd = 1
     while True:
-        buckets = members.groupBy("bucket").agg(F.min("form").alias("other"), F.count("*").alias("n"))
+        buckets = members.groupBy("bucket").agg(
+            F.min("form").alias("other"), F.count("*").alias("n")
+        )
         pairs = members.join(buckets.where(F.col("n") > crowd), "bucket").where("form != other")
         found.append(scratch.store(_verify(pairs, spelled, similarity)))
         members = scratch.store(

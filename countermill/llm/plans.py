@@ -84,7 +84,11 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's toxicity, and whether its label was held out from training."""
     docs = read_table(spark, folder, "documents")
     return score_toxicity(docs, toxicity_model(docs, folder)).selectExpr(
-        "doc_id", f"{_HELD_OUT} AS held_out", "score", "int(score >= 0.5) AS predicted", "worst_word"
+        "doc_id",
+        f"{_HELD_OUT} AS held_out",
+        "score",
+        "int(score >= 0.5) AS predicted",
+        "worst_word",
     )
 
 

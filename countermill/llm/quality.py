@@ -229,9 +229,10 @@ def _count_bins(batch: pa.RecordBatch) -> Columns:
         own = batch.filter(pc.equal(batch["lang"], lang))
         weights = own["weight"].to_numpy()
         words = _bare(split_words(own["text"], alphabet_without(_WHITE_SPACE)))
+        chars = _char_histograms(own["text"])
         for kind, bins, counts in (
             ("word", words.vocabulary, np.bincount(words.ids, np.repeat(weights, words.counts))),
-            ("char", pa.array(map(str, range(_N_CLASSES))), weights @ _char_histograms(own["text"])),
+            ("char", pa.array(map(str, range(_N_CLASSES))), weights @ chars),
             ("total", pa.array(["words"]), [weights @ words.counts]),
         ):
             labels = {"lang": pa.repeat(lang, len(bins)), "kind": pa.repeat(kind, len(bins))}

@@ -74,7 +74,7 @@ def map_slices(
 def map_rows(
     rows: DataFrame, function: Callable[[Iterator[dict]], Iterator[dict]], schema: str
 ) -> DataFrame:
-    """Stream each partition through a generator of rows, for work on files. Absent keys are null."""
+    """Stream each partition through a generator of rows, in which absent columns are null."""
     arrow_schema = _prepare(rows.sparkSession, schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

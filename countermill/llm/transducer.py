@@ -3,7 +3,7 @@
 A state is the *pending* end of the text: what follows the last token boundary that no further
 input can move. BPE encodes the two sides of a boundary independently, so nothing before it
 matters. Each transition carries the number of tokens that its byte makes final. There are too many
-states to list, so a transition is compiled when it is first taken, as regular-expression engines do.
+states to list, so a transition is compiled when it is first taken, as in a lazy regex automaton.
 """
 
 import codecs
@@ -116,7 +116,7 @@ class CountingTransducer:
         return final, text[sum(map(len, final)) :].encode()
 
     def _merge(self, text: str) -> list[str]:
-        """BPE by its definition: join the best-scored pair, the leftmost on a tie, until none is."""
+        """BPE by its definition: keep joining the best-scored pair, the leftmost on a tie."""
         pieces = list(text)
         while candidates := [
             (-self._scores[joined], place)

@@ -44,7 +44,7 @@ def read_index(packages: DataFrame) -> DataFrame:
     """One row per indexed record: its ``url`` and ``timestamp``, and where it lies.
 
     ``start`` and ``length`` are bytes of the ``package`` itself. Null and repeated packages are
-    ignored. What cannot be read, be it a package, an index or a line, gives a row with an ``error``.
+    ignored. A damaged package, index or index line gives a row with an ``error``.
     """
 
     def read(rows: Iterator[dict]) -> Iterator[dict]:
@@ -66,7 +66,7 @@ def read_records(index: DataFrame, split_bytes: int = 16 * 1024 * 1024) -> DataF
     """One row per row of ``index``, with the record's headers and ``payload``.
 
     ``payload_bytes`` and ``payload_digest`` are computed from the bytes read. All three are null
-    for a revisit; see ``resolve_revisits``. A damaged record has an ``error`` and no fields.
+    for a revisit; see ``resolve_revisits``. A damaged record has only its ``url`` and an ``error``.
     """
 
     def read(rows: Iterator[dict]) -> Iterator[dict]:
@@ -78,7 +78,7 @@ def read_records(index: DataFrame, split_bytes: int = 16 * 1024 * 1024) -> DataF
                 for neighbours in _neighbours(entries):
                     yield from _read_range(file, neighbours)
 
-    ranges = index.select("package", "error", "start", "length")
+    ranges = index.select("package", "url", "error", "start", "length")
     splits = spread_by(ranges, "package", F.expr(f"start DIV {split_bytes}"))
     return map_rows(
         splits.sortWithinPartitions("package", "error", "start"),
@@ -171,6 +171,7 @@ def _read_range(file: pa.NativeFile, entries: list[dict]) -> Iterator[dict]:
     for entry in entries:
         place = entry["start"] - first
         try:
-            yield entry | parse_record(data[place : place + entry["length"]])
+            record = parse_record(data[place : place + entry["length"]])
+            yield entry | record | {"url": record["url"] or entry["url"]}
         except ValueError as error:
             yield entry | {"error": str(error)}

@@ -16,8 +16,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
-from countermill.llm.arrays import offsets_of
-
 N_CODE_POINTS = sys.maxunicode + 1
 
 
