@@ -10,7 +10,7 @@ from countermill.schemas import NETWORK, NETWORK_DAY
 from countermill.sinks.history import History
 from countermill.sinks.log import days_before
 from countermill.sinks.lookup import LOG_DATE
-from countermill.sinks.table import table_exists
+from countermill.sinks.table import read_existing, table_exists
 from countermill.sinks.versions import kpi_versions
 from countermill.streaming.minute_kpis import WRITER
 from countermill.streaming.runner import require_finished
@@ -60,7 +60,7 @@ def account_for_days(spark: SparkSession, table: str, writer: str = WRITER) -> D
         .selectExpr(*NETWORK_DAY, "n_inputs AS n_accepted", "0L AS n_diverted")
     )
     if table_exists(spark, f"{table}_{writer}_diverted"):
-        diverted = spark.table(f"{table}_{writer}_diverted")
+        diverted = read_existing(spark, f"{table}_{writer}_diverted")
         counts = counts.union(diverted.selectExpr(*NETWORK_DAY, "0L", "1L"))
     dates = F.lit([day for day, _ in closings]).cast("array<date>")
     closed_on = F.array_min(F.filter(dates, lambda day: day > exact_date(F.col("ne_date"))))

@@ -40,11 +40,12 @@ class BatchLog:
 
     def newest(self, chosen: Column) -> int | None:
         """The version of the latest batch among the chosen partitions, from the catalog."""
-        return self.table.partitions().where(chosen).coalesce(1).agg(F.max("batch")).first()[0]
+        return self.table.partitions().where(chosen).agg(F.max("batch")).first()[0]
 
     def drop(self, chosen: Column) -> None:
         """Drop partitions, the oldest first, so that an interruption uncovers no older version."""
-        self.table.drop(as_partitions(self.table.partitions().where(chosen).orderBy("batch")))
+        partitions = as_partitions(self.table.partitions().where(chosen))
+        self.table.drop(sorted(partitions, key=lambda partition: int(partition[1])))
 
 
 def of_batch(batch: Batch) -> Column:

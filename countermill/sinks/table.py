@@ -94,7 +94,7 @@ class Table:
             return text.cast(self.schema[name].dataType).alias(name)
 
         paths = self.spark.sql(f"SHOW PARTITIONS {quoted(self.name)}")
-        return paths.select(*map(value, self.partition_by))
+        return paths.coalesce(1).select(*map(value, self.partition_by))
 
     def location(self, partition: Partition) -> SharedPath | None:
         """The folder in which the catalog has a partition, if it has it."""
@@ -106,6 +106,12 @@ class Table:
             return None
         return SharedPath(self.spark, unquote(found.head().location().toString()))
 
+    def is_empty(self) -> bool:
+        """Whether the table is sure to have no rows. A filled table's partitions are not listed."""
+        if self.folder.names():
+            return False
+        return not self.partition_by or self._list_partitions({}).isEmpty()
+
     def has(self, batch: Batch) -> bool:
         """Whether the rows of this batch, its writer's latest, need not be computed again."""
         return (self.folder / "_staging" / batch.name).exists()
@@ -117,21 +123,24 @@ class Table:
         next batch begins, since a stream replays none but its last.
         """
         staged = self.folder / "_staging" / batch.name
-        if not staged.exists():
-            self._last_staged.clear()
-            draft = self.folder / "_staging" / unique_name()
-            self._writer(self._arrange(rows), batch).parquet(draft.uri)
-            self._keep_stood_in_texts(rows, self._files_below(draft))
-            draft.move_to(staged)
-            self._last_staged.adopt(staged)
-        self._move_in(staged)
+        if staged.exists():
+            self._move_in(staged, self._files_below(staged))
+            return
+        self._last_staged.clear()
+        draft = self.folder / "_staging" / unique_name()
+        self._writer(self._arrange(rows), batch).parquet(draft.uri)
+        files = self._files_below(draft)
+        self._keep_stood_in_texts(rows, files)
+        draft.move_to(staged)
+        self._move_in(staged, files)
+        self._last_staged.adopt(staged)
 
     def append_new(self, rows: DataFrame, batch: Batch, on: Sequence[str], near: DataFrame) -> None:
         """Add the rows whose values in the columns ``on`` this writer has not stored before.
 
         ``near`` is cheaper to compute than the rows and covers the same partitions and times.
         """
-        if not self.partitions().isEmpty():
+        if not self.is_empty():
             places = Lookup(near.select(*(name for name in on if name in near.columns)))
             stored = places.narrow(self.read().where(f"{WRITER_OF_FILE} = '{batch.writer}'"))
             rows = join_on(conform(rows, self.schema), stored.select(*on), on, "left_anti")
@@ -173,7 +182,7 @@ class Table:
 
     def restore(self) -> None:
         """Put back the files that an overwrite has set aside, also if it was interrupted."""
-        self._move_in(self._aside)
+        self._move_in(self._aside, self._files_below(self._aside))
 
     def drop(self, partitions: Iterable[Partition]) -> None:
         """Take partitions out of the table, in the given order."""
@@ -217,10 +226,9 @@ class Table:
 
     def _folders_for(self, rows: DataFrame) -> list[str]:
         """The paths below the table's folder to which the rows will be written."""
-        spark_paths = self.spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
         named = conform(rows, self.schema).withColumns(self._folder_names())
         return [
-            "/".join(map(spark_paths.getPartitionPathString, self.partition_by, partition))
+            partition_path(self.spark, self.partition_by, partition)
             for partition in as_partitions(named.select(*self.partition_by).distinct())
         ]
 
@@ -251,8 +259,7 @@ class Table:
             files.setdefault(path, []).append(name)
         return files
 
-    def _move_in(self, folder: SharedPath) -> None:
-        files = self._files_below(folder)
+    def _move_in(self, folder: SharedPath, files: dict[str, list[str]]) -> None:
         self._register(files)
         for path, names in files.items():
             target = self.location(self._partition_of(path))
@@ -289,11 +296,24 @@ def as_partitions(partitions: DataFrame) -> list[Partition]:
     return list(map(tuple, texts.collect()))
 
 
+def partition_path(spark: SparkSession, columns: Sequence[str], partition: Partition) -> str:
+    """The path below a table's folder to which Spark writes a partition."""
+    paths = getattr(spark._jvm, "org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils")
+    return "/".join(map(paths.getPartitionPathString, columns, partition))
+
+
 def table_exists(spark: SparkSession, name: str) -> bool:
     """Whether the catalog has the table, or an earlier session has left its folder."""
     return spark.catalog.tableExists(quoted(name)) or default_location(spark, name).exists()
 
 
+def read_existing(spark: SparkSession, name: str) -> DataFrame:
+    """The rows of a table of unknown layout, from the catalog or else from its folder."""
+    if spark.catalog.tableExists(quoted(name)):
+        return spark.table(quoted(name))
+    return spark.read.parquet(default_location(spark, name).uri)
+
+
 def default_location(spark: SparkSession, name: str) -> SharedPath:
     database, _, table = name.rpartition(".")
     home = spark.catalog.getDatabase(database or spark.catalog.currentDatabase())

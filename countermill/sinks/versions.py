@@ -57,7 +57,7 @@ class VersionedTable:
 
         Keys without a date need a condition ``days`` on ``log_date``, or all days are read.
         """
-        if self._is_empty():
+        if self.table.is_empty() and self.log.table.is_empty():
             return self.table.read().limit(0)
         lookup, days = Lookup(keys), F.lit(True) if days is None else days
         return self._current(batch, lambda rows: lookup.matching(rows.where(days)))
@@ -92,13 +92,17 @@ class VersionedTable:
         after, and an interrupted fold can be run again. A stream that folds amid a ``batch`` names
         it, and that batch stays in the log, because it may yet be replayed.
         """
-        batch = batch or Batch(writer)
-        due = before_batch(batch) & (F.lit(True) if days is None else days)
+        batch, days = batch or Batch(writer), F.lit(True) if days is None else days
+        due = before_batch(batch) & days
         if self.log.newest(due) is None:
             return
         columns = [name for name in self.table.partition_by if name in self.group]
-        with cached(self.log.read(due).select(*columns).distinct()) as scope:
-            self.table.replace(self._current(batch, Lookup(scope).matching), batch, scope)
+        scope = self.log.read(due).select(*columns).distinct()
+        if self.table.is_empty():
+            self.table.replace(self._current(batch, lambda rows: rows.where(days)), batch, scope)
+        else:
+            with cached(scope):
+                self.table.replace(self._current(batch, Lookup(scope).matching), batch, scope)
         self.log.drop(due)
 
     def replace(self, rows: DataFrame, batch: Batch, scope: DataFrame) -> None:
@@ -108,9 +112,6 @@ class VersionedTable:
             self.fold(batch.writer, is_among(LOG_PARTITION[LOG_DATE], [day for (day,) in days]))
         self.table.replace(rows, batch, scope)
 
-    def _is_empty(self) -> bool:
-        return not self.table.folder.names() and not self.log.table.folder.names()
-
     def _current(self, batch: Batch, pick: Callable[[DataFrame], DataFrame]) -> DataFrame:
         folded = self.table.read().withColumns(
             {"writer": F.expr(WRITER_OF_FILE), LOG_DATE: day_of(self.group)}

@@ -63,6 +63,8 @@ def test_messages_get_their_verdict(spark):
     expected = {f"{{{WINDOW},{text}}}": verdict for text, verdict in fields.items()} | {
         f" {{{WINDOW}}}\n": "good",
         f"{{{WINDOW}}}]": "not_object",
+        f'{{{WINDOW},"unknown":1,"unknown":2}}': "good",
+        f'{{{WINDOW}}},{{"seal":1}}': "not_object",
         f"{{{WINDOW}}},1": "not_object",
         f"[{{{WINDOW}}}]": "not_object",
         f"{{{WINDOW.replace('Z', '')}}}": "bad_window",
