@@ -8,7 +8,9 @@ the ``tokenizers`` library, whose Unicode tables define them; its BPE model is n
 import json
 import re
 from array import array
+from bisect import bisect_right
 from functools import cached_property, lru_cache
+from itertools import accumulate
 from pathlib import Path
 
 import numpy as np
@@ -26,6 +28,7 @@ from countermill.llm.words import alphabet_without, split_words, utf8_bytes
 _WHITE_SPACE = " \t\n\r"
 _MEMO_BYTES = 80 * 1024 * 1024
 _MEMO_ENTRY_BYTES = 120
+_PIECES_PER_CALL = 64
 
 
 def encode_texts(docs: DataFrame, tokenizer_path: str, decode: bool = False) -> DataFrame:
@@ -135,13 +138,25 @@ class Codec:
         known = self._word_ids
         known.make_room()
         known.update((token, array("i", [token]).tobytes()) for token in self._special.values())
-        splits = list(map(self._split, pieces))
+        calls = (pieces[n : n + _PIECES_PER_CALL] for n in range(0, len(pieces), _PIECES_PER_CALL))
+        splits = [split for some in calls for split in self._split_together(some)]
         new_words = {word for split in splits for word in split if word not in known}
         for word, ids in self._encoder.encode(new_words).items():
             known.add(word, array("i", ids).tobytes())
         for piece, split in zip(pieces, splits):
             self._piece_ids.add(piece, b"".join(map(known.get, split)))
 
+    def _split_together(self, pieces: list[str]) -> list[tuple[str | int, ...]]:
+        """Split several pieces by one call of the library, where a space keeps them apart."""
+        if not self._separators or self._at_special.search(" ".join(pieces)):
+            return [tuple(self._split(piece)) for piece in pieces]
+        normalised = list(map(self._normalise, pieces))
+        ends = list(accumulate(len(text) + 1 for text in normalised))
+        splits = [[] for _ in pieces]
+        for word, (start, _) in self._splitter.pre_tokenize_str(" ".join(normalised)):
+            splits[bisect_right(ends, start)].append(word)
+        return list(map(tuple, splits))
+
     def _split(self, piece: str) -> list[str | int]:
         parts: list[str | int] = []
         for part in self._at_special.split(piece):

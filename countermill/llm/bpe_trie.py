@@ -40,7 +40,8 @@ class TrieEncoder:
             if token not in unreachable
             and (token in self._origins or len(text.removesuffix(word_end)) == 1)
         }
-        self._longest = max(map(len, self._tokens))
+        self._unfinished = {text[:n] for text in self._tokens for n in range(len(text))}
+        self._extend = lru_cache(maxsize=1 << 17)(self._endings)
         self._may_follow = lru_cache(maxsize=1 << 17)(self._stay_apart)
 
     def encode(self, words: Iterable[str]) -> dict[str, list[int]]:
@@ -59,8 +60,14 @@ class TrieEncoder:
         while stack:
             depth, before, symbol, node = stack.pop()
             del states[depth:]
-            states.append(self._last_token(before, symbol, states))
-            tail = (before + symbol)[-self._longest :]
+            tail, endings = self._extend(before, symbol)
+            for token, start in endings:
+                start += depth
+                if start == 0 or self._may_follow(states[start - 1][0], token):
+                    break
+            else:
+                raise ValueError(f"the vocabulary has no token for {symbol!r}")
+            states.append((token, start))
             for key, child in node.items():
                 if key is _WORD:
                     encodings[child] = _read_back(states)
@@ -68,18 +75,16 @@ class TrieEncoder:
                     stack.append((depth + 1, tail, key, child))
         return encodings
 
-    def _last_token(
-        self, before: str, symbol: str, states: list[tuple[int, int]]
-    ) -> tuple[int, int]:
-        """The state of the prefix that ends in ``before`` and one more symbol."""
-        text, n_hidden = before + symbol, len(states) - len(before)
-        for cut in range(len(before) + 1):
-            token = self._tokens.get(text[cut:])
-            if token is not None:
-                start = n_hidden + cut
-                if start == 0 or self._may_follow(states[start - 1][0], token):
-                    return token, start
-        raise ValueError(f"the vocabulary has no token for {symbol!r}")
+    def _endings(self, tail: str, symbol: str) -> tuple[str, tuple[tuple[int, int], ...]]:
+        """Add a symbol to a prefix's ``tail``, its longest end that a token could go on from.
+
+        Gives the new tail, and the tokens that end here with their starts relative to the symbol.
+        """
+        ends = [(tail[cut:] + symbol, cut - len(tail)) for cut in range(len(tail) + 1)]
+        return (
+            next((text for text, _ in ends if text in self._unfinished), ""),
+            tuple((self._tokens[text], start) for text, start in ends if text in self._tokens),
+        )
 
     def _stay_apart(self, left: int, right: int) -> bool:
         """Whether the text of two tokens is encoded as those two.
