@@ -9,7 +9,7 @@ from countermill.models.forecast import hourly_forecast
 from countermill.models.profiles import cluster_profiles, daily_profiles
 from countermill.plans.workspace import Workspace
 from countermill.reports import counter_series, feed_quality, network, rollups, volumes, what_if
-from countermill.schemas import OBJECT_MINUTE
+from countermill.schemas import OBJECT_COUNTER, OBJECT_MINUTE
 from countermill.sources.archive import Archive
 from countermill.streaming import counter_tables
 from countermill.streaming.runner import Job
@@ -124,7 +124,8 @@ def counter_minute_values_stream(spark: SparkSession, data_dir: str) -> DataFram
 def counter_last_value_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every counter's newest value and the one before it, after streaming all readings."""
     snapshot = _streamed(spark, data_dir, counter_tables.start_last_values)
-    return snapshot.drop("latest_arrival", "previous_arrival")
+    values = ("latest_time", "latest_value", "previous_time", "previous_value")
+    return snapshot.select(*OBJECT_COUNTER, *values)
 
 
 def element_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from countermill.maintenance.ingest import ingest_counter_lines, quarantine_lines
+from countermill.maintenance.ingest import QUARANTINE, ingest_counter_lines, quarantine_lines
 from countermill.operators import encodings
 from countermill.plans.workspace import Workspace
 from countermill.sinks.batch import Batch
@@ -23,7 +23,7 @@ def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, data_dir)
     feeds = {"counter": work.read("counter_lines"), "kpi": work.read("kpi_lines")}
     quarantine_lines(feeds, work.table("rejected"), Batch("ingest"))
-    return work.result("rejected")
+    return work.result("rejected").select(*QUARANTINE.names)
 
 
 def formula_sheet_validate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,7 +30,7 @@ class Workspace(Archive):
     def drop(self) -> None:
         """Drop the database that this workspace made, with its tables."""
         atexit.unregister(self.drop)
-        if SparkSession.getActiveSession() is self.spark:
+        if self.spark.sparkContext._jsc is not None:
             self.spark.sql(f"DROP DATABASE IF EXISTS {self.database} CASCADE")
 
     def place(self, name: str) -> str:

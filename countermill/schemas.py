@@ -74,6 +74,7 @@ INVENTORY = layout("""
     region_id int, customer_id string, parent_ne_id string
 """)
 FORMULA_SHEET = layout("kpi_id string, kpi_name string, formula string, raw_formula string")
+FORMULA_SCRIPTS = layout("kpi_id bigint, kpi_name string, raw_formula string")
 FORMULA_EDITS = layout(
     "edit_id bigint, valid_from timestamp, kpi_id bigint, kpi_name string, raw_formula string"
 )

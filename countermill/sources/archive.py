@@ -17,6 +17,7 @@ TABLES = {
     "network_elements": schemas.INVENTORY,
     "formula_sheet": schemas.FORMULA_SHEET,
     "formula_library": schemas.FORMULA_SHEET,
+    "formula_scripts": schemas.FORMULA_SCRIPTS,
     "formula_edits": schemas.FORMULA_EDITS,
 }
 

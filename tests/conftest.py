@@ -1,4 +1,5 @@
 import os
+from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
@@ -27,6 +28,9 @@ def spark(tmp_path_factory):
         .config("spark.driver.memory", "4g")
         .config("spark.driver.extraJavaOptions", JVM_OPTIONS)
         .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.sql.ui.explainMode", "simple")
+        .config("spark.sql.lightweightPlanChangeValidation", "false")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.shuffle.partitions", "3")
         .config("spark.sql.warehouse.dir", str(home / "warehouse"))
         .getOrCreate()
@@ -53,9 +57,11 @@ def awkward_archive(tmp_path_factory, awkward_tables) -> str:
 
 
 @pytest.fixture
-def work(spark, awkward_archive) -> Workspace:
+def work(spark, awkward_archive) -> Iterator[Workspace]:
     """A fresh folder and database, beside the archive of awkward rows."""
-    return Workspace(spark, awkward_archive)
+    workspace = Workspace(spark, awkward_archive)
+    yield workspace
+    workspace.drop()
 
 
 @pytest.fixture

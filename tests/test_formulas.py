@@ -13,7 +13,7 @@ from countermill.operators.counters import MAX_PIVOTED_INPUTS
 from countermill.operators.encodings import evaluate_sets
 from countermill.operators.formula_history import edit_in_force, formula_versions, versioned_kpis
 from countermill.operators.kpis import evaluate, minute_kpis
-from countermill.plans.minute_kpis import formula_eval_script
+from countermill.plans.minute_kpis import formula_eval_script, kpi_script_library
 from countermill.schemas import COUNTER_READINGS, COUNTER_SETS, FORMULA_EDITS, FORMULA_SHEET
 from countermill.sources import sheets
 from tests.support import at, frame, reading, rows_of, write_archive
@@ -99,6 +99,16 @@ def test_script_plan_runs_just_the_formulas_beyond_arithmetic(spark, tmp_path):
     assert kpis == [("A", 2, 0.75), (None, 2, -1.0)]
 
 
+def test_script_library_runs_every_valid_expression(spark, tmp_path):
+    texts = ["1 + 1.0", ' "Math.max(1, 9.0)"', "1 = 2.0", None]
+    archive = write_archive(
+        tmp_path,
+        formula_scripts=[{"kpi_id": n, "raw_formula": text} for n, text in enumerate(texts)],
+        counter_readings=[reading("2024-02-27", 1, 4)],
+    )
+    assert rows_of(kpi_script_library(spark, archive), "kpi_id", "value") == [(0, 5.0), (1, 9.0)]
+
+
 def test_formulas_are_callable_from_sql(spark):
     register_formula_functions(spark)
     arguments = ["# calls^1 # drops^2 # retries^3 #", "calls + ( drops * retries ) + absent"]
