@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from countermill.llm.tasks import DOC_KEY, doc_key, whole_text
+from countermill.llm.tasks import DOC_KEY, doc_key
 from countermill.operators.components import connected_components
 from countermill.operators.keyed import join_on
 from countermill.session import setting
@@ -24,6 +24,7 @@ from countermill.storage import Scratch, materialize
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 _SMALL_BUCKET, _FORMS_PER_SALT = 16, 128
+_PIECE_WORDS = 256
 # Votes for four bits are summed in one number, 16 bits apart. The two limits keep each below 2^14.
 _LANES = 0x0001_0001_0001_0001
 _MAX_WEIGHT, _SEGMENT_WORDS = 8, 2047
@@ -77,7 +78,7 @@ def line_forms(docs: DataFrame, n_blocks: int) -> DataFrame:
     n_hashes = (n_blocks + 1) // 2
     # With each document in one partition, the wide rows of votes need no shuffle.
     words = (
-        docs.select(*doc_key(), whole_text())
+        docs.select(*doc_key(), _text("text"))
         .repartition(*DOC_KEY)
         .withColumn("row_no", F.monotonically_increasing_id())
         .select("*", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
@@ -121,6 +122,15 @@ def line_forms(docs: DataFrame, n_blocks: int) -> DataFrame:
     )
 
 
+def _text(name: str) -> Column:
+    return F.coalesce(F.col(name).cast("string"), F.lit("")).alias("text")
+
+
+def _by_hash(rows: DataFrame) -> DataFrame:
+    """Mark the smaller side of a join, which has one row per key, so that neither is sorted."""
+    return rows.hint("shuffle_hash")
+
+
 def _words(line: Column) -> Column:
     return F.regexp_extract_all(F.lower(line), F.lit(_WORD), 0)
 
@@ -129,8 +139,8 @@ def _rewrite(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
     rows = docs.select(*doc_key(), F.struct("*").alias("row"))
     wordless = F.transform("lines", lambda line, line_no: F.when(~line.rlike(_WORD), line_no))
     return (
-        join_on(rows, _kept_lines(docs, similarity), DOC_KEY, "left")
-        .withColumn("lines", F.split(whole_text("row.text"), "\n"))
+        join_on(rows, _by_hash(_kept_lines(docs, similarity)), DOC_KEY, "left")
+        .withColumn("lines", F.split(_text("row.text"), "\n"))
         .withColumn("staying", F.concat(F.coalesce("kept", F.array()), F.array_compact(wordless)))
         .selectExpr(
             "row",
@@ -150,16 +160,19 @@ def _kept_lines(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
         forms = scratch.store(line_forms(docs, similarity.n_blocks))
         entries = forms.select("form", F.explode("blocks").alias("bucket"))
         shared = entries.groupBy("bucket").count().where("count > 1")
-        members = scratch.store(entries.join(shared, "bucket", "left_semi"))
-        spelled = scratch.store(_spell(docs, forms.join(members, "form", "left_semi")))
+        members = scratch.store(entries.join(_by_hash(shared), "bucket", "left_semi"))
+        candidates = scratch.store(forms.join(_by_hash(members.select("form").distinct()), "form"))
+        spelled = scratch.store(_spell(docs, candidates))
 
         links = _links_to_leaders(members, spelled, similarity, scratch)
         groups = connected_components(links, scratch)
         further_links = _verify(_pairs_across_groups(members, groups, scratch), spelled, similarity)
         groups = connected_components(groups.union(further_links), scratch)
 
-        firsts = _with_group(forms, groups).groupBy("group").agg(F.min("first").alias("first"))
-        by_document = firsts.select("first.*").groupBy(*DOC_KEY)
+        winners = _with_group(candidates, groups).groupBy("group").agg(F.min_by("form", "first"))
+        losers = candidates.select("form").subtract(winners.drop("group"))
+        firsts = forms.join(_by_hash(losers), "form", "left_anti").select("first.*")
+        by_document = firsts.groupBy(*DOC_KEY)
         return materialize(by_document.agg(F.collect_list("line_no").alias("kept")))
 
 
@@ -177,7 +190,7 @@ def _spell(docs: DataFrame, forms: DataFrame) -> DataFrame:
     )
     spelling = F.decode(F.unhex(F.array_join(code_points, "")), "UTF-32")
     return (
-        join_on(docs.select(*doc_key(), whole_text()), wanted, DOC_KEY)
+        join_on(docs.select(*doc_key(), _text("text")), _by_hash(wanted), DOC_KEY)
         .withColumn("lines", F.split("text", "\n"))
         .select("lines", F.inline("wanted"))
         .select("form", "n_words", "blocks", spelling.alias("spelling"))
@@ -191,15 +204,25 @@ def _verify(pairs: DataFrame, spelled: DataFrame, similarity: LineSimilarity) ->
     blocks = range(similarity.n_blocks)
     n_bits = " + ".join(f"bit_count(blocks[{n}] ^ other_blocks[{n}])" for n in blocks)
     max_edits = f"int((1 - {similarity.min_edit_similarity}BD) * greatest(n_words, other_words))"
+    # Edits piece by piece are an upper bound, which settles most long lines in linear time.
+    piecewise = f"""aggregate(
+        sequence(1, greatest(n_words, other_words), {_PIECE_WORDS}),
+        0,
+        (edits, at) -> edits + levenshtein(
+            substr(spelling, at, {_PIECE_WORDS}), substr(other_spelling, at, {_PIECE_WORDS})
+        )
+    )"""
+    is_linked = f"""CASE
+        WHEN {n_bits} > {32 * len(blocks) * similarity.max_bit_share} THEN false
+        WHEN n_words > {8 * _PIECE_WORDS} AND {piecewise} <= {max_edits} THEN true
+        ELSE levenshtein(spelling, other_spelling, {max_edits}) >= 0
+    END"""
     return (
         pairs.select("form", "other")
         .distinct()
         .join(spelled, "form")
         .join(others, "other")
-        .where(
-            f"CASE WHEN {n_bits} <= {32 * len(blocks) * similarity.max_bit_share}"
-            f" THEN levenshtein(spelling, other_spelling, {max_edits}) >= 0 END"
-        )
+        .where(is_linked)
         .select("form", "other")
     )
 
@@ -214,7 +237,8 @@ def _links_to_leaders(
         buckets = members.groupBy("bucket").agg(
             F.min("form").alias("other"), F.count("*").alias("n")
         )
-        pairs = members.join(buckets.where(F.col("n") > crowd), "bucket").where("form != other")
+        leaders = _by_hash(buckets.where(F.col("n") > crowd))
+        pairs = members.join(leaders, "bucket").where("form != other")
         found.append(scratch.store(_verify(pairs, spelled, similarity)))
         members = scratch.store(
             pairs.where(F.col("n") > _SMALL_BUCKET)
@@ -244,7 +268,7 @@ def _pairs_across_groups(members: DataFrame, groups: DataFrame, scratch: Scratch
         )
         .where("n_groups > 1")
     )
-    grouped = scratch.store(grouped.join(mixed, "bucket"))
+    grouped = scratch.store(grouped.join(_by_hash(mixed), "bucket"))
     outsiders = grouped.where("group != main_group").selectExpr(
         "bucket",
         "form AS outsider",

@@ -64,7 +64,7 @@ def test_each_bit_is_the_weighted_majority_of_the_distinct_words(spark):
 
 def test_first_occurrences_and_wordless_lines_stay(spark, capsys):
     huge = prose(7, 5000)
-    rows = [(2, "Home | About\n\nown\r\n---\nOWN"), (1, f"home, about\n{huge}"), (3, f"{huge}!\n")]
+    rows = [(2, "Home | About\n\nown\r\n---\nOWN"), (1, f"home, about\n{huge}"), (3, f"{huge} a\n")]
     docs = documents(spark, [*rows, *ODD_ROWS])
     result = dedup_lines(docs)
     unchanged = [(n, text, (text or "").count("\n") + 1, 0) for n, text in [rows[1], *ODD_ROWS]]
