@@ -46,7 +46,7 @@ class Table:
         self.partition_by: list[str] = details.get("partition_columns", [])
         self.folder = SharedPath(spark, details["location"])
         self._is_managed = details["type"] == "MANAGED"
-        self._aside, self._last_staged = self.folder / "_staging" / "aside", Scratch()
+        self._last_staged = Scratch()
 
     @classmethod
     def create(
@@ -156,7 +156,8 @@ class Table:
         writers' files are set aside and nobody else may write to those partitions. Rows that
         are ``arranged`` are written by the tasks that hold them.
         """
-        self.restore()
+        aside = self.folder / "_aside" / batch.writer
+        self._move_in(aside, self._files_below(aside))
         chosen = join_on(self.partitions(), scope.distinct(), scope.columns, "left_semi")
         folders = {partition: self.location(partition) for partition in as_partitions(chosen)}
         names = {partition: folder.names() for partition, folder in folders.items()}
@@ -167,22 +168,26 @@ class Table:
             return
 
         paths = {partition: folder.below(self.folder) for partition, folder in folders.items()}
+        written = {self._partition_of(path): path for path in self._folders_for(rows)}
+        if any(paths.get(partition, path) != path for partition, path in written.items()):
+            raise ValueError(f"{self.name} has partitions in folders that Spark cannot overwrite")
+        self._keep_stood_in_texts(rows, written.values())
+        self._register(written.values())
         try:
             for partition, files in names.items():
                 for name in (name for name in files if not name.startswith(prefix)):
-                    (folders[partition] / name).move_to(self._aside / paths[partition] / name)
-            written = self._folders_for(rows)
-            self._keep_stood_in_texts(rows, written)
-            self._register(written)
+                    (folders[partition] / name).move_to(aside / paths[partition] / name)
             writer = self._writer(rows if arranged else self._arrange(rows), batch)
             writer.option("partitionOverwriteMode", "dynamic").parquet(self.folder.uri, "overwrite")
-            self.drop(own - set(map(self._partition_of, written)))
+            self.drop(own - written.keys())
         finally:
-            self.restore()
+            self._move_in(aside, self._files_below(aside))
 
     def restore(self) -> None:
-        """Put back the files that an overwrite has set aside, also if it was interrupted."""
-        self._move_in(self._aside, self._files_below(self._aside))
+        """Put back the files that interrupted overwrites have left aside. None may be running."""
+        for writer in (self.folder / "_aside").names():
+            aside = self.folder / "_aside" / writer
+            self._move_in(aside, self._files_below(aside))
 
     def drop(self, partitions: Iterable[Partition]) -> None:
         """Take partitions out of the table, in the given order."""

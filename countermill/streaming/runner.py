@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from countermill.maintenance.compaction import compact
-from countermill.schemas import KPI_PARTITION
+from countermill.schemas import KPI_TABLE
 from countermill.session import setting, tuned
 from countermill.sinks.batch import Batch
 from countermill.sinks.log import before_batch, of_batch
@@ -192,10 +192,11 @@ def _identify(spark: SparkSession, options: StreamOptions, number: int) -> Batch
 
 def _keep_up(output: Output, batch: Batch) -> None:
     """Merge a table's small files, or fold all its days but those that the batch has written."""
+    is_kpi_table = set(output.schema.names) == set(KPI_TABLE.names)
     if isinstance(output, Table):
-        if output.partition_by and output.partition_by != list(KPI_PARTITION):
+        if output.partition_by and not is_kpi_table:
             compact(output)
-    elif output.table.partition_by != list(KPI_PARTITION):
+    elif not is_kpi_table:
         days = output.log.table.partitions()
         written = days.where(of_batch(batch)).select(LOG_DATE)
         settled = days.where(before_batch(batch)).select(LOG_DATE).subtract(written).dropna()
