@@ -230,14 +230,16 @@ def _verify(pairs: DataFrame, spelled: DataFrame, similarity: LineSimilarity) ->
 def _links_to_leaders(
     members: DataFrame, spelled: DataFrame, similarity: LineSimilarity, scratch: Scratch
 ) -> DataFrame:
-    """Compare each bucket's forms with its smallest; where many fail, go on with the next."""
-    found = []
-    crowd = 1
+    """Compare each bucket's forms with its smallest; where many fail, go on with the next.
+
+    This ends once two passes have settled less than a tenth of the crowded buckets' forms.
+    """
+    found, n_crowded = [], []
     while True:
         buckets = members.groupBy("bucket").agg(
             F.min("form").alias("other"), F.count("*").alias("n")
         )
-        leaders = _by_hash(buckets.where(F.col("n") > crowd))
+        leaders = _by_hash(buckets.where(F.col("n") > (_SMALL_BUCKET if found else 1)))
         pairs = members.join(leaders, "bucket").where("form != other")
         found.append(scratch.store(_verify(pairs, spelled, similarity)))
         members = scratch.store(
@@ -246,9 +248,9 @@ def _links_to_leaders(
             .select("bucket", "form")
         )
         crowded = members.groupBy("bucket").count().where(F.col("count") > _SMALL_BUCKET)
-        if crowded.count() == 0 or len(found) > 1 and found[-1].count() == 0:
+        n_crowded.append(crowded.agg(F.sum("count")).first()[0])
+        if not n_crowded[-1] or (len(found) > 2 and n_crowded[-1] > 0.9 * n_crowded[-3]):
             return reduce(DataFrame.union, found)
-        crowd = _SMALL_BUCKET
 
 
 def _pairs_across_groups(members: DataFrame, groups: DataFrame, scratch: Scratch) -> DataFrame:

@@ -7,6 +7,7 @@ import string
 import pytest
 
 from countermill.llm import plans
+from countermill.llm.__main__ import main
 from countermill.llm.license_templates import PHRASES, TEMPLATES
 from countermill.llm.licenses import block_stride, match_templates, scan_licenses
 from tests.llm.support import ODD_ROWS, documents, edited, prose
@@ -78,8 +79,9 @@ def test_phrases_and_templates_both_give_labels(spark):
     assert scan_licenses(documents(spark, [])).count() == 0
 
 
-def test_the_sample_corpus(spark, data_root):
+def test_the_sample_corpus_from_the_command_line(spark, data_root, tmp_path):
     folder = str(data_root / "sf0.001")
     docs = rows_of(plans.read_table(spark, folder, "documents"), "doc_id", "text")
-    found = rows_of(plans.license_scan(spark, folder))
+    main(["license_scan", folder, str(tmp_path / "scan")])
+    found = rows_of(spark.read.parquet(str(tmp_path / "scan")))
     assert [row[:6] for row in found] == [phrase_row(*row) for row in docs]
