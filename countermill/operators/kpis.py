@@ -1,8 +1,8 @@
 """Evaluate a sheet's formulas over counters: per minute, per window or per any other period."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from countermill.functions.columns import array_of
@@ -33,11 +33,7 @@ def evaluate(groups: DataFrame, formulas: Sequence[Formula]) -> DataFrame:
 
 def evaluate_numbered(groups: DataFrame, formulas: Sequence[Formula]) -> DataFrame:
     """Like ``evaluate``, with each formula's position in the list as ``formula_no``."""
-    values = F.expr(f"CAST(array({', '.join(f.sql for f in formulas)}) AS ARRAY<DOUBLE>)")
-    kpi_ids = array_of((formula.kpi_id for formula in formulas), "bigint")
-    kpi_names = array_of((formula.kpi_name for formula in formulas), "string")
-    consumed = {wanted.column for wanted in inputs_of(formulas)}
-    kept = [name for name in groups.columns if name not in consumed]
+    kept, kpi_ids, kpi_names, values = _arrays(groups, formulas)
     return (
         groups.select(*kept, values.alias("values"))
         # Before an inner explode, Spark would compute all values just to see that there are any.
@@ -53,6 +49,26 @@ def evaluate_numbered(groups: DataFrame, formulas: Sequence[Formula]) -> DataFra
     )
 
 
+def evaluate_together(groups: DataFrame, formulas: Sequence[Formula]) -> DataFrame:
+    """Like ``evaluate``, but one row per group, which holds its KPIs in the array ``rows``."""
+    kept, *arrays = _arrays(groups, formulas)
+    named = (array.alias(name) for array, name in zip(arrays, ("kpi_id", "kpi_name", "value")))
+    return groups.select(*kept, F.arrays_zip(*named).alias("rows"))
+
+
+def _arrays(
+    groups: DataFrame, formulas: Sequence[Formula]
+) -> tuple[list[str], Column, Column, Column]:
+    """The groups' columns that are no inputs, and the formulas' ids, names and values."""
+    consumed = {wanted.column for wanted in inputs_of(formulas)}
+    return (
+        [name for name in groups.columns if name not in consumed],
+        array_of((formula.kpi_id for formula in formulas), "bigint"),
+        array_of((formula.kpi_name for formula in formulas), "string"),
+        F.expr(f"CAST(array({', '.join(f.sql for f in formulas)}) AS ARRAY<DOUBLE>)"),
+    )
+
+
 def minute_groups(
     readings: DataFrame, formulas: Sequence[Formula], level: str = "object"
 ) -> DataFrame:
@@ -70,6 +86,7 @@ def minute_kpis(
     formulas: Sequence[Formula],
     level: str = "object",
     inventory: DataFrame | None = None,
+    evaluator: Callable[[DataFrame, Sequence[Formula]], DataFrame] = evaluate,
 ) -> DataFrame:
     """Every per-minute formula for every minute of every object, or of every element.
 
@@ -78,7 +95,7 @@ def minute_kpis(
     groups = minute_groups(readings, formulas, level)
     if inventory is not None:
         groups = groups.join(inventory.select("ne_id", *INVENTORY_COLUMNS), "ne_id", "left")
-    return evaluate(groups, formulas)
+    return evaluator(groups, formulas)
 
 
 def first_complete_kpis(readings: DataFrame, formulas: Sequence[Formula]) -> DataFrame:
@@ -145,8 +162,9 @@ def message_versions(messages: DataFrame) -> DataFrame:
 
 
 def message_kpis(versions: DataFrame, formulas: Sequence[Formula]) -> DataFrame:
-    """Window KPIs from ``message_versions``, taking the newest version of each counter."""
+    """Each window's KPIs together, from the newest of each counter's ``message_versions``."""
     version = (*MESSAGE_ORDER, *STATISTIC_COLUMNS)
     wanted = counters.only_counters(versions, counters_of(formulas))
     newest = greatest_by(wanted, [*OBJECT_MINUTE, "counter_id"], version)
-    return statistic_kpis(newest, formulas, OBJECT_MINUTE)
+    inputs = counters.stored_inputs(newest, inputs_of(formulas), OBJECT_MINUTE)
+    return evaluate_together(inputs, formulas)

@@ -265,20 +265,21 @@ class Table:
         return files
 
     def _move_in(self, folder: SharedPath, files: dict[str, list[str]]) -> None:
-        self._register(files)
-        for path, names in files.items():
-            target = self.location(self._partition_of(path))
-            for name in names:
+        for path, target in self._register(files).items():
+            for name in files[path]:
                 (folder / path / name).move_to(target / name)
         self.spark.catalog.refreshTable(quoted(self.name))
 
-    def _register(self, paths: Iterable[str]) -> None:
+    def _register(self, paths: Iterable[str]) -> dict[str, SharedPath]:
+        """Add the partitions that the catalog lacks, and give each path's folder there."""
+        known = {path: self.location(self._partition_of(path)) for path in paths}
+        new = {path: self.folder / path for path, folder in known.items() if folder is None}
         clauses = [
-            f"{self._clause(partition)} LOCATION {sql_text((self.folder / path).uri)}"
-            for path in paths
-            if self.location(partition := self._partition_of(path)) is None
+            f"{self._clause(self._partition_of(path))} LOCATION {sql_text(folder.uri)}"
+            for path, folder in new.items()
         ]
         self._alter("ADD IF NOT EXISTS", " ", clauses)
+        return known | new
 
     def _clause(self, partition: Partition) -> str:
         pairs = zip(self.partition_by, map(sql_text, partition))

@@ -77,6 +77,20 @@ class VersionedTable:
             versions = aggregate_by(listed, self.group, F.collect_list("row").alias("rows"))
         self.log.write(versions, batch)
 
+    def upsert_groups(self, groups: DataFrame, batch: Batch) -> None:
+        """Like ``upsert``, without a shuffle, for groups that hold an array of their ``rows``.
+
+        Columns that are the same in all rows of a group may stand beside the array.
+        """
+        inner = groups.schema["rows"].dataType.elementType.names
+
+        def complete(row: Column) -> Column:
+            names = self._content.names
+            return F.struct(*(row[name].alias(name) if name in inner else name for name in names))
+
+        groups = conform(groups, StructType([*self.schema, groups.schema["rows"]]))
+        self.log.write(groups.withColumn("rows", F.transform("rows", complete)), batch)
+
     def merge(
         self, rows: DataFrame, batch: Batch, combine: Callable[[DataFrame], DataFrame]
     ) -> None:

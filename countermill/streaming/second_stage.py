@@ -44,7 +44,7 @@ def start_window_kpis(
     def handle(received: DataFrame, batch: Batch) -> None:
         received = history.add(received, batch, condense)
         versions = history.with_earlier(received, batch, OBJECT_MINUTE)
-        kpis.upsert(message_kpis(versions, formulas), batch, groups=received.select(*OBJECT_MINUTE))
+        kpis.upsert_groups(message_kpis(versions, formulas), batch)
 
     return start_batches(feed, options, message_versions, handle, [kpis])
 

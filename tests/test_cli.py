@@ -38,7 +38,7 @@ def test_from_counter_files_to_export_and_summary(work, sheet, minute_command):
 
 
 def test_a_failed_stream_fails_the_command(minute_command):
-    with failing(VersionedTable, "upsert"):
+    with failing(VersionedTable, "upsert_groups"):
         main(minute_command)
 
 

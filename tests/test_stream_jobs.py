@@ -240,7 +240,7 @@ def test_batches_before_a_failure_are_recorded(work, sheet, inbox):
     for _ in range(2):
         land(inbox, COUNTER_READINGS, [reading(NOON, 1, 1)])
     source = Source(str(inbox), "parquet", files_per_batch=1)
-    with failing(VersionedTable, "upsert", lambda _table, _rows, batch: batch.number == 1):
+    with failing(VersionedTable, "upsert_groups", lambda _table, _rows, batch: batch.number == 1):
         run_monitored_kpis(work.spark, source, sheet, work.table("kpis"), work.options())
     assert rows_of(work.result("kpis_health").where("job = 'minute'"), "batch_no") == [(0,)]
 
