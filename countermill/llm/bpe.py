@@ -9,6 +9,7 @@ import json
 import re
 from array import array
 from bisect import bisect_right
+from collections.abc import Callable
 from functools import cached_property, lru_cache
 from itertools import accumulate
 from pathlib import Path
@@ -23,11 +24,10 @@ from tokenizers import Tokenizer
 from countermill.llm.arrays import as_lists, offsets_of
 from countermill.llm.bpe_trie import TrieEncoder
 from countermill.llm.tasks import SLICE_SIZE, Columns, carry, doc_id, map_slices, whole_text
-from countermill.llm.words import alphabet_without, split_words, utf8_bytes
+from countermill.llm.words import alphabet_without, hash_strings, split_words, utf8_bytes
 
 _WHITE_SPACE = " \t\n\r"
-_MEMO_BYTES = 80 * 1024 * 1024
-_MEMO_ENTRY_BYTES = 120
+_MEMO_BYTES = 20 * 1024 * 1024
 _PIECES_PER_CALL = 64
 
 
@@ -70,19 +70,37 @@ def decode_tokens(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     )
 
 
-class _Memo(dict):
-    """Packed token ids by text. It is emptied between slices once it has grown too large."""
+class _Memo:
+    """Remembers a function from distinct texts to packed ids, and starts afresh when it is full.
 
-    n_bytes = 0
-
-    def make_room(self) -> None:
-        if self.n_bytes > _MEMO_BYTES:
-            self.clear()
-            self.n_bytes = 0
+    Arrays with an index by hash take a quarter of the memory that a dictionary would.
+    """
 
-    def add(self, text: str, packed_ids: bytes) -> None:
-        self[text] = packed_ids
-        self.n_bytes += _MEMO_ENTRY_BYTES + len(text) + len(packed_ids)
+    def __init__(self, function: Callable[[list[str]], pa.Array]):
+        self._function = function
+        self._clear()
+
+    def __call__(self, texts: pa.Array) -> pa.Array:
+        hashes = hash_strings(texts)
+        places = self._places[np.searchsorted(self._hashes, hashes)]
+        new = np.flatnonzero(pc.not_equal(self._texts.take(places), texts))
+        new = new[np.argsort(hashes[new])]
+        places[new] = len(self._texts) + np.arange(len(new))
+        slots, new_texts = np.searchsorted(self._hashes, hashes[new]), texts.take(new)
+        new_ids = self._function(new_texts.to_numpy(zero_copy_only=False).tolist())
+        self._hashes = np.insert(self._hashes, slots, hashes[new])
+        self._places = np.insert(self._places, slots, places[new])
+        self._texts = pa.concat_arrays([self._texts, new_texts])
+        self._ids = pa.concat_arrays([self._ids, new_ids])
+        found = self._ids.take(places)
+        if self._texts.nbytes + self._ids.nbytes > _MEMO_BYTES:
+            self._clear()
+        return found
+
+    def _clear(self) -> None:
+        """Leave only the empty text, under the largest hash, where every search can end."""
+        self._hashes, self._places = np.array([2**64 - 1], np.uint64), np.zeros(1, np.int32)
+        self._texts, self._ids = pa.array([""]), pa.array([b""])
 
 
 class Codec:
@@ -104,15 +122,12 @@ class Codec:
         # Where white space only separates words, the pieces between it repeat and are split once.
         drops_spaces = self._words(f"a{_WHITE_SPACE}b ! ?") == ["a", "b", "!", "?"]
         self._separators = _WHITE_SPACE if drops_spaces else ""
-        self._piece_ids, self._word_ids = _Memo(), _Memo()
+        self._piece_ids, self._word_ids = _Memo(self._encode_pieces), _Memo(self._encode_words)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text."""
         pieces = split_words(texts, alphabet_without(self._separators))
-        distinct = pieces.vocabulary.to_numpy(zero_copy_only=False)
-        self._piece_ids.make_room()
-        self._learn([piece for piece in distinct if piece not in self._piece_ids])
-        packed = pa.array(list(map(self._piece_ids.get, distinct)), pa.large_binary())
+        packed = self._piece_ids(pieces.vocabulary).cast(pa.large_binary())
         data, offsets = utf8_bytes(packed.take(pieces.ids))
         return as_lists(data.view(np.int32), offsets[pieces.offsets] // 4)
 
@@ -133,29 +148,33 @@ class Codec:
         merges = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
         return TrieEncoder(model["vocab"], merges, model.get("end_of_word_suffix") or "")
 
-    def _learn(self, pieces: list[str]) -> None:
-        """Split new pieces into words and special ids, and encode the new words in one trie."""
-        known = self._word_ids
-        known.make_room()
-        known.update((token, array("i", [token]).tobytes()) for token in self._special.values())
-        calls = (pieces[n : n + _PIECES_PER_CALL] for n in range(0, len(pieces), _PIECES_PER_CALL))
-        splits = [split for some in calls for split in self._split_together(some)]
-        new_words = {word for split in splits for word in split if word not in known}
-        for word, ids in self._encoder.encode(new_words).items():
-            known.add(word, array("i", ids).tobytes())
-        for piece, split in zip(pieces, splits):
-            self._piece_ids.add(piece, b"".join(map(known.get, split)))
-
-    def _split_together(self, pieces: list[str]) -> list[tuple[str | int, ...]]:
-        """Split several pieces by one call of the library, where a space keeps them apart."""
+    def _encode_words(self, words: list[str]) -> pa.Array:
+        encodings = self._encoder.encode(words)
+        return pa.array([array("i", encodings[word]).tobytes() for word in words], pa.binary())
+
+    def _encode_pieces(self, pieces: list[str]) -> pa.Array:
+        """Split pieces into words and special ids, and join the ids of each piece's parts."""
+        parts, owners = [], []
+        for first in range(0, len(pieces), _PIECES_PER_CALL):
+            for owner, part in self._split_together(pieces[first : first + _PIECES_PER_CALL]):
+                parts.append(part)
+                owners.append(first + owner)
+        words = pa.array([part if isinstance(part, str) else None for part in parts], pa.string())
+        words = words.dictionary_encode()
+        special = [array("i", [part]).tobytes() for part in parts if isinstance(part, int)]
+        packed = self._word_ids(words.dictionary).take(words.indices)
+        packed = pc.replace_with_mask(packed, words.is_null(), pa.array(special, pa.binary()))
+        offsets = np.searchsorted(owners, np.arange(len(pieces) + 1))
+        return pc.binary_join(as_lists(packed, offsets), b"")
+
+    def _split_together(self, pieces: list[str]) -> list[tuple[int, str | int]]:
+        """The parts of several pieces, by one call of the library where spaces keep them apart."""
         if not self._separators or self._at_special.search(" ".join(pieces)):
-            return [tuple(self._split(piece)) for piece in pieces]
+            return [(n, part) for n, piece in enumerate(pieces) for part in self._split(piece)]
         normalised = list(map(self._normalise, pieces))
         ends = list(accumulate(len(text) + 1 for text in normalised))
-        splits = [[] for _ in pieces]
-        for word, (start, _) in self._splitter.pre_tokenize_str(" ".join(normalised)):
-            splits[bisect_right(ends, start)].append(word)
-        return list(map(tuple, splits))
+        words = self._splitter.pre_tokenize_str(" ".join(normalised))
+        return [(bisect_right(ends, start), word) for word, (start, _) in words]
 
     def _split(self, piece: str) -> list[str | int]:
         parts: list[str | int] = []

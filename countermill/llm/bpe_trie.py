@@ -9,6 +9,8 @@ depth-first walk finds that token once per trie node, for all the words below th
 import math
 from collections.abc import Iterable, Mapping, Sequence
 from functools import lru_cache
+from itertools import groupby
+from operator import itemgetter
 
 _WORD = None  # The key under which a trie node holds the word that ends there.
 
@@ -41,11 +43,21 @@ class TrieEncoder:
             and (token in self._origins or len(text.removesuffix(word_end)) == 1)
         }
         self._unfinished = {text[:n] for text in self._tokens for n in range(len(text))}
-        self._extend = lru_cache(maxsize=1 << 17)(self._endings)
+        self._extend = lru_cache(maxsize=1 << 16)(self._endings)
         self._may_follow = lru_cache(maxsize=1 << 17)(self._stay_apart)
 
     def encode(self, words: Iterable[str]) -> dict[str, list[int]]:
-        """The token ids of each distinct word. Words must not be empty."""
+        """The token ids of each distinct word. Words must not be empty.
+
+        Words that differ in their first character share nothing, so only the part of the trie
+        below one such character is in memory at a time.
+        """
+        encodings = {}
+        for _, branch in groupby(sorted(words, key=itemgetter(0)), itemgetter(0)):
+            encodings |= self._walk(branch)
+        return encodings
+
+    def _walk(self, words: Iterable[str]) -> dict[str, list[int]]:
         root: dict = {}
         for word in words:
             node = root

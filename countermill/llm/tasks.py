@@ -67,6 +67,8 @@ def map_slices(
         for batch in batches:
             for part in _slices(batch, sized_by, slice_size):
                 yield _as_batch(function(part), arrow_schema)
+                # Arrow's allocator would keep its peak for as long as the worker lives.
+                pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 
