@@ -1,16 +1,21 @@
 """Keep one occurrence of each group of nearly equal lines, in Spark SQL alone.
 
 A line is normalised to its lower-case words, and lines with the same words are one *form*, known by
-a 64-bit hash. Each form has a SimHash that is cut into blocks of 32 bits. By the pigeonhole
-principle, SimHashes that differ in fewer bits than there are blocks agree in a whole block, and
-many that differ in more do too. Forms that share a block are linked if their words are alike by
-edit distance, and of each connected group the first occurrence in the corpus stays.
+a 64-bit hash. Forms are linked if their words are alike by edit distance, and of each connected
+group the first occurrence in the corpus stays.
 
-The forms of a bucket are not paired off. They are compared with a leader, which joins a mass of
-near copies in linear time, and then only with forms that are still in another group.
+A prefix filter finds the forms to compare, and loses no link. Every word starts a *gram* of a few
+words, and an edit spoils only the grams that span it, so a form has a bounded number of grams that
+a linked form lacks. With all grams in one order, the rarest first, the first gram that two linked
+forms share thus lies in a known prefix of both. A *bucket* holds the forms with one such gram.
+
+Masses of near copies are not paired off. Each form is first compared with a few leaders, which
+joins such a mass in linear time, and the prefix filter then looks only for links between groups.
 """
 
+import math
 from dataclasses import dataclass
+from decimal import Decimal
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -19,30 +24,52 @@ from pyspark.sql import functions as F
 from countermill.llm.tasks import DOC_KEY, doc_key
 from countermill.operators.components import connected_components
 from countermill.operators.keyed import join_on
-from countermill.session import setting
 from countermill.storage import Scratch, materialize
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
-_SMALL_BUCKET, _FORMS_PER_SALT = 16, 128
+_N_LEADERS, _FORMS_PER_SALT = 4, 128
 _PIECE_WORDS = 256
-# Votes for four bits are summed in one number, 16 bits apart. The two limits keep each below 2^14.
-_LANES = 0x0001_0001_0001_0001
-_MAX_WEIGHT, _SEGMENT_WORDS = 8, 2047
+_GRAM_WORDS = 3
+# The grams of a large corpus are counted in several passes, so that few are on disk at a time.
+_MAX_PASSES, _GRAMS_PER_PASS = 6, 10_000_000
 
 
 @dataclass(frozen=True)
 class LineSimilarity:
     """When two lines are linked.
 
-    Their SimHashes of ``n_blocks`` blocks agree in a block and differ in at most the share
-    ``max_bit_share`` of their bits, which rules out chance meetings cheaply. And one minus their
-    edit distance in words, over the longer line's words, is at least ``min_edit_similarity``.
-    More blocks find more of the lines that are only just alike.
+    One minus their edit distance in words, over the longer line's words, is at least
+    ``min_edit_similarity``.
     """
 
     min_edit_similarity: float = 0.8
-    n_blocks: int = 6
-    max_bit_share: float = 0.25
+
+    def __post_init__(self) -> None:
+        if not 0 < self.min_edit_similarity <= 1:
+            raise ValueError("min_edit_similarity must be above 0 and at most 1")
+
+    @property
+    def edit_share(self) -> Decimal:
+        return 1 - Decimal(str(self.min_edit_similarity))
+
+    @property
+    def gram_words(self) -> int:
+        """Grams are so short that the allowed edits cannot spoil all of a line's."""
+        return max(n for n in range(1, _GRAM_WORDS + 1) if n * self.edit_share < 1)
+
+    @property
+    def max_edits(self) -> str:
+        """SQL for the edits allowed between lines of ``n_words`` and ``other_words``."""
+        return f"int({self.edit_share}BD * greatest(n_words, other_words))"
+
+    @property
+    def max_spoiled(self) -> str:
+        """SQL for how many grams of a line of ``n_words`` a linked line can lack.
+
+        This holds for longer lines too: they are allowed more edits, but each further word takes
+        an insertion, which spoils one gram less than other edits do.
+        """
+        return f"int({self.gram_words * self.edit_share}BD * n_words)"
 
 
 def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
@@ -68,58 +95,23 @@ def without_repeated_lines(
     )
 
 
-def line_forms(docs: DataFrame, n_blocks: int) -> DataFrame:
-    """One row per ``form``: ``n_words``, the ``blocks`` of its SimHash, and its ``first`` line.
-
-    Each distinct word votes on every bit, with its length as its weight. The SimHash of a line of
-    thousands of distinct words is the XOR of those of its segments, so that no sum overflows.
-    """
-    line = [*DOC_KEY, "row_no", "line_no", "form", "n_words"]
-    n_hashes = (n_blocks + 1) // 2
-    # With each document in one partition, the wide rows of votes need no shuffle.
-    words = (
+def line_forms(docs: DataFrame) -> DataFrame:
+    """One row per ``form``: ``n_words``, the hashes of its ``words``, and its ``first`` line."""
+    lines = (
         docs.select(*doc_key(), _text("text"))
-        .repartition(*DOC_KEY)
-        .withColumn("row_no", F.monotonically_increasing_id())
-        .select("*", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+        .select(*DOC_KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+        .where(F.col("line").rlike(_WORD))
         .withColumn("words", _words(F.col("line")))
-        .withColumns({"form": F.xxhash64("words"), "n_words": F.size("words")})
-        .select(*line, F.posexplode(F.array_distinct("words")).alias("place", "word"))
-        .selectExpr(
-            *line,
-            f"place DIV {_SEGMENT_WORDS} AS segment",
-            f"bigint(least(octet_length(word), {_MAX_WEIGHT})) AS weight",
-            "xxhash64(word) AS hash_0",
+        .select(
+            F.xxhash64("words").alias("form"),
+            F.transform("words", lambda word: F.hash(word)).alias("words"),
+            F.expr("struct(doc_id IS NULL AS no_id, doc_id, text_hash, line_no) AS place"),
         )
-        # Each 64-bit hash gives the bits of two blocks.
-        .withColumns({f"hash_{n}": F.xxhash64("hash_0", F.lit(n)) for n in range(1, n_hashes)})
     )
-    sums = [
-        f"sum((shiftright(hash_{block // 2}, {block % 2 * 8 + n}) & {_LANES}) * weight)"
-        f" AS votes_{block}_{n}"
-        for block in range(n_blocks)
-        for n in range(8)
-    ]
-    head_start = f"({2**14 - 1} - sum(weight) DIV 2) * {_LANES} AS head_start"
-    # These sums cannot overflow, and checking them for it would cost more than adding them up.
-    with setting(docs.sparkSession, "spark.sql.ansi.enabled", "false"):
-        votes = words.groupBy(*line, "segment").agg(*map(F.expr, [head_start, *sums]))
-
-    def majorities(block: int) -> str:
-        """A lane's votes and head start reach 2^14 exactly if the votes are the majority."""
-        return " | ".join(
-            f"shiftleft(shiftright(votes_{block}_{n} + head_start, 14) & {_LANES}, {n})"
-            for n in range(8)
-        )
-
-    # A block fills the low half of each lane. Its number goes in between, to keep buckets apart.
-    blocks = ", ".join(f"bit_xor({majorities(block)}) | {block << 8}" for block in range(n_blocks))
-    lines = votes.groupBy(*line).agg(F.expr(f"array({blocks}) AS blocks"))
-    return lines.groupBy("form").agg(
-        F.first("n_words").alias("n_words"),
-        F.first("blocks").alias("blocks"),
-        F.expr("min(struct(doc_id IS NULL AS no_id, doc_id, text_hash, line_no)) AS first"),
+    forms = lines.groupBy("form").agg(
+        F.first("words").alias("words"), F.min("place").alias("first")
     )
+    return forms.withColumn("n_words", F.size("words"))
 
 
 def _text(name: str) -> Column:
@@ -157,16 +149,14 @@ def _rewrite(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
 def _kept_lines(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """Per document, the numbers of the lines that are the first of their group."""
     with Scratch() as scratch:
-        forms = scratch.store(line_forms(docs, similarity.n_blocks))
-        entries = forms.select("form", F.explode("blocks").alias("bucket"))
-        shared = entries.groupBy("bucket").count().where("count > 1")
-        members = scratch.store(entries.join(_by_hash(shared), "bucket", "left_semi"))
-        candidates = scratch.store(forms.join(_by_hash(members.select("form").distinct()), "form"))
-        spelled = scratch.store(_spell(docs, candidates))
-
-        links = _links_to_leaders(members, spelled, similarity, scratch)
+        forms = scratch.store(line_forms(docs))
+        candidates = scratch.store(_without_loners(forms, similarity, scratch))
+        spelled = scratch.store(_spell(candidates))
+
+        links = _verify(_pairs_with_leaders(candidates, similarity, scratch), spelled, similarity)
         groups = connected_components(links, scratch)
-        further_links = _verify(_pairs_across_groups(members, groups, scratch), spelled, similarity)
+        members = _bucket_members(_with_group(candidates, groups), similarity, scratch)
+        further_links = _verify(_pairs_across_groups(members, scratch), spelled, similarity)
         groups = connected_components(groups.union(further_links), scratch)
 
         winners = _with_group(candidates, groups).groupBy("group").agg(F.min_by("form", "first"))
@@ -176,34 +166,73 @@ def _kept_lines(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
         return materialize(by_document.agg(F.collect_list("line_no").alias("kept")))
 
 
-def _spell(docs: DataFrame, forms: DataFrame) -> DataFrame:
-    """Add each form's ``spelling``: one character per word, so that edits are counted in words.
+def _grams(forms: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """One row per word, with the hash of the ``gram`` that it starts. The last grams are short."""
+    following = [F.get("words", F.col("place") + n) for n in range(1, similarity.gram_words)]
+    return (
+        forms.select("*", F.posexplode("words").alias("place", "word"))
+        .withColumn("gram", F.xxhash64("word", *following))
+        .drop("words", "place", "word")
+    )
+
+
+def _without_loners(forms: DataFrame, similarity: LineSimilarity, scratch: Scratch) -> DataFrame:
+    """Leave out the forms with more grams of their own than a linked form could lack."""
+    n_grams = forms.agg(F.sum("n_words")).first()[0] or 1
+    n_passes = min(_MAX_PASSES, math.ceil(n_grams / _GRAMS_PER_PASS))
+    parts = [
+        scratch.store(
+            _grams(forms, similarity)
+            .where(F.pmod("gram", F.lit(n_passes)) == part)
+            .groupBy("gram")
+            .agg(F.min("form").alias("form"), F.count("*").alias("n"))
+            .where("n = 1")
+            .groupBy("form")
+            .count()
+        )
+        for part in range(n_passes)
+    ]
+    own = reduce(DataFrame.union, parts).groupBy("form").agg(F.sum("count").alias("n_own"))
+    counted = forms.join(_by_hash(own), "form", "left")
+    return counted.where(f"coalesce(n_own, 0) <= {similarity.max_spoiled}").drop("n_own")
+
+
+def _bucket_members(forms: DataFrame, similarity: LineSimilarity, scratch: Scratch) -> DataFrame:
+    """Each ``form`` and its ``group`` with those grams of its prefix that other groups have."""
+    grams = _grams(forms, similarity)
+    shared = scratch.store(
+        grams.groupBy("gram")
+        .agg(F.count("*").alias("n"), F.expr("min(group) != max(group) AS is_shared"))
+        .where("is_shared")
+        .select("gram", "n")
+    )
+    # The grams of a single group come first. They use up places in the prefix, but need no bucket.
+    n_places = f"greatest({similarity.max_spoiled} + 1 - (n_words - size(grams)), 0)"
+    prefix = f"array_distinct(slice(sort_array(grams).gram, 1, {n_places}))"
+    return scratch.store(
+        grams.join(_by_hash(shared), "gram")
+        .groupBy("form", "group", "n_words")
+        .agg(F.expr("collect_list(struct(n, gram)) AS grams"))
+        .selectExpr("form", "group", f"explode({prefix}) AS bucket")
+    )
+
+
+def _spell(forms: DataFrame) -> DataFrame:
+    """Each form's ``spelling``: one character per word, so that edits are counted in words.
 
     A word's hash picks one of the 2^20 supplementary code points.
     """
-    wanted = forms.groupBy("first.doc_id", "first.text_hash").agg(
-        F.expr("collect_list(struct(first.line_no, form, n_words, blocks)) AS wanted")
-    )
     code_points = F.transform(
-        _words(F.expr("lines[line_no]")),
-        lambda word: F.lpad(F.hex(F.pmod(F.xxhash64(word), 2**20) + 2**16), 8, "0"),
+        "words", lambda word: F.lpad(F.hex(F.pmod(word, 2**20) + 2**16), 8, "0")
     )
     spelling = F.decode(F.unhex(F.array_join(code_points, "")), "UTF-32")
-    return (
-        join_on(docs.select(*doc_key(), _text("text")), _by_hash(wanted), DOC_KEY)
-        .withColumn("lines", F.split("text", "\n"))
-        .select("lines", F.inline("wanted"))
-        .select("form", "n_words", "blocks", spelling.alias("spelling"))
-        .dropDuplicates(["form"])
-    )
+    return forms.select("form", "n_words", spelling.alias("spelling"))
 
 
 def _verify(pairs: DataFrame, spelled: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """Those pairs of a ``form`` and an ``other`` that are linked."""
-    others = spelled.toDF("other", "other_words", "other_blocks", "other_spelling")
-    blocks = range(similarity.n_blocks)
-    n_bits = " + ".join(f"bit_count(blocks[{n}] ^ other_blocks[{n}])" for n in blocks)
-    max_edits = f"int((1 - {similarity.min_edit_similarity}BD) * greatest(n_words, other_words))"
+    others = spelled.toDF("other", "other_words", "other_spelling")
+    max_edits = similarity.max_edits
     # Edits piece by piece are an upper bound, which settles most long lines in linear time.
     piecewise = f"""aggregate(
         sequence(1, greatest(n_words, other_words), {_PIECE_WORDS}),
@@ -213,7 +242,7 @@ def _verify(pairs: DataFrame, spelled: DataFrame, similarity: LineSimilarity) ->
         )
     )"""
     is_linked = f"""CASE
-        WHEN {n_bits} > {32 * len(blocks) * similarity.max_bit_share} THEN false
+        WHEN abs(n_words - other_words) > {max_edits} THEN false
         WHEN n_words > {8 * _PIECE_WORDS} AND {piecewise} <= {max_edits} THEN true
         ELSE levenshtein(spelling, other_spelling, {max_edits}) >= 0
     END"""
@@ -227,40 +256,24 @@ def _verify(pairs: DataFrame, spelled: DataFrame, similarity: LineSimilarity) ->
     )
 
 
-def _links_to_leaders(
-    members: DataFrame, spelled: DataFrame, similarity: LineSimilarity, scratch: Scratch
+def _pairs_with_leaders(
+    forms: DataFrame, similarity: LineSimilarity, scratch: Scratch
 ) -> DataFrame:
-    """Compare each bucket's forms with its smallest; where many fail, go on with the next.
-
-    This ends once two passes have settled less than a tenth of the crowded buckets' forms.
-    """
-    found, n_crowded = [], []
-    while True:
-        buckets = members.groupBy("bucket").agg(
-            F.min("form").alias("other"), F.count("*").alias("n")
-        )
-        leaders = _by_hash(buckets.where(F.col("n") > (_SMALL_BUCKET if found else 1)))
-        pairs = members.join(leaders, "bucket").where("form != other")
-        found.append(scratch.store(_verify(pairs, spelled, similarity)))
-        members = scratch.store(
-            pairs.where(F.col("n") > _SMALL_BUCKET)
-            .join(found[-1], ["form", "other"], "left_anti")
-            .select("bucket", "form")
-        )
-        crowded = members.groupBy("bucket").count().where(F.col("count") > _SMALL_BUCKET)
-        n_crowded.append(crowded.agg(F.sum("count")).first()[0])
-        if not n_crowded[-1] or (len(found) > 2 and n_crowded[-1] > 0.9 * n_crowded[-3]):
-            return reduce(DataFrame.union, found)
+    """Pair each form, for each of a few MinHashes of its grams, with the smallest that has it."""
+    hashes = [F.min(F.xxhash64("gram", F.lit(n))) for n in range(_N_LEADERS)]
+    signed = _grams(forms, similarity).groupBy("form").agg(F.array(*hashes).alias("hashes"))
+    entries = scratch.store(signed.select("form", F.explode("hashes").alias("hash")))
+    leaders = entries.groupBy("hash").agg(F.min("form").alias("other"))
+    return entries.join(_by_hash(leaders), "hash").where("form != other")
 
 
-def _pairs_across_groups(members: DataFrame, groups: DataFrame, scratch: Scratch) -> DataFrame:
+def _pairs_across_groups(members: DataFrame, scratch: Scratch) -> DataFrame:
     """The pairs of a bucket that could still join two groups. None lies within its main group.
 
     A large bucket is salted, so that many tasks share the comparisons with its outsiders.
     """
-    grouped = scratch.store(_with_group(members, groups))
     mixed = (
-        grouped.groupBy("bucket", "group")
+        members.groupBy("bucket", "group")
         .count()
         .groupBy("bucket")
         .agg(
@@ -270,7 +283,7 @@ def _pairs_across_groups(members: DataFrame, groups: DataFrame, scratch: Scratch
         )
         .where("n_groups > 1")
     )
-    grouped = scratch.store(grouped.join(_by_hash(mixed), "bucket"))
+    grouped = scratch.store(members.join(_by_hash(mixed), "bucket"))
     outsiders = grouped.where("group != main_group").selectExpr(
         "bucket",
         "form AS outsider",

@@ -2,10 +2,12 @@
 
 import random
 import re
+from fractions import Fraction
 from itertools import combinations
 
-from pyspark.sql import functions as F
+import pytest
 
+from countermill.llm import line_dedup
 from countermill.llm.line_dedup import (
     LineSimilarity,
     dedup_lines,
@@ -15,8 +17,6 @@ from countermill.llm.line_dedup import (
 from tests.llm.support import ODD_ROWS, documents, edited, groups_of, plain_words, prose
 from tests.support import assert_same_rows, rows_of
 
-SETTINGS = LineSimilarity()
-
 
 def edit_distance(left: list[str], right: list[str]) -> int:
     costs = list(range(len(right) + 1))
@@ -28,38 +28,58 @@ def edit_distance(left: list[str], right: list[str]) -> int:
     return costs[-1]
 
 
-def are_linked(left: tuple, right: tuple) -> bool:
-    (words, blocks), (other_words, other_blocks) = left, right
-    differences = [(a ^ b).bit_count() for a, b in zip(blocks, other_blocks)]
-    return (
-        0 in differences
-        and sum(differences) <= 32 * len(blocks) * SETTINGS.max_bit_share
-        and 5 * edit_distance(words, other_words) <= max(len(words), len(other_words))
-    )
+def links_of(lines: list[str], min_similarity: str = "0.8") -> list[tuple]:
+    """The pairs of lines that are alike, by edit distance alone."""
+    share = 1 - Fraction(min_similarity)
+    return [
+        (a, b)
+        for (a, left), (b, right) in combinations(enumerate(map(plain_words, lines)), 2)
+        if edit_distance(left, right) <= share * max(len(left), len(right))
+    ]
+
+
+def first_lines(lines: list[str], links: list[tuple]) -> list[tuple]:
+    firsts = set(groups_of(list(range(len(lines))), links).values())
+    return [(n, line if n in firsts else "") for n, line in enumerate(lines)]
 
 
 def test_groups_equal_those_of_all_pairs(spark):
-    # Lines with the same words in another order share their buckets, but are not alike.
+    # Lines with the same words in another order are not alike.
     orders = [" ".join(random.Random(n).sample(prose(1, 40).split(), 40)) for n in range(6)]
     lines = [edited(orders[n % 3], 1 + n % 2, n) for n in range(180)] + orders
     lines += [edited(prose(2 + n % 10, 60), n % 5, n) for n in range(50)]
     docs = documents(spark, list(enumerate(lines)))
-    forms = rows_of(line_forms(docs, SETTINGS.n_blocks), "first.doc_id", "blocks")
-    forms = {number: (plain_words(lines[number]), blocks) for number, blocks in forms}
-    links = [(a, b) for a, b in combinations(forms, 2) if are_linked(forms[a], forms[b])]
-    firsts = set(groups_of(list(forms), links).values())
+    links = links_of(lines)
     assert len(links) > 500
-    expected = [(n, line if n in firsts else "") for n, line in enumerate(lines)]
-    assert rows_of(dedup_lines(docs), "doc_id", "text") == expected
+    assert rows_of(dedup_lines(docs), "doc_id", "text") == first_lines(lines, links)
+
+
+def test_every_line_at_the_threshold_goes_and_none_beyond_it(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "_GRAMS_PER_PASS", 1000, raising=False)
+    lines, links = [], []
+    for n_words in range(4, 60):
+        for step, change in [(5, "new"), (5, ""), (4, "{} new")]:
+            for is_beyond in (False, True):
+                words = prose(len(lines), n_words).split()
+                lines.append(" ".join(words))
+                # Edits that lie apart leave the fewest runs of words intact.
+                places = [2 + step * n for n in range(n_words // step)] + [0] * is_beyond
+                for place in places:
+                    words[place] = change.format(words[place])
+                lines.append(" ".join(words))
+                links += [] if is_beyond else [(len(lines) - 2, len(lines) - 1)]
+    docs = documents(spark, list(enumerate(lines)))
+    assert rows_of(dedup_lines(docs), "doc_id", "text") == first_lines(lines, links)
 
 
-def test_each_bit_is_the_weighted_majority_of_the_distinct_words(spark):
-    docs = documents(spark, [(1, f"A a of {prose(1, 30)}")])
-    words = docs.select(F.explode(F.array_distinct(F.split(F.lower("text"), " "))).alias("word"))
-    votes = rows_of(words.selectExpr("least(octet_length(word), 8)", "xxhash64(word)"))
-    bits = [16 * lane + n for lane in range(4) for n in range(8)]
-    block = sum(1 << bit for bit in bits if sum(w if h >> bit & 1 else -w for w, h in votes) > 0)
-    assert rows_of(line_forms(docs, 1), "blocks") == [([block],)]
+@pytest.mark.parametrize("min_similarity, vocabulary", [("0.8", 3), ("0.6", 9), ("0.5", 20)])
+def test_short_lines_of_few_different_words(spark, min_similarity, vocabulary):
+    rng, words = random.Random(1), prose(1, vocabulary).split()
+    lines = [" ".join(rng.choices(words, k=rng.randint(1, 12))) for _ in range(250)]
+    links = links_of(lines, min_similarity)
+    docs = documents(spark, list(enumerate(lines)))
+    result = dedup_lines(docs, LineSimilarity(float(min_similarity)))
+    assert rows_of(result, "doc_id", "text") == first_lines(lines, links)
 
 
 def test_first_occurrences_and_wordless_lines_stay(spark, capsys):
@@ -69,7 +89,7 @@ def test_first_occurrences_and_wordless_lines_stay(spark, capsys):
     result = dedup_lines(docs)
     unchanged = [(n, text, (text or "").count("\n") + 1, 0) for n, text in [rows[1], *ODD_ROWS]]
     assert_same_rows(rows_of(result), [(2, "\nown\r\n---", 5, 2), (3, "", 2, 1), *unchanged])
-    for plan in (result, line_forms(docs, SETTINGS.n_blocks)):
+    for plan in (result, line_forms(docs)):
         plan.explain()
         assert not re.search("Python|Arrow|Pandas|Cartesian", capsys.readouterr().out)
 
