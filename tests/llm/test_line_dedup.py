@@ -82,6 +82,13 @@ def test_short_lines_of_few_different_words(spark, min_similarity, vocabulary):
     assert rows_of(result, "doc_id", "text") == first_lines(lines, links)
 
 
+def test_very_long_lines_with_edits_throughout(spark):
+    lines = [prose(n, 10_000) for n in range(3)]
+    lines += [edited(line, n_edits, 1) for line, n_edits in zip(lines, (100, 2000, 2001))]
+    docs = documents(spark, list(enumerate(lines)))
+    assert rows_of(dedup_lines(docs).where("n_removed > 0"), "doc_id") == [(3,), (4,)]
+
+
 def test_first_occurrences_and_wordless_lines_stay(spark, capsys):
     huge = prose(7, 5000)
     rows = [(2, "Home | About\n\nown\r\n---\nOWN"), (1, f"home, about\n{huge}"), (3, f"{huge} a\n")]
