@@ -25,6 +25,7 @@ from countermill.llm.words import (
     split_words,
     utf8_bytes,
 )
+from countermill.storage import materialize
 
 _WHITE_SPACE = " \t\n\v\f\r"
 _MARKUP = "#*$%&|<>"
@@ -32,7 +33,6 @@ _MARKUP = "#*$%&|<>"
 _CATEGORIES = ("Ll", "Lu Lt", "Lo Lm M", "N", "P", "S", "Z")
 _SPACE_CLASS, _MARKUP_CLASS = len(_CATEGORIES), len(_CATEGORIES) + 1
 _N_CLASSES = _MARKUP_CLASS + 1
-_N_DAMPED_TEXTS = 1000
 
 
 @dataclass(frozen=True)
@@ -66,14 +66,14 @@ def language_references(
     """Build a reference for each ``lang`` from all of its documents, the largest language first.
 
     Documents whose ``lang`` is null are left out. A language needs ``min_words`` words, and the
-    result holds at most ``max_languages`` references of fixed size. The thousand most copied texts
-    count once each, so that a mass of copies cannot pass for a language.
+    result holds at most ``max_languages`` references of fixed size. Each text counts once in its
+    language, so that a mass of copies cannot pass for a language.
     """
     texts = docs.select(F.col("lang").cast("string"), whole_text()).where(F.isnotnull("lang"))
     texts = texts.withColumn("text_hash", F.xxhash64("lang", "text"))
-    copied = texts.groupBy("text_hash").count().where("count > 1")
-    damped = copied.orderBy(F.desc("count"), "text_hash").limit(_N_DAMPED_TEXTS)
-    weighted = texts.join(F.broadcast(damped), "text_hash", "left").selectExpr(
+    # Once stored, their size is known, and the texts are shuffled only if the copied ones are many.
+    copied = materialize(texts.groupBy("text_hash").count().where("count > 1"))
+    weighted = texts.join(copied, "text_hash", "left").selectExpr(
         "lang", "text", "1D / coalesce(count, 1) AS weight"
     )
     counts = map_slices(weighted, _count_bins, "lang string, kind string, bin string, n double")

@@ -55,6 +55,17 @@ def test_junk_diverges_even_if_it_is_most_of_the_corpus(spark):
     assert judge_quality(docs.limit(0), language_references(docs.limit(0))).count() == 0
 
 
+def test_copies_count_once_however_many_texts_are_copied(spark):
+    texts = [prose(n, 5) for n in range(1200)]
+    once, copied = (
+        language_references(documents(spark, list(enumerate(own))).withColumn("lang", F.lit("en")))
+        for own in (texts, texts * 3)
+    )
+    assert copied[0].common_words == once[0].common_words
+    assert np.array_equal(copied[0].word_shares, once[0].word_shares)
+    assert np.array_equal(copied[0].char_shares, once[0].char_shares)
+
+
 def test_verdicts_agree_with_the_labels_of_the_sample(spark, data_root):
     folder = str(data_root / "sf0.01")
     verdicts = plans.quality_verdicts(spark, folder).where("NOT base_failed")
