@@ -9,8 +9,8 @@ words, and an edit spoils only the grams that span it, so a form has a bounded n
 a linked form lacks. With all grams in one order, the rarest first, the first gram that two linked
 forms share thus lies in a known prefix of both. A *bucket* holds the forms with one such gram.
 
-Masses of near copies are not paired off. Each form is first compared with a few leaders, which
-joins such a mass in linear time, and the prefix filter then looks only for links between groups.
+Each form is first compared with a few leaders, which joins many near copies in linear time. A
+bucket's forms are then paired only across groups, which is quadratic where large groups meet.
 """
 
 import math
