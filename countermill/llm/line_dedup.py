@@ -9,8 +9,11 @@ words, and an edit spoils only the grams that span it, so a form has a bounded n
 a linked form lacks. With all grams in one order, the rarest first, the first gram that two linked
 forms share thus lies in a known prefix of both. A *bucket* holds the forms with one such gram.
 
-Each form is first compared with a few leaders, which joins many near copies in linear time. A
-bucket's forms are then paired only across groups, which is quadratic where large groups meet.
+Each form is first compared with a few leaders and with the centres of its crowded buckets, which
+joins many near copies in linear time. A bucket's forms are then compared only across groups, which
+is quadratic where large groups meet. But a pair becomes a row only if its lengths and *parities*
+allow a link, and it gets its two spellings only if its prefixes share enough grams. These bounds
+lose no link either.
 """
 
 import math
@@ -21,13 +24,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from countermill.llm.tasks import DOC_KEY, doc_key
+from countermill.llm.tasks import DOC_KEY, doc_key, spread_by
 from countermill.operators.components import connected_components
 from countermill.operators.keyed import join_on
 from countermill.storage import Scratch, materialize
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
-_N_LEADERS, _FORMS_PER_SALT = 4, 128
+_N_LEADERS, _FORMS_PER_SALT, _MAX_SALTS = 4, 128, 16
+_CROWD = 32
 _PIECE_WORDS = 256
 _GRAM_WORDS = 3
 # The grams of a large corpus are counted in several passes, so that few are on disk at a time.
@@ -71,6 +75,14 @@ class LineSimilarity:
         """
         return f"int({self.gram_words * self.edit_share}BD * n_words)"
 
+    @property
+    def min_shared(self) -> str:
+        """SQL for how many grams a prefix holds beyond those that can be spoiled.
+
+        The prefixes of two linked lines share as many grams as the smaller of their two numbers.
+        """
+        return f"int(ceil((n_words - {self.max_spoiled}) / 16))"
+
 
 def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, the new ``text``, ``n_lines`` and ``n_removed``.
@@ -149,19 +161,28 @@ def _rewrite(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
 def _kept_lines(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """Per document, the numbers of the lines that are the first of their group."""
     with Scratch() as scratch:
-        forms = scratch.store(line_forms(docs))
+        # Serial numbers take far less room in a shuffle than hashes do.
+        forms = scratch.store(line_forms(docs).withColumn("form", F.monotonically_increasing_id()))
         candidates = scratch.store(_without_loners(forms, similarity, scratch))
         spelled = scratch.store(_spell(candidates))
 
-        links = _verify(_pairs_with_leaders(candidates, similarity, scratch), spelled, similarity)
-        groups = connected_components(links, scratch)
-        members = _bucket_members(_with_group(candidates, groups), similarity, scratch)
-        further_links = _verify(_pairs_across_groups(members, scratch), spelled, similarity)
+        pairs = _pairs_with_leaders(candidates, similarity, scratch)
+        links = scratch.store(_verify(pairs, spelled, similarity))
+        led = _with_group(candidates, links.groupBy("form").agg(F.min("other")))
+        members = scratch.store(_in_mixed_buckets(_bucket_members(led, similarity, scratch)))
+
+        is_crowded = F.col("n_forms") > _CROWD
+        crowds = members.where(is_crowded)
+        central_links = _verify(_pairs_with_centres(crowds), spelled, similarity)
+        groups = connected_components(links.union(central_links), scratch)
+        crowds = scratch.store(_in_mixed_buckets(_regrouped(crowds, groups)))
+
+        pairs = _pairs_across_groups(members.where(~is_crowded).unionByName(crowds))
+        further_links = _verify(pairs, spelled, similarity)
         groups = connected_components(groups.union(further_links), scratch)
 
-        winners = _with_group(candidates, groups).groupBy("group").agg(F.min_by("form", "first"))
-        losers = candidates.select("form").subtract(winners.drop("group"))
-        firsts = forms.join(_by_hash(losers), "form", "left_anti").select("first.*")
+        placed = _with_group(forms.select("form", "first"), groups)
+        firsts = placed.groupBy("group").agg(F.min("first").alias("first")).select("first.*")
         by_document = firsts.groupBy(*DOC_KEY)
         return materialize(by_document.agg(F.collect_list("line_no").alias("kept")))
 
@@ -177,14 +198,17 @@ def _grams(forms: DataFrame, similarity: LineSimilarity) -> DataFrame:
 
 
 def _without_loners(forms: DataFrame, similarity: LineSimilarity, scratch: Scratch) -> DataFrame:
-    """Leave out the forms with more grams of their own than a linked form could lack."""
+    """Leave out the forms that are too short for an edit, or have too many grams of their own."""
+    forms = forms.where(f"{similarity.edit_share}BD * (n_words + 1) >= 1").drop("first")
     n_grams = forms.agg(F.sum("n_words")).first()[0] or 1
     n_passes = min(_MAX_PASSES, math.ceil(n_grams / _GRAMS_PER_PASS))
+    # Hashes are cut to the size of the corpus. Grams that collide only keep a form in the search.
+    short_hash = F.shiftrightunsigned("gram", max(0, 58 - n_grams.bit_length()))
     parts = [
         scratch.store(
             _grams(forms, similarity)
             .where(F.pmod("gram", F.lit(n_passes)) == part)
-            .groupBy("gram")
+            .groupBy(short_hash)
             .agg(F.min("form").alias("form"), F.count("*").alias("n"))
             .where("n = 1")
             .groupBy("form")
@@ -198,7 +222,8 @@ def _without_loners(forms: DataFrame, similarity: LineSimilarity, scratch: Scrat
 
 
 def _bucket_members(forms: DataFrame, similarity: LineSimilarity, scratch: Scratch) -> DataFrame:
-    """Each ``form`` and its ``group`` with those grams of its prefix that other groups have."""
+    """Each form with those grams of its prefix that other groups have, as its buckets."""
+    forms = scratch.store(forms)
     grams = _grams(forms, similarity)
     shared = scratch.store(
         grams.groupBy("gram")
@@ -207,14 +232,32 @@ def _bucket_members(forms: DataFrame, similarity: LineSimilarity, scratch: Scrat
         .select("gram", "n")
     )
     # The grams of a single group come first. They use up places in the prefix, but need no bucket.
-    n_places = f"greatest({similarity.max_spoiled} + 1 - (n_words - size(grams)), 0)"
-    prefix = f"array_distinct(slice(sort_array(grams).gram, 1, {n_places}))"
-    return scratch.store(
+    n_places = f"{similarity.max_spoiled} + min_shared - (n_words - size(grams))"
+    prefixes = (
         grams.join(_by_hash(shared), "gram")
-        .groupBy("form", "group", "n_words")
-        .agg(F.expr("collect_list(struct(n, gram)) AS grams"))
-        .selectExpr("form", "group", f"explode({prefix}) AS bucket")
+        .repartition("form")
+        .groupBy("form")
+        .agg(F.expr("collect_list(struct(n, gram)) AS grams"), F.sum("n").alias("n_copies"))
+        .join(_by_hash(forms.select("form", "group", "n_words", *_parities())), "form")
+        .withColumn("edits", F.expr(f"int({similarity.edit_share}BD * n_words)"))
+        .withColumn("min_shared", F.expr(similarity.min_shared))
+        .withColumn("commonness", F.expr("float(n_copies / n_words)"))
+        .withColumn("prefix", F.expr(f"slice(sort_array(grams).gram, 1, greatest({n_places}, 0))"))
+        .withColumn("buckets", F.array_distinct("prefix"))
+        # A gram that a prefix repeats is met in one bucket only.
+        .withColumn("n_repeats", F.size("prefix") - F.size("buckets"))
     )
+    members = prefixes.withColumn("bucket", F.explode_outer("buckets")).where("bucket IS NOT NULL")
+    return scratch.store(members.drop("grams", "n_copies", "prefix", "buckets"))
+
+
+def _parities() -> list[Column]:
+    """128 bits, ``low`` and ``high``, of which each of a form's words flips one."""
+    flipped = "if((word & 64) = {half}, bits ^ shiftleft(1L, word & 63), bits)"
+    return [
+        F.expr(f"aggregate(words, 0L, (bits, word) -> {flipped.format(half=half)}) AS {name}")
+        for name, half in (("low", 0), ("high", 64))
+    ]
 
 
 def _spell(forms: DataFrame) -> DataFrame:
@@ -247,7 +290,7 @@ def _verify(pairs: DataFrame, spelled: DataFrame, similarity: LineSimilarity) ->
         ELSE levenshtein(spelling, other_spelling, {max_edits}) >= 0
     END"""
     return (
-        pairs.select("form", "other")
+        spread_by(pairs.select("form", "other"), "form")
         .distinct()
         .join(spelled, "form")
         .join(others, "other")
@@ -267,38 +310,87 @@ def _pairs_with_leaders(
     return entries.join(_by_hash(leaders), "hash").where("form != other")
 
 
-def _pairs_across_groups(members: DataFrame, scratch: Scratch) -> DataFrame:
-    """The pairs of a bucket that could still join two groups. None lies within its main group.
-
-    A large bucket is salted, so that many tasks share the comparisons with its outsiders.
-    """
+def _in_mixed_buckets(members: DataFrame) -> DataFrame:
+    """The members of each bucket that has several groups, with its size and main group."""
     mixed = (
         members.groupBy("bucket", "group")
         .count()
         .groupBy("bucket")
         .agg(
             F.expr("max(struct(count, group)).group AS main_group"),
-            F.expr(f"ceil(sum(count) / {_FORMS_PER_SALT}) AS n_salts"),
+            F.expr("sum(count) AS n_forms"),
             F.expr("count(*) AS n_groups"),
         )
         .where("n_groups > 1")
+        .drop("n_groups")
+    )
+    return members.join(_by_hash(mixed), "bucket")
+
+
+def _as_other() -> list[Column]:
+    """What a comparison needs of its second member."""
+    names = ("group", "low", "high", "edits", "min_shared", "n_repeats")
+    renamed = {"form": "other", "n_words": "other_words"} | {n: f"other_{n}" for n in names}
+    return [F.col(name).alias(other) for name, other in renamed.items()]
+
+
+def _may_join_groups() -> Column:
+    """Whether two members are of different groups, and their lengths and parities allow a link.
+
+    A replaced word flips two bits at most, and an added or dropped one flips one.
+    """
+    n_flipped = "bit_count(low ^ other_low) + bit_count(high ^ other_high)"
+    n_added = "abs(n_words - other_words)"
+    return F.expr(
+        "group != other_group AND"
+        f" {n_added} + greatest({n_added}, {n_flipped}) <= 2 * greatest(edits, other_edits)"
     )
-    grouped = scratch.store(members.join(_by_hash(mixed), "bucket"))
-    outsiders = grouped.where("group != main_group").selectExpr(
-        "bucket",
-        "form AS outsider",
-        "group AS outside_group",
-        "explode(sequence(0, n_salts - 1)) AS salt",
+
+
+def _pairs_with_centres(members: DataFrame) -> DataFrame:
+    """Pair each member with its bucket's centres for its own and the neighbouring lengths.
+
+    A centre is the member whose grams are the most common. Among many near copies that is the one
+    closest to their original, to which most are linked.
+    """
+    centres = (
+        members.groupBy("bucket", "edits")
+        .agg(F.max(F.struct("commonness", *_as_other())).alias("centre"))
+        .selectExpr("bucket", "explode(sequence(edits - 1, edits + 1)) AS edits", "centre.*")
+    )
+    return members.join(_by_hash(centres), ["bucket", "edits"]).where(_may_join_groups())
+
+
+def _pairs_across_groups(members: DataFrame) -> DataFrame:
+    """The pairs of a bucket that could still join two groups. None lies within its main group.
+
+    A large bucket is salted, so that several tasks share the comparisons with its outsiders. These
+    are copied once per salt, so beyond some size the salts grow instead of their number.
+    """
+    n_salts = F.least(F.ceil(F.col("n_forms") / _FORMS_PER_SALT), F.lit(_MAX_SALTS))
+    outsiders = members.where("group != main_group").select(
+        "bucket", *_as_other(), F.explode(F.sequence(F.lit(0), n_salts - 1)).alias("salt")
     )
     return (
-        grouped.withColumn("salt", F.pmod("form", "n_salts"))
+        members.withColumn("salt", F.pmod(F.hash("form"), n_salts))
         .join(outsiders, ["bucket", "salt"])
-        .where("group != outside_group")
-        .selectExpr("greatest(form, outsider)", "least(form, outsider)")
-        .toDF("form", "other")
+        .where(_may_join_groups() & F.expr("group = main_group OR form < other"))
+        .selectExpr(
+            "greatest(form, other)",
+            "least(form, other)",
+            "least(min_shared, other_min_shared) - least(n_repeats, other_n_repeats)",
+        )
+        .toDF("form", "other", "min_buckets")
+        .groupBy("form", "other", "min_buckets")
+        .count()
+        .where("count >= min_buckets")
     )
 
 
 def _with_group(rows: DataFrame, groups: DataFrame) -> DataFrame:
     joined = rows.join(groups.toDF("form", "group"), "form", "left")
     return joined.withColumn("group", F.coalesce("group", "form"))
+
+
+def _regrouped(members: DataFrame, groups: DataFrame) -> DataFrame:
+    return _with_group(members.drop("group", "main_group", "n_forms"), groups)
