@@ -42,7 +42,8 @@ def store_series_sketches(readings: DataFrame, table: str) -> Table:
         .withColumn("period_date", F.to_date("hour_start"))
     )
     stored = Table.create(readings.sparkSession, table, hours.schema, ["period_date"])
-    stored.replace_partitions(hours, Batch("sketches"))
+    days = timed(readings).select(F.to_date("event_time").alias("period_date"))
+    stored.replace(hours, Batch("sketches"), days)
     return stored
 
 
