@@ -83,7 +83,8 @@ def counter_rollup_hour_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored hourly and daily statistics per object and counter."""
     work = Workspace(spark, data_dir)
     stored = rollups.store_counter_rollups(work.read("counter_readings"), work.table("rollups"))
-    return stored.read().drop("period_date")
+    rows = stored.read()
+    return rows.select("grain", *rows.drop(*stored.partition_by).columns)
 
 
 def active_series_approx(spark: SparkSession, data_dir: str) -> DataFrame:

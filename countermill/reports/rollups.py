@@ -16,6 +16,7 @@ from countermill.operators.kpis import evaluate, period_kpis, statistic_kpis
 from countermill.schemas import ELEMENT, NETWORK, OBJECT_COUNTER, SESSION_ATTEMPTS
 from countermill.sinks.batch import Batch
 from countermill.sinks.table import Table
+from countermill.storage import materialize
 
 NETWORK_LEVELS = {
     "network": (),
@@ -29,8 +30,8 @@ NETWORK_LEVELS = {
 def store_counter_rollups(readings: DataFrame, table: str) -> Table:
     """Store statistics per object and counter by ``grain``: for each hour and each day.
 
-    The readings must cover whole days, whose earlier rollups they replace. They are read once:
-    the days are merged from the stored hours.
+    The readings must cover whole days, whose earlier rollups they replace. They are grouped
+    once: the days are merged from the stored hours.
     """
     day = F.to_date("period_start").alias("period_date")
     hours = (
@@ -40,8 +41,11 @@ def store_counter_rollups(readings: DataFrame, table: str) -> Table:
         .select(F.lit("hour").alias("grain"), "*", day)
     )
     stored = Table.create(readings.sparkSession, table, hours.schema, ["grain", "period_date"])
+    dates = materialize(
+        timed(readings).select(F.to_date("event_time").alias("period_date")).distinct()
+    )
     hour_batch = Batch("rollup")
-    stored.replace_partitions(hours, hour_batch)
+    stored.replace(hours, hour_batch, dates.withColumn("grain", F.lit("hour")))
 
     days = (
         stored.written_by(hour_batch)
@@ -49,7 +53,7 @@ def store_counter_rollups(readings: DataFrame, table: str) -> Table:
         .agg(*counters.merged_statistics())
         .withColumns({"grain": F.lit("day"), "period_start": F.to_timestamp("period_date")})
     )
-    stored.replace_partitions(days, Batch("rollup"))
+    stored.replace(days, Batch("rollup"), dates.withColumn("grain", F.lit("day")))
     return stored
 
 
