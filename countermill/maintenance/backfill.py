@@ -14,9 +14,10 @@ from countermill.functions.formulas import Formula
 from countermill.functions.times import exact_date
 from countermill.operators.counters import condense_minutes, minute_readings
 from countermill.operators.formula_history import formula_versions, versioned_kpis
-from countermill.operators.keyed import join_on
-from countermill.operators.kpis import minute_kpis
+from countermill.operators.keyed import broadcast_if_small, join_on
+from countermill.operators.kpis import evaluate, minute_kpis
 from countermill.schemas import FORMULA_EDITS, NETWORK_DAY
+from countermill.session import small_tasks
 from countermill.sinks.batch import Batch
 from countermill.sinks.versions import VersionedTable, kpi_versions
 from countermill.sources.csv_lines import COUNTER_LINES
@@ -70,15 +71,23 @@ def backfill_days(
     readings = minute_readings(readings, "arrived_at")
     recent = readings if cutoff is None else readings.where(F.col("arrived_at") >= F.lit(cutoff))
     stale = materialize(recent.select(*NETWORK_DAY).distinct())
-    readings = join_on(readings, stale, NETWORK_DAY, "left_semi")
+    readings = join_on(readings, broadcast_if_small(stale), NETWORK_DAY, "left_semi")
 
     is_closed = history.is_closed(readings, history.closings())
-    added = history.add(readings.where(~is_closed), batch, condense_minutes)
-    known = history.with_earlier(added, batch, NETWORK_DAY).drop("n_inputs")
-    kpis.replace(minute_kpis(known.unionByName(readings.where(is_closed)), formulas), batch, stale)
+    with small_tasks(readings.sparkSession):
+        added = history.add(readings.where(~is_closed), batch, condense_minutes)
+        known = history.with_earlier(added, batch, NETWORK_DAY).drop("n_inputs")
+        known = known.unionByName(readings.where(is_closed))
+        rows = minute_kpis(known, formulas, evaluator=_evaluate_by_day)
+        kpis.replace(rows, batch, stale, arranged=True)
     return batch
 
 
+def _evaluate_by_day(groups: DataFrame, formulas: Sequence[Formula]) -> DataFrame:
+    """Bring a minute's inputs to the task that writes its day, rather than each of its KPIs."""
+    return evaluate(groups.hint("rebalance", *NETWORK_DAY), formulas)
+
+
 def apply_formula_edits(
     readings: DataFrame,
     formulas: Sequence[Formula],
@@ -102,4 +111,5 @@ def apply_formula_edits(
     affected = readings.where(day >= F.lit(min(first_days.values())))
     partitions = affected.select(*NETWORK_DAY).distinct().withColumn("kpi_id", F.explode(kpi_ids))
     rows = versioned_kpis(affected, versions).where(is_edited)
-    kpis.replace(rows, Batch(writer), partitions.where(is_edited))
+    with small_tasks(readings.sparkSession):
+        kpis.replace(rows, Batch(writer), partitions.where(is_edited))

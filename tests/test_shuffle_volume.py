@@ -49,3 +49,14 @@ def test_condensed_counters_of_a_minute_stay_together(spark):
 def test_a_single_batch_is_folded_with_one_shuffle_of_whole_minutes(work, written_plans):
     plans()["kpi_nrt_stream"](work.spark, work.folder)
     assert re.findall("Generate|Window|Exchange", written_plans[-1]) == ["Generate", "Exchange"]
+
+
+def test_a_backfill_makes_its_kpi_rows_after_the_last_shuffle(work, written_plans):
+    plans()["kpi_nrt_backfill"](work.spark, work.folder)
+    assert [re.search("Generate|Exchange", plan)[0] for plan in written_plans] == ["Generate"] * 2
+
+
+def test_repeated_keys_count_once_towards_a_broadcast(spark, monkeypatch, explain):
+    monkeypatch.setattr("countermill.operators.keyed.MAX_BROADCAST_BYTES", 1000)
+    keys = spark.range(1000).selectExpr("id % 3 AS kpi_id")
+    assert "BroadcastHashJoin" in explain(Lookup(keys).matching(spark.range(9).toDF("kpi_id")))
