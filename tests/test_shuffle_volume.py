@@ -60,3 +60,8 @@ def test_repeated_keys_count_once_towards_a_broadcast(spark, monkeypatch, explai
     monkeypatch.setattr("countermill.operators.keyed.MAX_BROADCAST_BYTES", 1000)
     keys = spark.range(1000).selectExpr("id % 3 AS kpi_id")
     assert "BroadcastHashJoin" in explain(Lookup(keys).matching(spark.range(9).toDF("kpi_id")))
+
+
+def test_enriched_kpis_are_not_shuffled_to_meet_the_inventory(work, explain):
+    plan = explain(plans()["kpi_enrich_stream"](work.spark, work.folder))
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
