@@ -65,3 +65,9 @@ def test_repeated_keys_count_once_towards_a_broadcast(spark, monkeypatch, explai
 def test_enriched_kpis_are_not_shuffled_to_meet_the_inventory(work, explain):
     plan = explain(plans()["kpi_enrich_stream"](work.spark, work.folder))
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
+def test_complete_kpis_take_two_shuffles_and_no_join(work, explain):
+    formulas = minute_formulas(work.read("formula_sheet"))
+    plan = explain(first_complete_kpis(work.read("counter_readings"), formulas))
+    assert re.findall("Join|Exchange", plan) == ["Exchange"] * 2
