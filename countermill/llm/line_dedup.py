@@ -11,9 +11,9 @@ forms share thus lies in a known prefix of both. A *bucket* holds the forms with
 
 Each form is first compared with a few leaders and with the centres of its crowded buckets, which
 joins many near copies in linear time. A bucket's forms are then compared only across groups, which
-is quadratic where large groups meet. But a pair becomes a row only if its lengths and *parities*
-allow a link, and it gets its two spellings only if its prefixes share enough grams. These bounds
-lose no link either.
+takes quadratic time where large groups meet. But a pair becomes a row only if its lengths and
+*parities* allow a link, and in a crowded bucket, whose forms bring their spellings along unless
+they are very long, only if it is a link. These bounds lose no link either.
 """
 
 import math
@@ -33,6 +33,7 @@ _WORD = r"[\p{L}\p{M}\p{N}]+"
 _N_LEADERS, _FORMS_PER_SALT, _MAX_SALTS = 4, 128, 16
 _CROWD = 32
 _PIECE_WORDS = 256
+_PARITIES = [f"parities_{n}" for n in range(8)]
 _GRAM_WORDS = 3
 # The grams of a large corpus are counted in several passes, so that few are on disk at a time.
 _MAX_PASSES, _GRAMS_PER_PASS = 6, 10_000_000
@@ -177,7 +178,9 @@ def _kept_lines(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
         groups = connected_components(links.union(central_links), scratch)
         crowds = scratch.store(_in_mixed_buckets(_regrouped(crowds, groups)))
 
-        pairs = _pairs_across_groups(members.where(~is_crowded).unionByName(crowds))
+        crowds = _with_short_spellings(crowds, spelled)
+        members = crowds.unionByName(members.where(~is_crowded), allowMissingColumns=True)
+        pairs = _pairs_across_groups(members)
         further_links = _verify(pairs, spelled, similarity)
         groups = connected_components(groups.union(further_links), scratch)
 
@@ -238,7 +241,7 @@ def _bucket_members(forms: DataFrame, similarity: LineSimilarity, scratch: Scrat
         .repartition("form")
         .groupBy("form")
         .agg(F.expr("collect_list(struct(n, gram)) AS grams"), F.sum("n").alias("n_copies"))
-        .join(_by_hash(forms.select("form", "group", "n_words", *_parities())), "form")
+        .join(_by_hash(_parities(forms)), "form")
         .withColumn("edits", F.expr(f"int({similarity.edit_share}BD * n_words)"))
         .withColumn("min_shared", F.expr(similarity.min_shared))
         .withColumn("commonness", F.expr("float(n_copies / n_words)"))
@@ -251,13 +254,16 @@ def _bucket_members(forms: DataFrame, similarity: LineSimilarity, scratch: Scrat
     return scratch.store(members.drop("grams", "n_copies", "prefix", "buckets"))
 
 
-def _parities() -> list[Column]:
-    """128 bits, ``low`` and ``high``, of which each of a form's words flips one."""
-    flipped = "if((word & 64) = {half}, bits ^ shiftleft(1L, word & 63), bits)"
-    return [
-        F.expr(f"aggregate(words, 0L, (bits, word) -> {flipped.format(half=half)}) AS {name}")
-        for name, half in (("low", 0), ("high", 64))
-    ]
+def _parities(forms: DataFrame) -> DataFrame:
+    """Per ``form``, ``group`` and ``n_words``, 512 bits of which each of its words flips one."""
+    part = F.pmod(F.shiftright("word", 6), len(_PARITIES))
+    bit = F.expr("shiftleft(1L, word & 63)")
+    flips = {name: F.when(part == n, bit).otherwise(0) for n, name in enumerate(_PARITIES)}
+    return (
+        forms.withColumn("word", F.explode("words"))
+        .groupBy("form", "group", "n_words")
+        .agg(*(F.bit_xor(flip).alias(name) for name, flip in flips.items()))
+    )
 
 
 def _spell(forms: DataFrame) -> DataFrame:
@@ -272,6 +278,12 @@ def _spell(forms: DataFrame) -> DataFrame:
     return forms.select("form", "n_words", spelling.alias("spelling"))
 
 
+def _with_short_spellings(members: DataFrame, spelled: DataFrame) -> DataFrame:
+    """Add the ``spelling``, or null for a long form, which has too many buckets to copy it to."""
+    short = spelled.where(F.col("n_words") <= _PIECE_WORDS).select("form", "spelling")
+    return members.join(_by_hash(short), "form", "left")
+
+
 def _verify(pairs: DataFrame, spelled: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """Those pairs of a ``form`` and an ``other`` that are linked."""
     others = spelled.toDF("other", "other_words", "other_spelling")
@@ -329,7 +341,7 @@ def _in_mixed_buckets(members: DataFrame) -> DataFrame:
 
 def _as_other() -> list[Column]:
     """What a comparison needs of its second member."""
-    names = ("group", "low", "high", "edits", "min_shared", "n_repeats")
+    names = ("group", *_PARITIES, "edits", "min_shared", "n_repeats")
     renamed = {"form": "other", "n_words": "other_words"} | {n: f"other_{n}" for n in names}
     return [F.col(name).alias(other) for name, other in renamed.items()]
 
@@ -339,7 +351,7 @@ def _may_join_groups() -> Column:
 
     A replaced word flips two bits at most, and an added or dropped one flips one.
     """
-    n_flipped = "bit_count(low ^ other_low) + bit_count(high ^ other_high)"
+    n_flipped = " + ".join(f"bit_count({name} ^ other_{name})" for name in _PARITIES)
     n_added = "abs(n_words - other_words)"
     return F.expr(
         "group != other_group AND"
@@ -365,16 +377,22 @@ def _pairs_across_groups(members: DataFrame) -> DataFrame:
     """The pairs of a bucket that could still join two groups. None lies within its main group.
 
     A large bucket is salted, so that several tasks share the comparisons with its outsiders. These
-    are copied once per salt, so beyond some size the salts grow instead of their number.
+    are copied once per salt, so beyond some size the salts grow instead of their number. Members
+    with spellings are verified as they meet, so that their near misses take no disk.
     """
     n_salts = F.least(F.ceil(F.col("n_forms") / _FORMS_PER_SALT), F.lit(_MAX_SALTS))
     outsiders = members.where("group != main_group").select(
-        "bucket", *_as_other(), F.explode(F.sequence(F.lit(0), n_salts - 1)).alias("salt")
+        "bucket",
+        *_as_other(),
+        F.col("spelling").alias("other_spelling"),
+        F.explode(F.sequence(F.lit(0), n_salts - 1)).alias("salt"),
     )
+    is_candidate = F.expr("group = main_group OR form < other") & _may_join_groups()
+    is_near_miss = F.expr("levenshtein(spelling, other_spelling, greatest(edits, other_edits)) < 0")
     return (
         members.withColumn("salt", F.pmod(F.hash("form"), n_salts))
         .join(outsiders, ["bucket", "salt"])
-        .where(_may_join_groups() & F.expr("group = main_group OR form < other"))
+        .where(F.when(is_candidate, ~is_near_miss.eqNullSafe(True)))
         .selectExpr(
             "greatest(form, other)",
             "least(form, other)",

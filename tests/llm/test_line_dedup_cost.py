@@ -1,5 +1,7 @@
 """Line dedup compares few pairs, also where many lines share their grams."""
 
+import random
+
 import pytest
 
 from countermill.llm import line_dedup
@@ -43,3 +45,12 @@ def test_cut_and_repetitive_lines_lose_no_link(spark):
     copies = (edited(originals[n % 2], 3 + n % 9, n).split() for n in range(90))
     lines = [" ".join(words[: 50 - n % 13]) for n, words in enumerate(copies)]
     assert deduplicated(spark, lines) == first_lines(lines, links_of(lines))
+
+
+def test_near_misses_in_a_crowded_bucket_make_no_pairs(spark, n_verified):
+    # Parities are blind to order, and a line's own words leave it only the passage's buckets.
+    template = prose(1, 25) + " {own}" + "".join(f" {{}} {{}} {{own}}x{n}" for n in range(7))
+    orders = (random.Random(n).sample(prose(2, 14).split(), 14) for n in range(200))
+    lines = [template.format(*order, own=f"own{n}") for n, order in enumerate(orders)]
+    assert deduplicated(spark, lines) == list(enumerate(lines))
+    assert n_verified[-1] == 0
