@@ -43,7 +43,8 @@ def start_window_kpis(
 
     def handle(received: DataFrame, batch: Batch) -> None:
         received = history.add(received, batch, condense)
-        versions = history.with_earlier(received, batch, OBJECT_MINUTE)
+        # The history has combined all repeats, so one shuffle serves the counters and the window.
+        versions = history.with_earlier(received, batch, OBJECT_MINUTE).repartition(*OBJECT_MINUTE)
         kpis.upsert_groups(message_kpis(versions, formulas), batch)
 
     return start_batches(feed, options, message_versions, handle, [kpis])

@@ -5,15 +5,19 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from countermill.operators.counters import condense_minutes
+from countermill.operators.counters import condense_minutes, latest_values
 from countermill.operators.kpis import first_complete_kpis
 from countermill.plans.catalogue import plans
-from countermill.schemas import COUNTER_READINGS
+from countermill.schemas import COUNTER_READINGS, KPI_RECORDS
 from countermill.session import setting
+from countermill.sinks.batch import Batch
+from countermill.sinks.log import BatchLog
 from countermill.sinks.lookup import Lookup
 from countermill.sinks.table import Table
+from countermill.sinks.versions import kpi_versions
 from countermill.sources.sheets import minute_formulas
-from tests.support import frame, reading
+from countermill.streaming.minute_kpis import KPI_LOG, mark_current
+from tests.support import frame, reading, record, rows_of, write_archive
 
 
 @pytest.fixture
@@ -71,3 +75,15 @@ def test_complete_kpis_take_two_shuffles_and_no_join(work, explain):
     formulas = minute_formulas(work.read("formula_sheet"))
     plan = explain(first_complete_kpis(work.read("counter_readings"), formulas))
     assert re.findall("Join|Exchange", plan) == ["Exchange"] * 2
+
+
+def test_the_second_stage_shuffles_its_history_once(work, monkeypatch, explain):
+    texts, write = [], BatchLog.write
+
+    def recording(log, rows, batch):
+        texts.append(explain(rows))
+        write(log, rows, batch)
+
+    monkeypatch.setattr(BatchLog, "write", recording)
+    plans()["kpi_from_preagg_stream"](work.spark, work.folder)
+    assert texts[-1].count("Exchange") == 1
