@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from countermill.operators.counters import condense_minutes, latest_values
+from countermill.operators.keyed import join_mostly_alike
 from countermill.operators.kpis import first_complete_kpis
 from countermill.plans.catalogue import plans
 from countermill.schemas import COUNTER_READINGS, KPI_RECORDS
@@ -87,3 +88,26 @@ def test_the_second_stage_shuffles_its_history_once(work, monkeypatch, explain):
     monkeypatch.setattr(BatchLog, "write", recording)
     plans()["kpi_from_preagg_stream"](work.spark, work.folder)
     assert texts[-1].count("Exchange") == 1
+
+
+@pytest.mark.parametrize("n_words", [1, 1024])
+def test_a_join_of_mostly_alike_values_is_exact_with_any_bitmap(spark, monkeypatch, n_words):
+    monkeypatch.setattr("countermill.operators.keyed._BITMAP_WORDS", n_words)
+    values = spark.range(300).selectExpr(
+        "int(nullif(id, 7)) AS key",
+        "nullif(id % 3, 0) AS day",
+        "CASE id % 7 WHEN 0 THEN id WHEN 1 THEN NULL ELSE id % 3 END AS value",
+    )
+    rows = values.union(values).selectExpr("bigint(key) AS key", "day")
+    joined = join_mostly_alike(rows, values, ["key", "day"], ["day"])
+    assert rows_of(joined) == rows_of(values.union(values))
+
+
+def test_only_marked_kpis_are_shuffled_to_meet_their_delivery(spark, tmp_path, explain):
+    archive = write_archive(
+        tmp_path,
+        counter_readings=[reading("2024-02-27 10:00:00", 1, 1)],
+        formula_sheet=[{"kpi_id": "1", "raw_formula": "1 + 2"}],
+    )
+    plan = explain(plans()["kpi_nrt_formula_reload"](spark, archive))
+    assert re.search(r"Exchange hashpartitioning.*\n.*Project.*\n.*Filter .*bits", plan)
