@@ -23,7 +23,7 @@ from countermill.sinks.versions import VersionedTable, kpi_versions
 from countermill.sources.csv_lines import COUNTER_LINES
 from countermill.sources.files import Source, read_lookup
 from countermill.sources.sheets import Edit, formula_edits, minute_formulas, read_sheet
-from countermill.storage import materialize
+from countermill.storage import Scratch, materialize
 from countermill.streaming.minute_kpis import WRITER, reading_history
 
 
@@ -111,5 +111,6 @@ def apply_formula_edits(
     affected = readings.where(day >= F.lit(min(first_days.values())))
     partitions = affected.select(*NETWORK_DAY).distinct().withColumn("kpi_id", F.explode(kpi_ids))
     rows = versioned_kpis(affected, versions).where(is_edited)
-    with small_tasks(readings.sparkSession):
-        kpis.replace(rows, Batch(writer), partitions.where(is_edited))
+    with small_tasks(readings.sparkSession), Scratch() as scratch:
+        # An overwrite reads its rows twice: to find their partitions, and to write them.
+        kpis.replace(scratch.store(rows), Batch(writer), partitions.where(is_edited))

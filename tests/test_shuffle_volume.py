@@ -111,3 +111,8 @@ def test_only_marked_kpis_are_shuffled_to_meet_their_delivery(spark, tmp_path, e
     )
     plan = explain(plans()["kpi_nrt_formula_reload"](spark, archive))
     assert re.search(r"Exchange hashpartitioning.*\n.*Project.*\n.*Filter .*bits", plan)
+
+
+def test_an_overwrite_with_edited_kpis_does_not_compute_them_again(work, written_plans):
+    plans()["kpi_backfill_formula_edits"](work.spark, work.folder)
+    assert "Aggregate" not in written_plans[-1]
