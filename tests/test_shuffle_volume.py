@@ -116,3 +116,12 @@ def test_only_marked_kpis_are_shuffled_to_meet_their_delivery(spark, tmp_path, e
 def test_an_overwrite_with_edited_kpis_does_not_compute_them_again(work, written_plans):
     plans()["kpi_backfill_formula_edits"](work.spark, work.folder)
     assert "Aggregate" not in written_plans[-1]
+
+
+def test_current_versions_are_marked_without_sorting_the_log(spark, explain):
+    versions = [(0, 0), (0, 1), (0, 2), (1, 2)]
+    rows = [record(f"2024-02-27 10:0{minute}", 7, 1.0, batch_no=n) for n, minute in versions]
+    marked = mark_current(frame(spark, KPI_LOG, rows))
+    assert "Window" not in explain(marked)
+    expected = [(*version, version != (0, 2)) for version in versions]
+    assert rows_of(marked, "batch_no", "ne_minute", "is_current") == expected
