@@ -125,3 +125,18 @@ def test_current_versions_are_marked_without_sorting_the_log(spark, explain):
     assert "Window" not in explain(marked)
     expected = [(*version, version != (0, 2)) for version in versions]
     assert rows_of(marked, "batch_no", "ne_minute", "is_current") == expected
+
+
+def test_several_batches_are_folded_with_one_shuffle_in_bounded_tasks(
+    work, monkeypatch, written_plans
+):
+    monkeypatch.setattr("countermill.sinks.versions._VERSIONS_PER_TASK", 30, raising=False)
+    kpis = kpi_versions(work.spark, work.table("kpis"))
+    for version, n_objects in [(1, 200), (2, 100)]:
+        rows = [record("2024-02-27", 7, float(version), ne_id=f"{n:03}") for n in range(n_objects)]
+        kpis.upsert(frame(work.spark, KPI_RECORDS, rows), Batch("minute", version))
+    kpis.fold("minute")
+    stored = work.result("kpis")
+    assert rows_of(stored, "ne_id", "value") == [(f"{n:03}", 1.0 + (n < 100)) for n in range(200)]
+    assert len(stored.inputFiles()) == 10
+    assert written_plans[-1].partition("BroadcastHashJoin")[0].count("Exchange") == 1
