@@ -1,5 +1,7 @@
 """Jobs that keep cleaned tables of the counter feed. No reading is too late for them."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -54,7 +56,7 @@ def start_minute_values(
     stored = VersionedTable(spark, table, select(feed.accepted).schema, ["ne_date"], key)
 
     def handle(readings: DataFrame, batch: Batch) -> None:
-        stored.merge(readings, batch, counters.latest_values)
+        stored.merge(readings, batch, partial(counters.latest_values, side_by_side=True))
 
     return start_batches(feed, options.named("values"), select, handle, [stored])
 

@@ -140,3 +140,13 @@ def test_several_batches_are_folded_with_one_shuffle_in_bounded_tasks(
     assert rows_of(stored, "ne_id", "value") == [(f"{n:03}", 1.0 + (n < 100)) for n in range(200)]
     assert len(stored.inputFiles()) == 10
     assert written_plans[-1].partition("BroadcastHashJoin")[0].count("Exchange") == 1
+
+
+def test_minute_values_stay_together_and_equal_the_scattered_ones(spark, monkeypatch):
+    monkeypatch.setattr("countermill.operators.counters._TASKS_PER_SHARE", 1)
+    rows = [reading(f"2024-02-27 10:0{n % 5}:{n % 60:02}", n % 21, n or None) for n in range(400)]
+    readings = frame(spark, COUNTER_READINGS, rows).repartition(4)
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        values = latest_values(readings, side_by_side=True)
+        assert values.select("ne_minute", F.spark_partition_id()).distinct().count() == 5
+        assert rows_of(values) == rows_of(latest_values(readings))
