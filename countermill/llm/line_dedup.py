@@ -162,15 +162,19 @@ def _rewrite(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
 def _kept_lines(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """Per document, the numbers of the lines that are the first of their group."""
     with Scratch() as scratch:
-        # Serial numbers take far less room in a shuffle than hashes do.
-        forms = scratch.store(line_forms(docs).withColumn("form", F.monotonically_increasing_id()))
-        candidates = scratch.store(_without_loners(forms, similarity, scratch))
+        # The words of all forms are the largest table, and go as soon as the loners are known.
+        with Scratch() as step:
+            # Serial numbers take far less room in a shuffle than hashes do.
+            forms = step.store(line_forms(docs).withColumn("form", F.monotonically_increasing_id()))
+            candidates = scratch.store(_without_loners(forms, similarity, step))
+            places = scratch.store(forms.select("form", "first"))
         spelled = scratch.store(_spell(candidates))
 
-        pairs = _pairs_with_leaders(candidates, similarity, scratch)
-        links = scratch.store(_verify(pairs, spelled, similarity))
-        led = _with_group(candidates, links.groupBy("form").agg(F.min("other")))
-        members = scratch.store(_in_mixed_buckets(_bucket_members(led, similarity, scratch)))
+        with Scratch() as step:
+            pairs = _pairs_with_leaders(candidates, similarity, step)
+            links = scratch.store(_verify(pairs, spelled, similarity))
+            led = _with_group(candidates, links.groupBy("form").agg(F.min("other")))
+            members = scratch.store(_in_mixed_buckets(_bucket_members(led, similarity, step)))
 
         is_crowded = F.col("n_forms") > _CROWD
         crowds = members.where(is_crowded)
@@ -184,17 +188,18 @@ def _kept_lines(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
         further_links = _verify(pairs, spelled, similarity)
         groups = connected_components(groups.union(further_links), scratch)
 
-        placed = _with_group(forms.select("form", "first"), groups)
+        placed = _with_group(places, groups)
         firsts = placed.groupBy("group").agg(F.min("first").alias("first")).select("first.*")
         by_document = firsts.groupBy(*DOC_KEY)
         return materialize(by_document.agg(F.collect_list("line_no").alias("kept")))
 
 
-def _grams(forms: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """One row per word, with the hash of the ``gram`` that it starts. The last grams are short."""
+def _grams(forms: DataFrame, similarity: LineSimilarity, chosen: str = "true") -> DataFrame:
+    """Per chosen ``word``, the hash of the ``gram`` that it starts. The last grams are short."""
     following = [F.get("words", F.col("place") + n) for n in range(1, similarity.gram_words)]
     return (
         forms.select("*", F.posexplode("words").alias("place", "word"))
+        .where(chosen)
         .withColumn("gram", F.xxhash64("word", *following))
         .drop("words", "place", "word")
     )
@@ -207,10 +212,10 @@ def _without_loners(forms: DataFrame, similarity: LineSimilarity, scratch: Scrat
     n_passes = min(_MAX_PASSES, math.ceil(n_grams / _GRAMS_PER_PASS))
     # Hashes are cut to the size of the corpus. Grams that collide only keep a form in the search.
     short_hash = F.shiftrightunsigned("gram", max(0, 58 - n_grams.bit_length()))
+    # A gram's first word decides its pass, so that the other passes need not hash it.
     parts = [
         scratch.store(
-            _grams(forms, similarity)
-            .where(F.pmod("gram", F.lit(n_passes)) == part)
+            _grams(forms, similarity, f"pmod(word, {n_passes}) = {part}")
             .groupBy(short_hash)
             .agg(F.min("form").alias("form"), F.count("*").alias("n"))
             .where("n = 1")

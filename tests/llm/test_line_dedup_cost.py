@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from countermill import storage
 from countermill.llm import line_dedup
 from tests.llm.support import documents, edited, prose
 from tests.llm.test_line_dedup import first_lines, links_of
@@ -54,3 +55,19 @@ def test_near_misses_in_a_crowded_bucket_make_no_pairs(spark, n_verified):
     lines = [template.format(*order, own=f"own{n}") for n, order in enumerate(orders)]
     assert deduplicated(spark, lines) == list(enumerate(lines))
     assert n_verified[-1] == 0
+
+
+def test_the_words_of_loners_leave_the_disk_before_lines_are_compared(spark, tmp_path, monkeypatch):
+    sizes, verify = [], line_dedup._verify
+
+    def measuring(*arguments):
+        sizes.append(sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")))
+        return verify(*arguments)
+
+    home = storage.SharedPath(spark, str(tmp_path))
+    monkeypatch.setattr(storage, "scratch_folder", lambda *_: home / storage.unique_name())
+    monkeypatch.setattr(line_dedup, "_verify", measuring)
+    lines = [prose(n, 1000) for n in range(200)] + [edited(prose(0, 1000), 5, 1)]
+    assert deduplicated(spark, lines) == first_lines(lines, [(0, 200)])
+    # The hash of a word takes four bytes.
+    assert 0 < max(sizes) < 200 * 1000
