@@ -16,6 +16,7 @@ from tests.support import assert_same_rows, reading, rows_of, write_archive
 
 BATCH_PLANS = [
     "formula_eval_script",
+    "kpi_nrt",
 ]
 
 
