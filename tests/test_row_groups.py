@@ -18,6 +18,7 @@ BATCH_PLANS = [
     "formula_eval_script",
     "kpi_nrt",
     "kpi_nrt_element_level",
+    "kpi_reconcile",
 ]
 
 
