@@ -13,7 +13,8 @@ Each form is first compared with a few leaders and with the centres of its crowd
 joins many near copies in linear time. A bucket's forms are then compared only across groups, which
 takes quadratic time where large groups meet. But a pair becomes a row only if its lengths and
 *parities* allow a link, and in a crowded bucket, whose forms bring their spellings along unless
-they are very long, only if it is a link. These bounds lose no link either.
+they are very long, only if it is a link. Such forms are not compared again if they are known to
+have met in an earlier bucket. These bounds lose no link either.
 """
 
 import math
@@ -21,7 +22,7 @@ from dataclasses import dataclass
 from decimal import Decimal
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from countermill.llm.tasks import DOC_KEY, doc_key, spread_by
@@ -32,6 +33,7 @@ from countermill.storage import Scratch, materialize
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 _N_LEADERS, _FORMS_PER_SALT, _MAX_SALTS = 4, 128, 16
 _CROWD = 32
+_N_EARLIER = 8
 _PIECE_WORDS = 256
 _PARITIES = [f"parities_{n}" for n in range(8)]
 _GRAM_WORDS = 3
@@ -284,9 +286,14 @@ def _spell(forms: DataFrame) -> DataFrame:
 
 
 def _with_short_spellings(members: DataFrame, spelled: DataFrame) -> DataFrame:
-    """Add the ``spelling``, or null for a long form, which has too many buckets to copy it to."""
+    """Add the ``spelling``, or null for a long form, which has too many buckets to copy it to.
+
+    With a spelling come the form's ``earlier`` buckets: the few that sort right before this one.
+    """
     short = spelled.where(F.col("n_words") <= _PIECE_WORDS).select("form", "spelling")
-    return members.join(_by_hash(short), "form", "left")
+    before = Window.partitionBy("form").orderBy("bucket").rowsBetween(-_N_EARLIER, -1)
+    earlier = F.collect_list(F.when(F.isnotnull("spelling"), F.col("bucket"))).over(before)
+    return members.join(_by_hash(short), "form", "left").withColumn("earlier", earlier)
 
 
 def _verify(pairs: DataFrame, spelled: DataFrame, similarity: LineSimilarity) -> DataFrame:
@@ -383,25 +390,34 @@ def _pairs_across_groups(members: DataFrame) -> DataFrame:
 
     A large bucket is salted, so that several tasks share the comparisons with its outsiders. These
     are copied once per salt, so beyond some size the salts grow instead of their number. Members
-    with spellings are verified as they meet, so that their near misses take no disk.
+    with spellings are verified as they meet, so that their near misses take no disk. They are
+    passed over if both list an earlier bucket, which never holds in the first that they share.
     """
     n_salts = F.least(F.ceil(F.col("n_forms") / _FORMS_PER_SALT), F.lit(_MAX_SALTS))
     outsiders = members.where("group != main_group").select(
         "bucket",
         *_as_other(),
         F.col("spelling").alias("other_spelling"),
+        F.col("earlier").alias("other_earlier"),
         F.explode(F.sequence(F.lit(0), n_salts - 1)).alias("salt"),
     )
     is_candidate = F.expr("group = main_group OR form < other") & _may_join_groups()
-    is_near_miss = F.expr("levenshtein(spelling, other_spelling, greatest(edits, other_edits)) < 0")
+    may_be_new_link = F.expr(
+        """CASE
+            WHEN spelling IS NULL OR other_spelling IS NULL THEN true
+            WHEN arrays_overlap(earlier, other_earlier) THEN false
+            ELSE levenshtein(spelling, other_spelling, greatest(edits, other_edits)) >= 0
+        END"""
+    )
+    min_buckets = "least(min_shared, other_min_shared) - least(n_repeats, other_n_repeats)"
     return (
         members.withColumn("salt", F.pmod(F.hash("form"), n_salts))
         .join(outsiders, ["bucket", "salt"])
-        .where(F.when(is_candidate, ~is_near_miss.eqNullSafe(True)))
+        .where(F.when(is_candidate, may_be_new_link))
         .selectExpr(
             "greatest(form, other)",
             "least(form, other)",
-            "least(min_shared, other_min_shared) - least(n_repeats, other_n_repeats)",
+            f"if(spelling IS NULL OR other_spelling IS NULL, {min_buckets}, 1)",
         )
         .toDF("form", "other", "min_buckets")
         .groupBy("form", "other", "min_buckets")

@@ -71,3 +71,22 @@ def test_the_words_of_loners_leave_the_disk_before_lines_are_compared(spark, tmp
     assert deduplicated(spark, lines) == first_lines(lines, [(0, 200)])
     # The hash of a word takes four bytes.
     assert 0 < max(sizes) < 200 * 1000
+
+
+def test_lines_that_share_many_crowded_buckets_are_not_compared_in_each(spark, monkeypatch):
+    meetings, verify = [], line_dedup._verify
+
+    def only_across_groups(pairs, *others):
+        if "min_buckets" not in pairs.columns:
+            return verify(pairs.limit(0), *others)
+        meetings.extend(row["count"] for row in pairs.collect())
+        return verify(pairs, *others)
+
+    # Every link is left to the crowded buckets.
+    monkeypatch.setattr(line_dedup, "_verify", only_across_groups)
+    monkeypatch.setattr(line_dedup, "_CROWD", 1)
+    lines = [edited(prose(n % 20, 50), 2 + n % 7, n) for n in range(80)]
+    links = links_of(lines)
+    assert deduplicated(spark, lines) == first_lines(lines, links)
+    assert len(meetings) == len(links) > 50
+    assert sum(meetings) < 1.2 * len(links)
